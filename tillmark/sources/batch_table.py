@@ -1,0 +1,106 @@
+"""A Parquet table that is kept current batch by batch, counting each batch exactly once."""
+
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillmark.sources import files
+from tillmark.sources.tables import write_parquet
+
+_COMMIT = re.compile(r"(.*/commit=(\d+)-(full|changes)-batch-(\d+))/_SUCCESS")
+
+
+class _Commit(NamedTuple):
+    path: str
+    sequence: int
+    is_full: bool
+    batch_id: int
+
+
+class BatchTable:
+    """One folder per batch, holding either the full table or only the rows that changed.
+
+    A folder counts once Spark has marked its write as complete, so readers never see half a
+    batch, and an interrupted batch is simply written again. Nothing is changed in place or
+    deleted. There must be one writer at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), compact_after: int = 16
+    ):
+        """`keys` identify a row. After `compact_after` upserts the table is written in full."""
+        self._spark = spark
+        self._path = path
+        self._keys = list(keys)
+        self._compact_after = compact_after
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row."""
+        return list(self._keys)
+
+    def batches(self) -> list[int]:
+        """The ids of the batches that are stored, in the order in which they were."""
+        return [commit.batch_id for commit in self._commits()]
+
+    def read(self) -> DataFrame:
+        """The current rows: those of the last full write, overlaid with the changes since."""
+        live = self._live_commits()
+        if not live:
+            raise FileNotFoundError(f"no batch has been stored in {self._path}")
+        base = self._spark.read.parquet(live[0].path)
+        if len(live) == 1:
+            return base
+        reader = self._spark.read.schema(base.schema).option("basePath", self._path)
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("commit"))
+        changes = (
+            reader.parquet(*(commit.path for commit in live[1:]))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop("_age", "commit")
+        )
+        return self._overlay(base, changes)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows` the whole table, unless that batch is already stored."""
+        self._commit(rows, "full", batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or update `rows`, one per key, unless that batch is already stored."""
+        live = self._live_commits()
+        if not live:
+            self.replace(rows, batch_id)
+        elif len(live) > self._compact_after:
+            self.replace(self._overlay(self.read(), rows), batch_id)
+        else:
+            self._commit(rows, "changes", batch_id)
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys]
+        unchanged = base.alias("old").join(changes.alias("new"), same_key, "left_anti")
+        return unchanged.unionByName(changes)
+
+    def _commit(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        if batch_id < 0:
+            raise ValueError(f"batch_id must not be negative, got {batch_id}")
+        commits = self._commits()
+        if any(commit.batch_id == batch_id for commit in commits):
+            return
+        sequence = commits[-1].sequence + 1 if commits else 0
+        write_parquet(rows, files.join(self._path, f"commit={sequence:09d}-{kind}-batch-{batch_id}"))
+
+    def _commits(self) -> list[_Commit]:
+        markers = files.glob(self._spark, files.join(self._path, "commit=*", "_SUCCESS"))
+        fields = [_COMMIT.fullmatch(marker).groups() for marker in markers]
+        return [
+            _Commit(path, int(sequence), kind == "full", int(batch_id))
+            for path, sequence, kind, batch_id in fields
+        ]
+
+    def _live_commits(self) -> list[_Commit]:
+        commits = self._commits()
+        last_full = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
+        return commits[last_full:]
