@@ -1,6 +1,8 @@
 """Comparing a Spark result with the rows of a SQL statement run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,6 +19,13 @@ def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that `df.explain("formatted")` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = sql_rows(data_dir, sql)
     assert result.columns == columns

@@ -229,12 +229,13 @@ def _with_predictions(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     ahead = _positive_part(F.datediff("ds", "trained_through"))
     deviations = NormalDist().inv_cdf((1 + INTERVAL_COVERAGE) / 2)
     trend_margin = F.sqrt(F.col("drift") * ahead**3) * deviations
-    prediction = {
-        "yhat": yhat,
-        "yhat_lower": yhat - F.hypot("lower_margin", trend_margin),
-        "yhat_upper": yhat + F.hypot("upper_margin", trend_margin),
+    size = F.abs("yhat") + F.col("typical_size")
+    interval = {
+        "yhat_lower": F.col("yhat") - F.hypot(F.col("lower_margin") * size, trend_margin),
+        "yhat_upper": F.col("yhat") + F.hypot(F.col("upper_margin") * size, trend_margin),
     }
-    return with_holidays(rows, holidays).withColumns(components).withColumns(prediction)
+    days = with_holidays(rows, holidays)
+    return days.withColumns(components).withColumn("yhat", yhat).withColumns(interval)
 
 
 def _positive_part(value: Column) -> Column:

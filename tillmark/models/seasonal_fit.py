@@ -15,18 +15,19 @@ YEARLY_HARMONICS = 10
 COEFFICIENTS_SCHEMA = """
     level double, changepoints array<int>, slope_changes array<double>, weekly array<double>,
     yearly_sin array<double>, yearly_cos array<double>, holiday_effects map<string, double>,
-    lower_margin double, upper_margin double, drift double
+    typical_size double, lower_margin double, upper_margin double, drift double
 """
 
 # At most 25 changepoints, spread over the first 80% of the history.
 _MAX_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
 _DAYS_PER_CHANGEPOINT = 14
-# A seasonal effect needs this many days of history before it can be told apart from the trend.
-_WEEKLY_MIN_DAYS = 14
-_YEARLY_MIN_DAYS = 400
-_ITERATIONS = 20
-_CONVERGED = 1e-3
+# The days spanned and the days observed that it takes to tell an effect apart from the trend.
+_WEEKLY_NEEDS = (12, 10)
+_YEARLY_NEEDS = (380, 100)
+# Fitting ends once a step moves the fitted values by less than this fraction of the noise.
+_CONVERGED = 0.005
+_MAX_STEPS = 30
 
 
 def fit_series(
@@ -40,6 +41,7 @@ def fit_series(
     """The fields of `COEFFICIENTS_SCHEMA` for `values` on ascending `days` since 1970."""
     unit = np.abs(values).max() or 1.0
     y = values / unit
+    typical = np.abs(y).mean()
     elapsed = days - days[0]
     span = elapsed[-1] + 1
 
@@ -48,19 +50,22 @@ def fit_series(
     trend_terms = np.column_stack([np.ones(len(y)), hinges])
     # A few days of history say little about the slope, so its prior widens with the span.
     trend_prior = np.full(trend_terms.shape[1], changepoint_prior_scale)
-    trend_prior[:2] = 5, 5 * min(span / YEAR_DAYS, 1)
+    trend_prior[:2] = 100, 5 * min(span / YEAR_DAYS, 1)
 
     effect_terms, effect_prior = _effect_terms(days, holiday_days)
     if not multiplicative:
-        effect_prior *= np.abs(y).mean()
-    trend, effects, residuals = _solve(
+        effect_prior *= typical
+    trend, effects, fitted, optimism = _solve(
         y, trend_terms, effect_terms, trend_prior, effect_prior, multiplicative
     )
 
     effects = effects if multiplicative else effects * unit
     boundaries = np.cumsum([7, YEARLY_HARMONICS, YEARLY_HARMONICS])
     weekly, yearly_sin, yearly_cos, per_holiday = np.split(effects, boundaries)
-    lower, upper = np.quantile(residuals * unit, [(1 - coverage) / 2, (1 + coverage) / 2])
+    # Busy days stray further, though less than in proportion. So errors are measured against the
+    # fitted value plus a typical one, which also keeps them finite where the fit is near 0.
+    errors = optimism * (y - fitted) / (np.abs(fitted) + (typical or 1))
+    lower, upper = np.quantile(errors, [(1 - coverage) / 2, (1 + coverage) / 2])
     slopes = trend[1:] * unit / span
     # Future slope changes are taken to be as frequent and as large as the past ones. The variance
     # of the trend then grows by `drift` times the cube of the days ahead.
@@ -74,6 +79,7 @@ def fit_series(
         "yearly_sin": yearly_sin,
         "yearly_cos": yearly_cos,
         "holiday_effects": dict(zip(holiday_days, per_holiday)),
+        "typical_size": typical * unit,
         "lower_margin": max(-lower, 0.0),
         "upper_margin": max(upper, 0.0),
         "drift": drift,
@@ -91,13 +97,13 @@ def _effect_terms(
     days: np.ndarray, holiday_days: Mapping[str, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weekday, yearly and holiday columns, and their prior deviations relative to the level."""
-    span = days[-1] - days[0] + 1
+    history = np.array([days[-1] - days[0] + 1, len(days)])
     harmonics = np.arange(1, YEARLY_HARMONICS + 1)
     angles = np.outer(days, harmonics * 2 * np.pi / YEAR_DAYS)
     weekdays = np.eye(7)[(days + 3) % 7] - 1 / 7
-    flags = [np.isin(days, dates) for dates in holiday_days.values()]
-    weekly_prior = np.full(7, 1.0 if span >= _WEEKLY_MIN_DAYS else 0.0)
-    yearly_prior = (0.5 if span >= _YEARLY_MIN_DAYS else 0.0) / harmonics
+    flags = [(days == dates[:, None]).any(axis=0) for dates in holiday_days.values()]
+    weekly_prior = np.ones(7) * (history >= _WEEKLY_NEEDS).all()
+    yearly_prior = 0.5 / harmonics * (history >= _YEARLY_NEEDS).all()
     return (
         np.column_stack([weekdays, np.sin(angles), np.cos(angles), *flags]),
         np.concatenate([weekly_prior, yearly_prior, yearly_prior, np.ones(len(flags))]),
@@ -111,13 +117,24 @@ def _solve(
     trend_prior: np.ndarray,
     effect_prior: np.ndarray,
     multiplicative: bool,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trend and effect coefficients, and residuals scaled up to the size of unseen days' errors."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Trend and effect coefficients, fitted values, and how much larger unseen errors will be."""
     prior = np.concatenate([trend_prior, effect_prior])
-    changes = slice(2, len(trend_prior))
-    trend, effect = np.full(len(y), y.mean()), np.zeros(len(y))
-    residuals = y - trend
-    for step in range(_ITERATIONS):
+    split = len(trend_prior)
+    spare_days = max(len(y) - np.count_nonzero(effect_terms.any(axis=0) * effect_prior), 1)
+    variance = y.var()
+
+    def evaluate(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        trend, effect = trend_terms @ coefficients[:split], effect_terms @ coefficients[split:]
+        return trend, effect, trend + effect * (trend if multiplicative else 1)
+
+    def loss(coefficients: np.ndarray) -> float:
+        surprise = coefficients[prior > 0] / prior[prior > 0]
+        return np.sum((y - evaluate(coefficients)[2]) ** 2) + noise * surprise @ surprise
+
+    best = np.r_[y.mean(), np.zeros(len(prior) - 1)]
+    trend, effect, fitted = evaluate(best)
+    for step in range(_MAX_STEPS):
         if multiplicative:
             # The product of trend and effects, linearised around the previous step's values.
             terms = np.hstack([trend_terms * (1 + effect[:, None]), effect_terms * trend[:, None]])
@@ -125,16 +142,18 @@ def _solve(
         elif step == 0:
             terms = np.hstack([trend_terms, effect_terms])
             gram, moments = terms.T @ terms, terms.T @ y
-        noise = (residuals @ residuals + y.var()) / (len(y) + 1) + 1e-9
+        noise = (np.sum((y - fitted) ** 2) + variance) / spare_days + 1e-9
         system = gram * np.outer(prior, prior) + noise * np.eye(len(prior))
-        coefficients = prior * np.linalg.solve(system, prior * moments)
-        trend_part, effect_part = np.split(coefficients, [len(trend_prior)])
-        trend, effect = trend_terms @ trend_part, effect_terms @ effect_part
-        before, residuals = residuals, y - trend - effect * (trend if multiplicative else 1)
-        if np.mean((residuals - before) ** 2) < _CONVERGED**2 * noise:
+        proposal = prior * np.linalg.solve(system, prior * moments)
+        if multiplicative:
+            # Far from the solution the linearisation overshoots, and part of the step is better.
+            proposal = min((best + part * (proposal - best) for part in (1, 0.5, 0.1, 0)), key=loss)
+        best, before = proposal, fitted
+        trend, effect, fitted = evaluate(best)
+        if np.mean((fitted - before) ** 2) < _CONVERGED**2 * noise:
             break
         # A normal prior of this width has the Laplace prior's pull at the current estimate.
-        prior[changes] = np.sqrt(trend_prior[changes] * np.abs(coefficients[changes]))
+        prior[2:split] = np.sqrt(trend_prior[2:] * np.abs(best[2:split]))
     used_freedom = len(prior) - noise * np.trace(np.linalg.inv(system))
     optimism = np.sqrt((len(y) + used_freedom) / max(len(y) - used_freedom, 1))
-    return trend_part, effect_part, residuals * optimism
+    return best[:split], best[split:], fitted, optimism

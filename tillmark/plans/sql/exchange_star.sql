@@ -1,31 +1,42 @@
 WITH cells AS (
     SELECT 'fact_sales' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(* EXCLUDE (loaded_at))::VARCHAR, '') AS "\0" FROM fact_sales)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM (SELECT * EXCLUDE (loaded_at) FROM fact_sales)
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_calendar' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(*)::VARCHAR, '') AS "\0" FROM dim_calendar)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM dim_calendar
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_product' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(*)::VARCHAR, '') AS "\0" FROM dim_product)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM dim_product
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_store' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(*)::VARCHAR, '') AS "\0" FROM dim_store)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM dim_store
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_customer' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(*)::VARCHAR, '') AS "\0" FROM dim_customer)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM dim_customer
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'dim_seller' AS table_name, *
-    FROM (SELECT nullif(COLUMNS(*)::VARCHAR, '') AS "\0" FROM dim_seller)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (
+        SELECT coalesce(list(nullif(COLUMNS(*)::VARCHAR, '')), []) AS "\0"
+        FROM dim_seller
+    ) UNPIVOT (texts FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(cell) AS filled_count,
-    count(DISTINCT cell) AS distinct_count,
+SELECT table_name, column_name, len(texts) AS row_count, list_count(texts) AS filled_count,
+    list_unique(texts)::BIGINT AS distinct_count,
     CASE WHEN column_name IN ('product_name', 'category', 'store_name', 'region_name', 'status')
-        THEN coalesce(sum(length(cell)), 0)::BIGINT END AS text_length
+        THEN coalesce(list_sum([length(text) FOR text IN texts]), 0)::BIGINT END AS text_length
 FROM cells
-GROUP BY table_name, column_name

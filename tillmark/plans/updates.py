@@ -12,7 +12,7 @@ from tillmark.operators.reports import MONTH_KEYS
 from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
 from tillmark.sources import files
 from tillmark.sources.batch_table import BatchTable
-from tillmark.sources.schemas import CORRECTIONS, SALES
+from tillmark.sources.schemas import CORRECTIONS, MONTHLY_MART, SALES
 from tillmark.sources.tables import read_table
 
 Load = tuple[int, DataFrame]
@@ -82,4 +82,4 @@ def update_monthly_mart(spark: SparkSession, folder: str, loads: Iterable[Load])
     mart = BatchTable(spark, files.join(folder, "monthly_sales"), MONTH_KEYS)
     for batch_id, load in loads:
         incremental.merge_monthly_sales(mart, load, batch_id)
-    return present(mart.read().drop("first_batch"))
+    return present(mart.read().select(*MONTHLY_MART.columns, "last_batch"))
