@@ -11,8 +11,10 @@ from tests.builders import days_from, records
 
 FEED_HEADER = "ID_Venda,Data_Venda,ID_Cliente,ID_Produto,Quantidade,Receita_Liquida,Lucro_Bruto"
 
-_TEXTS = [None, "", " ", "Bebidas", "bebidas", "Bebidas ", "Café", "Café", "Outros"]
-_TEXTS += ['say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", "\U0001f6d2", "￮", "#1"]
+# These two sort one way by code point and the other way in UTF-16.
+_CART, _CIRCLE = "\N{SHOPPING TROLLEY}", "\N{HALFWIDTH WHITE CIRCLE}"
+_TEXTS = [None, "", " ", "Bebidas", "bebidas", "Bebidas ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
+_TEXTS += ["Outros", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", _CART, _CIRCLE, "#1"]
 _DATES = [None, date(2021, 12, 31), date(2025, 1, 15), date(2023, 2, 28), date(2023, 12, 31)]
 _DATES += [date(2024, 1, 29), date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]
 _DATES += [date(2024, 11, 30), date(2024, 12, 1), date(2024, 12, 31)]
@@ -64,7 +66,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "dim_holiday": records(
             "holiday_date holiday_name",
-            *(("2024-12-31", name) for name in ("eve", "Eve", "\U0001f389", "￮", "")),
+            *(("2024-12-31", name) for name in ("eve", "Eve", _CART, _CIRCLE, "")),
             ("2023-12-31", "eve"),
             ("2025-02-01", "unseen"),
         ),
@@ -109,7 +111,8 @@ def _feed(pick) -> list[dict]:
     integers = [*"123456789", "", " 7 ", '"8"', "-0", "+1", "1.0", "2147483648", "9" * 19, "٣"]
     amounts = [*"123456789", "", "-2.5", "1.2345", "1.23456", '"1,5"', ".5", "1" + "0" * 14, "1e3"]
     dates = ["2024-02-29"] * 9 + ["", "2024-10-01 10:00", "2023-02-29", "2024-1-5", "0000-01-01"]
-    notes = ["", "x", "x", '"a, ""b"""', '"c\\"', '"' + 'long, ""' * 750 + '"', 'str"ay', '"open', "a,b"]
+    notes = ["", "x", "x", '"a, ""b"""', '"c\\"', '"' + 'long, ""' * 750 + '"']
+    notes += ['str"ay', '"open', "a,b"]
     layouts = {
         "plain.csv": f"{FEED_HEADER},Observacao",
         "twice.csv": f"{FEED_HEADER},ID_Venda",

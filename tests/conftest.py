@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
     }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

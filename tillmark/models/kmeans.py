@@ -84,8 +84,9 @@ def _summarise(points: DataFrame) -> DataFrame:
     )
     return (
         points.withColumn("_width", finest.scalar())
-        .groupBy(cell(F.col("_width")).alias("cell"))
+        .groupBy(cell(F.col("_width")).alias("_cell"))
         .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in points.columns))
+        .drop("_cell")
     )
 
 
@@ -95,7 +96,8 @@ def _seed_trials(
     def run_trial(summary: pd.DataFrame) -> pd.DataFrame:
         number = summary["trial"].iloc[0]
         k, start = trials[number]
-        summary = summary.sort_values("cell")
+        # Rounding hides the last digits, which depend on the order in which rows were summed.
+        summary = summary.round(9).sort_values(axes)
         positions, weights = summary[axes].to_numpy(), summary["weight"].to_numpy(float)
         centres = _spread_centres(positions, weights, k, np.random.default_rng([seed, k, start]))
         centres = _converge(positions, weights, centres, max_iterations)

@@ -12,8 +12,8 @@ Key = str | Sequence[str]
 
 # Hot keys are spotted on this fraction of the rows. It only steers where rows are joined.
 _PROBE_FRACTION = 0.02
-# A key is split as soon as it would fill more than a quarter of a shuffle partition.
-_PIECES_PER_PARTITION = 4
+# Pieces land on tasks by hash, so they have to be well below a task's size to even out.
+_PIECES_PER_PARTITION = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
