@@ -63,7 +63,8 @@ def test_day_scores(spark, request, folder):
 
 def test_receipt_scores_when_there_are_more_than_the_trees_can_draw(spark, large_dir, as_at_scale):
     receipts = anomalies.receipt_anomalies(spark, large_dir).toArrow().to_pandas()
-    _, counts = sql_rows(large_dir, "SELECT count(DISTINCT sale_id), count(sale_id) FROM fact_sales")
+    totals = "SELECT count(DISTINCT sale_id), count(sale_id) FROM fact_sales"
+    _, counts = sql_rows(large_dir, totals)
     assert [(len(receipts), receipts.line_count.sum())] == counts
     assert receipts.groupby(list(RECEIPT_FEATURES)).score.nunique().max() == 1
     assert_scored_by_the_book(receipts, RECEIPT_FEATURES)
@@ -111,20 +112,23 @@ def test_all_views_of_the_flagged_days_agree(spark, awkward_dir):
     top = anomalies.top_anomalies(spark, awkward_dir, limit=5).orderBy("place")
     assert top.select("score", "sale_date").collect() == flagged[:5]
 
-    months = anomalies.monthly_trend_with_anomalies(spark, awkward_dir).orderBy("month_start").collect()
+    months = sorted(anomalies.monthly_trend_with_anomalies(spark, awkward_dir).collect())
     listed = ",".join(month.anomalous_dates for month in months if month.anomalous_days)
     assert listed.split(",") == sorted(str(day) for _, day in flagged)
     assert sum(month.trading_days for month in months) == len(days)
 
     verdicts = {None: (None, False)} | {day.sale_date: (day.score, day.is_anomaly) for day in days}
-    _, lines = sql_rows(awkward_dir, "SELECT sale_id, sale_date, product_id, net_revenue FROM fact_sales")
+    every_line = "SELECT sale_id, sale_date, product_id, net_revenue FROM fact_sales"
+    _, lines = sql_rows(awkward_dir, every_line)
     audited = anomalies.flag_sales_on_anomalous_days(spark, awkward_dir).collect()
     assert_same_rows(audited, [(*line, *verdicts[line[1]]) for line in lines])
 
 
 def test_a_single_day_has_no_score(spark, tmp_path):
     data_dir = write_folder(tmp_path, fact_sales=records("sale_date", ("2024-01-01",)))
-    assert anomalies.daily_anomalies(spark, data_dir).first()[1:] == (0, 0, 0, 0, 0, 0, 1, None, False)
+    (day,) = anomalies.daily_anomalies(spark, data_dir).collect()
+    assert [day[feature] for feature in DAY_FEATURES] == [0] * 5
+    assert (day.score, day.is_anomaly) == (None, False)
 
 
 @pytest.mark.parametrize(
@@ -146,7 +150,9 @@ def test_promotions_are_credited_only_with_what_they_added(spark, tmp_path):
             rows.append((step, day, product, discount, revenue + added, 0.3 * revenue - added / 8))
     data_dir = write_folder(
         tmp_path,
-        fact_sales=records("sale_id sale_date product_id discount_pct net_revenue gross_profit", *rows),
+        fact_sales=records(
+            "sale_id sale_date product_id discount_pct net_revenue gross_profit", *rows
+        ),
         dim_product=records("product_id category", (1, "lifted"), (2, None)),
     )
     untouched, lifted = anomalies.promotion_impact(spark, data_dir).orderBy("category").collect()

@@ -51,7 +51,8 @@ def test_planted_groups_are_recovered_and_numbered_by_value(spark, as_at_scale):
 
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_the_clusters_are_as_tight_as_an_independent_fit(spark, request, tmp_path, folder):
-    customers = clusters.cluster_customers(spark, request.getfixturevalue(folder), tmp_path).toPandas()
+    data_dir = request.getfixturevalue(folder)
+    customers = clusters.cluster_customers(spark, data_dir, tmp_path).toPandas()
     points, labels = z_scores(customers), customers.cluster.to_numpy()
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     assert (np.diff(means[:, 2]) < 0).all()

@@ -54,9 +54,9 @@ def test_the_summary_takes_segments_from_the_mart_and_figures_from_the_sales(spa
 
 
 def test_active_buyers_by_any_registration_in_any_case(spark):
-    statuses = [(1, "ATIVO"), (1, "ativo"), (2, "Inativo"), (2, "Ativo"), (3, "Ativo "), (5, "Ativo")]
+    statuses = [(1, "ATIVO"), (1, "ativo"), (2, None), (2, "Ativo"), (3, "Ativo "), (5, "Ativo")]
     registered = frame(spark, CUSTOMERS, "customer_id status", *statuses)
-    bought = sales(spark, "customer_id quantity unit_price", *((key, 1, 10) for key in (1, 2, 3, 4)))
+    bought = sales(spark, "customer_id quantity unit_price", *((key, 1, 10) for key in range(1, 5)))
     assert customers.active_customers(bought, registered).collect() == [(2,)]
     assert customers.revenue_per_customer(bought, registered).collect() == [(2, 40, 20)]
 
@@ -93,7 +93,7 @@ def test_lifetime_value(spark):
 def test_sketched_quintiles_are_within_half_a_percent_of_rank(spark, request, folder):
     scored = approx_rfm_scores(spark, request.getfixturevalue(folder)).toPandas()
     assert scored.r_score.isna().equals(scored.recency.isna())
-    rising = {"recency": 6 - scored.r_score, "frequency": scored.f_score, "monetary": scored.m_score}
+    rising = dict(zip(rfm.MEASURES, [6 - scored.r_score, scored.f_score, scored.m_score]))
     for measure, score in rising.items():
         values = scored[measure]
         assert score.groupby(values).nunique().max() == 1
@@ -107,7 +107,7 @@ def test_sketched_quintiles_are_within_half_a_percent_of_rank(spark, request, fo
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir", "unsold_dir"])
 def test_sketched_buyers_are_within_five_percent(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    _, visits = sql_rows(data_dir, "SELECT DISTINCT store_id, sale_date, customer_id FROM fact_sales")
+    _, visits = sql_rows(data_dir, "SELECT store_id, sale_date, customer_id FROM fact_sales")
     buyers = {}
     for store, day, customer in visits:
         if None not in (store, day, customer):
@@ -117,5 +117,6 @@ def test_sketched_buyers_are_within_five_percent(spark, request, folder):
     assert len(estimates) == sum(map(len, buyers.values()))
     for store, month, *counts in estimates:
         for start, count in zip((month, month.replace(month=1), date.min), counts):
-            exact = len(set().union(*(ids for m, ids in buyers[store].items() if start <= m <= month)))
+            months = [ids for first, ids in buyers[store].items() if start <= first <= month]
+            exact = len(set().union(*months))
             assert abs(count - exact) <= max(2, 0.05 * exact)

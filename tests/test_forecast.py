@@ -18,15 +18,15 @@ DAYS = days_from("2022-01-01", HISTORY + 90)
 STEP = np.arange(len(DAYS))
 WEEK = np.array([-0.2, -0.1, -0.1, 0.0, 0.2, 0.4, -0.2])
 PATTERN = WEEK[[day.weekday() for day in DAYS]] + 0.25 * np.sin(2 * np.pi * STEP / 365.25)
-IS_FEAST = np.array([(day.month, day.day) == (2, 2) for day in DAYS])
+FEASTS = [(date(year, 2, 2), "feast") for year in range(2022, 2026)]
+IS_FEAST = np.array([(day, "feast") in FEASTS for day in DAYS])
 NOISE = 1 + 0.02 * np.random.default_rng(0).standard_normal(len(DAYS))
 GROWING = (1000 + 1.5 * STEP) * (1 + PATTERN - 0.4 * IS_FEAST)
 
 
 @pytest.fixture
 def holidays(spark):
-    feasts = [(date(year, 2, 2), "feast") for year in range(2022, 2026)]
-    return frame(spark, HOLIDAYS, "holiday_date holiday_name", *feasts)
+    return frame(spark, HOLIDAYS, "holiday_date holiday_name", *FEASTS)
 
 
 def series_of(spark, **values):
@@ -152,13 +152,29 @@ def test_held_out_days_never_reach_the_model(spark, holidays):
     assert zeroed.mape.isna().all() and real.mape.notna().all()
 
 
+def test_accuracy_singles_out_the_store_that_broke_its_pattern(spark, tmp_path):
+    history = (GROWING * NOISE)[:800]
+    takings = {1: history, 2: np.r_[history[:710], history[710:] / 2]}
+    rows = [(store, day, y) for store, ys in takings.items() for day, y in zip(DAYS, ys)]
+    data_dir = write_folder(
+        tmp_path,
+        fact_sales=records("store_id sale_date net_revenue", *rows),
+        dim_holiday=records("holiday_date holiday_name", *FEASTS),
+    )
+    steady, halved = sorted(forecasts.store_forecast_accuracy(spark, data_dir).collect())
+    assert steady.held_out_days == halved.held_out_days == 90
+    assert steady.weighted_error_pct < 3 and steady.coverage > 0.65
+    assert halved.bias_pct == pytest.approx(100, abs=3) and halved.coverage == 0
+
+
 def test_saved_versions_forecast_like_the_fitted_models(spark, small_dir, tmp_path):
     both = forecasts.forecast_from_saved_model(spark, small_dir, tmp_path).toPandas()
     assert list(both.groupby("model_version").size().items()) == [(1, 30), (2, 30)]
     assert (both.yhat == both.yhat_before_save).all()
     forecasts.revenue_forecast(spark, small_dir, tmp_path, seasonality_mode="additive")
 
-    folder, holidays = f"{tmp_path}/{forecasts.REVENUE_MODEL}", read_table(spark, small_dir, HOLIDAYS)
+    folder = f"{tmp_path}/{forecasts.REVENUE_MODEL}"
+    holidays = read_table(spark, small_dir, HOLIDAYS)
     first = forecast.forecast(forecast.load_forecast_model(spark, folder, 1), holidays)
     week = both[both.model_version == 1].sort_values("ds")[:7]
     assert column(forecast.forecast_horizon(first, 7), "yhat", "ds") == list(week.yhat)

@@ -83,7 +83,8 @@ def test_abc_limits_are_inclusive(spark):
 def test_target_status_on_and_beside_its_limits(spark):
     met, near, below = "Meta Atingida", "Próximo da Meta", "Abaixo da Meta"
     pairs = [(100, 100), (90, 100), (89, 100), ("0.63", "0.7"), (5, 0), (5, None), (-95, -100)]
-    assert ratios(spark, pairs, labels.target_status) == [met, near, below, near, below, below, near]
+    expected = [met, near, below, near, below, below, near]
+    assert ratios(spark, pairs, labels.target_status) == expected
 
 
 def test_growth_of_exactly_five_percent_is_level(spark):
@@ -92,7 +93,8 @@ def test_growth_of_exactly_five_percent_is_level(spark):
 
 
 def test_growth_color_follows_the_sign(spark):
-    colors = evaluate(spark, "g double", [(0.01,), (-0.01,), (0.0,)], labels.growth_color(F.col("g")))
+    rates = [(0.01,), (-0.01,), (0.0,)]
+    colors = evaluate(spark, "g double", rates, labels.growth_color(F.col("g")))
     assert colors == ["Verde", "Vermelho", "Cinza"]
 
 
@@ -106,7 +108,8 @@ def test_only_real_iso_days_are_dates(spark, text):
 
 
 def test_date_parameters():
-    assert dates.as_date("2024-02-29") == dates.as_date(datetime(2024, 2, 29, 9)) == date(2024, 2, 29)
+    assert dates.as_date("2024-02-29") == date(2024, 2, 29)
+    assert dates.as_date(datetime(2024, 2, 29, 9)) == date(2024, 2, 29)
     assert date.today() <= dates.as_of_date(None) <= date.today()
 
 
@@ -144,4 +147,5 @@ def test_measures_work_under_rollup(spark):
         measures.average_discount(),
         measures.sales_count(),
     )
-    assert totals.where("store_id IS NULL").first()[1:] == (200, 10, 190, 110, 80, 80 / 190, 200, 0.1, 2)
+    chain = totals.where("store_id IS NULL").first()
+    assert chain[1:] == (200, 10, 190, 110, 80, 80 / 190, 200, 0.1, 2)

@@ -7,8 +7,19 @@ from tests.builders import add_file, column, records, write_folder
 from tests.comparison import assert_same_rows
 from tillmark.models import clustering, forecast
 from tillmark.operators import abc_analysis
-from tillmark.plans import anomalies, dashboard, forecasts, marts, products, refresh, reports, segments, training
+from tillmark.plans import (
+    anomalies,
+    dashboard,
+    forecasts,
+    marts,
+    products,
+    refresh,
+    reports,
+    segments,
+    training,
+)
 from tillmark.sources.star import load_marts, load_star, write_star
+from tillmark.sources.tables import read_table
 
 
 def fail(*_):
@@ -47,14 +58,16 @@ def test_outputs_may_not_overlap_the_inputs(spark, tmp_path, plan, target):
 
 
 def test_training_stores_every_model_and_its_results(spark, small_dir, tmp_path):
-    models = {row.model: row for row in training.train_models(spark, small_dir, tmp_path).collect()}
+    report = training.train_models(spark, small_dir, tmp_path, output_format="csv")
+    models = {row.model: row for row in report.collect()}
     for name, table in training.MODEL_OUTPUTS.items():
         model = models[name]
         assert model.status == "ok" and 0 < model.fit_measure < 1
         assert model.output_rows == (90 if name == "forecast" else model.input_rows)
-        assert model.output_rows == spark.read.parquet(f"{tmp_path}/{table}.parquet").count()
+        assert model.output_rows == read_table(spark, tmp_path, table, "csv").count()
     assert forecast.load_forecast_model(spark, f"{tmp_path}/revenue_model").count() == 1
-    assert len(clustering.load_cluster_model(spark, f"{tmp_path}/cluster_model.parquet").centres) == 5
+    clusters = clustering.load_cluster_model(spark, f"{tmp_path}/cluster_model.parquet")
+    assert len(clusters.centres) == 5
 
 
 def test_a_failed_model_does_not_stop_the_next(spark, tmp_path, monkeypatch):
@@ -74,8 +87,8 @@ def test_a_resumed_refresh_stores_what_an_unbroken_one_does(spark, small_dir, tm
     assert {(row.step, row.written_in_run) for row in resumed} == {("marts", 1), ("models", 2)}
     assert_same_rows(unbroken, [(*row[:3], 1) for row in resumed])
     for table in training.MODEL_OUTPUTS.values():
-        paths = [f"{tmp_path}/{run}/{table}.parquet" for run in ("resumed", "unbroken")]
-        assert_same_rows(*(spark.read.parquet(path).collect() for path in paths))
+        stored = [read_table(spark, tmp_path / run, table) for run in ("resumed", "unbroken")]
+        assert_same_rows(*(df.collect() for df in stored))
     again = refresh.run_refresh(spark, small_dir, str(tmp_path / "resumed"), "2024-12-31")
     assert again[:2] == (3, {"marts": "skipped", "models": "skipped"})
 
@@ -89,7 +102,7 @@ def test_a_refresh_redoes_steps_that_failed_or_went_stale(spark, tmp_path):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(abc_analysis, "abc_products", fail)
-        with pytest.raises(marts.StageFailed, match="abc.*disk full"):
+        with pytest.raises(marts.StageFailed, match="aggregate.*disk full"):
             run()
     assert run() == {"marts": "completed", "models": "failed"}
     assert column(refresh.stored_outputs(spark, folder), "row_count") == [0] * 4

@@ -15,7 +15,8 @@ def facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return spark.range(900).groupBy(F.col("id").alias("key")).agg(F.max(-F.col("id")).alias("value"))
+    keys = spark.range(900).toDF("key")
+    return keys.groupBy("key").agg(F.max(-F.col("key")).alias("value"))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -34,7 +34,8 @@ def rows(request, spark):
 def test_running_total(rows, by):
     order, group = [F.desc("v"), F.col("key")], Window.partitionBy(*by)
     expected = rows.select("*", F.sum("v").over(group.orderBy(*order)), F.sum("v").over(group))
-    assert_same_rows(ordering.with_running_total(rows, "v", order, by).collect(), expected.collect())
+    found = ordering.with_running_total(rows, "v", order, by)
+    assert_same_rows(found.collect(), expected.collect())
 
 
 @each_grouping

@@ -28,7 +28,12 @@ def test_margins_of_a_sale_given_away(spark):
 
 @pytest.mark.parametrize(
     "start, end, rows",
-    [(None, "", 3), ("2024-01-01", None, 2), (None, "2024-01-01", 1), ("2024-02-01", "2024-01-01", 0)],
+    [
+        (None, "", 3),
+        ("2024-01-01", None, 2),
+        (None, "2024-01-01", 1),
+        ("2024-02-01", "2024-01-01", 0),
+    ],
 )
 def test_bounds_are_inclusive_and_drop_undated_sales(spark, start, end, rows):
     three = sales(spark, "sale_date", ("2024-01-01",), ("2024-02-01",), (None,))
@@ -59,7 +64,8 @@ def test_bad_parameters_are_rejected(spark, report):
 )
 def test_latest_months(spark, year, limit, months):
     days = [("2023-12-01",), ("2024-01-01",), ("2024-02-01",)]
-    latest = reports.latest_months(reports.monthly_sales(sales(spark, "sale_date", *days)), year, limit)
+    mart = reports.monthly_sales(sales(spark, "sale_date", *days))
+    latest = reports.latest_months(mart, year, limit)
     assert column(latest, "sale_month", "place") == months
 
 

@@ -19,7 +19,7 @@ TEXTS = st.text(st.sampled_from('ab ,"\\\n\r\t#\'é') | st.characters(codec="utf
 
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(TEXTS, max_size=60))
-@example([" padded ", '"', '""', "\\", '\\"', "\r", "\r\n", "\n\n", "null", "x" * 20_000])
+@example([" padded ", '"', '""', "\\", '\\"', "\r", "\r\n", "\n\n", "null", '"\0', "x" * 20_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     rows = [(key, text, text[::-1]) for key, text in enumerate(texts)]
     products = frame(spark, PRODUCTS, "product_id product_name category", *rows)

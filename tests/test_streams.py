@@ -7,8 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import awkward_tables
 from tests.builders import add_file, column, records, write_folder
 from tests.comparison import assert_matches_sql
-from tillmark import streaming
-from tillmark.sources import batch_table
+from tillmark import batch_table, streaming
 from tillmark.streaming import feed, sales
 
 STREAMS = {
@@ -40,7 +39,8 @@ def run_until_crash(stream, spark, data_dir, output_dir, after_writing):
 def test_every_row_counts_once_across_crashes_and_restarts(spark, tmp_path, stream):
     source, tables = STREAMS[stream], awkward_tables()
     arrivals = [tables[source][part::4] for part in range(4)]
-    data_dir, output_dir = write_folder(tmp_path / "in", **tables | {source: arrivals[0]}), tmp_path / "out"
+    data_dir = write_folder(tmp_path / "in", **tables | {source: arrivals[0]})
+    output_dir = tmp_path / "out"
     run_until_crash(stream, spark, data_dir, output_dir, after_writing=False)
     stream(spark, data_dir, output_dir)
     add_file(data_dir, source, arrivals[1])
@@ -80,5 +80,6 @@ def test_the_day_a_target_was_reached_does_not_depend_on_file_order(spark, tmp_p
     reached = []
     for rows in (load(5, 10), load(2, -1) + load(8, 1), load(9, -5)):
         add_file(data_dir, "fact_sales", rows)
-        reached += column(sales.stream_target_progress(spark, data_dir, tmp_path / "out"), "reached_on")
+        progress = sales.stream_target_progress(spark, data_dir, tmp_path / "out")
+        reached += column(progress, "reached_on")
     assert reached == [date(2024, 3, 5), date(2024, 3, 8), date(2024, 3, 8)]

@@ -43,11 +43,12 @@ def test_a_day_looks_back_to_the_end_of_a_shorter_month(spark):
 def test_the_run_rate_skips_empty_days_and_the_trend_counts_them(spark, by):
     lines = takings(spark, {"2024-03-01": 30, "2024-03-03": 60})
     assert column(trends.run_rate_forecast(lines, "2024-03-03", by), "forecast_revenue") == [1350]
-    assert column(trends.linear_trend(lines, calendar(spark, "2024-03-01", 3), by), "trend_value") == [45]
+    line = trends.linear_trend(lines, calendar(spark, "2024-03-01", 3), by)
+    assert column(line, "trend_value") == [45]
 
 
 def test_the_run_rate_covers_31_days(spark):
-    lines = takings(spark, {"2024-02-29": 999, "2024-03-01": 10, "2024-03-31": 20, "2024-04-01": 999})
+    lines = takings(spark, {"2024-02-29": 99, "2024-03-01": 10, "2024-03-31": 20, "2024-04-01": 99})
     assert trends.run_rate_forecast(lines, "2024-03-31").collect() == [(2, 15, 450)]
 
 
@@ -64,7 +65,8 @@ def test_an_empty_calendar_gives_an_empty_series(spark):
 
 def test_seasonality_pools_the_years(spark):
     lines = takings(spark, {"2023-01-05": 10, "2024-01-05": 20, "2024-07-05": 10})
-    assert column(trends.seasonality_index(lines), "seasonality_index", "month_of_year") == [1.5, 0.5]
+    months = trends.seasonality_index(lines)
+    assert column(months, "seasonality_index", "month_of_year") == [1.5, 0.5]
 
 
 def test_the_whole_team_counts_each_target_once(spark):

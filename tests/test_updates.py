@@ -1,31 +1,37 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, column, frame, records, sales, write_folder
 from tests.comparison import assert_same_rows
+from tillmark.batch_table import BatchTable
 from tillmark.operators import corrections, reports
 from tillmark.plans import updates
 from tillmark.plans.common import present
 from tillmark.sources.schemas import CORRECTIONS, SALES
 from tillmark.sources.tables import read_table, read_tables
-from tillmark.workspace import materialize
 
 CHANGE = "correction_id corrected_at is_void sale_id product_id quantity"
 
 
-def corrected(lines, *batches):
-    ledger = corrections.open_ledger(lines)
-    for batch in batches:
-        ledger = materialize(corrections.merge_corrections(ledger, batch))
-    return corrections.current_sales(ledger).collect()
+@pytest.fixture
+def corrected(spark, tmp_path_factory):
+    def merge(lines, *batches):
+        ledger = BatchTable(spark, str(tmp_path_factory.mktemp("ledger")), corrections.LINE_KEY, 2)
+        ledger.replace(corrections.open_ledger(lines), 0)
+        for batch_id, batch in enumerate(batches, start=1):
+            ledger.upsert(corrections.winning_corrections(ledger.read(), batch), batch_id)
+        return corrections.current_sales(ledger.read()).collect()
 
+    return merge
 
-def test_corrections_may_arrive_in_any_order_and_twice(spark, awkward_dir):
+
+def test_corrections_may_arrive_in_any_order_and_twice(spark, awkward_dir, corrected):
     lines, changes = read_tables(spark, awkward_dir, SALES, CORRECTIONS)
     early, late = changes.where("correction_id < 60"), changes.where("correction_id >= 60")
     assert_same_rows(corrected(lines, late, early, late), corrected(lines, changes))
 
 
-def test_an_older_change_does_not_bring_a_cancelled_line_back(spark):
+def test_an_older_change_does_not_bring_a_cancelled_line_back(spark, corrected):
     lines = sales(spark, "sale_id product_id", (1, 1), (1, 1))
     cancel = frame(spark, CORRECTIONS, CHANGE, (1, "2024-02-01", True, 1, 1, None))
     older = frame(spark, CORRECTIONS, CHANGE, (2, "2024-01-01", False, 1, 1, 5))
@@ -51,7 +57,8 @@ def test_loads_out_of_order_repeated_and_interrupted_equal_a_rebuild(spark, awkw
     updates.update_monthly_mart(spark, str(tmp_path), [third, first])
     max(tmp_path.glob("*/*/_SUCCESS")).unlink()
     mart = updates.update_monthly_mart(spark, str(tmp_path), [second, first, third, second])
-    assert_same_rows(mart.drop("last_batch").collect(), present(reports.monthly_sales(lines)).collect())
+    rebuilt = present(reports.monthly_sales(lines))
+    assert_same_rows(mart.drop("last_batch").collect(), rebuilt.collect())
 
 
 def test_a_merged_load_is_never_read_again(spark, tmp_path):

@@ -45,7 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in commands().items():
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = subparsers.add_parser(name, parents=[shared], help=summary, description=description)
+        command = subparsers.add_parser(
+            name, parents=[shared], help=summary, description=description
+        )
         command.set_defaults(plan=plan)
         for parameter in _options(plan):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_argument(parameter))

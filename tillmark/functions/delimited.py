@@ -12,6 +12,7 @@ from tillmark.functions.dates import parse_iso_date
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_NAME = r'(?<![^,])"([^",]++)"(?![^,])'
 _INTEGER = r"\A-?[0-9]++\z"
 _AMOUNT = r"\A-?[0-9]++(?:\.[0-9]{1,4})?\z"
 
@@ -22,6 +23,12 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
 
 
+def split_header(line: Column) -> Column:
+    """A header's names, without the quotes around plain ones. Stray quotes are part of a name."""
+    plain = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_NAME, "$1")).otherwise(line)
+    return F.coalesce(split_record(plain), F.split(plain, ","))
+
+
 def unquote(field: Column) -> Column:
     """The text of one field of `split_record`."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import safe_divide, total
 from tillmark.models.holidays import with_holidays
-from tillmark.models.seasonal_fit import COEFFICIENTS_SCHEMA, YEAR_DAYS, fit_series
+from tillmark.models.seasonal_fit import (
+    COEFFICIENTS_SCHEMA,
+    INTERVAL_COVERAGE,
+    YEAR_DAYS,
+    fit_series,
+)
 from tillmark.operators.filters import having
 from tillmark.operators.joins import join_groups, with_group_values
 from tillmark.session import shuffle_partitions
@@ -25,7 +30,6 @@ from tillmark.sources.tables import complete_numbers, is_complete, write_parquet
 from tillmark.workspace import materialize
 
 SEASONALITY_MODES = ("multiplicative", "additive")
-INTERVAL_COVERAGE = 0.8
 HORIZON_DAYS = 90
 PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 COMPONENTS = ("trend", "weekly_effect", "yearly_effect", "holiday_effect")
@@ -60,12 +64,13 @@ def fit_forecast(
     if seasonality_mode not in SEASONALITY_MODES:
         raise ValueError(f"seasonality_mode must be in {SEASONALITY_MODES}: {seasonality_mode!r}")
     multiplicative = seasonality_mode == "multiplicative"
-    settings = (_holiday_days(holidays), multiplicative, changepoint_prior_scale, INTERVAL_COVERAGE)
+    settings = (_holiday_days(holidays), multiplicative, changepoint_prior_scale)
 
     @F.pandas_udf(COEFFICIENTS_SCHEMA)
     def fit(all_days: pd.Series, all_values: pd.Series, lengths: pd.Series) -> pd.DataFrame:
-        histories = map(_zero_filled, all_days, all_values, lengths)
-        return pd.DataFrame([fit_series(days, values, *settings) for days, values in histories])
+        alike = lengths.sort_values().index
+        histories = map(_zero_filled, all_days[alike], all_values[alike], lengths[alike])
+        return pd.DataFrame(fit_series(histories, *settings), index=alike).sort_index()
 
     if zero_through is None:
         last_day, length, least_days = F.col("_last_day"), F.size("_points"), 2
@@ -147,6 +152,24 @@ def forecast_backtest(
     )
 
 
+def forecast_accuracy(backtest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum a `forecast_backtest` up per series.
+
+    Quiet days dominate `mape`, so `weighted_error_pct` relates all errors to all revenue instead.
+    `bias_pct` is positive if the forecast ran high, and `coverage` is the share of the days that
+    fell within the interval.
+    """
+    error, actual = F.col("yhat") - F.col("y"), F.sum(F.abs("y"))
+    is_covered = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    return backtest.groupBy(*by).agg(
+        F.count("*").alias("held_out_days"),
+        F.avg("abs_pct_error").alias("mape"),
+        safe_divide(F.sum(F.abs(error)) * 100, actual, None).alias("weighted_error_pct"),
+        safe_divide(F.sum(error) * 100, actual, None).alias("bias_pct"),
+        F.avg(is_covered.cast("int")).alias("coverage"),
+    )
+
+
 def demand_forecast(sales: DataFrame, holidays: DataFrame, periods: int) -> DataFrame:
     """Each product's expected daily units, never below 0, for `periods` days after the last sale.
 
@@ -200,7 +223,9 @@ def _holiday_days(holidays: DataFrame) -> dict[str, np.ndarray]:
     return {name: np.array(days) for name, days in sorted(rows)}
 
 
-def _zero_filled(days: np.ndarray, values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _zero_filled(
+    days: np.ndarray, values: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     if length == len(days):
         return days, values
     return days[0] + np.arange(length), np.bincount(days - days[0], values, length)

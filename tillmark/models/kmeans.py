@@ -126,7 +126,7 @@ def _tally(points: DataFrame, moving: Mapping[Trial, np.ndarray]) -> pd.DataFram
             parts = zip(*(_cluster_sums(positions, centres) for centres in all_centres))
             sizes, costs, sums, reach, farthest = map(np.concatenate, parts)
             yield pd.DataFrame(keys, columns=["k", "start", "cluster"]).assign(
-                size=sizes, cost=costs, reach=reach, farthest=list(farthest), **dict(zip(axes, sums.T))
+                **dict(zip(axes, sums.T)), size=sizes, cost=costs, reach=reach, farthest=[*farthest]
             )
 
     schema = "k int, start int, cluster int, size long, cost double, reach double, "

@@ -1,16 +1,17 @@
-"""The regression that fits one daily series inside a task.
+"""The regression that fits daily series inside a task.
 
 The model is that of Taylor and Letham, "Forecasting at Scale" (2018): a piecewise-linear trend
 with a Laplace prior on its slope changes, combined with weekly, yearly and holiday effects. The
 most probable coefficients are found by iteratively reweighted ridge regression.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 
 YEAR_DAYS = 365.25
-YEARLY_HARMONICS = 10
+INTERVAL_COVERAGE = 0.8
 
 COEFFICIENTS_SCHEMA = """
     level double, changepoints array<int>, slope_changes array<double>, weekly array<double>,
@@ -18,6 +19,7 @@ COEFFICIENTS_SCHEMA = """
     typical_size double, lower_margin double, upper_margin double, drift double
 """
 
+_YEARLY_HARMONICS = 10
 # At most 25 changepoints, spread over the first 80% of the history.
 _MAX_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
@@ -30,130 +32,139 @@ _CONVERGED = 0.005
 _MAX_STEPS = 30
 
 
+class _Design(NamedTuple):
+    """The regression's columns for a set of days, the trend's first, and their prior deviations."""
+
+    days: np.ndarray
+    changepoints: np.ndarray
+    holidays: list[str]
+    terms: np.ndarray
+    gram: np.ndarray
+    trend_prior: np.ndarray
+    effect_prior: np.ndarray
+
+
 def fit_series(
-    days: np.ndarray,
-    values: np.ndarray,
+    histories: Iterable[tuple[np.ndarray, np.ndarray]],
     holiday_days: Mapping[str, np.ndarray],
     multiplicative: bool,
     changepoint_prior_scale: float,
-    coverage: float,
-) -> dict:
-    """The fields of `COEFFICIENTS_SCHEMA` for `values` on ascending `days` since 1970."""
-    unit = np.abs(values).max() or 1.0
-    y = values / unit
-    typical = np.abs(y).mean()
+) -> Iterator[dict]:
+    """The fields of `COEFFICIENTS_SCHEMA` for each pair of ascending days since 1970 and values.
+
+    Consecutive series on the same days share their design, which is half the work.
+    """
+    design = None
+    for days, values in histories:
+        if design is None or not np.array_equal(days, design.days):
+            design = _design(days, holiday_days, changepoint_prior_scale)
+        yield _coefficients(design, values, multiplicative)
+
+
+def _design(
+    days: np.ndarray, holiday_days: Mapping[str, np.ndarray], prior_scale: float
+) -> _Design:
     elapsed = days - days[0]
     span = elapsed[-1] + 1
+    last = int((len(days) - 1) * _CHANGEPOINT_RANGE)
+    changes = min(_MAX_CHANGEPOINTS, last // _DAYS_PER_CHANGEPOINT)
+    # The first changepoint, day 0, carries the initial slope.
+    changepoints = elapsed[np.linspace(0, last, changes + 1).round().astype(int)]
+    hinges = np.maximum(elapsed - changepoints[:, None], 0) / span
+    # A few days of history say little about that slope, so its prior widens with the span.
+    trend_prior = np.array([100, 5 * min(span / YEAR_DAYS, 1), *[prior_scale] * changes])
+
+    harmonics = np.arange(1, _YEARLY_HARMONICS + 1)
+    angles = np.outer(harmonics * 2 * np.pi / YEAR_DAYS, days)
+    weekdays = np.eye(7)[:, (days + 3) % 7] - 1 / 7
+    flags = [(days == dates[:, None]).any(axis=0) for dates in holiday_days.values()]
+    history = np.array([span, len(days)])
+    weekly_prior = np.ones(7) * (history >= _WEEKLY_NEEDS).all()
+    yearly_prior = 0.5 / harmonics * (history >= _YEARLY_NEEDS).all()
+    effect_prior = np.r_[weekly_prior, yearly_prior, yearly_prior, [flag.any() for flag in flags]]
+
+    level = np.ones(len(days))
+    terms = np.vstack([level, hinges, weekdays, np.sin(angles), np.cos(angles), *flags])
+    gram = terms @ terms.T
+    return _Design(days, changepoints, list(holiday_days), terms, gram, trend_prior, effect_prior)
 
-    changepoints = _changepoints(elapsed)
-    hinges = np.maximum(elapsed[:, None] - changepoints, 0) / span
-    trend_terms = np.column_stack([np.ones(len(y)), hinges])
-    # A few days of history say little about the slope, so its prior widens with the span.
-    trend_prior = np.full(trend_terms.shape[1], changepoint_prior_scale)
-    trend_prior[:2] = 100, 5 * min(span / YEAR_DAYS, 1)
 
-    effect_terms, effect_prior = _effect_terms(days, holiday_days)
-    if not multiplicative:
-        effect_prior *= typical
-    trend, effects, fitted, optimism = _solve(
-        y, trend_terms, effect_terms, trend_prior, effect_prior, multiplicative
-    )
+def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) -> dict:
+    unit = np.abs(values).max() or 1.0
+    y = values / unit
+    trend, effects, fitted, optimism = _solve(design, y, multiplicative)
 
+    span = design.days[-1] - design.days[0] + 1
+    slopes = trend[1:] * unit / span
+    boundaries = [7, 7 + _YEARLY_HARMONICS, 7 + 2 * _YEARLY_HARMONICS]
     effects = effects if multiplicative else effects * unit
-    boundaries = np.cumsum([7, YEARLY_HARMONICS, YEARLY_HARMONICS])
-    weekly, yearly_sin, yearly_cos, per_holiday = np.split(effects, boundaries)
+    weekly, sines, cosines, holidays = np.split(effects, boundaries)
     # Busy days stray further, though less than in proportion. So errors are measured against the
     # fitted value plus a typical one, which also keeps them finite where the fit is near 0.
-    errors = optimism * (y - fitted) / (np.abs(fitted) + (typical or 1))
-    lower, upper = np.quantile(errors, [(1 - coverage) / 2, (1 + coverage) / 2])
-    slopes = trend[1:] * unit / span
+    typical = np.abs(y).mean()
+    errors = np.sort(optimism * (y - fitted) / (np.abs(fitted) + (typical or 1)))
+    tail = int(len(y) * (1 - INTERVAL_COVERAGE) / 2)
     # Future slope changes are taken to be as frequent and as large as the past ones. The variance
     # of the trend then grows by `drift` times the cube of the days ahead.
-    changes = len(slopes) - 1
-    drift = 2 * np.abs(slopes[1:]).sum() ** 2 / (3 * span * changes) if changes else 0.0
+    drift = 2 * np.abs(slopes[1:]).sum() ** 2 / (3 * span * max(len(slopes) - 1, 1))
     return {
         "level": trend[0] * unit,
-        "changepoints": changepoints.astype(np.int32),
+        "changepoints": design.changepoints.astype(np.int32),
         "slope_changes": slopes,
         "weekly": weekly - weekly.mean(),
-        "yearly_sin": yearly_sin,
-        "yearly_cos": yearly_cos,
-        "holiday_effects": dict(zip(holiday_days, per_holiday)),
+        "yearly_sin": sines,
+        "yearly_cos": cosines,
+        "holiday_effects": dict(zip(design.holidays, holidays)),
         "typical_size": typical * unit,
-        "lower_margin": max(-lower, 0.0),
-        "upper_margin": max(upper, 0.0),
+        "lower_margin": max(-errors[tail], 0.0),
+        "upper_margin": max(errors[-1 - tail], 0.0),
         "drift": drift,
     }
 
 
-def _changepoints(elapsed: np.ndarray) -> np.ndarray:
-    """The days on which the slope may change. The first, day 0, carries the initial slope."""
-    last = int((len(elapsed) - 1) * _CHANGEPOINT_RANGE)
-    count = min(_MAX_CHANGEPOINTS, last // _DAYS_PER_CHANGEPOINT)
-    return elapsed[np.linspace(0, last, count + 1).round().astype(int)]
-
-
-def _effect_terms(
-    days: np.ndarray, holiday_days: Mapping[str, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weekday, yearly and holiday columns, and their prior deviations relative to the level."""
-    history = np.array([days[-1] - days[0] + 1, len(days)])
-    harmonics = np.arange(1, YEARLY_HARMONICS + 1)
-    angles = np.outer(days, harmonics * 2 * np.pi / YEAR_DAYS)
-    weekdays = np.eye(7)[(days + 3) % 7] - 1 / 7
-    flags = [(days == dates[:, None]).any(axis=0) for dates in holiday_days.values()]
-    weekly_prior = np.ones(7) * (history >= _WEEKLY_NEEDS).all()
-    yearly_prior = 0.5 / harmonics * (history >= _YEARLY_NEEDS).all()
-    return (
-        np.column_stack([weekdays, np.sin(angles), np.cos(angles), *flags]),
-        np.concatenate([weekly_prior, yearly_prior, yearly_prior, np.ones(len(flags))]),
-    )
-
-
 def _solve(
-    y: np.ndarray,
-    trend_terms: np.ndarray,
-    effect_terms: np.ndarray,
-    trend_prior: np.ndarray,
-    effect_prior: np.ndarray,
-    multiplicative: bool,
+    design: _Design, y: np.ndarray, multiplicative: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """Trend and effect coefficients, fitted values, and how much larger unseen errors will be."""
-    prior = np.concatenate([trend_prior, effect_prior])
-    split = len(trend_prior)
-    spare_days = max(len(y) - np.count_nonzero(effect_terms.any(axis=0) * effect_prior), 1)
-    variance = y.var()
+    split = len(design.trend_prior)
+    trend_terms, effect_terms = design.terms[:split], design.terms[split:]
+    effect_size = 1 if multiplicative else np.abs(y).mean()
+    prior = np.concatenate([design.trend_prior, design.effect_prior * effect_size])
+    spare_days = max(len(y) - np.count_nonzero(design.effect_prior), 1)
+    variance, identity = y.var(), np.eye(len(prior))
 
     def evaluate(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        trend, effect = trend_terms @ coefficients[:split], effect_terms @ coefficients[split:]
-        return trend, effect, trend + effect * (trend if multiplicative else 1)
+        trend, effect = coefficients[:split] @ trend_terms, coefficients[split:] @ effect_terms
+        return trend, effect, trend + (effect * trend if multiplicative else effect)
 
     def loss(coefficients: np.ndarray) -> float:
         surprise = coefficients[prior > 0] / prior[prior > 0]
-        return np.sum((y - evaluate(coefficients)[2]) ** 2) + noise * surprise @ surprise
+        return _squares(y - evaluate(coefficients)[2]) + noise * _squares(surprise)
 
-    best = np.r_[y.mean(), np.zeros(len(prior) - 1)]
+    best = identity[0] * y.mean()
     trend, effect, fitted = evaluate(best)
-    for step in range(_MAX_STEPS):
+    gram, moments = design.gram, design.terms @ y
+    for _ in range(_MAX_STEPS):
         if multiplicative:
             # The product of trend and effects, linearised around the previous step's values.
-            terms = np.hstack([trend_terms * (1 + effect[:, None]), effect_terms * trend[:, None]])
-            gram, moments = terms.T @ terms, terms.T @ (y + trend * effect)
-        elif step == 0:
-            terms = np.hstack([trend_terms, effect_terms])
-            gram, moments = terms.T @ terms, terms.T @ y
-        noise = (np.sum((y - fitted) ** 2) + variance) / spare_days + 1e-9
-        system = gram * np.outer(prior, prior) + noise * np.eye(len(prior))
+            terms = np.vstack([trend_terms * (1 + effect), effect_terms * trend])
+            gram, moments = terms @ terms.T, terms @ (y + trend * effect)
+        noise = (_squares(y - fitted) + variance) / spare_days + 1e-9
+        system = gram * prior * prior[:, None] + noise * identity
         proposal = prior * np.linalg.solve(system, prior * moments)
         if multiplicative:
             # Far from the solution the linearisation overshoots, and part of the step is better.
             proposal = min((best + part * (proposal - best) for part in (1, 0.5, 0.1, 0)), key=loss)
         best, before = proposal, fitted
         trend, effect, fitted = evaluate(best)
-        if np.mean((fitted - before) ** 2) < _CONVERGED**2 * noise:
+        if _squares(fitted - before) < len(y) * _CONVERGED**2 * noise:
             break
         # A normal prior of this width has the Laplace prior's pull at the current estimate.
-        prior[2:split] = np.sqrt(trend_prior[2:] * np.abs(best[2:split]))
+        prior[2:split] = np.sqrt(design.trend_prior[2:] * np.abs(best[2:split]))
     used_freedom = len(prior) - noise * np.trace(np.linalg.inv(system))
     optimism = np.sqrt((len(y) + used_freedom) / max(len(y) - used_freedom, 1))
     return best[:split], best[split:], fitted, optimism
+
+
+def _squares(values: np.ndarray) -> float:
+    return values @ values

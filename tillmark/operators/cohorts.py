@@ -9,7 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike, as_of_date, month_boundaries, month_bounds, month_start
+from tillmark.functions.dates import (
+    DateLike,
+    as_of_date,
+    month_boundaries,
+    month_bounds,
+    month_start,
+)
 from tillmark.functions.measures import gross_revenue, stored_totals
 from tillmark.functions.numbers import safe_divide
 from tillmark.operators.calendar import fill_calendar, in_calendar, month_earlier

@@ -8,7 +8,6 @@ change that arrives late would bring them back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup
 from tillmark.operators.ordering import top_per_group
 from tillmark.sources.schemas import CORRECTIONS
 
@@ -22,17 +21,17 @@ def open_ledger(sales: DataFrame) -> DataFrame:
     return sales.withColumns({**stamps, "is_void": F.lit(False)})
 
 
-def merge_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ledger with each corrected line's rows replaced by one row, that of its latest change.
+def winning_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The rows to upsert into the ledger: each line's latest change, unless it already has that.
 
-    Merging is idempotent, and its result does not depend on how the corrections are batched.
+    Merging is thus idempotent, and its result does not depend on how corrections are batched. Of
+    the ledger, only the rows that came from corrections are read.
     """
-    is_corrected = F.col("correction_id").isNotNull()
-    candidates = ledger.where(is_corrected).unionByName(corrections, allowMissingColumns=True)
-    winners = top_per_group(candidates, [F.desc(name) for name in _STAMP], 1, LINE_KEY)
-    changed_lines = corrections.select(*LINE_KEY).distinct()
-    untouched = lookup(ledger.where(~is_corrected), changed_lines, LINE_KEY, "left_anti")
-    return untouched.select(*ledger.columns).unionByName(winners.select(*ledger.columns))
+    applied = ledger.where(F.col("correction_id").isNotNull()).withColumn("_is_new", F.lit(False))
+    offered = corrections.withColumn("_is_new", F.lit(True))
+    candidates = applied.unionByName(offered, allowMissingColumns=True)
+    winners = top_per_group(candidates, [*map(F.desc, _STAMP), F.asc("_is_new")], 1, LINE_KEY)
+    return winners.where("_is_new").select(*ledger.columns)
 
 
 def current_sales(ledger: DataFrame) -> DataFrame:

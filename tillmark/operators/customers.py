@@ -74,7 +74,9 @@ def customer_lifetime_value(
     return (
         having(sales, "customer_id")
         .groupBy("customer_id")
-        .agg(measures.net_revenue(), F.count_distinct("sale_date").cast("int").alias("purchase_days"))
+        .agg(
+            measures.net_revenue(), F.count_distinct("sale_date").cast("int").alias("purchase_days")
+        )
         .withColumns({"average_ticket": ticket, "lifetime_value": value})
     )
 

@@ -71,7 +71,8 @@ def _subtotals(cell: Column, by: Sequence[str]) -> Column:
     for totalled in product((False, True), repeat=len(by)):
         flags = [F.lit(flag).alias(f"all_{column}") for column, flag in zip(by, totalled)]
         values = [
-            F.when(F.lit(not flag), cell[column]).alias(column) for column, flag in zip(by, totalled)
+            F.when(F.lit(not flag), cell[column]).alias(column)
+            for column, flag in zip(by, totalled)
         ]
         levels.append(F.struct(*flags, *values))
     return F.array(*levels)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.delimited import parse_value, split_record, unquote
+from tillmark.functions.delimited import parse_value, split_header, split_record, unquote
 from tillmark.functions.measures import stored_totals
 from tillmark.sources.schemas import EXPORT_HEADERS, SALE_COLUMNS
 
@@ -24,37 +24,37 @@ OUTCOMES = (OK, MISSING_COLUMN, MALFORMED, BAD_VALUE)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add each line's `outcome` and the `FEED_COLUMNS`, which are null unless the line is ok.
+    """Add each line's `outcome`. Ok lines get the `FEED_COLUMNS`; the others keep their raw text.
 
     Every line is read by its own file's header, so layouts can be mixed freely. Nothing is
     shuffled, and no content can raise an error. Works on streams too.
     """
     headers = {column: header for header, column in EXPORT_HEADERS.items()}
-    header_fields = F.coalesce(split_record(F.col("header_line")), F.split("header_line", ","))
-    positions = {c: F.array_position("_names", headers[c]).cast("int") for c in FEED_COLUMNS}
+    positions = [F.array_position("_names", headers[column]).cast("int") for column in FEED_COLUMNS]
     texts = {
-        column: F.nullif(F.trim(unquote(F.get("_fields", position - 1))), F.lit(""))
-        for column, position in positions.items()
+        f"_{column}": F.trim(unquote(F.get("_fields", F.col("_positions")[index] - 1)))
+        for index, column in enumerate(FEED_COLUMNS)
     }
-    parsed = (
-        feed.withColumns(
-            {
-                "_names": F.transform(header_fields, unquote),
-                "_fields": split_record(F.col("csv_line")),
-            }
-        )
-        .withColumns({f"_{column}": text for column, text in texts.items()})
-        .withColumns({c: parse_value(F.col(f"_{c}"), SALE_COLUMNS[c]) for c in FEED_COLUMNS})
-    )
-    unreadable = [F.col(f"_{c}").isNotNull() & F.col(c).isNull() for c in FEED_COLUMNS]
+    values = {name: parse_value(F.col(f"_{name}"), SALE_COLUMNS[name]) for name in FEED_COLUMNS}
+    unreadable = [(F.col(f"_{name}") != "") & F.col(name).isNull() for name in FEED_COLUMNS]
     outcome = (
-        F.when(F.least(*positions.values()) == 0, MISSING_COLUMN)
+        F.when(F.array_contains("_positions", 0), MISSING_COLUMN)
         .when(~F.array_size("_fields").eqNullSafe(F.array_size("_names")), MALFORMED)
         .when(reduce(operator.or_, unreadable), BAD_VALUE)
         .otherwise(OK)
     )
-    values = [F.when(F.col("outcome") == OK, F.col(c)).alias(c) for c in FEED_COLUMNS]
-    return parsed.withColumn("outcome", outcome).select(*feed.columns, "outcome", *values)
+    is_ok = F.col("outcome") == OK
+    return (
+        feed.withColumn("_names", split_header(F.col("header_line")))
+        .withColumn("_positions", F.array(*positions))
+        .withColumn("_fields", split_record(F.col("csv_line")))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("outcome", outcome)
+        .withColumns({name: F.when(~is_ok, F.col(name)) for name in ("header_line", "csv_line")})
+        .withColumns({name: F.when(is_ok, F.col(name)) for name in FEED_COLUMNS})
+        .select(*feed.columns, "outcome", *FEED_COLUMNS)
+    )
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def line_outcomes(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """The two sides of an ingest together again, one row per line."""
-    lines = accepted.withColumn("outcome", F.lit(OK)).unionByName(rejected, allowMissingColumns=True)
+    marked = accepted.withColumn("outcome", F.lit(OK))
+    lines = marked.unionByName(rejected, allowMissingColumns=True)
     return lines.select("line_id", "outcome", *FEED_COLUMNS)
 
 

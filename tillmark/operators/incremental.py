@@ -9,7 +9,8 @@ from tillmark.functions.measures import stored_totals
 from tillmark.operators.joins import join_groups
 from tillmark.operators.reports import monthly_totals, with_average_ticket
 from tillmark.operators.rfm import customer_totals, merged_history
-from tillmark.sources.batch_table import BatchTable
+from tillmark.batch_table import BatchTable
+from tillmark.workspace import disposable_intermediates, materialize
 
 
 def merge_totals(
@@ -24,17 +25,19 @@ def merge_totals(
     `combine` aggregates a stored row and a new one, and `derive` adds any columns that do not add
     up. Each row records the `first_batch` and the `last_batch` that had a share in it.
     """
-    merged_batches = table.batches()
-    if batch_id in merged_batches:
+    if batch_id in table.batches():
         return
     rows = totals.withColumns({"first_batch": F.lit(batch_id), "last_batch": F.lit(batch_id)})
-    if merged_batches:
-        touched = join_groups(table.read(), totals.select(*table.keys), table.keys, "left_semi")
-        both = touched.select(*rows.columns).union(rows).groupBy(*table.keys)
-        span = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
-        # Summing widens decimals, and every batch has to store the same types.
-        rows = both.agg(*combine, *span).to(rows.schema.toNullable())
-    table.upsert(derive(rows) if derive else rows, batch_id)
+    with disposable_intermediates(totals.sparkSession):
+        if table.batches():
+            new = materialize(rows)
+            touched = join_groups(table.read(), new.select(*table.keys), table.keys, "left_semi")
+            both = touched.select(*new.columns).union(new).groupBy(*table.keys)
+            first, last = F.min("first_batch"), F.max("last_batch")
+            merged = both.agg(*combine, first.alias("first_batch"), last.alias("last_batch"))
+            # Summing widens decimals, and every batch has to store the same types.
+            rows = merged.to(new.schema)
+        table.upsert(derive(rows) if derive else rows, batch_id)
 
 
 def merge_monthly_sales(mart: BatchTable, load: DataFrame, batch_id: int) -> None:

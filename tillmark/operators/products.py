@@ -55,7 +55,8 @@ def name_totals(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -
 
 def product_rank(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every sold name with its `revenue_rank`. Equal revenues share a rank; there are no gaps."""
-    ranked = with_dense_rank(name_totals(sales, products, by), "gross_revenue", ["product_name"], by)
+    totals = name_totals(sales, products, by)
+    ranked = with_dense_rank(totals, "gross_revenue", ["product_name"], by)
     return ranked.withColumn("revenue_rank", F.col("dense_rank").cast("int")).drop("dense_rank")
 
 

@@ -13,6 +13,7 @@ from tillmark.operators.filters import having
 from tillmark.operators.joins import fits_broadcast, lookup_all
 from tillmark.sources.schemas import SALES, require_columns
 from tillmark.sources.star import STAR_TABLES, Star
+from tillmark.sources.tables import small_table
 from tillmark.workspace import materialize
 
 # Each link of the sales: its column, the dimension that it points to, and that dimension's key.
@@ -39,12 +40,11 @@ def out_of_range() -> dict[str, Column]:
 
 def data_quality_report(star: Star) -> DataFrame:
     """The violations of each null, range, orphan and duplicate rule, also where there are none."""
-    rows = F.count("*")
-    keys = ["sale_id", *(column for column, _, _ in LINKS)]
-    rules = [(key, "null_key", F.col(key).isNull()) for key in keys]
+    rules = [("sale_id", "null_key", F.col("sale_id").isNull())]
     rules += [(column, "out_of_range", broken) for column, broken in out_of_range().items()]
     findings = [
-        _finding(SALES.name, column, rule, F.count_if(broken), rows) for column, rule, broken in rules
+        _finding(SALES.name, column, rule, F.count_if(broken), F.count("*"))
+        for column, rule, broken in rules
     ]
     reports = [_rows_of(star.sales, findings), *(_link_report(star, *link) for link in LINKS)]
     return reduce(DataFrame.unionByName, reports)
@@ -105,32 +105,48 @@ def quality_by_load_day(sales: DataFrame) -> DataFrame:
     )
 
 
-def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: the rows, the non-null values, the distinct ones, and the length of any text."""
-    columns = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("filled_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            (total(F.length(name)) if data_type == "string" else F.lit(None))
-            .cast("bigint")
-            .alias("text_length"),
+def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, non-null values, distinct ones, and the length of any text.
+
+    The cells of all tables are counted by value in a single shuffle of narrow rows. A distinct
+    count per column would instead copy every row, at full width, once for each column.
+    """
+    columns, cells = [], []
+    for table_name, df in tables.items():
+        numbers = [str(len(columns) + position) for position in range(len(df.columns))]
+        texts = df.toDF(*numbers).select(*(F.col(number).cast("string") for number in numbers))
+        cells.append(texts.unpivot([], numbers, "_column", "_cell"))
+        columns += [(number, table_name, *column) for number, column in zip(numbers, df.dtypes)]
+    times, cell = F.col("count"), F.col("_cell")
+    counts = (
+        reduce(DataFrame.union, cells)
+        .groupBy("_column", "_cell")
+        .count()
+        .groupBy("_column")
+        .agg(
+            F.sum(times).alias("row_count"),
+            F.sum(F.when(cell.isNotNull(), times)).alias("filled_count"),
+            F.count(cell).alias("distinct_count"),
+            F.sum(F.length(cell) * times).alias("text_length"),
         )
-        for name, data_type in df.dtypes
-    ]
-    return _rows_of(df, columns)
+    )
+    ddl = "_column string, table_name string, column_name string, _type string"
+    return (
+        small_table(counts.sparkSession, columns, ddl)
+        .join(counts, "_column", "left")
+        .fillna(0)
+        .withColumn("text_length", F.when(F.col("_type") == "string", F.col("text_length")))
+        .drop("_column", "_type")
+    )
 
 
 def profile_star(star: Star) -> DataFrame:
     """The `profile` of the sales and of each dimension."""
-    profiles = [profile(df, STAR_TABLES[key].name) for key, df in star._asdict().items()]
-    return reduce(DataFrame.unionByName, profiles)
+    return profile({STAR_TABLES[key].name: df for key, df in star._asdict().items()})
 
 
 def _link_report(star: Star, column: str, dimension: str, key: str) -> DataFrame:
-    """A link's orphans and duplicates, from one count of each key on both sides and no join."""
+    """A link's nulls, orphans and duplicates, from a count of each key on both sides."""
     used = star.sales.select(F.col(column).alias(key), F.lit(True).alias("_sale"))
     listed = getattr(star, dimension).select(key, F.lit(False).alias("_sale"))
     per_key = (
@@ -139,9 +155,11 @@ def _link_report(star: Star, column: str, dimension: str, key: str) -> DataFrame
         .agg(F.count_if("_sale").alias("_used"), F.count_if(~F.col("_sale")).alias("_listed"))
     )
     times_listed = F.col("_listed")
+    nulls = total(F.when(F.col(key).isNull(), F.col("_used")))
     orphans = total(F.when(F.col(key).isNotNull() & (times_listed == 0), F.col("_used")))
     duplicates = total(F.greatest(times_listed - 1, F.lit(0)))
     findings = [
+        _finding(SALES.name, column, "null_key", nulls, total("_used")),
         _finding(SALES.name, column, "orphan_key", orphans, total("_used")),
         _finding(STAR_TABLES[dimension].name, key, "duplicate_key", duplicates, total("_listed")),
     ]

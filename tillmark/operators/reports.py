@@ -46,7 +46,7 @@ def latest_months(monthly: DataFrame, year: int | None = None, limit: int = 12)
 
 
 def kpi_sums() -> list[Column]:
-    """Aggregates: the `KPI_PARTS` that add up over any split of the sales, which customers don't."""
+    """Aggregates: all `KPI_PARTS` but the customers, which do not add up across groups."""
     priced_rows = F.count("net_revenue").alias("priced_rows")
     return [*stored_totals("net_revenue", "gross_profit"), priced_rows, sales_count()]
 
@@ -77,7 +77,8 @@ def daily_sales(sales: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
         filter_date_range(sales, as_date(start), as_date(end))
         .groupBy("sale_date")
         .agg(*stored_totals("net_revenue", "gross_profit"), receipted_lines())
-        .select(iso_date("sale_date").alias("sale_day"), "net_revenue", "gross_profit", "sale_count")
+        .withColumn("sale_date", iso_date("sale_date"))
+        .withColumnRenamed("sale_date", "sale_day")
         .orderBy("sale_day")
     )
 

@@ -74,12 +74,12 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
 def approx_rfm_scores(metrics: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Add the three scores by sketched quintiles, each within `rank_error` of its exact rank."""
     stored = materialize(metrics)
-    accuracy = round(1 / rank_error)
-    sketches = [
-        F.percentile_approx(F.col(name).cast("double"), QUINTILE_EDGES, accuracy).alias(f"{name}_cuts")
-        for name in MEASURES
-    ]
-    with_cuts = with_group_values(stored, stored.agg(*sketches), [])
+
+    def sketched_cuts(measure: str) -> Column:
+        value, accuracy = F.col(measure).cast("double"), round(1 / rank_error)
+        return F.percentile_approx(value, QUINTILE_EDGES, accuracy).alias(f"{measure}_cuts")
+
+    with_cuts = with_group_values(stored, stored.agg(*map(sketched_cuts, MEASURES)), [])
     return with_cuts.select(*metrics.columns, *map(_score, MEASURES))
 
 
@@ -111,7 +111,8 @@ def segments_as_of(sales: DataFrame, days: Sequence[DateLike]) -> DataFrame:
     history then stands for every day up to the next stretch in which they bought.
     """
     ordered = sorted(set(map(as_date, days)))
-    stretch = F.coalesce(*(F.when(F.col("sale_date") <= day, i) for i, day in enumerate(ordered, 1)))
+    fits = [F.when(F.col("sale_date") <= day, number) for number, day in enumerate(ordered, 1)]
+    stretch = F.coalesce(*fits)
     dated = filter_date_range(sales, end=ordered[-1]).withColumn("_stretch", stretch)
     in_order = Window.partitionBy("customer_id").orderBy("_stretch")
     histories = customer_totals(dated, ["_stretch"]).withColumns(

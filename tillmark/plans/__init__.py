@@ -2,5 +2,6 @@
 
 Each takes a session and the folder of the input tables, and returns its result as a DataFrame.
 Those that store tables also take an `output_dir`, and without one use a new folder under
-`spark.checkpoint.dir`.
+`spark.checkpoint.dir`. Those that report from a mart take the `marts_dir` that the ETL wrote, and
+without one build the mart first.
 """

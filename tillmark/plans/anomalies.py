@@ -7,10 +7,9 @@ from tillmark.models.holidays import read_holidays
 from tillmark.models.isolation_forest import CONTAMINATION
 from tillmark.operators.attributes import with_attributes
 from tillmark.plans.common import output_folder, present
-from tillmark.sources.schemas import PRODUCTS, SALES
-from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet
+from tillmark.sources.schemas import DAY_SCORES, PRODUCTS, SALES
+from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet, write_table
 
-DAY_SCORES = "daily_anomalies"
 STORE_DAY_SCORES = "store_day_anomalies"
 
 
@@ -26,9 +25,9 @@ def daily_anomalies(
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Score every trading day, flag the most abnormal share of them, and store all days."""
-    path = table_path(output_folder(spark, data_dir, output_dir), DAY_SCORES)
+    folder = output_folder(spark, data_dir, output_dir)
     scored = _scored_days(read_table(spark, data_dir, SALES), contamination)
-    return present(write_parquet(scored, path))
+    return present(write_table(scored, folder, DAY_SCORES))
 
 
 def store_day_anomalies(

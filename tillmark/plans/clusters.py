@@ -7,11 +7,10 @@ from tillmark.models import clustering
 from tillmark.operators.filters import filter_date_range
 from tillmark.operators.rfm import MEASURES, rfm_metrics
 from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
-from tillmark.sources.schemas import SALES
-from tillmark.sources.tables import is_complete, read_table, table_path, write_parquet
+from tillmark.sources.schemas import CUSTOMER_CLUSTERS, SALES
+from tillmark.sources.tables import is_complete, read_table, table_path, write_table
 
 CLUSTER_MODEL = "cluster_model"
-CLUSTER_ASSIGNMENTS = "customer_clusters"
 
 
 def standardize_rfm(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
@@ -70,11 +69,12 @@ def assign_saved_clusters(
     return clustering.assign_clusters(now, model).drop(*MEASURES)
 
 
-def store_clusters(points: DataFrame, model: clustering.ClusterModel, folder: str) -> DataFrame:
+def store_clusters(
+    points: DataFrame, model: clustering.ClusterModel, folder: str, fmt: str = "parquet"
+) -> DataFrame:
     """Store a model and the customers' clusters by it, and return the stored assignments."""
     clustering.save_cluster_model(points.sparkSession, model, table_path(folder, CLUSTER_MODEL))
-    assignments = clustering.cluster_customers(points, model)
-    return write_parquet(assignments, table_path(folder, CLUSTER_ASSIGNMENTS))
+    return write_table(clustering.cluster_customers(points, model), folder, CUSTOMER_CLUSTERS, fmt)
 
 
 def _points(sales: DataFrame, as_of: DateLike) -> DataFrame:

@@ -1,11 +1,14 @@
 """Defaults and conventions that all plans share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.sources import files
-from tillmark.sources.tables import FORMATS
-from tillmark.workspace import fresh_dir
+from tillmark.sources.schemas import SALES, Table
+from tillmark.sources.tables import FORMATS, read_table, write_table
+from tillmark.workspace import fresh_dir, scratch_path
 
 # The last closed business year. Reports cover it, and take its end as today, unless told otherwise.
 REPORT_YEAR = 2024
@@ -23,6 +26,19 @@ def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) ->
     """Where a plan stores its tables. Raises ValueError if that holds or is inside an input."""
     if output_dir is None:
         return fresh_dir(spark, "output")
-    inputs = [path for fmt in FORMATS for path in files.glob(spark, files.join(data_dir, f"*.{fmt}"))]
+    inputs = files.glob(spark, files.join(data_dir, "*.{" + ",".join(FORMATS) + "}"))
     files.refuse_overlap(spark, [output_dir], inputs)
     return str(output_dir)
+
+
+def stored_mart(
+    spark: SparkSession,
+    mart: Table,
+    marts_dir: str | None,
+    data_dir: str,
+    build: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A mart as the ETL left it in `marts_dir`. Without one, it is built and stored first."""
+    if marts_dir is not None:
+        return read_table(spark, marts_dir, mart)
+    return write_table(build(read_table(spark, data_dir, SALES)), scratch_path(spark), mart)

@@ -1,6 +1,7 @@
 """The dashboard's tables, published together so that its panels always agree with each other."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillmark.operators import reports, rfm
 from tillmark.operators.filters import having
 from tillmark.operators.products import top_products
 from tillmark.plans.common import YEAR_END, output_folder, present
+from tillmark.session import side_by_side
 from tillmark.sources import files
 from tillmark.sources.schemas import PRODUCTS, SALES, STORES
 from tillmark.sources.tables import (
@@ -48,13 +50,14 @@ def dashboard_refresh(
     """
     folder = output_folder(spark, data_dir, output_dir)
     tables = read_tables(spark, data_dir, SALES, PRODUCTS, STORES)
-    panels = dashboard_panels(*tables, read_holidays(spark, data_dir), as_of)
+    panels = _panel_builders(*tables, read_holidays(spark, data_dir), as_of)
     number = max(complete_numbers(spark, folder, "release"), default=0) + 1
     release = files.join(folder, f"release={number}")
-    figures = [
-        _figures(name, write_parquet(present(panel), table_path(release, name)))
-        for name, panel in panels.items()
-    ]
+
+    def publish(name: str) -> DataFrame:
+        return _figures(name, write_parquet(present(panels[name]()), table_path(release, name)))
+
+    figures = side_by_side(spark, [partial(publish, name) for name in PANELS])
     mark_complete(spark, release)
     return reduce(DataFrame.unionByName, figures)
 
@@ -68,10 +71,10 @@ def read_dashboard(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(table_path(release, name)) for name in PANELS}
 
 
-def dashboard_panels(
+def _panel_builders(
     sales: DataFrame, products: DataFrame, stores: DataFrame, holidays: DataFrame, as_of: DateLike
-) -> dict[str, DataFrame]:
-    """All `PANELS` over the whole history, derived from a single scan of the sales."""
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each of the `PANELS` over the whole history, from one scan of the sales."""
     per_day, per_product, per_store, per_customer = _rollups(sales)
     days = having(per_day, "sale_date").select("sale_date", *anomalies.DAY_FEATURES)
     additive = [part for part in reports.KPI_PARTS if part != "customers"]
@@ -79,13 +82,13 @@ def dashboard_panels(
     customers = rfm.with_recency(having(per_customer, "customer_id"), as_of)
     model = forecast.fit_forecast(forecast.daily_revenue_series(days), holidays)
     return {
-        "kpis": parts.select(*reports.kpi_figures()),
-        "trend": anomalies.monthly_trend_with_anomalies(anomalies.anomalous_days(days)),
-        "categories": reports.category_breakdown(per_product, products),
-        "regions": reports.regional_breakdown(per_store, stores),
-        "best_sellers": top_products(per_product, products),
-        "segments": rfm.segment_means(rfm.with_segment(customers)),
-        "forecast": forecast.forecast(model, holidays).select("ds", *forecast.PREDICTION),
+        "kpis": lambda: parts.select(*reports.kpi_figures()),
+        "trend": lambda: anomalies.monthly_trend_with_anomalies(anomalies.anomalous_days(days)),
+        "categories": lambda: reports.category_breakdown(per_product, products),
+        "regions": lambda: reports.regional_breakdown(per_store, stores),
+        "best_sellers": lambda: top_products(per_product, products),
+        "segments": lambda: rfm.segment_means(rfm.with_segment(customers)),
+        "forecast": lambda: forecast.forecast(model, holidays).select("ds", *forecast.PREDICTION),
     }
 
 

@@ -7,6 +7,7 @@ from tillmark.functions.dates import DateLike, as_date
 from tillmark.models import forecast
 from tillmark.models.forecast import HORIZON_DAYS, PREDICTION
 from tillmark.models.holidays import read_holidays, with_holidays
+from tillmark.models.seasonal_fit import INTERVAL_COVERAGE
 from tillmark.plans.common import REPORT_YEAR, output_folder, present
 from tillmark.sources import files
 from tillmark.sources.schemas import SALES
@@ -66,6 +67,16 @@ def forecast_backtest(
     return present(errors.select("ds", "y", "yhat", "abs_pct_error", "mape"))
 
 
+def store_forecast_accuracy(
+    spark: SparkSession, data_dir: str, holdout_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Each store's forecast error, bias and interval coverage on its latest, held-out days."""
+    series = forecast.daily_revenue_series(read_table(spark, data_dir, SALES), ["store_id"])
+    holidays = read_holidays(spark, data_dir)
+    backtest = forecast.forecast_backtest(series, holidays, ["store_id"], holdout_days)
+    return forecast.forecast_accuracy(backtest, ["store_id"])
+
+
 def forecast_components(
     spark: SparkSession, data_dir: str, periods: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -87,22 +98,22 @@ def forecast_from_saved_model(
     `yhat_before_save` comes from the model as it was fitted, to show that saving loses nothing.
     """
     folder = files.join(output_folder(spark, data_dir, output_dir), REVENUE_MODEL)
-    series, holidays = materialize(_chain_revenue(spark, data_dir)), read_holidays(spark, data_dir)
-    histories = [series.where(F.col("ds") <= as_date(first_through)), series]
-    fitted, loaded = [], []
-    for version, history in enumerate(histories, forecast.next_model_version(spark, folder)):
-        model = forecast.fit_forecast(history, holidays)
+    holidays = read_holidays(spark, data_dir)
+    earlier = forecast.next_model_version(spark, folder)
+    versions = [earlier, earlier + 1]
+    is_early = F.col("ds") <= as_date(first_through)
+    seen_by = F.when(is_early, F.lit(versions)).otherwise(F.lit(versions[1:]))
+    series = _chain_revenue(spark, data_dir).withColumn("model_version", F.explode(seen_by))
+    fitted = materialize(forecast.fit_forecast(series, holidays, ["model_version"]))
+    for version in versions:
+        model = fitted.where(F.col("model_version") == version)
         forecast.save_forecast_model(model, folder, version)
-        number = F.lit(version).alias("model_version")
-        fitted.append(model.select(number, "*"))
-        loaded.append(forecast.load_forecast_model(spark, folder, version).select(number, "*"))
+    first, second = (forecast.load_forecast_model(spark, folder, version) for version in versions)
 
     keys = ["model_version", "ds"]
-    before, after = (
-        forecast.forecast(first.union(second), holidays, periods)
-        for first, second in (fitted, loaded)
-    )
-    confidence = F.lit(forecast.INTERVAL_COVERAGE).alias("confidence")
+    before = forecast.forecast(fitted, holidays, periods)
+    after = forecast.forecast(first.union(second), holidays, periods)
+    confidence = F.lit(INTERVAL_COVERAGE).alias("confidence")
     return after.select(*keys, "trained_through", *PREDICTION, confidence).join(
         before.select(*keys, F.col("yhat").alias("yhat_before_save")), keys
     )

@@ -12,9 +12,20 @@ from tillmark.functions.dates import DateLike, as_date
 from tillmark.functions.labels import ABC_CLASSES, SEGMENTS
 from tillmark.operators import abc_analysis, attributes, lines, reports, rfm
 from tillmark.plans.common import YEAR_END, output_folder, present
-from tillmark.sources.schemas import CUSTOMERS, PRODUCTS, SALES, SELLERS, STORES
-from tillmark.sources.star import Marts, load_star, write_mart
-from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet
+from tillmark.session import side_by_side
+from tillmark.sources.schemas import (
+    ABC_MART,
+    CUSTOMERS,
+    ENRICHED_SALES,
+    MONTHLY_MART,
+    PRODUCTS,
+    RFM_MART,
+    SALES,
+    SELLERS,
+    STORES,
+)
+from tillmark.sources.star import Marts, load_star
+from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet, write_table
 
 _log = logging.getLogger(__name__)
 
@@ -49,15 +60,16 @@ def build_marts(
 def enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add date parts and the margin to every sale line, and store the result by year."""
     enriched = lines.enrich_sales(read_table(spark, data_dir, SALES))
-    stored = write_mart(enriched, output_folder(spark, data_dir, output_dir), "enriched", "parquet")
+    stored = write_table(enriched, output_folder(spark, data_dir, output_dir), ENRICHED_SALES)
     derived = ["sale_year", "sale_month", "weekday", "margin_pct"]
     return stored.select(*_LINE_IDENTITY, "net_revenue", "gross_profit", *derived)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each month's revenue, profit, units, sales and average ticket as CSV."""
+    folder = output_folder(spark, data_dir, output_dir)
     mart = reports.monthly_sales(read_table(spark, data_dir, SALES))
-    return present(write_mart(mart, output_folder(spark, data_dir, output_dir), "monthly", "csv"))
+    return present(write_table(mart, folder, MONTHLY_MART, "csv"))
 
 
 def rfm_segments(
@@ -66,14 +78,14 @@ def rfm_segments(
     """Store each customer's recency, frequency, monetary value, scores and segment as CSV."""
     folder = output_folder(spark, data_dir, output_dir)
     mart = rfm.customer_mart(read_table(spark, data_dir, SALES), as_of)
-    return present(write_mart(mart, folder, "rfm", "csv"))
+    return present(write_table(mart, folder, RFM_MART, "csv"))
 
 
 def abc_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each product's revenue, cumulative share and ABC class as CSV."""
     folder = output_folder(spark, data_dir, output_dir)
     mart = abc_analysis.abc_products(read_table(spark, data_dir, SALES))
-    return present(write_mart(mart, folder, "abc", "csv"))
+    return present(write_table(mart, folder, ABC_MART, "csv"))
 
 
 def sales_star_extract(
@@ -101,16 +113,16 @@ def store_marts(
     today = as_date(as_of)
     with _stage("extract"):
         sales = load_star(spark, star_dir, input_format).sales
-    with _stage("enriched"):
-        enriched = write_mart(lines.enrich_sales(sales), marts_dir, "enriched", output_format)
+    with _stage("enrich"):
+        enriched = write_table(lines.enrich_sales(sales), marts_dir, ENRICHED_SALES, output_format)
     source = enriched if output_format == "parquet" else sales
-    with _stage("monthly"):
-        monthly = write_mart(reports.monthly_sales(source), marts_dir, "monthly", output_format)
-    with _stage("rfm"):
-        customers = write_mart(rfm.customer_mart(source, today), marts_dir, "rfm", output_format)
-    with _stage("abc"):
-        products = write_mart(abc_analysis.abc_products(source), marts_dir, "abc", output_format)
-    return Marts(enriched, monthly, customers, products)
+    builds = [
+        lambda: write_table(reports.monthly_sales(source), marts_dir, MONTHLY_MART, output_format),
+        lambda: write_table(rfm.customer_mart(source, today), marts_dir, RFM_MART, output_format),
+        lambda: write_table(abc_analysis.abc_products(source), marts_dir, ABC_MART, output_format),
+    ]
+    with _stage("aggregate"):
+        return Marts(enriched, *side_by_side(spark, builds))
 
 
 def mart_row_counts(marts: Marts) -> DataFrame:

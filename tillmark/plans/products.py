@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import abc_analysis, inventory, products, requests
-from tillmark.plans.common import REPORT_YEAR, present
-from tillmark.sources.schemas import INVENTORY, PRODUCTS, REQUESTS, SALES
+from tillmark.plans.common import REPORT_YEAR, present, stored_mart
+from tillmark.sources.schemas import ABC_MART, INVENTORY, PRODUCTS, REQUESTS, SALES
 from tillmark.sources.tables import read_table, read_tables
 
 
@@ -42,10 +42,10 @@ def abc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(abc_analysis.abc_curve(read_table(spark, data_dir, SALES), ["store_id"]))
 
 
-def abc_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of products in each ABC class, largest first."""
-    classes = abc_analysis.abc_products(read_table(spark, data_dir, SALES))
-    return abc_analysis.abc_distribution(classes)
+def abc_distribution(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """The number of products in each class of the product mart, largest first."""
+    mart = stored_mart(spark, ABC_MART, marts_dir, data_dir, abc_analysis.abc_products)
+    return abc_analysis.abc_distribution(mart)
 
 
 def abc_class_migration(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -153,4 +153,4 @@ def _models(spark: SparkSession, star_dir: str, folder: str) -> tuple[dict[str,
     sales, rfm = read_tables(spark, folder, ENRICHED_SALES, RFM_MART)
     reports = train_all(sales, rfm, read_holidays(spark, star_dir), folder)
     trained = [report.model for report in reports if report.status == "ok"]
-    return {model: MODEL_OUTPUTS[model] for model in trained}, len(trained) == len(reports)
+    return {model: MODEL_OUTPUTS[model].name for model in trained}, len(trained) == len(reports)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import DateLike
 from tillmark.operators import reports, requests
-from tillmark.plans.common import YEAR_END, YEAR_START, output_folder, present
-from tillmark.sources.schemas import PRODUCTS, REQUESTS, SALES, STORES
-from tillmark.sources.star import write_mart
+from tillmark.plans.common import YEAR_END, YEAR_START, present, stored_mart
+from tillmark.sources.schemas import MONTHLY_MART, PRODUCTS, REQUESTS, SALES, STORES
 from tillmark.sources.tables import read_table, read_tables
 
 
@@ -26,18 +25,21 @@ def kpi_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report(
-    spark: SparkSession, data_dir: str, year: int | None = None, limit: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    marts_dir: str | None = None,
+    year: int | None = None,
+    limit: int = 12,
 ) -> DataFrame:
-    """The newest months' revenue, profit, sales and ticket, optionally of one year."""
-    months = reports.monthly_sales(read_table(spark, data_dir, SALES))
-    return present(reports.latest_months(months, year, limit).select("place", *months.columns))
+    """The monthly mart's newest months, optionally of one year."""
+    mart = stored_mart(spark, MONTHLY_MART, marts_dir, data_dir, reports.monthly_sales)
+    return present(reports.latest_months(mart, year, limit).select("place", *mart.columns))
 
 
-def latest_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the monthly mart, and answer every saved monthly request from it."""
-    saved, sales = read_tables(spark, data_dir, REQUESTS, SALES)
-    folder = output_folder(spark, data_dir, output_dir)
-    mart = write_mart(reports.monthly_sales(sales), folder, "monthly", "csv")
+def latest_months(spark: SparkSession, data_dir: str, marts_dir: str | None = None) -> DataFrame:
+    """Answer every saved monthly request from the monthly mart, newest months first."""
+    mart = stored_mart(spark, MONTHLY_MART, marts_dir, data_dir, reports.monthly_sales)
+    saved = read_table(spark, data_dir, REQUESTS)
     return present(requests.monthly_requests(saved, mart.drop("quantity")))
 
 

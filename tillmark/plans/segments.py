@@ -2,17 +2,16 @@
 
 from calendar import monthrange
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import DateLike
 from tillmark.operators import rfm
 from tillmark.operators.attributes import with_attributes
-from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
-from tillmark.sources.schemas import PRODUCTS, SALES
-from tillmark.sources.star import write_mart
+from tillmark.plans.common import REPORT_YEAR, YEAR_END, present, stored_mart
+from tillmark.sources.schemas import PRODUCTS, RFM_MART, SALES
 from tillmark.sources.tables import read_table, read_tables
-from tillmark.workspace import materialize
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
@@ -27,21 +26,21 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR
 
 
 def segment_distribution(
-    spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike = YEAR_END
 ) -> DataFrame:
-    """The number of customers in each segment, largest first."""
-    metrics = materialize(rfm.rfm_metrics(read_table(spark, data_dir, SALES), as_of))
-    return rfm.segment_distribution(rfm.with_segment(metrics))
+    """The number of customers in each segment of the customer mart, largest first."""
+    build = partial(rfm.customer_mart, as_of=as_of)
+    mart = stored_mart(spark, RFM_MART, marts_dir, data_dir, build)
+    return rfm.segment_distribution(mart)
 
 
 def segment_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike = YEAR_END
 ) -> DataFrame:
-    """Store the customer mart, and report each segment's size, mean revenue and mean frequency."""
-    folder = output_folder(spark, data_dir, output_dir)
-    sales = read_table(spark, data_dir, SALES)
-    mart = write_mart(rfm.customer_mart(sales, as_of), folder, "rfm", "parquet")
-    return rfm.segment_summary(mart, sales)
+    """The customer mart's segments, with their size and current mean revenue and frequency."""
+    build = partial(rfm.customer_mart, as_of=as_of)
+    mart = stored_mart(spark, RFM_MART, marts_dir, data_dir, build)
+    return rfm.segment_summary(mart, read_table(spark, data_dir, SALES))
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -12,21 +12,21 @@ from tillmark.functions.numbers import safe_divide
 from tillmark.models import anomalies, clustering, forecast
 from tillmark.models.holidays import read_holidays
 from tillmark.operators.rfm import rfm_metrics
-from tillmark.plans.anomalies import DAY_SCORES
-from tillmark.plans.clusters import CLUSTER_ASSIGNMENTS, store_clusters
+from tillmark.plans.clusters import store_clusters
 from tillmark.plans.common import YEAR_END, output_folder
 from tillmark.plans.forecasts import REVENUE_MODEL
+from tillmark.session import side_by_side
 from tillmark.sources import files
-from tillmark.sources.schemas import SALES
-from tillmark.sources.tables import read_table, small_table, table_path, write_parquet
+from tillmark.sources.schemas import CUSTOMER_CLUSTERS, DAY_SCORES, REVENUE_FORECAST, SALES
+from tillmark.sources.tables import read_table, small_table, write_table
 from tillmark.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
 # The table that holds each model's results.
 MODEL_OUTPUTS = {
-    "forecast": "revenue_forecast",
-    "clusters": CLUSTER_ASSIGNMENTS,
+    "forecast": REVENUE_FORECAST,
+    "clusters": CUSTOMER_CLUSTERS,
     "anomalies": DAY_SCORES,
 }
 
@@ -34,6 +34,9 @@ _REPORT_SCHEMA = """
     model string, status string, input_rows bigint, output_rows bigint, fit_measure double
 """
 
+# A model's stored results and its fit measure.
+_Trained = tuple[DataFrame, float]
+
 
 class TooLittleData(ValueError):
     """There are not enough days or customers to fit a model to."""
@@ -54,63 +57,74 @@ class ModelReport(NamedTuple):
 
 
 def train_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    output_format: str = "parquet",
+    as_of: DateLike = YEAR_END,
 ) -> DataFrame:
     """Fit the three models, store them with their results, and report on each."""
     folder = output_folder(spark, data_dir, output_dir)
-    sales = read_table(spark, data_dir, SALES)
-    reports = train_all(sales, rfm_metrics(sales, as_of), read_holidays(spark, data_dir), folder)
+    sales, holidays = read_table(spark, data_dir, SALES), read_holidays(spark, data_dir)
+    reports = train_all(sales, rfm_metrics(sales, as_of), holidays, folder, output_format)
     return small_table(spark, reports, _REPORT_SCHEMA)
 
 
 def train_all(
-    sales: DataFrame, rfm: DataFrame, holidays: DataFrame, folder: str
+    sales: DataFrame, rfm: DataFrame, holidays: DataFrame, folder: str, fmt: str = "parquet"
 ) -> list[ModelReport]:
-    """Train each model in turn. One that fails is reported as such and does not stop the next."""
-    days = materialize(anomalies.daily_features(sales))
-    points = clustering.customer_points(rfm)
-    day_count = days.count()
-    return [
-        _attempt("forecast", day_count, lambda: _train_forecast(days, holidays, folder)),
-        _attempt("clusters", points.count(), lambda: _train_clusters(points, folder)),
-        _attempt("anomalies", day_count, lambda: _train_anomalies(days, folder)),
+    """Train the models side by side. One that fails is reported and does not stop the others."""
+    spark = sales.sparkSession
+    days, points = side_by_side(
+        spark,
+        [
+            lambda: materialize(anomalies.daily_features(sales)),
+            lambda: clustering.customer_points(rfm),
+        ],
+    )
+    trainings = [
+        lambda: _attempt("forecast", _train_forecast, days, holidays, folder, fmt),
+        lambda: _attempt("clusters", _train_clusters, points, folder, fmt),
+        lambda: _attempt("anomalies", _train_anomalies, days, folder, fmt),
     ]
+    return side_by_side(spark, trainings)
 
 
 def _attempt(
-    model: str, input_rows: int, train: Callable[[], tuple[DataFrame, float]]
+    model: str, train: Callable[..., _Trained], inputs: DataFrame, *arguments: object
 ) -> ModelReport:
+    input_rows = inputs.count()
     try:
         if input_rows < 2:
             raise TooLittleData("fewer than two rows to learn from")
-        stored, fit_measure = train()
+        stored, fit_measure = train(inputs, *arguments)
         return ModelReport(model, "ok", input_rows, stored.count(), fit_measure)
     except Exception:
         _log.exception("training of model %s failed", model)
         return ModelReport(model, "failed", input_rows, 0, None)
 
 
-def _train_forecast(days: DataFrame, holidays: DataFrame, folder: str) -> tuple[DataFrame, float]:
-    series = forecast.daily_revenue_series(days)
+def _train_forecast(days: DataFrame, holidays: DataFrame, folder: str, fmt: str) -> _Trained:
+    series = days.select(F.col("sale_date").alias("ds"), F.col("net_revenue").alias("y"))
     fitted = forecast.fit_forecast(series, holidays)
     model = forecast.save_forecast_model(fitted, files.join(folder, REVENUE_MODEL))
     ahead = forecast.forecast(model, holidays).select("ds", *forecast.PREDICTION)
-    stored = write_parquet(ahead, table_path(folder, MODEL_OUTPUTS["forecast"]))
-    unexplained = safe_divide(F.avg((F.col("y") - F.col("yhat")) ** 2), F.var_pop("y"))
+    variance = F.when(F.min("y") < F.max("y"), F.var_pop("y"))
+    unexplained = safe_divide(F.avg((F.col("y") - F.col("yhat")) ** 2), variance)
     (share,) = forecast.predict(model, series, holidays).agg(unexplained).first()
-    return stored, min(share, 1.0)
+    return write_table(ahead, folder, REVENUE_FORECAST, fmt), min(share, 1.0)
 
 
-def _train_clusters(points: DataFrame, folder: str) -> tuple[DataFrame, float]:
+def _train_clusters(points: DataFrame, folder: str, fmt: str) -> _Trained:
     model = clustering.fit_clusters(points)
     if not model.centres:
         raise TooLittleData(f"fewer than {clustering.CLUSTERS} distinct customers")
     varying_measures = sum(deviation > 0 for deviation in model.scaling.deviations)
     unexplained = model.inertia / (model.customers * varying_measures)
-    return store_clusters(points, model, folder), unexplained
+    return store_clusters(points, model, folder, fmt), unexplained
 
 
-def _train_anomalies(days: DataFrame, folder: str) -> tuple[DataFrame, float]:
-    stored = write_parquet(anomalies.anomalous_days(days), table_path(folder, DAY_SCORES))
+def _train_anomalies(days: DataFrame, folder: str, fmt: str) -> _Trained:
+    stored = write_table(anomalies.anomalous_days(days), folder, DAY_SCORES, fmt)
     (flagged,) = stored.agg(F.avg(F.col("is_anomaly").cast("int"))).first()
     return stored, flagged

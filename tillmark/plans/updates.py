@@ -11,25 +11,27 @@ from tillmark.operators import corrections, incremental, rfm
 from tillmark.operators.reports import MONTH_KEYS
 from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
 from tillmark.sources import files
-from tillmark.sources.batch_table import BatchTable
+from tillmark.batch_table import BatchTable
 from tillmark.sources.schemas import CORRECTIONS, MONTHLY_MART, SALES
-from tillmark.sources.tables import read_table
+from tillmark.sources.tables import read_table, read_tables
 
 Load = tuple[int, DataFrame]
 
 
 def apply_sale_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 8
 ) -> DataFrame:
     """Merge corrections and cancellations into a stored copy of the sales; the latest one wins.
 
-    The first run stores the copy. Later runs merge whatever the corrections table then holds.
+    The first run stores the copy, and every run merges whatever the corrections table then holds.
+    A merge writes only the changed lines; the copy is rewritten after `compact_after` merges.
     """
-    ledger = BatchTable(spark, files.join(output_folder(spark, data_dir, output_dir), "ledger"))
-    if not ledger.batches():
-        ledger.replace(corrections.open_ledger(read_table(spark, data_dir, SALES)), batch_id=0)
-    merged = corrections.merge_corrections(ledger.read(), read_table(spark, data_dir, CORRECTIONS))
-    ledger.replace(merged, batch_id=max(ledger.batches()) + 1)
+    path = files.join(output_folder(spark, data_dir, output_dir), "corrected_sales")
+    ledger = BatchTable(spark, path, corrections.LINE_KEY, compact_after)
+    original, changes = read_tables(spark, data_dir, SALES, CORRECTIONS)
+    ledger.replace(corrections.open_ledger(original), batch_id=0)
+    winners = corrections.winning_corrections(ledger.read(), changes)
+    ledger.upsert(winners, batch_id=max(ledger.batches()) + 1)
     values = ["sale_date", "customer_id", "quantity", "net_revenue", "gross_profit"]
     sales = corrections.current_sales(ledger.read())
     return sales.select(*corrections.LINE_KEY, *values, "is_corrected")

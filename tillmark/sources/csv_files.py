@@ -14,10 +14,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillmark.sources import files
 from tillmark.sources.schemas import SchemaError, Table, conform
 
-# Quotes are doubled inside a field, and backslashes and outer spaces are ordinary characters.
+# Quotes are doubled inside a field, and backslashes, NULs and outer spaces are ordinary characters.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -38,6 +39,8 @@ def read_csv(spark: SparkSession, path: str, table: Table | None = None) -> Data
     layouts = _files_by_header(spark, path)
     if not layouts:
         raise SchemaError(f"table {table.name} has no header in {path}")
+    if len(layouts) == 1:
+        return _read_layout(spark, [path], next(iter(layouts)), table)
     parts = [_read_layout(spark, paths, header, table) for header, paths in layouts.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
@@ -69,6 +72,6 @@ def _read_layout(
     renames = table.renames
     declared = [table.columns.get(renames.get(name, name), "string") for name in names]
     # Only text can hold a line break. Files without any, like the sales, split over many tasks.
-    reader = spark.read.options(**DIALECT, multiLine="string" in declared)
+    reader = spark.read.options(**DIALECT, multiLine="string" in declared, recursiveFileLookup=True)
     schema = StructType([StructField(name, StringType()) for name in names])
     return conform(reader.schema(schema).csv(paths), table)

@@ -36,7 +36,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, hadoop_path = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
+    matches = file_system.globStatus(hadoop_path) or []
+    return sorted(match.getPath().toString() for match in matches)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -22,6 +22,7 @@ class Table:
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
     export_name: str | None = None
     export_headers: Mapping[str, str] = field(default_factory=dict)
 
@@ -182,6 +183,7 @@ ENRICHED_SALES = Table(
     {**SALES.columns, "sale_year": "int", "sale_month": "int", "weekday": "int"}
     | {"margin_pct": "double"},
     optional=SALES.optional,
+    partition_by=("sale_year",),
     export_name="fato_vendas",
 )
 MONTHLY_MART = Table(
@@ -226,6 +228,36 @@ ABC_MART = Table(
     export_name="abc_produtos",
 )
 
+REVENUE_FORECAST = Table(
+    "revenue_forecast",
+    {"ds": "date", "yhat": "double", "yhat_lower": "double", "yhat_upper": "double"},
+)
+CUSTOMER_CLUSTERS = Table(
+    "customer_clusters",
+    {
+        "customer_id": "bigint",
+        "recency": "int",
+        "frequency": "bigint",
+        "monetary": MONEY_TOTAL,
+        "cluster": "int",
+    },
+)
+DAY_SCORES = Table(
+    "daily_anomalies",
+    {
+        "sale_date": "date",
+        "net_revenue": MONEY_TOTAL,
+        "quantity": "bigint",
+        "sale_count": "bigint",
+        "mean_discount_pct": "double",
+        "average_ticket": "double",
+        "weekday": "int",
+        "day_of_month": "int",
+        "score": "double",
+        "is_anomaly": "boolean",
+    },
+)
+
 
 def require_columns(present: Iterable[str], required: Iterable[str], table_name: str) -> None:
     """Raise SchemaError, naming them, if required columns are not among those present."""

@@ -1,11 +1,13 @@
 """The sales star schema and the marts derived from it, each read and written as a set."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.session import side_by_side
 from tillmark.sources import schemas
-from tillmark.sources.tables import read_table, write_table
+from tillmark.sources.tables import read_tables, write_table
 
 
 class Star(NamedTuple):
@@ -46,13 +48,12 @@ MART_TABLES = {
 
 def load_star(spark: SparkSession, folder: str, fmt: str | None = None) -> Star:
     """Open the six tables. A missing table or required column fails here, before any work."""
-    return Star(**{key: read_table(spark, folder, table, fmt) for key, table in STAR_TABLES.items()})
+    return Star(*read_tables(spark, folder, *STAR_TABLES.values(), fmt=fmt))
 
 
 def write_star(star: Star, folder: str, fmt: str) -> Star:
     """Store the six tables in a folder and return them as stored."""
-    tables = star._asdict().items()
-    return Star(**{key: write_table(df, folder, STAR_TABLES[key], fmt) for key, df in tables})
+    return Star(*_write_all(star, STAR_TABLES, folder, fmt))
 
 
 def register_views(star: Star) -> None:
@@ -63,16 +64,17 @@ def register_views(star: Star) -> None:
 
 def load_marts(spark: SparkSession, folder: str, fmt: str | None = None) -> Marts:
     """Open the stored marts. Only those that a report uses are ever scanned."""
-    tables = MART_TABLES.items()
-    return Marts(**{key: read_table(spark, folder, table, fmt) for key, table in tables})
+    return Marts(*read_tables(spark, folder, *MART_TABLES.values(), fmt=fmt))
 
 
-def write_mart(df: DataFrame, folder: str, mart: str, fmt: str) -> DataFrame:
-    """Store one of the marts and return it as stored. Enriched sales are partitioned by year."""
-    partition_by = ["sale_year"] if mart == "enriched" else []
-    return write_table(df, folder, MART_TABLES[mart], fmt, partition_by)
+def write_marts(marts: Marts, folder: str, fmt: str) -> Marts:
+    """Store all marts in a folder, say to export them in another format, and return them."""
+    return Marts(*_write_all(marts, MART_TABLES, folder, fmt))
 
 
-def write_marts(marts: Marts, folder: str, fmt: str) -> Marts:
-    """Store all marts in a folder and return them as stored."""
-    return Marts(**{key: write_mart(df, folder, key, fmt) for key, df in marts._asdict().items()})
+def _write_all(
+    frames: Star | Marts, tables: dict[str, schemas.Table], folder: str, fmt: str
+) -> list[DataFrame]:
+    pairs = zip(frames, tables.values())
+    writes = [partial(write_table, df, folder, table, fmt) for df, table in pairs]
+    return side_by_side(frames[0].sparkSession, writes)

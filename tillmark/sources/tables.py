@@ -1,6 +1,7 @@
 """Tables in a folder, stored as `<name>.parquet` or `<name>.csv`, each a file or a folder."""
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmark.session import side_by_side
 from tillmark.sources import files
 from tillmark.sources.csv_files import DIALECT, read_csv
 from tillmark.sources.schemas import Table, conform
@@ -30,7 +32,9 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return files.join(folder, f"{name}.{fmt}")
 
 
-def find_table(spark: SparkSession, folder: str, table: Table, fmt: str | None = None) -> str | None:
+def find_table(
+    spark: SparkSession, folder: str, table: Table, fmt: str | None = None
+) -> str | None:
     """The path of a table, under its own name or its export name, in `fmt` or in any format."""
     for name in filter(None, (table.name, table.export_name)):
         for candidate in (fmt,) if fmt else FORMATS:
@@ -62,9 +66,11 @@ def read_table(spark: SparkSession, folder: str, table: Table, fmt: str | None =
         return spark.read.schema(table.ddl).parquet(path)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, *tables: Table, fmt: str | None = None
+) -> list[DataFrame]:
     """Read several tables of one folder."""
-    return [read_table(spark, folder, table) for table in tables]
+    return side_by_side(spark, [partial(read_table, spark, folder, table, fmt) for table in tables])
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
@@ -103,13 +109,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**DIALECT, **_REPLACE).csv(path, mode="overwrite", emptyValue="")
 
 
-def write_table(
-    df: DataFrame, folder: str, table: Table, fmt: str = "parquet", partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_table(df: DataFrame, folder: str, table: Table, fmt: str = "parquet") -> DataFrame:
     """Store `df` as the declared table and return what is stored. CSV is never partitioned."""
     path = table_path(folder, table.name, fmt)
     if fmt == "parquet":
-        return write_parquet(conform(df, table), path, partition_by)
+        return write_parquet(conform(df, table), path, table.partition_by)
     write_csv(conform(df, table), path)
     return read_csv(df.sparkSession, path, table)
 

@@ -7,7 +7,7 @@ from tillmark.operators import feed
 from tillmark.operators.incremental import merge_totals
 from tillmark.plans.common import output_folder, present
 from tillmark.sources import files
-from tillmark.sources.batch_table import BatchTable
+from tillmark.batch_table import BatchTable
 from tillmark.sources.schemas import FEED
 from tillmark.sources.tables import write_parquet
 from tillmark.streaming.runner import read_stream, run_stream

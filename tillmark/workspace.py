@@ -32,6 +32,11 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return files.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for something that is needed only until the run's results are stored."""
+    return files.join(_disposable_dir.get() or shared_dir(spark), f"stage-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, store it in the shared folder and return the stored table.
 
@@ -40,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
     is what later joins choose their strategy by.
     """
     spark = df.sparkSession
-    path = files.join(_disposable_dir.get() or shared_dir(spark), f"stage-{uuid.uuid4().hex}")
+    path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
