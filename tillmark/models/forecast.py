@@ -254,7 +254,7 @@ def _with_predictions(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     ahead = _positive_part(F.datediff("ds", "trained_through"))
     deviations = NormalDist().inv_cdf((1 + INTERVAL_COVERAGE) / 2)
     trend_margin = F.sqrt(F.col("drift") * ahead**3) * deviations
-    size = F.abs("yhat") + F.col("typical_size")
+    size = F.abs("yhat") + F.col("noise_floor")
     interval = {
         "yhat_lower": F.col("yhat") - F.hypot(F.col("lower_margin") * size, trend_margin),
         "yhat_upper": F.col("yhat") + F.hypot(F.col("upper_margin") * size, trend_margin),

@@ -16,7 +16,7 @@ INTERVAL_COVERAGE = 0.8
 COEFFICIENTS_SCHEMA = """
     level double, changepoints array<int>, slope_changes array<double>, weekly array<double>,
     yearly_sin array<double>, yearly_cos array<double>, holiday_effects map<string, double>,
-    typical_size double, lower_margin double, upper_margin double, drift double
+    noise_floor double, lower_margin double, upper_margin double, drift double
 """
 
 _YEARLY_HARMONICS = 10
@@ -27,6 +27,8 @@ _DAYS_PER_CHANGEPOINT = 14
 # The days spanned and the days observed that it takes to tell an effect apart from the trend.
 _WEEKLY_NEEDS = (12, 10)
 _YEARLY_NEEDS = (380, 100)
+# Candidates, as multiples of a series' mean size.
+_NOISE_FLOORS = np.array([0.05, 0.5, 2, 100])
 # Fitting ends once a step moves the fitted values by less than this fraction of the noise.
 _CONVERGED = 0.005
 _MAX_STEPS = 30
@@ -99,10 +101,8 @@ def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) ->
     boundaries = [7, 7 + _YEARLY_HARMONICS, 7 + 2 * _YEARLY_HARMONICS]
     effects = effects if multiplicative else effects * unit
     weekly, sines, cosines, holidays = np.split(effects, boundaries)
-    # Busy days stray further, though less than in proportion. So errors are measured against the
-    # fitted value plus a typical one, which also keeps them finite where the fit is near 0.
-    typical = np.abs(y).mean()
-    errors = np.sort(optimism * (y - fitted) / (np.abs(fitted) + (typical or 1)))
+    floor = _noise_floor(y, fitted)
+    errors = np.sort(optimism * (y - fitted) / (np.abs(fitted) + floor))
     tail = int(len(y) * (1 - INTERVAL_COVERAGE) / 2)
     # Future slope changes are taken to be as frequent and as large as the past ones. The variance
     # of the trend then grows by `drift` times the cube of the days ahead.
@@ -115,13 +115,24 @@ def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) ->
         "yearly_sin": sines,
         "yearly_cos": cosines,
         "holiday_effects": dict(zip(design.holidays, holidays)),
-        "typical_size": typical * unit,
+        "noise_floor": floor * unit,
         "lower_margin": max(-errors[tail], 0.0),
         "upper_margin": max(errors[-1 - tail], 0.0),
         "drift": drift,
     }
 
 
+def _noise_floor(y: np.ndarray, fitted: np.ndarray) -> float:
+    """Errors are taken to grow with the fitted value plus a floor. Find the likeliest floor.
+
+    A low one means noise in proportion to the level, and a high one the same noise on all days.
+    """
+    floors = _NOISE_FLOORS * (np.abs(y).mean() or 1)
+    sizes = np.abs(fitted) + floors[:, None]
+    spreads = (np.abs(y - fitted) / sizes).mean(axis=1) * np.exp(np.log(sizes).mean(axis=1))
+    return floors[spreads.argmin()]
+
+
 def _solve(
     design: _Design, y: np.ndarray, multiplicative: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
