@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between, month_number, month_start, shift_date
-from tillmark.operators.joins import join_groups, lookup, with_group_values
+from tillmark.operators.joins import lookup, with_group_values
 
 Grain = Literal["day", "month"]
 
@@ -50,22 +50,28 @@ def fill_calendar(
         series = periods.distinct().join(totals, period, "left").select(period, *filled)
         return series if members is None else with_group_values(series, members, by)
 
-    rows = totals if members is None else join_groups(members, totals, by, "left")
-    timeline = F.col("_timeline")
     in_order = Window.partitionBy(*by).orderBy(period)
+    placement = {
+        "_is_first": F.row_number().over(in_order) == 1,
+        "_next": F.lead(period).over(in_order),
+    }
+    if members is None:
+        rows = totals.withColumns(placement)
+    else:
+        # A member's own row has no period, so it sorts first and passes its columns to the group.
+        heads = members.withColumn("_is_member", F.lit(True))
+        inherited = {name: F.first(name).over(in_order) for name in heads.drop(*by).columns}
+        both = totals.unionByName(heads, allowMissingColumns=True)
+        rows = both.withColumns(placement | inherited).where("_is_member")
+
+    timeline = F.col("_timeline")
     first = F.when(F.col("_is_first"), 1).otherwise(F.array_position(timeline, F.col(period)))
     stop = F.coalesce(F.array_position(timeline, F.col("_next")), F.size(timeline) + 1)
     covered = F.slice(timeline, first.cast("int"), (stop - first).cast("int"))
     is_own = F.col("_covered") == F.col(period)
     return (
-        rows.withColumns(
-            {
-                "_is_first": F.row_number().over(in_order) == 1,
-                "_next": F.lead(period).over(in_order),
-            }
-        )
-        .withColumn("_timeline", periods.agg(F.sort_array(F.collect_set(period))).scalar())
-        .select(*rows.columns, F.explode(covered).alias("_covered"))
+        rows.withColumn("_timeline", periods.agg(F.sort_array(F.collect_set(period))).scalar())
+        .withColumn("_covered", F.explode(covered))
         .select(
             *(by if members is None else members.columns),
             F.col("_covered").alias(period),
