@@ -31,6 +31,7 @@ def test_a_report_is_printed(spark, small_dir, capsys):
 def test_a_report_is_saved(spark, small_dir, tmp_path):
     assert run(spark, "top_n_or_other", small_dir, "--n", 3, "--save", tmp_path / "top.csv") == 0
     assert read_csv(spark, f"{tmp_path}/top.csv").count() == 4
+    assert run(spark, "categories", small_dir, "--save", tmp_path / "top.csv") == 1
 
 
 def test_mistakes_end_with_a_message_and_a_status(spark, small_dir, tmp_path, caplog):

@@ -97,6 +97,14 @@ def test_a_table_is_never_written_over_its_own_input(spark, tmp_path, target):
     assert column(read_table(spark, folder, SALES), "sale_id") == [1]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="not a table"):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_rewrite_leaves_no_old_partitions(spark, tmp_path):
     path = str(tmp_path / "table")
     write_parquet(sales(spark, "sale_id store_id", (1, 1), (2, None)), path, ["store_id"])

@@ -11,14 +11,27 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import plans, streaming
-from tillmark.plans.common import output_folder
 from tillmark.plans.marts import StageFailed
 from tillmark.session import build_session
+from tillmark.sources import files
 from tillmark.sources.tables import write_csv, write_parquet
 from tillmark.workspace import disposable_intermediates
 
 _log = logging.getLogger(__name__)
 
+_OPTION_HELP = {
+    "output_dir": "where to store tables; without it, a new folder under spark.checkpoint.dir",
+    "marts_dir": "where the ETL stored the marts; without it, the mart is built first",
+    "input_format": "parquet or csv; without it, whichever is there",
+    "output_format": "parquet or csv",
+    "as_of": "the day to take as today, as YYYY-MM-DD",
+    "periods": "the number of days to forecast",
+    "seasonality_mode": "multiplicative or additive",
+    "contamination": "the share to flag as abnormal",
+    "files_per_batch": "the most files to take into one batch",
+    "every": 'keep running at this interval, such as "1 minute"',
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function from a session and a `data_dir` to a DataFrame, by name."""
@@ -34,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser, whose help texts are the plans' own docstrings."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="folder of the input tables")
-    shared.add_argument("--save", metavar="PATH", help="store the result; as CSV if PATH ends .csv")
+    shared.add_argument("--save", metavar="PATH", help="new .csv or .parquet table for the result")
     shared.add_argument("--show", type=int, default=40, metavar="N", help="rows to print otherwise")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     shared.add_argument(
@@ -57,15 +70,19 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run the parsed command, store or print its result, and return the exit status."""
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.plan)}
+    target = arguments.save
     try:
-        target = arguments.save and output_folder(spark, arguments.data_dir, arguments.save)
+        if target and files.exists(spark, target):
+            raise FileExistsError(f"{target} already exists")
         with disposable_intermediates(spark):
             result = arguments.plan(spark, arguments.data_dir, **options)
-            if target:
-                (write_csv if target.endswith(".csv") else write_parquet)(result, target)
-            else:
+            if target is None:
                 result.show(arguments.show, truncate=40)
-    except (ValueError, FileNotFoundError, StageFailed) as error:
+            elif target.endswith(".csv"):
+                write_csv(result, target)
+            else:
+                write_parquet(result, target)
+    except (ValueError, FileExistsError, FileNotFoundError, StageFailed) as error:
         _log.error("%s", error)
         return 1
     return 0
@@ -102,5 +119,5 @@ def _argument(parameter: inspect.Parameter) -> dict:
         "type": next((kind for kind in (int, float) if kind in accepted), str),
         "nargs": "*" if get_origin(parameter.annotation) is Sequence else None,
         "default": parameter.default,
-        "help": "default: %(default)s",
+        "help": f"{_OPTION_HELP.get(parameter.name, '')} (default: %(default)s)",
     }

@@ -32,29 +32,13 @@ def discount_measures(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def measures_cube(sales: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The core measures at every subtotal of `by`; `all_<column>` marks a column totalled over.
-
-    `cube` with a distinct count shuffles each sale once per subtotal level. Here a receipt is
-    shuffled once, with the set of cube cells that it touches, which the cube's own size bounds.
-    Receipts with equal sets are counted together, and only those counts fan out to the levels.
-    """
-    cell = F.struct(*by)
-    amounts = sales.groupBy(*by).agg(
-        measures.gross_revenue(), measures.net_revenue(), measures.gross_profit()
-    )
-    receipts = (
-        having(sales, "sale_id")
-        .groupBy("sale_id")
-        .agg(F.sort_array(F.collect_set(cell)).alias("_cells"))
-        .groupBy("_cells")
-        .agg(F.count("*").alias("receipts"))
-    )
-    levels = F.array_distinct(F.flatten(F.transform("_cells", lambda one: _subtotals(one, by))))
+    """The core measures at every subtotal of `by`; `all_<column>` marks a column totalled over."""
     sums = ["gross_revenue", "net_revenue", "gross_profit"]
     return (
-        amounts.select(F.array(cell).alias("_cells"), *sums)
-        .unionByName(receipts, allowMissingColumns=True)
-        .select(F.inline(levels), *sums, "receipts")
+        sales.groupBy(*by)
+        .agg(measures.gross_revenue(), measures.net_revenue(), measures.gross_profit())
+        .select(_at_every_level(by), *sums)
+        .unionByName(_receipts_per_level(sales, by), allowMissingColumns=True)
         .groupBy(*(f"all_{column}" for column in by), *by)
         .agg(
             *measures.stored_totals(*sums),
@@ -65,14 +49,32 @@ def measures_cube(sales: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _subtotals(cell: Column, by: Sequence[str]) -> Column:
-    """An array of the cell itself and each subtotal that it is part of."""
+def _receipts_per_level(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts of `receipts` that add up to the exact distinct count of each cell and subtotal.
+
+    `cube` with a distinct count shuffles each sale once per level. Here a receipt is shuffled
+    once, with the set of cells that it touches, which cannot outgrow the cube however many lines
+    it has. Receipts with equal sets are counted together, and only those counts fan out.
+    """
+    return (
+        having(sales, "sale_id")
+        .groupBy("sale_id")
+        .agg(F.sort_array(F.collect_set(F.struct(*by))).alias("_cells"))
+        .groupBy("_cells")
+        .agg(F.min("sale_id").alias("_set_id"), F.count("*").alias("receipts"))
+        .select("_set_id", "receipts", F.inline("_cells"))
+        .select("_set_id", "receipts", _at_every_level(by))
+        .distinct()
+        .drop("_set_id")
+    )
+
+
+def _at_every_level(by: Sequence[str]) -> Column:
+    """A generator of the flags and keys of a row's own cell, and of each subtotal above it."""
     levels = []
     for totalled in product((False, True), repeat=len(by)):
-        flags = [F.lit(flag).alias(f"all_{column}") for column, flag in zip(by, totalled)]
-        values = [
-            F.when(F.lit(not flag), cell[column]).alias(column)
-            for column, flag in zip(by, totalled)
-        ]
-        levels.append(F.struct(*flags, *values))
-    return F.array(*levels)
+        flags = {column: F.lit(flag) for column, flag in zip(by, totalled)}
+        markers = [flags[column].alias(f"all_{column}") for column in by]
+        keys = [F.when(~flags[column], F.col(column)).alias(column) for column in by]
+        levels.append(F.struct(*markers, *keys))
+    return F.inline(F.array(*levels))

@@ -23,6 +23,8 @@ from tillmark.sources.tables import find_table, is_complete, read_tables, table_
 
 _log = logging.getLogger(__name__)
 
+_JOURNAL = "_runs"
+
 
 class RunReport(NamedTuple):
     """A run's number, what became of each step (completed, skipped or failed), and its time."""
@@ -32,31 +34,40 @@ class RunReport(NamedTuple):
     elapsed_seconds: float
 
 
-class _Journal:
-    """The runs on an output folder, with one small file for each step that a run finished.
+class _StepResult(NamedTuple):
+    """The tables that a step stored, by output name, and whether those are all that it should."""
+
+    outputs: dict[str, str]
+    succeeded: bool
+
+
+class _Run:
+    """A numbered run on an output folder, which records each of its steps in a small file.
 
     A step is current if the latest run to start it also finished it, from the same inputs.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = files.join(folder, "_runs")
+        self._folder = folder
+        earlier = files.list_names(spark, files.join(folder, _JOURNAL))
+        self.number = max(map(int, earlier), default=0) + 1
+        self._record("run", started=time.time())
 
-    def start_run(self) -> int:
-        run = len(files.glob(self._spark, files.join(self._folder, "*"))) + 1
-        self.write(run, "run", {"started": time.time()})
-        return run
-
-    def write(self, run: int, step: str, entry: dict) -> None:
-        path = files.join(self._folder, f"{run:06d}", f"{step}.json")
-        files.write_line(self._spark, path, json.dumps({"run": run, **entry}))
+    def step(self, name: str, inputs: dict, work: Callable[[], _StepResult]) -> str:
+        last = _latest_record(self._spark, self._folder, name)
+        if last.get("succeeded") and last["inputs"] == inputs:
+            paths = [table_path(self._folder, table) for table in last["outputs"].values()]
+            if all(is_complete(self._spark, path) for path in paths):
+                return "skipped"
+        self._record(name)
+        result = work()
+        self._record(name, inputs=inputs, **result._asdict())
+        return "completed" if result.succeeded else "failed"
 
-    def latest(self, step: str) -> dict:
-        paths = files.glob(self._spark, files.join(self._folder, "*", f"{step}.json"))
-        try:
-            return json.loads(files.read_first_line(self._spark, paths[-1]) or "") if paths else {}
-        except json.JSONDecodeError:
-            return {}
+    def _record(self, name: str, **fields: object) -> None:
+        path = files.join(self._folder, _JOURNAL, f"{self.number:06d}", f"{name}.json")
+        files.write_line(self._spark, path, json.dumps({"run": self.number, **fields}))
 
 
 def full_refresh(
@@ -90,40 +101,27 @@ def run_refresh(
     a failure there is only reported, and the next run tries again.
     """
     started = time.monotonic()
-    journal = _Journal(spark, folder)
-    run = journal.start_run()
-
-    def run_step(step: str, inputs: dict, work: Callable[[], tuple[dict[str, str], bool]]) -> str:
-        last = journal.latest(step)
-        if last.get("succeeded") and last["inputs"] == inputs:
-            if all(is_complete(spark, table_path(folder, t)) for t in last["outputs"].values()):
-                return "skipped"
-        journal.write(run, step, {})
-        outputs, succeeded = work()
-        journal.write(run, step, {"inputs": inputs, "outputs": outputs, "succeeded": succeeded})
-        return "completed" if succeeded else "failed"
-
+    run = _Run(spark, folder)
     sources = {"as_of": str(as_date(as_of)), **_fingerprints(spark, star_dir)}
-    steps = {"marts": run_step("marts", sources, lambda: _marts(spark, star_dir, folder, as_of))}
+    steps = {"marts": run.step("marts", sources, lambda: _marts(spark, star_dir, folder, as_of))}
     if not marts_only:
-        marts = {"marts_run": journal.latest("marts")["run"]}
+        marts = {"marts_run": _latest_record(spark, folder, "marts")["run"]}
         try:
-            steps["models"] = run_step("models", marts, lambda: _models(spark, star_dir, folder))
+            steps["models"] = run.step("models", marts, lambda: _models(spark, star_dir, folder))
         except Exception:
             _log.exception("step models failed")
             steps["models"] = "failed"
-    report = RunReport(run, steps, time.monotonic() - started)
+    report = RunReport(run.number, steps, time.monotonic() - started)
     _log.info("run %d: %s in %.1f s", *report)
     return report
 
 
 def stored_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Each table of the folder's finished steps, with its rows and the run that wrote it."""
-    journal = _Journal(spark, folder)
     no_columns = spark.read.schema(StructType())
     listings = []
     for step in ("marts", "models"):
-        entry = journal.latest(step)
+        entry = _latest_record(spark, folder, step)
         for name, table in entry.get("outputs", {}).items():
             listing = no_columns.parquet(table_path(folder, table)).agg(
                 F.lit(step).alias("step"),
@@ -137,20 +135,29 @@ def stored_outputs(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, listings)
 
 
+def _latest_record(spark: SparkSession, folder: str, step: str) -> dict:
+    """What the last run to start a step recorded; nothing if there is none or it is cut short."""
+    paths = files.glob(spark, files.join(folder, _JOURNAL, "*", f"{step}.json"))
+    line = files.read_first_line(spark, paths[-1]) if paths else None
+    try:
+        return json.loads(line or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
 def _fingerprints(spark: SparkSession, star_dir: str) -> dict[str, str]:
     paths = [find_table(spark, star_dir, table) for table in (*STAR_TABLES.values(), HOLIDAYS)]
     return {files.qualified(spark, path): files.fingerprint(spark, path) for path in paths if path}
 
 
-def _marts(
-    spark: SparkSession, star_dir: str, folder: str, as_of: DateLike
-) -> tuple[dict[str, str], bool]:
+def _marts(spark: SparkSession, star_dir: str, folder: str, as_of: DateLike) -> _StepResult:
     store_marts(spark, star_dir, folder, None, "parquet", as_of)
-    return {name: table.name for name, table in MART_TABLES.items()}, True
+    return _StepResult({name: table.name for name, table in MART_TABLES.items()}, succeeded=True)
 
 
-def _models(spark: SparkSession, star_dir: str, folder: str) -> tuple[dict[str, str], bool]:
+def _models(spark: SparkSession, star_dir: str, folder: str) -> _StepResult:
     sales, rfm = read_tables(spark, folder, ENRICHED_SALES, RFM_MART)
     reports = train_all(sales, rfm, read_holidays(spark, star_dir), folder)
     trained = [report.model for report in reports if report.status == "ok"]
-    return {model: MODEL_OUTPUTS[model].name for model in trained}, len(trained) == len(reports)
+    outputs = {model: MODEL_OUTPUTS[model].name for model in trained}
+    return _StepResult(outputs, succeeded=len(trained) == len(reports))

@@ -33,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, a file's own name, or none if nothing is there."""
+    file_system, hadoop_path = resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, hadoop_path = resolve(spark, pattern)

@@ -1,5 +1,6 @@
 """Tables in a folder, stored as `<name>.parquet` or `<name>.csv`, each a file or a folder."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -23,6 +24,8 @@ _REPLACE = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# The names in a folder that Spark wrote: data files, markers, checksums and partitions.
+_SPARK_OUTPUT = re.compile(r"part-\d{5}-.*|_.*|\..*\.crc|\w+=.*")
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
@@ -99,6 +102,7 @@ def complete_numbers(spark: SparkSession, folder: str, label: str) -> list[int]:
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `df` as Parquet in place of any earlier table at `path`, and return what is stored."""
     _refuse_own_input(df, path)
+    _refuse_foreign_content(df.sparkSession, path)
     df.write.partitionBy(*partition_by).options(**_REPLACE).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
@@ -106,6 +110,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def write_csv(df: DataFrame, path: str) -> None:
     """Store `df` as CSV with headers, in place of any earlier table at `path`."""
     _refuse_own_input(df, path)
+    _refuse_foreign_content(df.sparkSession, path)
     df.write.options(**DIALECT, **_REPLACE).csv(path, mode="overwrite", emptyValue="")
 
 
@@ -125,3 +130,9 @@ def _refuse_own_input(df: DataFrame, path: str) -> None:
     per_folder = {file_path.rpartition("/")[0]: file_path for file_path in inputs}
     namesakes = [file_path for file_path in inputs if file_path.endswith(f"/{name}")]
     files.refuse_overlap(df.sparkSession, [path], [*per_folder.values(), *namesakes])
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
+    """Only an earlier table may be replaced, never a file or folder that something else made."""
+    if not all(_SPARK_OUTPUT.fullmatch(name) for name in files.list_names(spark, path)):
+        raise FileExistsError(f"refusing to replace {path}, which is not a table written by Spark")
