@@ -54,11 +54,12 @@ def calendar(spark: SparkSession, first: str, count: int) -> DataFrame:
 
 
 def add_file(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one Parquet file to a table of the folder."""
+    """Add one Parquet file to a table of the folder, so that no stream sees it half written."""
     path = Path(folder) / f"{name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     number = len(list(path.iterdir()))
-    pq.write_table(arrow_table(TABLES[name], rows), path / f"part-{number}.parquet")
+    pq.write_table(arrow_table(TABLES[name], rows), path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{number}.parquet")
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:

@@ -124,6 +124,20 @@ def test_all_views_of_the_flagged_days_agree(spark, awkward_dir):
     assert_same_rows(audited, [(*line, *verdicts[line[1]]) for line in lines])
 
 
+def test_a_saved_detector_finds_later_spikes_without_the_history(spark, tmp_path):
+    rng = random.Random(0)
+    columns = "sale_id sale_date net_revenue quantity"
+    days = days_from("2024-01-01", 366)
+    rows = [(1, day, rng.gauss(1000, 50), rng.randint(90, 110)) for day in days]
+    rows[-5] = (1, days[-5], 5000, 400)
+    whole = write_folder(tmp_path / "whole", fact_sales=records(columns, *rows))
+    recent = write_folder(tmp_path / "recent", fact_sales=records(columns, *rows[-92:]))
+    first, again = (anomalies.screen_new_days(spark, d, tmp_path / "out") for d in (whole, recent))
+    flagged = column(first.where("is_anomaly"), "sale_date", "score")
+    assert first.count() == 92 and flagged[0] == days[-5] and len(flagged) < 12
+    assert_same_rows(again.collect(), first.collect())
+
+
 def test_a_single_day_has_no_score(spark, tmp_path):
     data_dir = write_folder(tmp_path, fact_sales=records("sale_date", ("2024-01-01",)))
     (day,) = anomalies.daily_anomalies(spark, data_dir).collect()
@@ -132,7 +146,13 @@ def test_a_single_day_has_no_score(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "plan", [anomalies.store_day_anomalies, anomalies.receipt_anomalies, anomalies.promotion_impact]
+    "plan",
+    [
+        anomalies.store_day_anomalies,
+        anomalies.receipt_anomalies,
+        anomalies.screen_new_days,
+        anomalies.promotion_impact,
+    ],
 )
 def test_nothing_is_found_without_sales(spark, unsold_dir, plan):
     assert plan(spark, unsold_dir).collect() == []

@@ -18,7 +18,7 @@ from tillmark.plans import (
     segments,
     training,
 )
-from tillmark.sources.star import load_marts, load_star, write_star
+from tillmark.sources.star import load_marts, load_star, write_marts, write_star
 from tillmark.sources.tables import read_table
 
 
@@ -36,6 +36,18 @@ def test_csv_and_parquet_give_the_same_marts(spark, small_dir, tmp_path):
         assert_same_rows(from_csv.collect(), from_parquet.collect())
 
 
+def test_reports_answer_from_exported_marts_without_the_sales(
+    spark, small_dir, unsold_dir, tmp_path
+):
+    counts = marts.build_marts(spark, small_dir, tmp_path / "marts")
+    export = tmp_path / "export"
+    write_marts(load_marts(spark, tmp_path / "marts"), export, "csv")
+    assert reports.monthly_report(spark, unsold_dir, export, year=2023).count() == 12
+    reported = segments.segment_distribution(spark, unsold_dir, export).collect()
+    reported += products.abc_distribution(spark, unsold_dir, export).collect()
+    assert_same_rows(reported, counts.where("section != 'mart'").drop("section").collect())
+
+
 def test_a_rerun_replaces_the_mart(spark, small_dir, unsold_dir, tmp_path):
     assert marts.monthly_sales(spark, small_dir, tmp_path).count() == 36
     assert marts.monthly_sales(spark, unsold_dir, tmp_path).count() == 0

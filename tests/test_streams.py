@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from importlib.resources import files
 
@@ -57,6 +59,27 @@ def test_every_row_counts_once_across_crashes_and_restarts(spark, tmp_path, stre
         assert sorted(written) == [line["line_id"] for line in tables[source]]
 
 
+def test_a_running_stream_publishes_files_as_they_arrive(spark, tmp_path):
+    def wait_for_batch(batch_id):
+        for _ in range(240):
+            table = batch_table.BatchTable(spark, f"{tmp_path}/out/live_kpis")
+            if batch_id in table.batches():
+                return column(table.read(), "sale_rows")
+            time.sleep(0.25)
+        raise TimeoutError(f"batch {batch_id} was not published")
+
+    data_dir = write_folder(tmp_path / "in", fact_sales=[{}])
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(sales.stream_kpis, spark, data_dir, tmp_path / "out", every="1 second")
+        try:
+            assert wait_for_batch(0) == [1]
+            add_file(data_dir, "fact_sales", [{}, {}])
+            assert wait_for_batch(1) == [3]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_return_lets_a_product_that_did_not_sell_move_up(spark, tmp_path):
     data_dir = write_folder(
         tmp_path / "in",

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import date_parts, iso_date
 from tillmark.functions.measures import receipted_lines, stored_totals
 from tillmark.functions.numbers import mean, safe_divide
-from tillmark.models.isolation_forest import CONTAMINATION, detect_anomalies
+from tillmark.models.isolation_forest import (
+    CONTAMINATION,
+    detect_anomalies,
+    fit_isolation_forest,
+    flag_anomalies,
+    score_anomalies,
+)
 from tillmark.operators.filters import having
 from tillmark.operators.joins import lookup
 from tillmark.operators.lines import with_month_start
@@ -37,6 +43,22 @@ def anomalous_days(
     return detect_anomalies(days, DAY_FEATURES, "sale_date", by, contamination, few_rows=True)
 
 
+def fit_day_detector(days: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+    """A forest of `daily_features`, with the `threshold` below which its own days are flagged."""
+    history = materialize(days)
+    forest = materialize(fit_isolation_forest(history, DAY_FEATURES, "sale_date"))
+    scored = materialize(score_anomalies(history, forest, DAY_FEATURES))
+    ordinary = flag_anomalies(scored, contamination, few_rows=True).where(~F.col("is_anomaly"))
+    return forest.withColumn("threshold", ordinary.agg(F.min("score")).scalar())
+
+
+def screen_days(days: DataFrame, detector: DataFrame) -> DataFrame:
+    """Score other days by a fitted detector. Its threshold decides the flags, not a fixed share."""
+    is_below = F.col("score") < detector.agg(F.min("threshold")).scalar()
+    scored = score_anomalies(days, detector, DAY_FEATURES)
+    return scored.withColumn("is_anomaly", F.coalesce(is_below, F.lit(False)))
+
+
 def anomalous_receipts(sales: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Every receipt's features, score and flag."""
     features = _features(F.count("*").alias("line_count"), "average_line")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.models.centres import TALLY_SCHEMA, cluster_tallies, converge, means, spread_centres
 from tillmark.session import shuffle_partitions
 
 # Cell widths to choose from, on a scale that widens with the distance from the origin. Width 0
@@ -23,9 +24,7 @@ _MAX_CELLS = 8192
 # A start has converged once moving its centres would lower its cost by less than this fraction.
 _TOLERANCE = 2e-4
 # Squared distances below this are rounding error between equal points.
-_SAME_POINT = 1e-20
-
-Trial = tuple[int, int]
+_SAME_POINT = 1e-17
 
 
 class Clustering(NamedTuple):
@@ -48,23 +47,18 @@ def fit_kmeans(
     if starts < 1 or max_iterations < 1:
         raise ValueError("starts and max_iterations must be at least 1")
     trials = [(k, start) for k in ks for start in range(starts)]
-    moving = _seed_trials(_summarise(points), points.columns, trials, max_iterations, seed)
+    moving = _seed_trials(_summarise(points), trials, max_iterations, seed) if trials else {}
     fits = {}
     for _ in range(max_iterations):
         if not moving:
             break
-        tallies = _tally(points, moving)
-        for trial, clusters in tallies.sort_values("cluster").groupby(["k", "start"]):
-            centres = moving.pop(trial)
-            fit, moved = _lloyd_step(centres, clusters, points.columns)
-            fits[trial] = fit
-            shifts = ((moved - centres) ** 2).sum(axis=1)
-            gain = fit.sizes @ np.where(shifts > _SAME_POINT, shifts, 0)
-            if gain > _TOLERANCE * fit.inertia or shifts[fit.sizes == 0].any():
-                moving[trial] = moved
+        for trial, clusters in _tally(points, moving).groupby("trial"):
+            fits[trial], next_centres = _lloyd_step(moving.pop(trial), clusters)
+            if next_centres is not None:
+                moving[trial] = next_centres
     best = {}
-    for (k, _), fit in sorted(fits.items(), key=lambda item: item[1].inertia):
-        best.setdefault(int(k), fit)
+    for fit in sorted(fits.values(), key=lambda fit: fit.inertia):
+        best.setdefault(len(fit.centres), fit)
     return best
 
 
@@ -91,118 +85,70 @@ def _summarise(points: DataFrame) -> DataFrame:
 
 
 def _seed_trials(
-    cells: DataFrame, axes: list[str], trials: Sequence[Trial], max_iterations: int, seed: int
-) -> dict[Trial, np.ndarray]:
+    cells: DataFrame, trials: Sequence[tuple[int, int]], max_iterations: int, seed: int
+) -> dict[int, np.ndarray]:
+    """For each pair of k and start, by its position, the centres that it finds on the summary."""
+    axes = cells.drop("weight").columns
+
     def run_trial(summary: pd.DataFrame) -> pd.DataFrame:
-        number = summary["trial"].iloc[0]
-        k, start = trials[number]
+        trial = summary["trial"].iloc[0]
+        k, start = trials[trial]
         # Rounding hides the last digits, which depend on the order in which rows were summed.
         summary = summary.round(9).sort_values(axes)
         positions, weights = summary[axes].to_numpy(), summary["weight"].to_numpy(float)
-        centres = _spread_centres(positions, weights, k, np.random.default_rng([seed, k, start]))
-        centres = _converge(positions, weights, centres, max_iterations)
-        return pd.DataFrame({"trial": [number], "centres": [centres.ravel()]})
+        centres = spread_centres(positions, weights, k, np.random.default_rng([seed, k, start]))
+        centres = converge(positions, weights, centres, max_iterations)
+        return pd.DataFrame({"trial": [trial], "centres": [centres.ravel()]})
 
-    if not trials:
-        return {}
     seeds = (
         cells.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
         .repartition(min(len(trials), shuffle_partitions(cells.sparkSession)), "trial")
         .groupBy("trial")
         .applyInPandas(run_trial, "trial int, centres array<double>")
     )
-    return {trials[row.trial]: np.reshape(row.centres, (-1, len(axes))) for row in seeds.collect()}
+    return {row.trial: np.reshape(row.centres, (-1, len(axes))) for row in seeds.collect()}
 
 
-def _tally(points: DataFrame, moving: Mapping[Trial, np.ndarray]) -> pd.DataFrame:
-    """One pass over the points: each trial's clusters with their sums, cost and farthest point."""
-    axes = points.columns
-    keys = [(k, start, cluster) for k, start in moving for cluster in range(k)]
-    all_centres = list(moving.values())
+def _tally(points: DataFrame, moving: Mapping[int, np.ndarray]) -> pd.DataFrame:
+    """One pass over the points, which gives a row for each cluster of each trial."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             positions = batch.to_numpy()
-            parts = zip(*(_cluster_sums(positions, centres) for centres in all_centres))
-            sizes, costs, sums, reach, farthest = map(np.concatenate, parts)
-            yield pd.DataFrame(keys, columns=["k", "start", "cluster"]).assign(
-                **dict(zip(axes, sums.T)), size=sizes, cost=costs, reach=reach, farthest=[*farthest]
+            yield pd.DataFrame(
+                (trial, *cluster)
+                for trial, centres in moving.items()
+                for cluster in cluster_tallies(positions, centres)
             )
 
-    schema = "k int, start int, cluster int, size long, cost double, reach double, "
-    schema += "farthest array<double>, " + ", ".join(f"{axis} double" for axis in axes)
+    sums = [F.sum(F.col("sums")[axis]) for axis in range(len(points.columns))]
     tallies = (
-        points.mapInPandas(tally, schema)
-        .groupBy("k", "start", "cluster")
+        points.mapInPandas(tally, f"trial int, {TALLY_SCHEMA}")
+        .groupBy("trial", "cluster")
         .agg(
-            *(F.sum(column).alias(column) for column in ("size", "cost", *axes)),
-            F.max(F.struct("reach", "farthest")).alias("_edge"),
+            F.sum("size").alias("size"),
+            F.sum("cost").alias("cost"),
+            F.array(*sums).alias("sums"),
+            F.max("reach").alias("reach"),
+            F.max_by("farthest", "reach").alias("farthest"),
         )
-        .select("*", "_edge.*")
     )
-    return pd.DataFrame(tallies.collect(), columns=tallies.columns)
+    return pd.DataFrame(sorted(tallies.collect()), columns=tallies.columns)
 
 
 def _lloyd_step(
-    centres: np.ndarray, clusters: pd.DataFrame, axes: list[str]
-) -> tuple[Clustering, np.ndarray]:
-    """Judge the centres by their tally, and move them. Empty clusters take the remotest points."""
+    centres: np.ndarray, clusters: pd.DataFrame
+) -> tuple[Clustering, np.ndarray | None]:
+    """The centres as judged by their tally, and where to move them unless they have converged."""
     sizes = clusters["size"].to_numpy()
-    means = _means(clusters[axes].to_numpy(), sizes, centres)
-    moved = means.copy()
+    own_means = means(np.stack(clusters["sums"]), sizes, centres)
+    fit = Clustering(centres, sizes, own_means, float(clusters["cost"].sum()))
+
+    moved = own_means.copy()
     remote = clusters[clusters["reach"] > _SAME_POINT].sort_values("reach", ascending=False)
-    for empty, point in zip(np.flatnonzero(sizes == 0), remote["farthest"]):
+    refills = list(zip(np.flatnonzero(sizes == 0), remote["farthest"]))
+    for empty, point in refills:
         moved[empty] = point
-    return Clustering(centres, sizes, means, float(clusters["cost"].sum())), moved
-
-
-def _squared_distances(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per position."""
-    return sum((axis - centre[:, None]) ** 2 for axis, centre in zip(positions.T, centres.T))
-
-
-def _sums_by_cluster(positions: np.ndarray, nearest: np.ndarray, k: int) -> np.ndarray:
-    return np.column_stack([np.bincount(nearest, axis, k) for axis in positions.T])
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)
-
-
-def _cluster_sums(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
-    k = len(centres)
-    distances = _squared_distances(positions, centres)
-    nearest = distances.argmin(axis=0)
-    own = np.where(nearest == np.arange(k)[:, None], distances, 0)
-    sizes, sums = np.bincount(nearest, minlength=k), _sums_by_cluster(positions, nearest, k)
-    return sizes, own.sum(axis=1), sums, own.max(axis=1), positions[own.argmax(axis=1)]
-
-
-def _spread_centres(
-    positions: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) on weighted points."""
-    chosen = [rng.choice(len(weights), p=weights / weights.sum())]
-    closest = _squared_distances(positions, positions[chosen])[0]
-    while len(chosen) < k:
-        pull = weights * closest if closest.any() else weights
-        candidates = rng.choice(len(weights), 2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(closest, _squared_distances(positions, positions[candidates]))
-        best = (outcomes @ weights).argmin()
-        chosen.append(candidates[best])
-        closest = outcomes[best]
-    return positions[chosen]
-
-
-def _converge(
-    positions: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_iterations: int
-) -> np.ndarray:
-    k, weighted = len(centres), positions * weights[:, None]
-    for _ in range(max_iterations):
-        nearest = _squared_distances(positions, centres).argmin(axis=0)
-        sums = _sums_by_cluster(weighted, nearest, k)
-        moved = _means(sums, np.bincount(nearest, weights, k), centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
+    shifts = ((own_means - centres) ** 2).sum(axis=1)
+    gain = sizes @ np.where(shifts > _SAME_POINT, shifts, 0)
+    return fit, moved if refills or gain > _TOLERANCE * fit.inertia else None

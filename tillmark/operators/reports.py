@@ -45,10 +45,14 @@ def latest_months(monthly: DataFrame, year: int | None = None, limit: int = 12)
     return top_per_group(filter_year(monthly, year), newest_first(), check_limit(limit))
 
 
+def kpi_counts() -> list[Column]:
+    """Aggregates: the lines that have an amount, and all lines."""
+    return [F.count("net_revenue").alias("priced_rows"), sales_count()]
+
+
 def kpi_sums() -> list[Column]:
     """Aggregates: all `KPI_PARTS` but the customers, which do not add up across groups."""
-    priced_rows = F.count("net_revenue").alias("priced_rows")
-    return [*stored_totals("net_revenue", "gross_profit"), priced_rows, sales_count()]
+    return [*stored_totals("net_revenue", "gross_profit"), *kpi_counts()]
 
 
 def kpi_figures() -> list[Column]:

@@ -1,15 +1,25 @@
 """Abnormal trading days and receipts, and the effect of promotions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.functions.dates import DateLike, as_date
 from tillmark.models import anomalies, promotions
 from tillmark.models.holidays import read_holidays
 from tillmark.models.isolation_forest import CONTAMINATION
 from tillmark.operators.attributes import with_attributes
-from tillmark.plans.common import output_folder, present
+from tillmark.plans.common import REPORT_YEAR, output_folder, present
 from tillmark.sources.schemas import DAY_SCORES, PRODUCTS, SALES
-from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet, write_table
-
+from tillmark.sources.tables import (
+    is_complete,
+    read_table,
+    read_tables,
+    table_path,
+    write_parquet,
+    write_table,
+)
+
+DAY_DETECTOR = "day_detector"
 STORE_DAY_SCORES = "store_day_anomalies"
 
 
@@ -44,6 +54,26 @@ def store_day_anomalies(
     return present(write_parquet(scored, path))
 
 
+def screen_new_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_through: DateLike = f"{REPORT_YEAR}-09-30",
+) -> DataFrame:
+    """Score and flag the latest trading days by a detector that was saved before them.
+
+    The detector is fitted only if the output folder does not have it yet, so that a daily run
+    reads no older sales and never changes its verdict on an unchanged day.
+    """
+    last_day = as_date(trained_through)
+    path = table_path(output_folder(spark, data_dir, output_dir), f"{DAY_DETECTOR}_{last_day}")
+    days = anomalies.daily_features(read_table(spark, data_dir, SALES))
+    is_new = F.col("sale_date") > last_day
+    if not is_complete(spark, path):
+        write_parquet(anomalies.fit_day_detector(days.where(~is_new)), path)
+    return present(anomalies.screen_days(days.where(is_new), spark.read.parquet(path)))
+
+
 def top_anomalies(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """The flagged trading days, most abnormal first."""
     flagged = anomalies.top_anomalies(_scored_days(read_table(spark, data_dir, SALES)), limit)

@@ -94,11 +94,15 @@ def _panel_builders(
 
 def _rollups(sales: DataFrame) -> list[DataFrame]:
     """The sales summed to each of the `_GRAINS`, with what any panel needs of them."""
-    _, *other_features = anomalies.day_features()
-    grouped = sales.groupingSets([[grain] for grain in _GRAINS], *_GRAINS)
-    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in _GRAINS)).alias("_grain")
+    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in _GRAINS))
     rollups = materialize(
-        grouped.agg(grain, *reports.kpi_sums(), *other_features, *rfm.purchase_history())
+        sales.groupingSets([[name] for name in _GRAINS], *_GRAINS).agg(
+            grain.alias("_grain"),
+            *anomalies.day_features(),
+            *rfm.purchase_history(),
+            *stored_totals("gross_profit"),
+            *reports.kpi_counts(),
+        )
     )
     return [rollups.where(F.col("_grain") == name) for name in _GRAINS]
 
