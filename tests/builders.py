@@ -1,5 +1,7 @@
 """Small tables for tests, given as dictionaries in which missing columns are null."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -75,6 +77,22 @@ def column(df: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in (df.orderBy(*order) if order else df).collect()]
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def _arrow_type(kind: str) -> pa.DataType:
     if kind.startswith("decimal"):
         return pa.decimal128(*map(int, kind.removeprefix("decimal(").rstrip(")").split(",")))

@@ -1,8 +1,6 @@
 """Comparing a Spark result with the rows of a SQL statement run by DuckDB."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,9 +19,7 @@ def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def physical_plan(df: DataFrame) -> str:
     """The text that `df.explain("formatted")` prints."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.builders import write_folder
+from tests.builders import large_table_paths, write_folder
 from tillmark.session import build_session
 
 
@@ -24,16 +24,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
