@@ -67,4 +67,4 @@ def test_one_run_of_equal_values_is_not_ranked_by_one_task(spark):
     rows = spark.range(8000).withColumn("v", F.lit(1))
     ranked = ordering.with_dense_rank(rows, "v", ["id"]).where("dense_rank = 1")
     sizes = [row["count"] for row in ranked.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 8000 and len(sizes) > 3
+    assert sum(sizes) == 8000 and max(sizes) < 1500

@@ -20,6 +20,7 @@ from tillmark.models.seasonal_fit import (
     COEFFICIENTS_SCHEMA,
     INTERVAL_COVERAGE,
     YEAR_DAYS,
+    YEARLY_HARMONICS,
     fit_series,
 )
 from tillmark.operators.filters import having
@@ -233,39 +234,55 @@ def _zero_filled(
 
 def _with_predictions(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add `COMPONENTS` and `PREDICTION` to rows that hold a day `ds` and a model's columns."""
+    trend = F.col("trend")
+    effects = F.col("weekly_effect") + F.col("yearly_effect") + F.col("holiday_effect")
+    yhat = F.when(F.col("multiplicative"), trend * (1 + effects)).otherwise(trend + effects)
+    return (
+        with_holidays(rows, holidays)
+        .withColumn("_piece", _trend_piece())
+        .withColumns(_components())
+        .withColumn("yhat", yhat)
+        .withColumns(_interval())
+        .drop("_piece")
+    )
+
+
+def _trend_piece() -> Column:
+    """The position of the last changepoint before `ds`. Future days need no search for it."""
     elapsed = F.datediff("ds", "first_day")
+    earlier = F.filter("changepoints", lambda day: day <= elapsed)
+    is_past_all = elapsed >= F.element_at("changepoints", -1)
+    passed = F.when(is_past_all, F.col("changepoints")).otherwise(earlier)
+    return F.greatest(F.size(passed) - 1, F.lit(0))
+
+
+def _components() -> dict[str, Column]:
+    start, level, slope = (F.get(name, "_piece") for name in ("changepoints", "levels", "slopes"))
     angle = F.unix_date("ds") * (2 * math.pi / YEAR_DAYS)
-    rises = F.zip_with(
-        "changepoints", "slope_changes", lambda day, change: change * _positive_part(elapsed - day)
-    )
-    sines = F.transform("yearly_sin", lambda weight, i: weight * F.sin(angle * (i + 1)))
-    cosines = F.transform("yearly_cos", lambda weight, i: weight * F.cos(angle * (i + 1)))
-    named = F.transform("holiday_names", lambda name: F.try_element_at("holiday_effects", name))
-    components = {
-        "trend": F.col("level") + _array_sum(rises),
+    waves = [
+        F.get("amplitudes", i) * F.cos(angle * (i + 1) - F.get("phases", i))
+        for i in range(YEARLY_HARMONICS)
+    ]
+
+    def add_holiday(so_far: Column, name: Column) -> Column:
+        return so_far + F.coalesce(F.try_element_at("holiday_effects", name), F.lit(0.0))
+
+    on_holidays = F.aggregate("holiday_names", F.lit(0.0), add_holiday)
+    return {
+        "trend": level + slope * (F.datediff("ds", "first_day") - start),
         "weekly_effect": F.get("weekly", F.weekday("ds")),
-        "yearly_effect": _array_sum(sines) + _array_sum(cosines),
-        "holiday_effect": F.coalesce(_array_sum(F.array_compact(named)), F.lit(0.0)),
+        "yearly_effect": sum(waves),
+        "holiday_effect": F.when(F.col("is_holiday"), on_holidays).otherwise(0.0),
     }
 
-    trend = F.col("trend")
-    effects = F.col("weekly_effect") + F.col("yearly_effect") + F.col("holiday_effect")
-    yhat = F.when(F.col("multiplicative"), trend * (1 + effects)).otherwise(trend + effects)
-    ahead = _positive_part(F.datediff("ds", "trained_through"))
+
+def _interval() -> dict[str, Column]:
+    """The bounds that day-to-day noise and possible changes of the trend together call for."""
+    ahead = F.greatest(F.datediff("ds", "trained_through"), F.lit(0))
     deviations = NormalDist().inv_cdf((1 + INTERVAL_COVERAGE) / 2)
     trend_margin = F.sqrt(F.col("drift") * ahead**3) * deviations
     size = F.abs("yhat") + F.col("noise_floor")
-    interval = {
+    return {
         "yhat_lower": F.col("yhat") - F.hypot(F.col("lower_margin") * size, trend_margin),
         "yhat_upper": F.col("yhat") + F.hypot(F.col("upper_margin") * size, trend_margin),
     }
-    days = with_holidays(rows, holidays)
-    return days.withColumns(components).withColumn("yhat", yhat).withColumns(interval)
-
-
-def _positive_part(value: Column) -> Column:
-    return F.greatest(value, F.lit(0))
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

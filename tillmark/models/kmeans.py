@@ -102,7 +102,7 @@ def _seed_trials(
 
     seeds = (
         cells.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-        .repartition(min(len(trials), shuffle_partitions(cells.sparkSession)), "trial")
+        .repartitionById(min(len(trials), shuffle_partitions(cells.sparkSession)), "trial")
         .groupBy("trial")
         .applyInPandas(run_trial, "trial int, centres array<double>")
     )

@@ -11,15 +11,18 @@ from typing import NamedTuple
 import numpy as np
 
 YEAR_DAYS = 365.25
+YEARLY_HARMONICS = 10
 INTERVAL_COVERAGE = 0.8
 
+# From each changepoint, in days since the first, the trend runs from a level along a slope. The
+# weekly effects start on Monday, and the yearly one is a sum of cosine waves.
 COEFFICIENTS_SCHEMA = """
-    level double, changepoints array<int>, slope_changes array<double>, weekly array<double>,
-    yearly_sin array<double>, yearly_cos array<double>, holiday_effects map<string, double>,
+    changepoints array<int>, levels array<double>, slopes array<double>,
+    weekly array<double>, amplitudes array<double>, phases array<double>,
+    holiday_effects map<string, double>,
     noise_floor double, lower_margin double, upper_margin double, drift double
 """
 
-_YEARLY_HARMONICS = 10
 # At most 25 changepoints, spread over the first 80% of the history.
 _MAX_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
@@ -76,7 +79,7 @@ def _design(
     # A few days of history say little about that slope, so its prior widens with the span.
     trend_prior = np.array([100, 5 * min(span / YEAR_DAYS, 1), *[prior_scale] * changes])
 
-    harmonics = np.arange(1, _YEARLY_HARMONICS + 1)
+    harmonics = np.arange(1, YEARLY_HARMONICS + 1)
     angles = np.outer(harmonics * 2 * np.pi / YEAR_DAYS, days)
     weekdays = np.eye(7)[:, (days + 3) % 7] - 1 / 7
     flags = [(days == dates[:, None]).any(axis=0) for dates in holiday_days.values()]
@@ -97,8 +100,8 @@ def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) ->
     trend, effects, fitted, optimism = _solve(design, y, multiplicative)
 
     span = design.days[-1] - design.days[0] + 1
-    slopes = trend[1:] * unit / span
-    boundaries = [7, 7 + _YEARLY_HARMONICS, 7 + 2 * _YEARLY_HARMONICS]
+    slopes = np.cumsum(trend[1:]) * unit / span
+    boundaries = [7, 7 + YEARLY_HARMONICS, 7 + 2 * YEARLY_HARMONICS]
     effects = effects if multiplicative else effects * unit
     weekly, sines, cosines, holidays = np.split(effects, boundaries)
     floor = _noise_floor(y, fitted)
@@ -106,14 +109,14 @@ def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) ->
     tail = int(len(y) * (1 - INTERVAL_COVERAGE) / 2)
     # Future slope changes are taken to be as frequent and as large as the past ones. The variance
     # of the trend then grows by `drift` times the cube of the days ahead.
-    drift = 2 * np.abs(slopes[1:]).sum() ** 2 / (3 * span * max(len(slopes) - 1, 1))
+    drift = 2 * np.abs(np.diff(slopes)).sum() ** 2 / (3 * span * max(len(slopes) - 1, 1))
     return {
-        "level": trend[0] * unit,
         "changepoints": design.changepoints.astype(np.int32),
-        "slope_changes": slopes,
+        "levels": np.cumsum(np.r_[trend[0] * unit, slopes[:-1] * np.diff(design.changepoints)]),
+        "slopes": slopes,
         "weekly": weekly - weekly.mean(),
-        "yearly_sin": sines,
-        "yearly_cos": cosines,
+        "amplitudes": np.hypot(sines, cosines),
+        "phases": np.arctan2(sines, cosines),
         "holiday_effects": dict(zip(design.holidays, holidays)),
         "noise_floor": floor * unit,
         "lower_margin": max(-errors[tail], 0.0),

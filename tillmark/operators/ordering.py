@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.joins import join_groups
+from tillmark.session import shuffle_partitions
 from tillmark.workspace import materialize
 
 
@@ -121,4 +122,6 @@ def _with_carry(sliced: DataFrame, carry: DataFrame, by: Sequence[str]) -> DataF
     """
     slices = F.count("*").over(Window.partitionBy(*by))
     spanning = carry.withColumn("_slices", slices).where(F.col("_slices") > 1)
-    return join_groups(sliced, F.broadcast(spanning), [*by, "_slice"], "left")
+    # Each slice gets a task of its own. By hash, some tasks would get several and others none.
+    spread = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+    return join_groups(spread, F.broadcast(spanning), [*by, "_slice"], "left")
