@@ -70,7 +70,7 @@ def test_receipt_scores_when_there_are_more_than_the_trees_can_draw(spark, large
     assert_scored_by_the_book(receipts, RECEIPT_FEATURES)
 
 
-def test_each_store_is_judged_by_its_own_days(spark, awkward_dir):
+def test_each_store_is_scored_by_its_own_days(spark, awkward_dir):
     stores = anomalies.store_day_anomalies(spark, awkward_dir).toPandas().groupby("store_id")
     assert len(stores) == 5
     for _, days in stores:

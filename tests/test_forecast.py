@@ -106,7 +106,7 @@ def test_demand_counts_days_without_sales_as_zero(spark, holidays):
     np.testing.assert_allclose(products[2].yhat, expected, atol=0.1)
 
 
-def least_squares_error(training, judged, holiday_dates):
+def least_squares_error(training, tested, holiday_dates):
     """The root mean squared error of a line with weekdays, ten harmonics and a holiday flag."""
 
     def terms(days):
@@ -116,16 +116,16 @@ def least_squares_error(training, judged, holiday_dates):
         return np.column_stack([x - DAYS[0].toordinal(), *seasons, days.ds.isin(holiday_dates)])
 
     coefficients = np.linalg.lstsq(terms(training), training.y)[0]
-    return np.sqrt(np.mean((terms(judged) @ coefficients - judged.y) ** 2))
+    return np.sqrt(np.mean((terms(tested) @ coefficients - tested.y) ** 2))
 
 
 def test_the_model_beats_plain_least_squares_on_the_sample_warehouse(spark, large_dir):
     holiday_dates = column(read_table(spark, large_dir, HOLIDAYS), "holiday_date")
     fitted = forecasts.forecast_components(spark, large_dir).toPandas().dropna()
     held_out = forecasts.forecast_backtest(spark, large_dir).toPandas()
-    for training, judged in [(fitted, fitted), (fitted[fitted.ds < held_out.ds.min()], held_out)]:
-        error = np.sqrt(np.mean((judged.yhat - judged.y) ** 2))
-        assert error < least_squares_error(training, judged, holiday_dates)
+    for training, tested in [(fitted, fitted), (fitted[fitted.ds < held_out.ds.min()], held_out)]:
+        error = np.sqrt(np.mean((tested.yhat - tested.y) ** 2))
+        assert error < least_squares_error(training, tested, holiday_dates)
     np.testing.assert_allclose(held_out.mape, 100 * np.abs(held_out.yhat / held_out.y - 1).mean())
 
 

@@ -3,13 +3,15 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from importlib.resources import files
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
-from tests.builders import add_file, column, records, write_folder
+from tests.builders import add_file, arrow_table, column, records, write_folder
 from tests.comparison import assert_matches_sql
 from tillmark import batch_table, streaming
+from tillmark.sources.schemas import SALES
 from tillmark.streaming import feed, sales
 
 STREAMS = {
@@ -80,6 +82,15 @@ def test_a_running_stream_publishes_files_as_they_arrive(spark, tmp_path):
                 query.stop()
 
 
+def test_files_may_arrive_in_a_folder_per_day(spark, tmp_path):
+    for day in (1, 2):
+        arrival = tmp_path / "in" / "fact_sales.parquet" / f"load_day={day}"
+        arrival.mkdir(parents=True)
+        pq.write_table(arrow_table(SALES, [{}]), arrival / "sales.parquet")
+        figures = sales.stream_kpis(spark, tmp_path / "in", tmp_path / "out")
+        assert column(figures, "sale_rows") == [day]
+
+
 def test_a_return_lets_a_product_that_did_not_sell_move_up(spark, tmp_path):
     data_dir = write_folder(
         tmp_path / "in",

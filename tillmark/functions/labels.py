@@ -1,6 +1,6 @@
 """The business rules that turn scores and ratios into the labels shown on reports.
 
-Rules on a ratio take its two sides, so that a value exactly on a limit is judged exactly.
+Rules on a ratio take its two sides, so that no rounding error moves a value across a limit.
 """
 
 from decimal import Decimal

@@ -139,7 +139,7 @@ def _tally(points: DataFrame, moving: Mapping[int, np.ndarray]) -> pd.DataFrame:
 def _lloyd_step(
     centres: np.ndarray, clusters: pd.DataFrame
 ) -> tuple[Clustering, np.ndarray | None]:
-    """The centres as judged by their tally, and where to move them unless they have converged."""
+    """The centres with their tally, and where to move them unless they have converged."""
     sizes = clusters["size"].to_numpy()
     own_means = means(np.stack(clusters["sums"]), sizes, centres)
     fit = Clustering(centres, sizes, own_means, float(clusters["cost"].sum()))

@@ -2,4 +2,6 @@
 
 `by` names the columns to group on, in which null is a value of its own; without any, an operator
 works on the grand total. Money in the results is still decimal.
+
+Most operators are lazy. Those that need an aggregate twice store it when they are called.
 """

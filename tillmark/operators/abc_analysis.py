@@ -25,7 +25,7 @@ _SMALLEST_AMOUNT = Decimal("0.0001")
 def with_abc_classes(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Class per-product totals by their running percentage of the group's net revenue.
 
-    The percentage is rounded before it is judged, and tied products may land in different classes.
+    The percentage is rounded first, and tied products may land in different classes.
     """
     running = with_running_total(totals, "net_revenue", best_selling_first(), by)
     percentage = rounded_ratio(F.col("running_total") * 100, F.col("group_total"))

@@ -23,7 +23,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Key, how: str = "left") -> DataFrame:
-    """Join facts to a table with one row per key. `how` is left, inner, left_semi or left_anti."""
+    """Join facts to a table with few rows per key. `how` is left, inner, left_semi or left_anti."""
     return lookup_all(facts, [(dimension, on)], how)
 
 

@@ -94,7 +94,7 @@ def customer_mart(sales: DataFrame, as_of: DateLike | None = None) -> DataFrame:
 
 
 def with_segment(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add only `segment`, judged within each group. `metrics` is read twice.
+    """Add only `segment`, by each group's own quintiles. `metrics` is read twice.
 
     Segments ignore monetary value, the one measure that has to be sorted. Recency has no more
     distinct values than the calendar has days, and frequency at most the root of twice the lines.

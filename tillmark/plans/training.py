@@ -112,6 +112,7 @@ def _train_forecast(days: DataFrame, holidays: DataFrame, folder: str, fmt: str)
     variance = F.when(F.min("y") < F.max("y"), F.var_pop("y"))
     unexplained = safe_divide(F.avg((F.col("y") - F.col("yhat")) ** 2), variance)
     (share,) = forecast.predict(model, series, holidays).agg(unexplained).first()
+    # Where there is nothing to explain, the priors leave the fit a hair worse than the mean.
     return write_table(ahead, folder, REVENUE_FORECAST, fmt), min(share, 1.0)
 
 
