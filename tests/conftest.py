@@ -1,12 +1,23 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.builders import large_table_paths, write_folder
 from tillmark.session import build_session
 
+# Each example is a whole table and costs a Spark job, so there are few and they take their time.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=15,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[hypothesis.HealthCheck.too_slow],
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -4,7 +4,7 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from tillmark.functions import dates, labels, measures, numbers
 from tillmark.sources.tables import small_table
 
 AMOUNTS = st.decimals(min_value=-(10**13), max_value=10**13, places=4)
+DIVISORS = st.decimals(1000, 10**13, places=4) | st.decimals(-(10**13), -1000, places=4)
 
 
 def evaluate(spark, ddl, rows, expression):
@@ -25,8 +26,7 @@ def ratios(spark, pairs, function):
     return evaluate(spark, "n decimal(28,4), d decimal(28,4)", rows, expression)
 
 
-@settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.tuples(AMOUNTS, AMOUNTS.filter(lambda d: abs(d) >= 1000)), max_size=100))
+@given(st.lists(st.tuples(AMOUNTS, DIVISORS), max_size=100))
 @example([(Decimal(n) / 1000, Decimal(d)) for n in range(-3000, 3000, 5) for d in (1, -1, 3)])
 def test_rounded_ratio_equals_exact_arithmetic(spark, pairs):
     expected = [float(round(Fraction(n) / Fraction(d), 2)) for n, d in pairs]

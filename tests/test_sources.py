@@ -3,7 +3,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
@@ -17,7 +17,6 @@ from tillmark.sources.tables import read_table, write_csv, write_parquet, write_
 TEXTS = st.text(st.sampled_from('ab ,"\\\n\r\t#\'é') | st.characters(codec="utf-8"), min_size=1)
 
 
-@settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(TEXTS, max_size=60))
 @example([" padded ", '"', '""', "\\", '\\"', "\r", "\r\n", "\n\n", "null", '"\0', "x" * 20_000])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
