@@ -70,6 +70,17 @@ def test_receipt_scores_when_there_are_more_than_the_trees_can_draw(spark, large
     assert_scored_by_the_book(receipts, RECEIPT_FEATURES)
 
 
+def test_every_tree_draws_from_all_rows_on_its_own(spark):
+    # One row in 400 is marked. A tree can split only if it has drawn one, which 47% of them do.
+    rows = spark.range(400_000).select("id", (F.col("id") % 400 == 0).cast("int").alias("x"))
+    few, many = (
+        sorted(isolation_forest.fit_isolation_forest(rows, ["x"], "id", trees=trees).collect())
+        for trees in (10, 200)
+    )
+    assert few == many[:10] and [tree.tree for tree in many] == list(range(200))
+    assert 70 < sum(math.isfinite(tree.split_value[0]) for tree in many) < 120
+
+
 def test_each_store_is_scored_by_its_own_days(spark, awkward_dir):
     stores = anomalies.store_day_anomalies(spark, awkward_dir).toPandas().groupby("store_id")
     assert len(stores) == 5

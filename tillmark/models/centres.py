@@ -7,16 +7,42 @@ TALLY_SCHEMA = """
     cluster int, size bigint, cost double, sums array<double>, reach double, farthest array<double>
 """
 
+# A table of this many distances fits the processor's cache.
+_DISTANCES_AT_ONCE = 1 << 16
 
-def cluster_tallies(positions: np.ndarray, centres: np.ndarray) -> list[tuple]:
-    """A row of `TALLY_SCHEMA` for each centre, about the points that are nearest to it."""
-    k = len(centres)
-    distances = _squared_distances(positions, centres)
-    nearest = distances.argmin(axis=0)
-    own = np.where(nearest == np.arange(k)[:, None], distances, 0)
-    sizes, sums = np.bincount(nearest, minlength=k), _sums(positions, nearest, k)
-    farthest = positions[own.argmax(axis=1)]
-    return list(zip(range(k), sizes, own.sum(axis=1), sums, own.max(axis=1), farthest))
+
+class Tally:
+    """Running figures about the points that are nearest to each centre."""
+
+    def __init__(self, centres: np.ndarray):
+        self._centres = centres
+        self._sizes = np.zeros(len(centres), np.int64)
+        self._costs, self._reach = np.zeros((2, len(centres)))
+        self._sums, self._farthest = np.zeros((2, *centres.shape))
+
+    def add(self, positions: np.ndarray) -> None:
+        """Take in some more points, at least one."""
+        k = len(self._centres)
+        nearest, gaps = nearest_centres(positions, self._centres)
+        own = np.where(nearest == np.arange(k)[:, None], gaps, 0)
+        self._sizes += np.bincount(nearest, minlength=k)
+        self._costs += own.sum(axis=1)
+        self._sums += _sums(positions, nearest, k)
+        farther = own.max(axis=1) > self._reach
+        self._farthest[farther] = positions[own.argmax(axis=1)[farther]]
+        self._reach[farther] = own.max(axis=1)[farther]
+
+    def rows(self) -> list[tuple]:
+        """A row of `TALLY_SCHEMA` for each centre."""
+        figures = self._sizes, self._costs, self._sums, self._reach, self._farthest
+        return list(zip(range(len(self._centres)), *figures))
+
+
+def nearest_centres(positions: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's nearest centre, and its squared distance to it."""
+    pieces = np.array_split(positions, len(positions) * len(centres) // _DISTANCES_AT_ONCE + 1)
+    nearest = np.concatenate([_squared_distances(centres, rows).argmin(axis=1) for rows in pieces])
+    return nearest, ((positions - centres[nearest]) ** 2).sum(axis=1)
 
 
 def spread_centres(

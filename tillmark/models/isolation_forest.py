@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,10 @@ _TREE_SCHEMA = """
     tree bigint, split_feature array<bigint>, split_value array<double>, leaf_path array<double>
 """
 _ROWS_PER_BLOCK = 200_000
+# A tree expects this many rows to choose from. It gets fewer than it needs once in 10**22 times.
+_OFFERED_ROWS = 448
+# So many trees are grown together, as one set of arrays.
+_TREES_PER_GROVE = 10
 
 
 def fit_isolation_forest(
@@ -34,29 +38,44 @@ def fit_isolation_forest(
 ) -> DataFrame:
     """A table with one row per tree, for each group of at least two rows.
 
-    `key` is unique within a group. The trees together use at most 256 rows each, so a pool of
-    about that many is drawn by a hash of the key, and only the pool reaches the group's task.
-    Neither row order nor other groups affect a forest.
+    `key` is unique within a group. Every tree draws its own 256 rows from the whole group, by
+    hashes of the key, so neither row order nor other groups affect a forest.
     """
-    pool_size = trees * ROWS_PER_TREE
 
-    def grow(pool: pa.Table) -> pa.Table:
-        rows = _matrix(pool.sort_by("_draw"), features)
-        forest = grow_forest(rows, trees, np.random.default_rng(seed))
-        group = {column: pool[column].take([0] * trees) for column in by}
+    def grow(offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by([("tree", "ascending"), ("_draw", "ascending")])
+        numbers, firsts, counts = np.unique(offered["tree"], return_index=True, return_counts=True)
+        taken = firsts[:, None] + np.arange(min(ROWS_PER_TREE, counts.min()))
+        rng = np.random.default_rng([seed, numbers[0]])
+        forest = grow_forest(_matrix(offered, features)[taken], rng)
+        group = {column: offered[column].take(firsts) for column in by}
         arrays = {name: list(values) for name, values in forest._asdict().items()}
-        return pa.table({**group, "tree": np.arange(trees), **arrays})
-
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    pool = (
-        with_group_values(df, sizes, by)
-        .withColumn("_draw", F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5)
-        .where((F.col("_rows") >= 2) & (F.col("_draw") * F.col("_rows") <= pool_size))
-        .select(*by, "_draw", *(F.col(feature).cast("double") for feature in features))
+        return pa.table({**group, "tree": numbers, **arrays})
+
+    def uniform(*salt: Column | str) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, *salt), 11) + 1) / 2.0**53
+
+    # The first tree that is offered a row has a geometric distribution. Drawing that directly
+    # settles most rows of a large group with one hash instead of one per tree.
+    chance = _OFFERED_ROWS / F.col("_rows")
+    first_tree = F.when(chance < 1, F.floor(F.log(uniform()) / F.log1p(-chance))).otherwise(0)
+    offered = (
+        with_group_values(df, df.groupBy(*by).agg(F.count("*").alias("_rows")), by)
+        .withColumn("_first", first_tree)
+        .where((F.col("_rows") >= 2) & (F.col("_first") < trees))
+        .withColumn("tree", F.explode(F.sequence("_first", F.lit(trees - 1))))
+        .where((F.col("tree") == F.col("_first")) | (uniform("tree") <= chance))
+        .select(
+            *by,
+            "tree",
+            F.floor(F.col("tree") / _TREES_PER_GROVE).alias("_grove"),
+            uniform("tree", F.lit("order")).alias("_draw"),
+            *(F.col(feature).cast("double") for feature in features),
+        )
     )
     # Growing costs far more than the bytes suggest, so its partitions must not be coalesced.
-    spread = pool.repartition(shuffle_partitions(df.sparkSession), *by) if by else pool
-    return spread.groupBy(*by).applyInArrow(grow, _extended(df.select(*by), _TREE_SCHEMA))
+    spread = offered.repartition(shuffle_partitions(df.sparkSession), *by, "_grove")
+    return spread.groupBy(*by, "_grove").applyInArrow(grow, _extended(df.select(*by), _TREE_SCHEMA))
 
 
 def score_anomalies(

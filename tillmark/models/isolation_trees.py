@@ -19,10 +19,10 @@ class Forest(NamedTuple):
     leaf_path: np.ndarray
 
 
-def grow_forest(pool: np.ndarray, trees: int, rng: np.random.Generator) -> Forest:
-    """Grow each tree on its own draw from `pool`, which must have at least two rows."""
-    size = min(ROWS_PER_TREE, len(pool))
-    rows = pool[np.concatenate([rng.choice(len(pool), size, replace=False) for _ in range(trees)])]
+def grow_forest(samples: np.ndarray, rng: np.random.Generator) -> Forest:
+    """Grow a tree on each of the samples, given as trees by rows (two at least) by features."""
+    trees, size, _ = samples.shape
+    rows = samples.reshape(trees * size, -1)
     node = np.repeat(np.arange(trees), size)
     path = np.zeros(trees)
     features, values = [], []

@@ -1,9 +1,10 @@
 """K-means with many starts and many values of k, all sharing their passes over the data.
 
 MLlib fits one start at a time, with a Spark job per iteration, so ten starts for nine values of k
-read the points thousands of times. Here the points are first summed into a bounded grid. Every
-start converges on that summary in a task of its own. Lloyd's iterations on all the points then
-finish all starts together, which from there takes a few passes.
+read the points thousands of times. Here one k-means|| seeding (Bahmani et al., 2012) serves all of
+them: a few passes draw candidates from all points, favouring those far from the earlier ones, and
+one more weighs them. Every start clusters the weighted candidates. Lloyd's iterations on all the
+points then finish all starts together. The method is the same for any number of points.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -11,16 +12,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.models.centres import TALLY_SCHEMA, cluster_tallies, converge, means, spread_centres
+from tillmark.models.centres import (
+    TALLY_SCHEMA,
+    Tally,
+    converge,
+    means,
+    nearest_centres,
+    spread_centres,
+)
 from tillmark.session import shuffle_partitions
+from tillmark.workspace import materialize
 
-# Cell widths to choose from, on a scale that widens with the distance from the origin. Width 0
-# keeps the distinct points. The widest leaves fewer than 16 cells on an axis of z-scores.
-_CELL_WIDTHS = (0.0, *(2.0**exponent for exponent in range(-10, 2)))
-_MAX_CELLS = 8192
+_SEEDING_PASSES = 3
+_CANDIDATES_PER_PASS = 512
 # A start has converged once moving its centres would lower its cost by less than this fraction.
 _TOLERANCE = 2e-4
 # Squared distances below this are rounding error between equal points.
@@ -47,7 +54,7 @@ def fit_kmeans(
     if starts < 1 or max_iterations < 1:
         raise ValueError("starts and max_iterations must be at least 1")
     trials = [(k, start) for k in ks for start in range(starts)]
-    moving = _seed_trials(_summarise(points), trials, max_iterations, seed) if trials else {}
+    moving = _seed_trials(_candidates(points, seed), trials, max_iterations, seed) if trials else {}
     fits = {}
     for _ in range(max_iterations):
         if not moving:
@@ -62,33 +69,41 @@ def fit_kmeans(
     return best
 
 
-def _summarise(points: DataFrame) -> DataFrame:
-    """The mean and `weight` of the points in each cell of the finest grid that is small enough."""
+def _candidates(points: DataFrame, seed: int) -> DataFrame:
+    """The number, as `weight`, and the mean of the points that are nearest to each candidate."""
+    axes = points.columns
+    distinct = materialize(points.groupBy(*axes).agg(F.count("*").alias("weight")))
+    weight, chosen = F.col("weight"), np.empty((0, len(axes)))
+    for number in range(_SEEDING_PASSES):
+        # The smallest of these keys are a draw in proportion to weight times squared distance.
+        draw = F.xxhash64(F.lit(seed), F.lit(number), *(F.round(axis, 6) for axis in axes))
+        key = -F.log((F.shiftrightunsigned(draw, 11) + 1) / 2.0**53) / (weight * F.col("gap"))
+        remote = _with_nearest(distinct, chosen).where(F.col("gap") > _SAME_POINT)
+        drawn = remote.orderBy(key, *axes).limit(_CANDIDATES_PER_PASS).select(*axes).collect()
+        chosen = np.vstack([chosen, *drawn])
+    centroid = [(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in axes]
+    around = _with_nearest(distinct, chosen).groupBy("nearest")
+    return around.agg(F.sum(weight).alias("weight"), *centroid).drop("nearest")
 
-    def cell(width: Column) -> Column:
-        snapped = [F.floor(F.asinh(axis) / width) for axis in points.columns]
-        return F.when(width == 0, F.xxhash64(*points.columns)).otherwise(F.xxhash64(*snapped))
 
-    finest = (
-        points.withColumn("_width", F.explode(F.lit(list(_CELL_WIDTHS))))
-        .groupBy("_width")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell(F.col("_width")))).alias("_cells"))
-        .where(F.col("_cells") <= _MAX_CELLS)
-        .agg(F.coalesce(F.min("_width"), F.lit(_CELL_WIDTHS[-1])))
-    )
-    return (
-        points.withColumn("_width", finest.scalar())
-        .groupBy(cell(F.col("_width")).alias("_cell"))
-        .agg(F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in points.columns))
-        .drop("_cell")
-    )
+def _with_nearest(points: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """Add the `nearest` of the chosen positions, and the squared distance to it as `gap`."""
+    if not len(chosen):
+        return points.withColumns({"nearest": F.lit(0), "gap": F.lit(1.0)})
+
+    @F.pandas_udf("nearest bigint, gap double")
+    def locate(positions: pd.DataFrame) -> pd.DataFrame:
+        nearest, gap = nearest_centres(positions.to_numpy(), chosen)
+        return pd.DataFrame({"nearest": nearest, "gap": gap})
+
+    return points.select("*", F.inline(F.array(locate(F.struct(*points.drop("weight").columns)))))
 
 
 def _seed_trials(
-    cells: DataFrame, trials: Sequence[tuple[int, int]], max_iterations: int, seed: int
+    candidates: DataFrame, trials: Sequence[tuple[int, int]], max_iterations: int, seed: int
 ) -> dict[int, np.ndarray]:
-    """For each pair of k and start, by its position, the centres that it finds on the summary."""
-    axes = cells.drop("weight").columns
+    """For each pair of k and start, by its position, the centres it finds among the candidates."""
+    axes = candidates.drop("weight").columns
 
     def run_trial(summary: pd.DataFrame) -> pd.DataFrame:
         trial = summary["trial"].iloc[0]
@@ -101,8 +116,8 @@ def _seed_trials(
         return pd.DataFrame({"trial": [trial], "centres": [centres.ravel()]})
 
     seeds = (
-        cells.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
-        .repartitionById(min(len(trials), shuffle_partitions(cells.sparkSession)), "trial")
+        candidates.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(trials) - 1))))
+        .repartitionById(min(len(trials), shuffle_partitions(candidates.sparkSession)), "trial")
         .groupBy("trial")
         .applyInPandas(run_trial, "trial int, centres array<double>")
     )
@@ -113,13 +128,13 @@ def _tally(points: DataFrame, moving: Mapping[int, np.ndarray]) -> pd.DataFrame:
     """One pass over the points, which gives a row for each cluster of each trial."""
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tallies = {trial: Tally(centres) for trial, centres in moving.items()}
         for batch in batches:
-            positions = batch.to_numpy()
-            yield pd.DataFrame(
-                (trial, *cluster)
-                for trial, centres in moving.items()
-                for cluster in cluster_tallies(positions, centres)
-            )
+            for running in tallies.values():
+                running.add(batch.to_numpy())
+        yield pd.DataFrame(
+            (trial, *cluster) for trial, running in tallies.items() for cluster in running.rows()
+        )
 
     sums = [F.sum(F.col("sums")[axis]) for axis in range(len(points.columns))]
     tallies = (

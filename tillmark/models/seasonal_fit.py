@@ -27,9 +27,6 @@ COEFFICIENTS_SCHEMA = """
 _MAX_CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
 _DAYS_PER_CHANGEPOINT = 14
-# The days spanned and the days observed that it takes to tell an effect apart from the trend.
-_WEEKLY_NEEDS = (12, 10)
-_YEARLY_NEEDS = (380, 100)
 # Candidates, as multiples of a series' mean size.
 _NOISE_FLOORS = np.array([0.05, 0.5, 2, 100])
 # Fitting ends once a step moves the fitted values by less than this fraction of the noise.
@@ -47,6 +44,7 @@ class _Design(NamedTuple):
     gram: np.ndarray
     trend_prior: np.ndarray
     effect_prior: np.ndarray
+    effect_freedom: float
 
 
 def fit_series(
@@ -83,15 +81,22 @@ def _design(
     angles = np.outer(harmonics * 2 * np.pi / YEAR_DAYS, days)
     weekdays = np.eye(7)[:, (days + 3) % 7] - 1 / 7
     flags = [(days == dates[:, None]).any(axis=0) for dates in holiday_days.values()]
-    history = np.array([span, len(days)])
-    weekly_prior = np.ones(7) * (history >= _WEEKLY_NEEDS).all()
-    yearly_prior = 0.5 / harmonics * (history >= _YEARLY_NEEDS).all()
-    effect_prior = np.r_[weekly_prior, yearly_prior, yearly_prior, [flag.any() for flag in flags]]
+    weekly, yearly = _leeway(span / 7), _leeway(span / YEAR_DAYS)
+    leeway = np.r_[[weekly] * 7, [yearly] * (2 * YEARLY_HARMONICS), [flag.any() for flag in flags]]
+    effect_prior = leeway * np.r_[np.ones(7), 0.5 / harmonics, 0.5 / harmonics, np.ones(len(flags))]
 
     level = np.ones(len(days))
     terms = np.vstack([level, hinges, weekdays, np.sin(angles), np.cos(angles), *flags])
-    gram = terms @ terms.T
-    return _Design(days, changepoints, list(holiday_days), terms, gram, trend_prior, effect_prior)
+    priors = trend_prior, effect_prior, leeway.sum()
+    return _Design(days, changepoints, list(holiday_days), terms, terms @ terms.T, *priors)
+
+
+def _leeway(cycles: float) -> float:
+    """The share of its full prior deviation that a seasonal effect gets after so many cycles.
+
+    Part of a cycle looks like trend, so the prior opens gradually. No effect is ever left out.
+    """
+    return cycles**2 / (1 + cycles**2)
 
 
 def _coefficients(design: _Design, values: np.ndarray, multiplicative: bool) -> dict:
@@ -144,7 +149,7 @@ def _solve(
     trend_terms, effect_terms = design.terms[:split], design.terms[split:]
     effect_size = 1 if multiplicative else np.abs(y).mean()
     prior = np.concatenate([design.trend_prior, design.effect_prior * effect_size])
-    spare_days = max(len(y) - np.count_nonzero(design.effect_prior), 1)
+    spare_days = max(len(y) - design.effect_freedom, 1)
     variance, identity = y.var(), np.eye(len(prior))
 
     def evaluate(coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
