@@ -19,6 +19,12 @@ hypothesis.settings.register_profile(
 hypothesis.settings.load_profile("spark")
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -41,17 +47,17 @@ def as_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,11 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import column, frame, records, sales, write_folder
 from tests.comparison import assert_same_rows
+from tillmark.sources import files
 from tillmark.sources.csv_files import read_csv, read_csv_dates
 from tillmark.sources.schemas import CALENDAR, PRODUCTS, SALES, SELLERS, SchemaError
 from tillmark.sources.star import load_star, register_views, write_star
@@ -75,6 +77,33 @@ def test_a_value_of_the_wrong_type_is_an_error(spark, tmp_path):
         read_table(spark, tmp_path, CALENDAR).collect()
 
 
+# Records that are broken on purpose: an unquoted decimal comma, and one cut short.
+@pytest.mark.parametrize("record", ["2,2020-01-01,10,50", "2"])
+def test_a_record_with_the_wrong_number_of_fields_fails_any_query(spark, tmp_path, record):
+    header = "seller_id,hire_date,monthly_target"
+    (tmp_path / "dim_seller.csv").write_text(f"{header}\n1,2020-01-01,\n{record}\n")
+    sellers = read_table(spark, tmp_path, SELLERS)
+    for query in (sellers, sellers.select("seller_id"), sellers.where("monthly_target > 99")):
+        with pytest.raises(PySparkException, match=f"without 3 fields: {record}"):
+            query.collect()
+
+
+def test_sales_with_an_extra_column_are_read_by_several_tasks(spark, tmp_path):
+    record = "1,2024-01-01" + ",1" * 11 + "," + "x" * 500
+    lines = [",".join([*SALES.required, "note"]), *[record] * 20_000]
+    (tmp_path / "fact_sales.csv").write_text("\n".join(lines))
+    tasks = read_table(spark, tmp_path, SALES).groupBy(F.spark_partition_id()).sum("quantity")
+    assert len(units := column(tasks, "sum(quantity)")) > 1 and sum(units) == 20_000
+
+
+def test_one_header_is_read_for_all_files_of_a_write(spark, tmp_path, monkeypatch):
+    opened, read = [], files.read_first_line
+    monkeypatch.setattr(files, "read_first_line", lambda *a: opened.append(a) or read(*a))
+    sellers = frame(spark, SELLERS, "seller_id", *zip(range(40))).repartition(4)
+    stored = write_table(sellers, tmp_path, SELLERS, "csv")
+    assert (len(stored.inputFiles()), len(opened), stored.count()) == (4, 1, 40)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dim_calendar"):
         load_star(spark, write_folder(tmp_path, fact_sales=[]))

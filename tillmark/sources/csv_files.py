@@ -1,6 +1,7 @@
 """UTF-8 CSV with a header, written and read so that any text survives the round trip."""
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillmark.sources import files
-from tillmark.sources.schemas import SchemaError, Table, conform
+from tillmark.sources.schemas import SchemaError, Table, conform, named
 
 # Quotes are doubled inside a field, and backslashes, NULs and outer spaces are ordinary characters.
 DIALECT = {
@@ -24,54 +25,79 @@ DIALECT = {
 }
 
 _HEADER_READERS = 16
+_BROKEN = "_broken_record"
+# The files of one Spark write differ only in these numbers, and all have the same header.
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})[-.]c\d+")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_csv(spark: SparkSession, path: str, table: Table | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, table: Table | None = None, multiline: bool | None = None
+) -> DataFrame:
     """Read a CSV file, or a folder of them.
 
     With a `table`, columns are found by their header in each file and cast to the declared
-    types. Without one, types are inferred, which costs a further pass over the data.
+    types. Without one, types are inferred, which costs a further pass over the data. A record
+    with more or fewer fields than its header fails the read, whichever columns are used.
+
+    A file whose fields may hold line breaks, `multiline`, has to be read by a single task. By
+    default that is allowed only for tables that declare a text column, so never for the sales.
     """
+    if multiline is None:
+        multiline = table is not None and "string" in table.columns.values()
+    # Without pruning, the parser splits the whole record and so notices a wrong number of fields.
+    options = {**DIALECT, "multiLine": multiline, "columnPruning": False}
     if table is None:
-        reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False)
+        reader = spark.read.options(**options, mode="FAILFAST", enforceSchema=False)
         return reader.csv(path, inferSchema=True)
     layouts = _files_by_header(spark, path)
     if not layouts:
         raise SchemaError(f"table {table.name} has no header in {path}")
-    if len(layouts) == 1:
-        return _read_layout(spark, [path], next(iter(layouts)), table)
-    parts = [_read_layout(spark, paths, header, table) for header, paths in layouts.items()]
+    parts = [
+        conform(_read_layout(spark, paths if len(layouts) > 1 else [path], header, options), table)
+        for header, paths in layouts.items()
+    ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def read_csv_dates(spark: SparkSession, path: str, date_columns: Sequence[str]) -> DataFrame:
-    """Read a CSV with inferred types, parsing the named columns as dates."""
+def read_csv_dates(
+    spark: SparkSession,
+    path: str,
+    date_columns: Sequence[str],
+    table: Table | None = None,
+    multiline: bool | None = None,
+) -> DataFrame:
+    """As `read_csv`, also parsing the named columns as dates."""
     dates = {column: F.col(column).cast("date") for column in date_columns}
-    return read_csv(spark, path).withColumns(dates)
+    return read_csv(spark, path, table, multiline).withColumns(dates)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Group the files by their header, because Spark binds the columns of one read by position."""
     listing = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
-    paths = sorted(map(unquote, listing))
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        first_lines = list(pool.map(partial(files.read_first_line, spark), paths))
+    writes = defaultdict(list)
+    for file_path in sorted(map(unquote, listing)):
+        writes[_PART_FILE.sub(r"\1", file_path)].append(file_path)
+
+    def first_line(paths: list[str]) -> str | None:
+        return next(filter(None, map(partial(files.read_first_line, spark), paths)), None)
+
     layouts = defaultdict(list)
-    for file_path, line in zip(paths, first_lines):
-        if line is not None:
-            header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-            layouts[tuple(header)].append(file_path)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for paths, line in zip(writes.values(), pool.map(first_line, writes.values())):
+            if line is not None:
+                layouts[tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))] += paths
     return layouts
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: Sequence[str], table: Table
+    spark: SparkSession, paths: list[str], header: Sequence[str], options: dict
 ) -> DataFrame:
     names = [name or f"_c{position}" for position, name in enumerate(header)]
-    renames = table.renames
-    declared = [table.columns.get(renames.get(name, name), "string") for name in names]
-    # Only text can hold a line break. Files without any, like the sales, split over many tasks.
-    reader = spark.read.options(**DIALECT, multiLine="string" in declared, recursiveFileLookup=True)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return conform(reader.schema(schema).csv(paths), table)
+    schema = StructType([StructField(name, StringType()) for name in (*names, _BROKEN)])
+    reader = spark.read.options(**options, recursiveFileLookup=True).schema(schema)
+    records = reader.csv(paths, columnNameOfCorruptRecord=_BROKEN)
+    # Every column checks its record, so that no filter can drop a broken one before it is noticed.
+    failure = F.raise_error(F.concat(F.lit(f"CSV record without {len(names)} fields: "), _BROKEN))
+    is_whole = F.isnull(_BROKEN)
+    return records.select(*(F.when(is_whole, named(n)).otherwise(failure).alias(n) for n in names))

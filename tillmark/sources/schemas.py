@@ -242,6 +242,11 @@ CUSTOMER_CLUSTERS = Table(
         "cluster": "int",
     },
 )
+NAMED_CLUSTERS = Table(
+    "named_clusters",
+    {name: RFM_MART.columns[name] for name in (*RFM_MART.required, "segment")}
+    | {"cluster": "int", "cluster_name": "string"},
+)
 DAY_SCORES = Table(
     "daily_anomalies",
     {
@@ -267,6 +272,11 @@ def require_columns(present: Iterable[str], required: Iterable[str], table_name:
         raise SchemaError(f"table {table_name} lacks required columns: {', '.join(missing)}")
 
 
+def named(header: str) -> Column:
+    """The column of exactly that name, even if it has dots or backticks in it."""
+    return F.col("`" + header.replace("`", "``") + "`")
+
+
 def conform(df: DataFrame, table: Table) -> DataFrame:
     """Rename, order and cast columns as `table` declares them. Extra columns follow unchanged."""
     found_types = dict(df.dtypes)
@@ -276,9 +286,8 @@ def conform(df: DataFrame, table: Table) -> DataFrame:
 
     def column(name: str) -> Column:
         header = sources[name]
-        source = F.col("`" + header.replace("`", "``") + "`")
         declared = table.columns.get(name, found_types[header])
-        return _convert(source, found_types[header], declared).alias(name)
+        return _convert(named(header), found_types[header], declared).alias(name)
 
     if df.dtypes == list(table.columns.items()):
         return df
