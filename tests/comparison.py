@@ -1,11 +1,20 @@
 """Comparing a Spark result with the rows of a SQL statement run by DuckDB."""
 
 import math
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillmark import plans, streaming
+
+
+def statement(name: str) -> str:
+    """The SQL that states the result of a plan or stream."""
+    package = streaming if name.startswith("stream_") else plans
+    return (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
 
 def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of `sql`, with the folder's Parquet tables as views."""

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from tests.builders import column
 from tillmark.models import clustering, kmeans
 from tillmark.operators.rfm import MEASURES
-from tillmark.plans import clusters
+from tillmark.plans import clusters, marts
+from tillmark.sources.schemas import SchemaError
 from tillmark.sources.tables import small_table
 
+DAYS = "2024-06-30", "2024-12-31"
+
 
 def points_of(spark, values):
     rows = [(key, *map(float, point)) for key, point in enumerate(values)]
@@ -93,8 +96,8 @@ def test_five_clusters_need_five_distinct_customers(spark, distinct, sizes):
     assert column(clustering.cluster_sizes(assigned), "customers") == sizes
 
 
-def test_clusters_that_the_grid_cannot_tell_apart_are_still_filled(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MAX_CELLS", 2)
+def test_clusters_that_the_candidates_cannot_tell_apart_are_still_filled(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_CANDIDATES_PER_PASS", 1)
     points = points_of(spark, [(1, 1, value) for value in [*range(40), 10**6]])
     sizes = clustering.cluster_sizes(clustering.cluster_customers(points))
     assert sorted(column(sizes, "cluster")) == [0, 1, 2, 3, 4]
@@ -123,11 +126,40 @@ def test_a_saved_model_scales_and_assigns_without_refitting(spark, tmp_path):
 
 
 def test_todays_customers_join_the_earlier_clusters(spark, small_dir, tmp_path, monkeypatch):
-    today = clusters.assign_saved_clusters(spark, small_dir, tmp_path).toPandas()
+    today = clusters.assign_saved_clusters(spark, small_dir, tmp_path, *DAYS).toPandas()
     centres = today.groupby("cluster")[list(clustering.CENTRE)].first()
     gaps = squared_distances(today[list(clustering.Z_SCORES)].to_numpy(), centres.to_numpy())
     assert (centres.index[gaps.argmin(axis=1)] == today.cluster).all()
     assert centres.centre_monetary.is_monotonic_decreasing
     assert abs(today.recency_z.mean()) > 0.01
     monkeypatch.delattr(clustering, "fit_clusters")
-    assert clusters.assign_saved_clusters(spark, small_dir, tmp_path).count() == len(today)
+    assert clusters.assign_saved_clusters(spark, small_dir, tmp_path, *DAYS).count() == len(today)
+
+
+def test_a_stored_mart_is_clustered_and_profiled_without_the_sales(spark, awkward_dir, tmp_path):
+    marts_dir = tmp_path / "marts"
+    mart = marts.rfm_segments(spark, awkward_dir, marts_dir)
+    named = clusters.cluster_rfm_mart(spark, marts_dir, tmp_path / "out").toPandas()
+    assert len(named) == mart.count() and (tmp_path / "out" / "named_clusters.csv").is_dir()
+    assert named.recency.isna().any() and (named.cluster.isna() == named.recency.isna()).all()
+    for _, members in named.groupby("cluster"):
+        assert set(members.cluster_name) == {members.segment.mode().min()}
+
+    profiles = clusters.cluster_profiles(spark, marts_dir, marts_dir=marts_dir).toPandas()
+    profiles, members = profiles.sort_values("cluster"), named.groupby("cluster")
+    assert list(profiles.customers) == list(members.size()) and len(profiles) == 5
+    assert profiles.mean_monetary.is_monotonic_decreasing
+    assert profiles.share_pct.sum() == pytest.approx(100)
+    for measure in MEASURES:
+        np.testing.assert_allclose(profiles[f"mean_{measure}"], members[measure].mean(), atol=0.0051)
+
+
+def test_a_small_or_incomplete_mart(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rfm_segments"):
+        clusters.cluster_rfm_mart(spark, tmp_path)
+    header = "customer_id,recency,frequency,monetary"
+    (tmp_path / "rfm_segments.csv").write_text(f"{header}\n")
+    with pytest.raises(SchemaError, match="segment$"):
+        clusters.cluster_rfm_mart(spark, tmp_path)
+    (tmp_path / "rfm_segments.csv").write_text(f"{header},segment\n1,2,3,4,Leais\n")
+    assert clusters.cluster_rfm_mart(spark, tmp_path).collect() == [(1, 2, 3, 4, "Leais", None, None)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import column, days_from, frame, records, sales, write_folder
 from tillmark.models import forecast
 from tillmark.models.holidays import GOOD_FRIDAY, brazilian_holidays
+from tillmark.models.seasonal_fit import fit_series
 from tillmark.plans import forecasts
 from tillmark.sources.schemas import HOLIDAYS
 from tillmark.sources.tables import read_table, small_table
@@ -65,6 +66,19 @@ def test_a_planted_signal_is_continued(spark, holidays, mode, truth):
     assert 0.65 < covered.mean() < 0.95
 
 
+@pytest.mark.parametrize("days", [STEP[:365], STEP[:379], STEP[:380], STEP[:1089:11]])
+def test_a_yearly_wave_is_recovered_from_short_and_sparse_histories(days):
+    values = 1000 * (1 + 0.3 * np.sin(2 * np.pi * days / 365.25)) * NOISE[days]
+    (fit,) = fit_series([(days, values)], {}, True, 0.05)
+    assert fit["amplitudes"][0] == pytest.approx(0.3, abs=0.02)
+
+
+def test_one_more_day_never_switches_an_effect_on():
+    histories = [(STEP[:length], (GROWING * NOISE)[:length]) for length in range(40, 420)]
+    amplitudes = [fit["amplitudes"][0] for fit in fit_series(histories, {}, True, 0.05)]
+    assert min(amplitudes) > 0 and np.abs(np.diff(amplitudes)).max() < 0.05
+
+
 def test_a_forecast_scales_with_its_series_and_ignores_the_others(spark, holidays):
     history = (GROWING * NOISE)[:HISTORY]
     alone = forecasts_of(series_of(spark, a=history), holidays)
@@ -168,7 +182,7 @@ def test_accuracy_singles_out_the_store_that_broke_its_pattern(spark, tmp_path):
 
 
 def test_saved_versions_forecast_like_the_fitted_models(spark, small_dir, tmp_path):
-    both = forecasts.forecast_from_saved_model(spark, small_dir, tmp_path).toPandas()
+    both = forecasts.forecast_from_saved_model(spark, small_dir, tmp_path, "2024-09-30").toPandas()
     assert list(both.groupby("model_version").size().items()) == [(1, 30), (2, 30)]
     assert (both.yhat == both.yhat_before_save).all()
     forecasts.revenue_forecast(spark, small_dir, tmp_path, seasonality_mode="additive")
@@ -184,6 +198,44 @@ def test_saved_versions_forecast_like_the_fitted_models(spark, small_dir, tmp_pa
         forecast.load_forecast_model(spark, folder, 4)
 
 
+def test_stored_versions_answer_requests_without_the_sales(spark, small_dir, tmp_path):
+    trained = forecasts.revenue_forecast(spark, small_dir, tmp_path)
+    folder, stored = f"{tmp_path}/{forecasts.REVENUE_MODEL}", set(tmp_path.rglob("*"))
+    served = forecasts.serve_forecasts(spark, folder).select(trained.columns)
+    assert sorted(served.collect()) == sorted(trained.collect())
+
+    requests = small_table(spark, [(1, 7, 30), (2, 1, 2), (3, None, 0)], forecast.REQUESTS)
+    answers = forecast.answer_requests(requests, folder).orderBy("request_id", "ds").collect()
+    assert [row.status for row in answers] == ["unknown_version", "ok", "ok", "bad_periods"]
+    assert answers[0] == (1, None, "unknown_version", *[None] * 5)
+    assert [row.yhat for row in answers[1:3]] == column(trained, "yhat", "ds")[:2]
+    assert set(tmp_path.rglob("*")) == stored
+    assert column(forecasts.serve_forecasts(spark, f"{tmp_path}/none"), "status") == ["unknown_version"]
+
+
+def test_stock_is_set_against_the_demand_forecast(spark, tmp_path):
+    units = np.round(1000 + STEP + 600 * PATTERN)
+    lines = [(1, day, int(y), 2) for day, y in zip(DAYS[:HISTORY], units * NOISE)]
+    lines += [(1, DAYS[HISTORY - 1], 0, 4), (2, DAYS[HISTORY - 1], 5, None), (4, None, 1, 1)]
+    stock = [(1, 1, DAYS[0], 999), (1, 1, DAYS[9], 100), (1, 1, DAYS[9], 300), (1, 2, DAYS[5], 50)]
+    stock += [(1, 2, DAYS[7], None), (1, None, DAYS[7], 9), (3, 1, DAYS[0], -8)]
+    data_dir = write_folder(
+        tmp_path,
+        fact_sales=records("product_id sale_date quantity unit_cost", *lines),
+        fact_inventory=records("product_id store_id snapshot_date stock_value", *stock),
+    )
+    demand = forecasts.product_demand_forecast(spark, data_dir).where("product_id = 1")
+    expected = np.array(column(demand, "yhat", "ds"))
+    np.testing.assert_allclose(expected, units[HISTORY : HISTORY + 30], rtol=0.03)
+
+    steady, uncosted, unsold = sorted(forecasts.replenishment_plan(spark, data_dir).collect())
+    cost = 3 * expected.sum()
+    assert steady[:4] == (1, 250, DAYS[5], 3)
+    assert steady[4:] == pytest.approx((expected.sum(), cost, cost - 250, 30 * 250 / cost))
+    assert uncosted == (2, 0, None, None, pytest.approx(150, rel=0.01), None, None, None)
+    assert unsold == (3, -8, DAYS[0], None, 0, 0, 8, None)
+
+
 def test_each_store_continues_from_its_own_last_day(spark, tmp_path):
     lengths = {1: 30, 2: 10, 3: 1, None: 30}
     rows = [(store, day, 10) for store, length in lengths.items() for day in DAYS[:length]]

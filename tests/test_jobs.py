@@ -1,5 +1,7 @@
 """The ETL, the training job, the refresh and the dashboard, from folder to folder."""
 
+from datetime import date
+
 import pytest
 
 from tests.awkward_data import awkward_tables
@@ -92,6 +94,26 @@ def test_a_failed_model_does_not_stop_the_next(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_a_broken_holiday_table_fails_only_the_forecast(spark, tmp_path):
+    rows = records("customer_id sale_date", *((day, f"2024-01-0{day}") for day in range(1, 8)))
+    (tmp_path / "dim_holiday.csv").write_text("holiday_date\n2024-01-01\n")
+    report = training.train_models(spark, write_folder(tmp_path, fact_sales=rows))
+    assert [row[:3] for row in report.collect()] == [
+        ("forecast", "failed", 7),
+        ("clusters", "ok", 7),
+        ("anomalies", "ok", 7),
+    ]
+
+
+def test_jobs_follow_the_calendar_unless_told_otherwise(spark, tmp_path):
+    days = [date(2001, 1, 1), date.today()]
+    data_dir = write_folder(tmp_path, fact_sales=records("customer_id sale_date", *enumerate(days)))
+    assert column(reports.kpis(spark, data_dir), "sale_rows") == [2]
+    assert column(reports.daily_sales(spark, data_dir), "sale_day") == [str(days[1])]
+    recency = column(segments.rfm_metrics(spark, data_dir), "recency", "customer_id")
+    assert recency == [(days[1] - days[0]).days, 0]
+
+
 def test_a_resumed_refresh_stores_what_an_unbroken_one_does(spark, small_dir, tmp_path):
     resumed = refresh.staged_refresh(spark, small_dir, tmp_path / "resumed").collect()
     unbroken = refresh.full_refresh(spark, small_dir, tmp_path / "unbroken").collect()
@@ -101,7 +123,7 @@ def test_a_resumed_refresh_stores_what_an_unbroken_one_does(spark, small_dir, tm
     for table in training.MODEL_OUTPUTS.values():
         stored = [read_table(spark, tmp_path / run, table) for run in ("resumed", "unbroken")]
         assert_same_rows(*(df.collect() for df in stored))
-    again = refresh.run_refresh(spark, small_dir, str(tmp_path / "resumed"), "2024-12-31")
+    again = refresh.run_refresh(spark, small_dir, str(tmp_path / "resumed"), None)
     assert again[:2] == (3, {"marts": "skipped", "models": "skipped"})
 
 

@@ -3,15 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import physical_plan
+from tillmark import year_end
 from tillmark.cli import commands
 from tillmark.operators import reports
 from tillmark.plans.marts import enriched_sales
 from tillmark.sources.schemas import ENRICHED_SALES
 from tillmark.sources.tables import read_table
 
-PLANS = commands()
+PLANS = {name: getattr(year_end, name, plan) for name, plan in commands().items()}
 
 
 def sales_scans(df):
@@ -51,3 +53,20 @@ def test_a_date_range_prunes_the_years_of_the_enriched_sales(spark, small_dir, t
 def test_top_lists_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "TakeOrderedAndProject" in physical_plan(PLANS["top_products"](spark, small_dir))
     assert "100, Partial" in physical_plan(PLANS["top_product_requests"](spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["seasonality_index", "discount_loss", "growth_yoy", "revenue_ytd", "promotion_impact"]
+)
+def test_lines_are_summed_before_they_meet_a_large_catalogue(
+    spark, small_dir, as_at_scale, monkeypatch, name
+):
+    def record(writer, *args, **kwargs):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(physical_plan(PLANS[name](spark, small_dir)))
+    before_shuffle = re.findall(r"fact_sales\.parquet(.*?)\) Exchange", "".join(plans), re.DOTALL)
+    assert before_shuffle and all("partial_sum" in steps for steps in before_shuffle)

@@ -1,7 +1,6 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from importlib.resources import files
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_tables
 from tests.builders import add_file, arrow_table, column, records, write_folder
-from tests.comparison import assert_matches_sql
-from tillmark import batch_table, streaming
-from tillmark.sources.schemas import SALES
+from tests.comparison import assert_matches_sql, statement
+from tillmark import batch_table
+from tillmark.sources.schemas import FEED, SALES, SchemaError
 from tillmark.streaming import feed, sales
 
 STREAMS = {
@@ -53,8 +52,7 @@ def test_every_row_counts_once_across_crashes_and_restarts(spark, tmp_path, stre
     add_file(data_dir, source, arrivals[3])
     result = stream(spark, data_dir, output_dir, files_per_batch=1)
 
-    statement = (files(streaming) / "sql" / f"{stream.__name__}.sql").read_text(encoding="utf-8")
-    assert_matches_sql(result, data_dir, statement)
+    assert_matches_sql(result, data_dir, statement(stream.__name__))
     if source == "sales_feed":
         stored = [f"{output_dir}/{name}" for name in (feed.ACCEPTED_TABLE, feed.QUARANTINE_TABLE)]
         written = [line for path in stored for line in column(spark.read.parquet(path), "line_id")]
@@ -65,7 +63,7 @@ def test_a_running_stream_publishes_files_as_they_arrive(spark, tmp_path):
     def wait_for_batch(batch_id):
         for _ in range(240):
             table = batch_table.BatchTable(spark, f"{tmp_path}/out/live_kpis")
-            if batch_id in table.batches():
+            if table.has(batch_id):
                 return column(table.read(), "sale_rows")
             time.sleep(0.25)
         raise TimeoutError(f"batch {batch_id} was not published")
@@ -91,6 +89,39 @@ def test_files_may_arrive_in_a_folder_per_day(spark, tmp_path):
         assert column(figures, "sale_rows") == [day]
 
 
+@pytest.mark.parametrize("stream", list(STREAMS)[:5], ids=lambda stream: stream.__name__)
+def test_a_partitioned_export_in_portuguese_gives_the_flat_result(spark, tmp_path, stream):
+    tables = awkward_tables()
+    lines = tables.pop("fact_sales")[::100] + [{"net_revenue": 5, "loaded_at": "2024-01-01"}]
+    flat_dir = write_folder(tmp_path / "flat", fact_sales=lines, **tables)
+    export_dir = write_folder(tmp_path / "export", **tables)
+    export = arrow_table(SALES, lines).rename_columns({v: k for k, v in SALES.renames.items()})
+    pq.write_to_dataset(export, f"{export_dir}/fato_vendas.parquet", ["Data_Venda"])
+    assert_matches_sql(stream(spark, export_dir), flat_dir, statement(stream.__name__))
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_a_missing_column_is_named(spark, tmp_path, stream):
+    data_dir = write_folder(tmp_path, dim_product=[], dim_seller=[])
+    for table, lacking in ((SALES, "quantity"), (FEED, "csv_line")):
+        pq.write_table(arrow_table(table, [{}]).drop(lacking), tmp_path / f"{table.name}.parquet")
+    with pytest.raises((SchemaError, StreamingQueryException), match="lacks.*(quantity|csv_line)"):
+        stream(spark, data_dir)
+
+
+def test_an_unreadable_delivery_is_quarantined(spark, tmp_path):
+    lines = awkward_tables()["sales_feed"]
+    data_dir = write_folder(tmp_path / "in", sales_feed=lines)
+    whole = next((tmp_path / "in").glob("*/*.parquet"))
+    # A file that is cut short on purpose.
+    whole.with_name("cut.parquet").write_bytes(whole.read_bytes()[:200])
+    audit = feed.stream_feed_ingest(spark, data_dir, tmp_path / "out")
+    assert sum(sum(row[1:5]) for row in audit.collect()) == len(lines)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/{feed.QUARANTINE_TABLE}")
+    (path,) = column(quarantine.where(quarantine.outcome == feed.UNREADABLE_FILE), "file_name")
+    assert path.endswith("/cut.parquet")
+
+
 def test_a_return_lets_a_product_that_did_not_sell_move_up(spark, tmp_path):
     data_dir = write_folder(
         tmp_path / "in",

@@ -1,25 +1,32 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_data import awkward_tables
 from tests.builders import add_file, column, frame, records, sales, write_folder
-from tests.comparison import assert_same_rows
-from tillmark.batch_table import BatchTable
-from tillmark.operators import corrections, reports
-from tillmark.plans import updates
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan, statement
+from tillmark.batch_table import BatchTable, id_part
+from tillmark.operators import corrections, reports, rfm
+from tillmark.operators.incremental import Load, pending_loads
+from tillmark.plans import intake, updates
 from tillmark.plans.common import present
 from tillmark.sources.schemas import CORRECTIONS, SALES
 from tillmark.sources.tables import read_table, read_tables
+from tillmark.year_end import LAST_DAY
 
 CHANGE = "correction_id corrected_at is_void sale_id product_id quantity"
+LINE = "sale_id product_id quantity loaded_at"
 
 
 @pytest.fixture
 def corrected(spark, tmp_path_factory):
     def merge(lines, *batches):
-        ledger = BatchTable(spark, str(tmp_path_factory.mktemp("ledger")), corrections.LINE_KEY, 2)
-        ledger.replace(corrections.open_ledger(lines), 0)
-        for batch_id, batch in enumerate(batches, start=1):
-            ledger.upsert(corrections.winning_corrections(ledger.read(), batch), batch_id)
+        path = str(tmp_path_factory.mktemp("ledger"))
+        ledger = BatchTable(spark, path, corrections.LINE_KEY, id_part("sale_id", 4, parts=3))
+        for batch_id, batch in enumerate(batches):
+            entries = corrections.ledger_entries(lines.limit(0) if batch_id else lines, batch)
+            ledger.merge(entries, batch_id, corrections.post_entries)
         return corrections.current_sales(ledger.read()).collect()
 
     return merge
@@ -41,7 +48,7 @@ def test_an_older_change_does_not_bring_a_cancelled_line_back(spark, corrected):
 def test_a_merge_that_stopped_halfway_is_finished_by_a_rerun(spark, tmp_path):
     data_dir = write_folder(
         tmp_path / "in",
-        fact_sales=records("sale_id product_id quantity", (1, 1, 1), (2, 1, 2)),
+        fact_sales=records(LINE, (1, 1, 1, "2024-01-01"), (2, 1, 2, "2024-01-01")),
         sale_corrections=records(CHANGE, (1, "2024-01-01", False, 1, 1, 10)),
     )
     updates.apply_sale_corrections(spark, data_dir, tmp_path / "out")
@@ -53,17 +60,93 @@ def test_a_merge_that_stopped_halfway_is_finished_by_a_rerun(spark, tmp_path):
 
 def test_loads_out_of_order_repeated_and_interrupted_equal_a_rebuild(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, SALES)
-    first, second, third = updates.split_loads(lines, ["2024-10-01", "2024-12-01"])
-    updates.update_monthly_mart(spark, str(tmp_path), [third, first])
+    first, second, third = pending_loads(lines, ["2024-10-01", "2024-12-01"])
+    updates.update_monthly_mart(updates.open_monthly_mart(spark, tmp_path), [third, first])
     max(tmp_path.glob("*/*/_SUCCESS")).unlink()
-    mart = updates.update_monthly_mart(spark, str(tmp_path), [second, first, third, second])
+    reopened = updates.open_monthly_mart(spark, tmp_path)
+    mart = updates.update_monthly_mart(reopened, [second, first, third, second])
     rebuilt = present(reports.monthly_sales(lines))
     assert_same_rows(mart.drop("last_batch").collect(), rebuilt.collect())
 
 
 def test_a_merged_load_is_never_read_again(spark, tmp_path):
-    load = sales(spark, "sale_date net_revenue", ("2024-01-01", 10))
-    unreadable = load.where(F.raise_error("read again").isNull())
-    updates.update_monthly_mart(spark, str(tmp_path), [(1, load)])
-    mart = updates.update_monthly_mart(spark, str(tmp_path), [(1, unreadable), (2, load)])
+    load = Load(1, range(5), 1, sales(spark, "sale_date net_revenue", ("2024-01-01", 10)))
+    unreadable = load._replace(sales=load.sales.where(F.raise_error("read again").isNull()))
+    loads = [load, unreadable, load._replace(number=2, span=range(5, 9))]
+    mart = updates.update_monthly_mart(updates.open_monthly_mart(spark, tmp_path), loads)
     assert column(mart, "net_revenue") == [20]
+
+
+def split_by_arrival(rows, day=datetime(2024, 12, 2)):
+    earlier, later = ([r for r in rows if (r["loaded_at"] >= day) == late] for late in (False, True))
+    assert earlier and later
+    return earlier, later
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+@pytest.mark.parametrize(
+    "update, rebuild",
+    [
+        (updates.monthly_sales_incremental, reports.monthly_sales),
+        (updates.rfm_metrics_incremental, rfm.customer_totals),
+    ],
+)
+def test_reruns_on_one_folder_equal_a_rebuild(spark, tmp_path, update, rebuild):
+    def assert_current(*cutoffs):
+        rebuilt = present(rebuild(read_table(spark, data_dir, SALES)))
+        stored = update(spark, data_dir, tmp_path / "out", cutoffs)
+        assert_same_rows(stored.select(rebuilt.columns).collect(), rebuilt.collect())
+        return files_in(tmp_path / "out")
+
+    earlier, later = split_by_arrival(awkward_tables()["fact_sales"])
+    data_dir = write_folder(tmp_path / "in", fact_sales=earlier)
+    first_run = assert_current("2024-10-01")
+    assert assert_current("2024-10-01", "2024-12-01") == first_run
+    add_file(data_dir, "fact_sales", later)
+    assert assert_current("2024-10-01", "2024-12-01") == assert_current() != first_run
+
+
+def test_sales_that_turn_up_in_a_merged_load_are_an_error(spark, tmp_path):
+    data_dir = write_folder(tmp_path / "in", fact_sales=records("loaded_at", ("2024-02-01",)))
+    updates.monthly_sales_incremental(spark, data_dir, tmp_path / "out")
+    add_file(data_dir, "fact_sales", records("loaded_at", ("2024-01-01",)))
+    with pytest.raises(ValueError, match="already covered"):
+        updates.monthly_sales_incremental(spark, data_dir, tmp_path / "out")
+
+
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        (updates.apply_sale_corrections, {}),
+        (updates.restate_marts, {"as_of": LAST_DAY}),
+        (intake.warehouse_load, {"as_of": LAST_DAY}),
+    ],
+)
+def test_a_rerun_takes_in_later_sales_and_corrections(spark, tmp_path, job, options):
+    tables = awkward_tables()
+    (earlier, later), changes = split_by_arrival(tables["fact_sales"]), tables[CORRECTIONS.name]
+    first = {"fact_sales": earlier, CORRECTIONS.name: changes[::2]}
+    data_dir = write_folder(tmp_path / "in", **tables | first)
+    job(spark, data_dir, tmp_path / "out", **options)
+    add_file(data_dir, "fact_sales", later)
+    add_file(data_dir, CORRECTIONS.name, changes[1::2])
+    result = job(spark, data_dir, tmp_path / "out", **options)
+    assert_matches_sql(result, data_dir, statement(job.__name__))
+
+
+def test_a_correction_rewrites_only_its_part_and_an_idle_run_nothing(spark, tmp_path):
+    def run():
+        return updates.apply_sale_corrections(spark, data_dir, tmp_path / "out")
+
+    lines = records(LINE, (1, 1, 1, "2024-01-01"), (5 << 20, 1, 2, "2024-01-01"))
+    change = records(CHANGE, (1, "2024-01-02", False, 1, 1, 10))
+    data_dir = write_folder(tmp_path / "in", fact_sales=lines, sale_corrections=change)
+    before, stored = set(run().inputFiles()), files_in(tmp_path / "out")
+    assert "Exchange" not in physical_plan(run()) and files_in(tmp_path / "out") == stored
+    add_file(data_dir, CORRECTIONS.name, records(CHANGE, (2, "2024-01-03", False, 5 << 20, 1, 20)))
+    after = run()
+    assert column(after, "quantity", "sale_id") == [10, 20]
+    assert [path.split("/")[-2] for path in before & set(after.inputFiles())] == ["part=0"]

@@ -19,12 +19,20 @@ from tillmark.workspace import disposable_intermediates
 
 _log = logging.getLogger(__name__)
 
+_INPUT_FOLDERS = {
+    "data_dir": "folder of the input tables",
+    "marts_dir": "folder of the stored marts",
+    "model_dir": "folder of the stored model versions",
+}
 _OPTION_HELP = {
     "output_dir": "where to store tables; without it, a new folder under spark.checkpoint.dir",
     "marts_dir": "where the ETL stored the marts; without it, the mart is built first",
     "input_format": "parquet or csv; without it, whichever is there",
     "output_format": "parquet or csv",
-    "as_of": "the day to take as today, as YYYY-MM-DD",
+    "as_of": "the day to take as today, as YYYY-MM-DD; without it, the real one",
+    "year": "the year to report on",
+    "cutoffs": "days, as YYYY-MM-DD, on which a new load starts",
+    "prune": "remove the copies of table parts that this run has written and replaced",
     "periods": "the number of days to forecast",
     "seasonality_mode": "multiplicative or additive",
     "contamination": "the share to flag as abnormal",
@@ -34,7 +42,7 @@ _OPTION_HELP = {
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function from a session and a `data_dir` to a DataFrame, by name."""
+    """Every public function from a session and an input folder to a DataFrame, by name."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -46,7 +54,6 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """The parser, whose help texts are the plans' own docstrings."""
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("data_dir", help="folder of the input tables")
     shared.add_argument("--save", metavar="PATH", help="new .csv or .parquet table for the result")
     shared.add_argument("--show", type=int, default=40, metavar="N", help="rows to print otherwise")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -62,6 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
             name, parents=[shared], help=summary, description=description
         )
         command.set_defaults(plan=plan)
+        folder = list(inspect.signature(plan).parameters)[1]
+        command.add_argument("data_dir", metavar=folder, help=_INPUT_FOLDERS[folder])
         for parameter in _options(plan):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_argument(parameter))
     return parser
@@ -102,7 +111,7 @@ def _is_plan(function: Callable) -> bool:
     signature = inspect.signature(function)
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and list(signature.parameters)[:2] in [["spark", folder] for folder in _INPUT_FOLDERS]
         and signature.return_annotation is DataFrame
     )
 

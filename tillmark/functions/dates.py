@@ -28,6 +28,24 @@ def as_of_date(as_of: DateLike | None) -> datetime.date:
     return as_date(as_of) if as_of else datetime.date.today()
 
 
+def report_year(year: int | None) -> int:
+    """The year that a report covers, which by default is the current one."""
+    return year or datetime.date.today().year
+
+
+def report_period(start: DateLike | None, end: DateLike | None) -> tuple[datetime.date, ...]:
+    """Check a report's first and last day, which by default make it the year to date."""
+    last = as_of_date(end)
+    return as_date(start) if start else last.replace(month=1, day=1), last
+
+
+def training_cutoff(day: DateLike | None, as_of: DateLike | None = None) -> datetime.date:
+    """Check the last day that a kept model learns from, by default the end of the last quarter."""
+    today = as_of_date(as_of)
+    quarter_start = datetime.date(today.year, today.month - (today.month - 1) % 3, 1)
+    return as_date(day) if day else quarter_start - datetime.timedelta(days=1)
+
+
 def parse_iso_date(text: Column) -> Column:
     """The date that `text` spells as exactly YYYY-MM-DD, and null for any other text."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))

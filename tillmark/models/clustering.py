@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import rounded_ratio
 from tillmark.models.kmeans import fit_kmeans
 from tillmark.operators.filters import having
+from tillmark.operators.ordering import top_per_group
 from tillmark.operators.rfm import MEASURES
 from tillmark.sources.tables import small_table, write_parquet
 from tillmark.workspace import materialize
@@ -109,6 +110,21 @@ def cluster_customers(points: DataFrame, model: ClusterModel | None = None) -> D
     return assigned.select("customer_id", *MEASURES, "cluster")
 
 
+def name_clusters(customers: DataFrame, model: ClusterModel) -> DataFrame:
+    """Add `cluster`, and as `cluster_name` its commonest `segment`, with ties alphabetically.
+
+    Both are null for a customer who lacks a measure, and for all if the model has no centres.
+    """
+    is_point = F.size(F.array_compact(F.array(*MEASURES))) == len(MEASURES)
+    assigned = assign_clusters(customers.where(is_point), model).select(*customers.columns, "cluster")
+    counts = having(assigned, "segment").groupBy("cluster", "segment").count()
+    commonest = top_per_group(counts, [F.desc("count"), F.asc("segment")], 1, ["cluster"])
+    names = commonest.select("cluster", F.col("segment").alias("cluster_name"))
+    others = customers.where(~is_point) if model.centres else customers
+    named = assigned.join(F.broadcast(names), "cluster", "left")
+    return others.unionByName(named, allowMissingColumns=True)
+
+
 def elbow_curve(
     points: DataFrame, max_k: int = 10, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:

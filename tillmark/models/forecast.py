@@ -7,6 +7,7 @@ table, so a stored model forecasts without the sales.
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -27,14 +28,19 @@ from tillmark.operators.filters import having
 from tillmark.operators.joins import join_groups, with_group_values
 from tillmark.session import shuffle_partitions
 from tillmark.sources import files
-from tillmark.sources.tables import complete_numbers, is_complete, write_parquet
+from tillmark.sources.tables import complete_numbers, is_complete, small_table, write_parquet
 from tillmark.workspace import materialize
 
 SEASONALITY_MODES = ("multiplicative", "additive")
 HORIZON_DAYS = 90
 PREDICTION = ("yhat", "yhat_lower", "yhat_upper")
 COMPONENTS = ("trend", "weekly_effect", "yearly_effect", "holiday_effect")
+REQUESTS = "request_id int, version int, periods int"
 
+_ANSWERS = """
+    request_id int, ds date, status string, model_version int, trained_through date,
+    yhat double, yhat_lower double, yhat_upper double
+"""
 # Every holiday name is a column of the regression, which limits how many there can be.
 _MAX_HOLIDAY_NAMES = 1000
 
@@ -189,10 +195,41 @@ def demand_forecast(sales: DataFrame, holidays: DataFrame, periods: int) -> Data
     )
 
 
-def save_forecast_model(model: DataFrame, folder: str, version: int | None = None) -> DataFrame:
-    """Store the model as a version, by default a new one, and return the stored model."""
+def answer_requests(requests: DataFrame, folder: str) -> DataFrame:
+    """Forecast for each of the `REQUESTS` from a folder of stored versions, and nothing else.
+
+    A null version is the highest stored, and null periods are 90 days. A request that cannot be
+    answered gets one row, whose `status` is `unknown_version` or `bad_periods` instead of `ok`.
+    """
+    spark, version = requests.sparkSession, F.col("model_version")
+    stored = complete_numbers(spark, folder, "version")
+    asked = requests.select(
+        "request_id",
+        F.coalesce("version", F.lit(max(stored, default=0))).alias("model_version"),
+        F.coalesce("periods", F.lit(HORIZON_DAYS)).alias("periods"),
+    )
+    status = F.when(~version.isin(stored), "unknown_version").when(asked.periods < 1, "bad_periods")
+    judged = asked.withColumn("status", status.otherwise("ok"))
+    valid, layout = judged.where("status = 'ok'"), small_table(spark, [], _ANSWERS)
+    answers = [layout, judged.where("status != 'ok'").select("request_id", "status")]
+    ahead = F.sequence(F.date_add("trained_through", 1), F.date_add("trained_through", "periods"))
+    for (number,) in valid.select(version).distinct().collect():
+        model = load_forecast_model(spark, folder, number)
+        series_keys = model.columns[: model.columns.index("first_day")]
+        own = valid.where(version == number).agg(F.collect_list(F.struct("*"))).scalar()
+        days = model.select("*", F.inline(own)).withColumn("ds", F.explode(ahead))
+        holidays = spark.read.parquet(_holidays_path(folder, number))
+        answers.append(_with_predictions(days, holidays).select(*layout.columns, *series_keys))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers)
+
+
+def save_forecast_model(
+    model: DataFrame, holidays: DataFrame, folder: str, version: int | None = None
+) -> DataFrame:
+    """Store the model with its holidays as a version, by default a new one, and return it."""
     if version is None:
         version = next_model_version(model.sparkSession, folder)
+    write_parquet(holidays, _holidays_path(folder, version))
     return write_parquet(model, _version_path(folder, version))
 
 
@@ -215,6 +252,10 @@ def _version_path(folder: str, version: int) -> str:
     return files.join(folder, f"version={version}")
 
 
+def _holidays_path(folder: str, version: int) -> str:
+    return files.join(folder, f"holidays={version}")
+
+
 def _holiday_days(holidays: DataFrame) -> dict[str, np.ndarray]:
     """Each holiday's days since 1970, for the tasks to build their columns from."""
     per_name = holidays.groupBy("holiday_name").agg(F.collect_set(F.unix_date("holiday_date")))

@@ -1,9 +1,12 @@
 """Dimension attributes attached to sales. A null or unknown key gives nulls and keeps the sale."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup_all
+from tillmark.functions.measures import stored_totals
+from tillmark.operators.joins import fits_broadcast, lookup_all
 from tillmark.operators.ordering import top_per_group
 
 WIDE_ATTRIBUTES = ("product_name", "category", "region_name", "hire_date", "status", "signup_date")
@@ -13,12 +16,30 @@ def with_attributes(
     sales: DataFrame, products: DataFrame | None = None, stores: DataFrame | None = None
 ) -> DataFrame:
     """Add the product's `category` and the selling store's `region_name`, for the tables given."""
-    dimensions = []
-    if stores is not None:
-        dimensions.append((stores.select("store_id", "region_name"), "store_id"))
-    if products is not None:
-        dimensions.append((products.select("product_id", "category"), "product_id"))
-    return lookup_all(sales, dimensions)
+    return lookup_all(sales, list(_attribute_tables(products, stores).values()))
+
+
+def sum_by_attributes(
+    sales: DataFrame,
+    by: Sequence[str],
+    sums: Sequence[Column],
+    products: DataFrame | None = None,
+    stores: DataFrame | None = None,
+) -> DataFrame:
+    """Additive aggregates by columns of the sales and by the attributes of `with_attributes`.
+
+    Sale lines are never shuffled for a join. A table that is too large to broadcast is joined only
+    after the lines have been summed by its key.
+    """
+    tables = _attribute_tables(products, stores)
+    large = {name: pair for name, pair in tables.items() if not fits_broadcast(pair[0])}
+    lines = lookup_all(sales, [pair for name, pair in tables.items() if name not in large])
+    grain = {*by, *(key for _, key in large.values())} - set(large)
+    totals = lines.groupBy(*sorted(grain)).agg(*sums)
+    values = totals.drop(*grain).columns
+    for table, key in large.values():
+        totals = totals.join(table, key, "left")
+    return totals.groupBy(*by).agg(*stored_totals(*values)) if large else totals.select(*by, *values)
 
 
 def current_customers(customers: DataFrame) -> DataFrame:
@@ -44,3 +65,15 @@ def wide_sales(
         (products.select("product_id", "product_name", "category"), "product_id"),
     ]
     return lookup_all(sales, dimensions).select(*sales.columns, *WIDE_ATTRIBUTES)
+
+
+def _attribute_tables(
+    products: DataFrame | None, stores: DataFrame | None
+) -> dict[str, tuple[DataFrame, str]]:
+    """For each attribute whose table is given, its two columns of that table and the key."""
+    sources = {"region_name": (stores, "store_id"), "category": (products, "product_id")}
+    return {
+        name: (table.select(key, name), key)
+        for name, (table, key) in sources.items()
+        if table is not None
+    }

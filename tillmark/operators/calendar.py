@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between, month_number, month_start, shift_date
-from tillmark.operators.joins import lookup, with_group_values
+from tillmark.operators.joins import with_group_values
 
 Grain = Literal["day", "month"]
 
@@ -24,7 +24,8 @@ def period_of(day: str, grain: Grain) -> Column:
 def in_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """The sales dated on a day that the calendar has."""
     days = calendar.select(F.col("cal_date").alias("sale_date"))
-    return lookup(sales, days, "sale_date", "left_semi")
+    # A calendar has one row per day, and ten thousand years have under four million of those.
+    return sales.join(F.broadcast(days), "sale_date", "left_semi")
 
 
 def fill_calendar(

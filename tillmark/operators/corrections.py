@@ -2,36 +2,41 @@
 
 A ledger is the sales with three more columns: `correction_id` and `corrected_at` of the change
 that a row came from, and `is_void`. Cancelled lines stay in it as void rows. Otherwise an older
-change that arrives late would bring them back.
+change, or the line itself, would bring them back by arriving late.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.operators.joins import lookup
 from tillmark.operators.ordering import top_per_group
-from tillmark.sources.schemas import CORRECTIONS
+from tillmark.workspace import materialize
 
 LINE_KEY = ("sale_id", "product_id")
 _STAMP = ("corrected_at", "correction_id")
 
 
-def open_ledger(sales: DataFrame) -> DataFrame:
-    """A ledger of sales to which no correction has been applied."""
-    stamps = {name: F.lit(None).cast(CORRECTIONS.columns[name]) for name in _STAMP}
-    return sales.withColumns({**stamps, "is_void": F.lit(False)})
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """Each corrected line's latest change, with ties going to the higher correction_id."""
+    return top_per_group(corrections, list(map(F.desc, _STAMP)), 1, LINE_KEY).drop("place")
 
 
-def winning_corrections(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows to upsert into the ledger: each line's latest change, unless it already has that.
+def ledger_entries(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Sales and corrections as rows of a ledger, before any has replaced another."""
+    lines = sales.withColumn("is_void", F.lit(False))
+    return lines.unionByName(corrections, allowMissingColumns=True).select(*lines.columns, *_STAMP)
 
-    Merging is thus idempotent, and its result does not depend on how corrections are batched. Of
-    the ledger, only the rows that came from corrections are read.
+
+def post_entries(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ledger with further entries, in which a line's latest change replaces all its other rows.
+
+    The result depends neither on the order of the batches nor on how often a change is delivered.
     """
-    applied = ledger.where(F.col("correction_id").isNotNull()).withColumn("_is_new", F.lit(False))
-    offered = corrections.withColumn("_is_new", F.lit(True))
-    candidates = applied.unionByName(offered, allowMissingColumns=True)
-    winners = top_per_group(candidates, [*map(F.desc, _STAMP), F.asc("_is_new")], 1, LINE_KEY)
-    return winners.where("_is_new").select(*ledger.columns)
+    rows = ledger.unionByName(entries, allowMissingColumns=True)
+    is_change = F.col("correction_id").isNotNull()
+    winners = materialize(winning_corrections(rows.where(is_change)))
+    untouched = lookup(rows.where(~is_change), winners.select(*LINE_KEY), LINE_KEY, "left_anti")
+    return winners.unionByName(untouched)
 
 
 def current_sales(ledger: DataFrame) -> DataFrame:

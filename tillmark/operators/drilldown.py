@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions import measures
 from tillmark.functions.numbers import safe_divide
+from tillmark.operators.attributes import sum_by_attributes
 from tillmark.operators.filters import having
 
 
@@ -24,11 +25,15 @@ def sales_measures(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def discount_measures(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def discount_measures(
+    sales: DataFrame, by: Sequence[str] = (), **dimensions: DataFrame
+) -> DataFrame:
     """Gross revenue, the part of it given away, and the mean discount per group."""
-    return sales.groupBy(*by).agg(
-        measures.gross_revenue(), measures.discount_loss(), measures.average_discount()
-    )
+    discounts = F.sum("discount").alias("_discounts"), F.count("discount").alias("_lines")
+    sums = [measures.gross_revenue(), measures.discount_loss(), *discounts]
+    average = safe_divide(F.col("_discounts"), F.col("_lines"), default=None)
+    totals = sum_by_attributes(sales, by, sums, **dimensions)
+    return totals.withColumn("average_discount", average).drop("_discounts", "_lines")
 
 
 def measures_cube(sales: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,54 +1,110 @@
 """Stored totals that take in each new load without going back to the earlier sales."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.batch_table import Batch, BatchTable
+from tillmark.functions.dates import DateLike, as_date
 from tillmark.functions.measures import stored_totals
-from tillmark.operators.joins import join_groups
 from tillmark.operators.reports import monthly_totals, with_average_ticket
 from tillmark.operators.rfm import customer_totals, merged_history
-from tillmark.batch_table import BatchTable
-from tillmark.workspace import disposable_intermediates, materialize
+from tillmark.sources.schemas import SALES, require_columns
+
+_TICK = timedelta(microseconds=1)
+
+
+class Progress(NamedTuple):
+    """How far a table has read the sales: its latest load, where that ends, and the rows so far."""
+
+    number: int = 0
+    end: int = 0
+    row_count: int = 0
+
+    @classmethod
+    def of(cls, table: BatchTable) -> "Progress":
+        """What the table's last batch noted."""
+        return cls(*table.note.get("progress", ()))
+
+
+class Load(NamedTuple):
+    """The sales whose `loaded_at` lies in `span`, in microseconds since the year 1."""
+
+    number: int
+    span: range
+    row_count: int
+    sales: DataFrame
+
+    def after(self, progress: Progress) -> Progress:
+        """The progress once this load is merged too."""
+        number, end = max(self.number, progress.number), max(self.span.stop, progress.end)
+        return Progress(number, end, progress.row_count + self.row_count)
+
+
+def pending_loads(
+    sales: DataFrame, cutoffs: Sequence[DateLike] = (), done: Progress = Progress()
+) -> list[Load]:
+    """The sales past what is `done`, as loads of which a new one starts at each cut-off.
+
+    A load ends with its latest row, so whatever arrives afterwards is a further load. Loads are
+    numbered from 1 by the cut-offs that they have passed, but always above the one before. Raises
+    ValueError if rows have appeared that no later load would take in.
+    """
+    require_columns(sales.columns, ["loaded_at"], SALES.name)
+    loaded_at = F.col("loaded_at")
+    fresh = sales.where(loaded_at >= _instant(done.end))
+    passed = [(loaded_at.cast("date") >= as_date(day)).cast("int") for day in cutoffs]
+    stretch = sum(passed, F.lit(1)).alias("stretch")
+    stretches = sorted(fresh.groupBy(stretch).agg(F.max(loaded_at), F.count("*")).collect())
+    # A plain count needs only the files' footers, not the earlier sales themselves.
+    if (missed := sales.count() - done.row_count - sum(rows for *_, rows in stretches)) > 0:
+        raise ValueError(
+            f"{missed} sales have no loaded_at, or one that an earlier load has already covered;"
+            " rebuild the table in a new folder"
+        )
+    loads = []
+    for number, latest, rows in stretches or ([] if done.number else [(1, datetime.min, 0)]):
+        span = range(done.end, (latest - datetime.min) // _TICK + 1)
+        own = sales.where(loaded_at.between(_instant(span.start), _instant(span.stop - 1)))
+        loads.append(Load(max(number, done.number + 1), span, rows, own))
+        done = loads[-1].after(done)
+    return loads
 
 
 def merge_totals(
     table: BatchTable,
     totals: DataFrame,
-    batch_id: int,
+    batch: Batch,
     combine: Sequence[Column],
     derive: Callable[[DataFrame], DataFrame] | None = None,
+    **note: object,
 ) -> None:
     """Fold a batch's totals into the stored rows of their keys, unless that was done before.
 
-    `combine` aggregates a stored row and a new one, and `derive` adds any columns that do not add
-    up. Each row records the `first_batch` and the `last_batch` that had a share in it.
+    `combine` aggregates a stored row and a new one, and `derive` adds any columns that don't add up.
     """
-    if batch_id in table.batches():
-        return
-    rows = totals.withColumns({"first_batch": F.lit(batch_id), "last_batch": F.lit(batch_id)})
-    with disposable_intermediates(totals.sparkSession):
-        if table.batches():
-            new = materialize(rows)
-            touched = join_groups(table.read(), new.select(*table.keys), table.keys, "left_semi")
-            both = touched.select(*new.columns).union(new).groupBy(*table.keys)
-            first, last = F.min("first_batch"), F.max("last_batch")
-            merged = both.agg(*combine, first.alias("first_batch"), last.alias("last_batch"))
-            # Summing widens decimals, and every batch has to store the same types.
-            rows = merged.to(new.schema)
-        table.upsert(derive(rows) if derive else rows, batch_id)
-
-
-def merge_monthly_sales(mart: BatchTable, load: DataFrame, batch_id: int) -> None:
+
+    def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
+        merged = stored.select(new.columns).union(new).groupBy(table.keys).agg(*combine)
+        # Summing widens decimals, and every batch has to store the same types.
+        rows = merged.to(new.schema.toNullable())
+        return derive(rows) if derive else rows
+
+    table.merge(totals, batch, fold, **note)
+
+
+def merge_monthly_sales(mart: BatchTable, load: Load) -> None:
     """Add a load to a monthly mart keyed by year and month. Late sales go to their own month."""
     sums = stored_totals("net_revenue", "gross_profit", "quantity", "sale_count")
-    merge_totals(mart, monthly_totals(load), batch_id, sums, with_average_ticket)
+    _merge_load(mart, load, monthly_totals(load.sales), sums, with_average_ticket)
 
 
-def merge_customer_totals(customers: BatchTable, load: DataFrame, batch_id: int) -> None:
+def merge_customer_totals(customers: BatchTable, load: Load) -> None:
     """Add a load to purchase histories keyed by customer."""
-    merge_totals(customers, customer_totals(load), batch_id, merged_history())
+    _merge_load(customers, load, customer_totals(load.sales), merged_history())
 
 
 def merge_outcome(latest_batch: int) -> Column:
@@ -59,3 +115,21 @@ def merge_outcome(latest_batch: int) -> Column:
         .otherwise("unchanged")
         .alias("merge_outcome")
     )
+
+
+def _merge_load(
+    table: BatchTable,
+    load: Load,
+    totals: DataFrame,
+    combine: Sequence[Column],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Each row records the `first_batch` and the `last_batch` that had a share in it."""
+    numbered = totals.withColumns(dict.fromkeys(["first_batch", "last_batch"], F.lit(load.number)))
+    batches = [F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")]
+    progress = load.after(Progress.of(table))
+    merge_totals(table, numbered, load.span, [*combine, *batches], derive, progress=progress)
+
+
+def _instant(ticks: int) -> Column:
+    return F.lit((datetime.min + ticks * _TICK).isoformat()).cast("timestamp_ntz")

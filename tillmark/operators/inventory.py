@@ -1,4 +1,4 @@
-"""How fast stock turns over, from the cost of sales and the stock snapshots."""
+"""How fast stock turns over and what runs short, from the sales and the stock snapshots."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import stored_totals, total_cost
-from tillmark.functions.numbers import safe_divide, total
+from tillmark.functions.numbers import mean, safe_divide, total
 from tillmark.operators.abc_analysis import with_abc_classes
 from tillmark.operators.filters import having
 from tillmark.operators.joins import join_groups, with_group_values
 from tillmark.operators.lines import with_date_parts
+from tillmark.sources.schemas import INVENTORY, require_columns
 
 DAYS_PER_YEAR = 365
 
@@ -59,3 +60,54 @@ def abc_inventory_review(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         )
         .withColumn("inventory_days", days)
     )
+
+
+def latest_stock(inventory: DataFrame) -> DataFrame:
+    """Each product's `stock_value` by every store's latest snapshot, and the oldest of those."""
+    require_columns(inventory.columns, INVENTORY.columns, INVENTORY.name)
+    return (
+        having(inventory, *INVENTORY.columns)
+        .groupBy("product_id", "store_id", "snapshot_date")
+        .agg((F.sum("stock_value") / F.count("*")).alias("value"))
+        .groupBy("product_id", "store_id")
+        .agg(F.max_by("value", "snapshot_date").alias("value"), F.max("snapshot_date").alias("day"))
+        .groupBy("product_id")
+        .agg(F.sum("value").alias("stock_value"), F.min("day").alias("oldest_snapshot"))
+    )
+
+
+def latest_unit_cost(sales: DataFrame) -> DataFrame:
+    """Each product's mean `unit_cost` on the last day that has one."""
+    return (
+        having(sales, "product_id", "sale_date", "unit_cost")
+        .groupBy("product_id", "sale_date")
+        .agg(mean("unit_cost").alias("unit_cost"))
+        .groupBy("product_id")
+        .agg(F.max_by("unit_cost", "sale_date").alias("unit_cost"))
+    )
+
+
+def replenishment_plan(
+    sales: DataFrame, inventory: DataFrame, demand: DataFrame, days: int
+) -> DataFrame:
+    """Per stocked or sold product, the cost of its `demand` for `days`, and what the stock lacks.
+
+    `demand` has each product's expected units per day as `yhat`. Negative stock deepens the
+    shortfall but covers no days. Without a known cost, a product's demand cannot be valued.
+    """
+    units = demand.groupBy("product_id").agg(F.sum("yhat").alias("forecast_units"))
+    sold = units.join(latest_unit_cost(sales), "product_id", "left")
+    stock = F.coalesce(F.col("stock_value").cast("double"), F.lit(0.0))
+    expected = F.coalesce("forecast_units", F.lit(0.0))
+    cost = F.when(expected == 0, 0.0).otherwise(expected * F.col("unit_cost"))
+    shortfall = F.when(cost <= stock, 0.0).otherwise(cost - stock)
+    return sold.join(latest_stock(inventory), "product_id", "full").select(
+        "product_id",
+        stock.alias("stock_value"),
+        "oldest_snapshot",
+        "unit_cost",
+        expected.alias("forecast_units"),
+        cost.alias("demand_cost"),
+        shortfall.alias("shortfall_value"),
+        F.when(cost > 0, days * F.greatest(stock, F.lit(0.0)) / cost).alias("cover_days"),
+    )

@@ -47,7 +47,7 @@ def lookup_all(
 
 
 def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    """An inner, left or left-semi join on grouping columns, in which null matches null."""
+    """An inner, left, left-semi or left-anti join on grouping columns, where null matches null."""
     renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in by})
     matches = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in by]
     return left.join(renamed, matches, how).drop(*(f"_right_{key}" for key in by))

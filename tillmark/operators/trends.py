@@ -13,6 +13,7 @@ from tillmark.functions.dates import DateLike, as_of_date
 from tillmark.functions.labels import growth_color, trend_icon
 from tillmark.functions.measures import gross_revenue, line_gross
 from tillmark.functions.numbers import growth_rate, safe_divide, total
+from tillmark.operators.attributes import sum_by_attributes
 from tillmark.operators.calendar import (
     PERIOD_COLUMNS,
     Grain,
@@ -33,10 +34,17 @@ def revenue_series(
     grain: Grain = "month",
     members: DataFrame | None = None,
     extra: Sequence[Column] = (),
+    **dimensions: DataFrame,
 ) -> DataFrame:
-    """Gross revenue and any `extra` measures of every group in every calendar period, or 0."""
-    totals = in_calendar(sales, calendar).groupBy(*by, period_of("sale_date", grain))
-    return fill_calendar(totals.agg(gross_revenue(), *extra), calendar, by, grain, members)
+    """Gross revenue and any `extra` measures of every group in every calendar period, or 0.
+
+    With `products` or `stores`, `by` may name their attributes, and the measures must be additive.
+    """
+    period = period_of("sale_date", grain)
+    dated = in_calendar(sales, calendar).withColumn(PERIOD_COLUMNS[grain], period)
+    keys, sums = [*by, PERIOD_COLUMNS[grain]], [gross_revenue(), *extra]
+    totals = sum_by_attributes(dated, keys, sums, **dimensions)
+    return fill_calendar(totals, calendar, by, grain, members)
 
 
 def previous_month_revenue(
@@ -87,17 +95,17 @@ def revenue_cumulative(
     return series.withColumn("cumulative_revenue", F.sum("gross_revenue").over(so_far))
 
 
-def seasonality_index(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def seasonality_index(
+    sales: DataFrame, by: Sequence[str] = (), **dimensions: DataFrame
+) -> DataFrame:
     """Each month of the year's revenue, pooled over all years, against the group's mean month."""
     group = Window.partitionBy(*by)
     revenue = F.col("gross_revenue")
     index = safe_divide(revenue * F.count("*").over(group), F.sum(revenue).over(group))
-    return (
-        having(sales, "sale_date", "quantity", "unit_price")
-        .groupBy(*by, F.month("sale_date").alias("month_of_year"))
-        .agg(gross_revenue())
-        .withColumn("seasonality_index", index)
-    )
+    priced = having(sales, "sale_date", "quantity", "unit_price")
+    lines = priced.withColumn("month_of_year", F.month("sale_date"))
+    totals = sum_by_attributes(lines, [*by, "month_of_year"], [gross_revenue()], **dimensions)
+    return totals.withColumn("seasonality_index", index)
 
 
 def run_rate_forecast(

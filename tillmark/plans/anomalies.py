@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike, as_date
+from tillmark.functions.dates import DateLike, training_cutoff
+from tillmark.functions.measures import stored_totals
 from tillmark.models import anomalies, promotions
 from tillmark.models.holidays import read_holidays
 from tillmark.models.isolation_forest import CONTAMINATION
-from tillmark.operators.attributes import with_attributes
-from tillmark.plans.common import REPORT_YEAR, output_folder, present
+from tillmark.operators.attributes import sum_by_attributes
+from tillmark.plans.common import output_folder, present
 from tillmark.sources.schemas import DAY_SCORES, PRODUCTS, SALES
 from tillmark.sources.tables import (
     is_complete,
@@ -33,11 +34,12 @@ def daily_anomalies(
     data_dir: str,
     output_dir: str | None = None,
     contamination: float = CONTAMINATION,
+    output_format: str = "parquet",
 ) -> DataFrame:
     """Score every trading day, flag the most abnormal share of them, and store all days."""
     folder = output_folder(spark, data_dir, output_dir)
     scored = _scored_days(read_table(spark, data_dir, SALES), contamination)
-    return present(write_table(scored, folder, DAY_SCORES))
+    return present(write_table(scored, folder, DAY_SCORES, output_format))
 
 
 def store_day_anomalies(
@@ -58,14 +60,14 @@ def screen_new_days(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trained_through: DateLike = f"{REPORT_YEAR}-09-30",
+    trained_through: DateLike | None = None,
 ) -> DataFrame:
     """Score and flag the latest trading days by a detector that was saved before them.
 
     The detector is fitted only if the output folder does not have it yet, so that a daily run
     reads no older sales and never changes its verdict on an unchanged day.
     """
-    last_day = as_date(trained_through)
+    last_day = training_cutoff(trained_through)
     path = table_path(output_folder(spark, data_dir, output_dir), f"{DAY_DETECTOR}_{last_day}")
     days = anomalies.daily_features(read_table(spark, data_dir, SALES))
     is_new = F.col("sale_date") > last_day
@@ -104,7 +106,8 @@ def promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue and profit that abnormal high-discount days added in each category."""
     sales, products = read_tables(spark, data_dir, SALES, PRODUCTS)
     days = promotions.with_promotion_flag(_scored_days(sales))
-    categorised, holidays = with_attributes(sales, products), read_holidays(spark, data_dir)
+    sums, holidays = stored_totals("net_revenue", "gross_profit"), read_holidays(spark, data_dir)
+    categorised = sum_by_attributes(sales, ["category", "sale_date"], sums, products)
     return present(promotions.promotion_impact(categorised, days, holidays, "category"))
 
 

@@ -2,27 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.dates import DateLike, as_date
+from tillmark.functions.dates import DateLike, as_of_date, training_cutoff
 from tillmark.models import clustering
 from tillmark.operators.filters import filter_date_range
 from tillmark.operators.rfm import MEASURES, rfm_metrics
-from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
-from tillmark.sources.schemas import CUSTOMER_CLUSTERS, SALES
+from tillmark.plans.common import output_folder, present
+from tillmark.sources.schemas import (
+    CUSTOMER_CLUSTERS,
+    NAMED_CLUSTERS,
+    RFM_MART,
+    SALES,
+    require_columns,
+)
 from tillmark.sources.tables import is_complete, read_table, table_path, write_table
+from tillmark.workspace import materialize
 
 CLUSTER_MODEL = "cluster_model"
 
 
-def standardize_rfm(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def standardize_rfm(
+    spark: SparkSession, data_dir: str, as_of: DateLike | None = None, marts_dir: str | None = None
+) -> DataFrame:
     """Each customer's recency, frequency and monetary value as z-scores."""
-    return present(clustering.standardize_rfm(_points(read_table(spark, data_dir, SALES), as_of)))
+    return present(clustering.standardize_rfm(_points(spark, data_dir, marts_dir, as_of)))
 
 
 def elbow_curve(
-    spark: SparkSession, data_dir: str, max_k: int = 10, as_of: DateLike = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    max_k: int = 10,
+    as_of: DateLike | None = None,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """The clustering cost for 2 to `max_k` clusters, for an analyst to choose their number by."""
-    return clustering.elbow_curve(_points(read_table(spark, data_dir, SALES), as_of), max_k)
+    return clustering.elbow_curve(_points(spark, data_dir, marts_dir, as_of), max_k)
 
 
 def cluster_customers(
@@ -30,19 +43,45 @@ def cluster_customers(
     data_dir: str,
     output_dir: str | None = None,
     k: int = clustering.CLUSTERS,
-    as_of: DateLike = YEAR_END,
+    as_of: DateLike | None = None,
+    marts_dir: str | None = None,
+    output_format: str = "parquet",
 ) -> DataFrame:
     """Cluster the customers, and store the model and everyone's cluster."""
     folder = output_folder(spark, data_dir, output_dir)
-    points = _points(read_table(spark, data_dir, SALES), as_of)
-    return present(store_clusters(points, clustering.fit_clusters(points, k), folder))
+    points = _points(spark, data_dir, marts_dir, as_of)
+    return present(store_clusters(points, clustering.fit_clusters(points, k), folder, output_format))
+
+
+def cluster_rfm_mart(
+    spark: SparkSession,
+    marts_dir: str,
+    output_dir: str | None = None,
+    k: int = clustering.CLUSTERS,
+    output_format: str = "csv",
+) -> DataFrame:
+    """Cluster the stored customer mart alone, and name each cluster after its commonest segment.
+
+    Stores the model, and every customer of the mart with their measures and any cluster.
+    """
+    folder, mart = output_folder(spark, marts_dir, output_dir), read_table(spark, marts_dir, RFM_MART)
+    require_columns(mart.columns, ["segment"], RFM_MART.name)
+    customers = materialize(mart.select("customer_id", *MEASURES, "segment"))
+    model = clustering.fit_clusters(customers.dropna(subset=MEASURES), k)
+    clustering.save_cluster_model(spark, model, table_path(folder, CLUSTER_MODEL))
+    named = clustering.name_clusters(customers, model)
+    return present(write_table(named, folder, NAMED_CLUSTERS, output_format))
 
 
 def cluster_profiles(
-    spark: SparkSession, data_dir: str, k: int = clustering.CLUSTERS, as_of: DateLike = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    k: int = clustering.CLUSTERS,
+    as_of: DateLike | None = None,
+    marts_dir: str | None = None,
 ) -> DataFrame:
     """Each cluster's size, share, and mean recency, frequency and monetary value."""
-    points = _points(read_table(spark, data_dir, SALES), as_of)
+    points = _points(spark, data_dir, marts_dir, as_of)
     model = clustering.fit_clusters(points, k)
     return clustering.cluster_profiles(clustering.cluster_customers(points, model))
 
@@ -51,20 +90,22 @@ def assign_saved_clusters(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trained_as_of: DateLike = f"{REPORT_YEAR}-06-30",
-    as_of: DateLike = YEAR_END,
+    trained_as_of: DateLike | None = None,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Assign today's customers to the clusters of an earlier day, so that labels stay comparable.
 
     The earlier day's model is fitted and saved only if the output folder does not have it yet.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    path = table_path(folder, f"{CLUSTER_MODEL}_{as_date(trained_as_of)}")
+    earlier = training_cutoff(trained_as_of, as_of)
+    path = table_path(folder, f"{CLUSTER_MODEL}_{earlier}")
     sales = read_table(spark, data_dir, SALES)
     if not is_complete(spark, path):
-        then = _points(filter_date_range(sales, end=trained_as_of), trained_as_of)
-        clustering.save_cluster_model(spark, clustering.fit_clusters(then), path)
-    now = rfm_metrics(filter_date_range(sales, end=as_date(as_of)), as_of)
+        then = rfm_metrics(filter_date_range(sales, end=earlier), earlier)
+        fitted = clustering.fit_clusters(clustering.customer_points(then))
+        clustering.save_cluster_model(spark, fitted, path)
+    now = rfm_metrics(filter_date_range(sales, end=as_of_date(as_of)), as_of)
     model = clustering.load_cluster_model(spark, path)
     return clustering.assign_clusters(now, model).drop(*MEASURES)
 
@@ -77,5 +118,10 @@ def store_clusters(
     return write_table(clustering.cluster_customers(points, model), folder, CUSTOMER_CLUSTERS, fmt)
 
 
-def _points(sales: DataFrame, as_of: DateLike) -> DataFrame:
-    return clustering.customer_points(rfm_metrics(sales, as_of))
+def _points(
+    spark: SparkSession, data_dir: str, marts_dir: str | None, as_of: DateLike | None
+) -> DataFrame:
+    """The customers of the stored mart, or without one, of the sales."""
+    if marts_dir is not None:
+        return clustering.customer_points(read_table(spark, marts_dir, RFM_MART))
+    return clustering.customer_points(rfm_metrics(read_table(spark, data_dir, SALES), as_of))

@@ -10,11 +10,6 @@ from tillmark.sources.schemas import SALES, Table
 from tillmark.sources.tables import FORMATS, read_table, write_table
 from tillmark.workspace import fresh_dir, scratch_path
 
-# The last closed business year. Reports cover it, and take its end as today, unless told otherwise.
-REPORT_YEAR = 2024
-YEAR_START = f"{REPORT_YEAR}-01-01"
-YEAR_END = f"{REPORT_YEAR}-12-31"
-
 
 def present(df: DataFrame) -> DataFrame:
     """Turn exact decimal totals into the doubles that reports show."""

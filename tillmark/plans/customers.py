@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import DateLike
-from tillmark.operators import cohorts, customers
+from tillmark.operators import cohorts, customers, targeting
 from tillmark.operators.attributes import with_attributes
 from tillmark.operators.lines import with_month_start
-from tillmark.plans.common import YEAR_END, present
-from tillmark.sources.schemas import CALENDAR, CUSTOMERS, SALES, STORES
-from tillmark.sources.tables import read_table, read_tables
+from tillmark.plans.common import output_folder, present
+from tillmark.sources.schemas import CALENDAR, CUSTOMERS, PRODUCTS, SALES, STORES
+from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet
 
 
 def sales_of_customers(
@@ -29,13 +29,13 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(customers.revenue_per_customer(located, registered, by))
 
 
-def new_customers(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def new_customers(spark: SparkSession, data_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Each store's buyers, and those of them who signed up in the current month."""
     sales, registered = read_tables(spark, data_dir, SALES, CUSTOMERS)
     return customers.new_customers(sales, registered, as_of, ["store_id"])
 
 
-def retention_ratio(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def retention_ratio(spark: SparkSession, data_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Last month's buyers as a multiple of the buyers in the month before each month."""
     return cohorts.retention_ratio(*read_tables(spark, data_dir, SALES, CALENDAR), as_of)
 
@@ -74,6 +74,15 @@ def customer_lifetime_value(
     return present(customers.customer_lifetime_value(sales, repurchase, months))
 
 
+def customer_targeting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
+) -> DataFrame:
+    """Store a profile of every customer for retention campaigns, with the order to contact them in."""
+    path = table_path(output_folder(spark, data_dir, output_dir), "customer_profiles")
+    tables = read_tables(spark, data_dir, SALES, CUSTOMERS, PRODUCTS)
+    return present(write_parquet(targeting.customer_profiles(*tables, as_of), path))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers of each store and of the chain: per month, year to date and ever."""
     return customers.approx_distinct_buyers(read_table(spark, data_dir, SALES))

@@ -14,7 +14,7 @@ from tillmark.models.holidays import read_holidays
 from tillmark.operators import reports, rfm
 from tillmark.operators.filters import having
 from tillmark.operators.products import top_products
-from tillmark.plans.common import YEAR_END, output_folder, present
+from tillmark.plans.common import output_folder, present
 from tillmark.session import side_by_side
 from tillmark.sources import files
 from tillmark.sources.schemas import PRODUCTS, SALES, STORES
@@ -42,7 +42,7 @@ _GRAINS = ("sale_date", "product_id", "store_id", "customer_id")
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
     """Publish all dashboard tables as one release, and list its figures by panel, item and metric.
 

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike, as_date
+from tillmark.functions.dates import DateLike, training_cutoff
 from tillmark.models import forecast
 from tillmark.models.forecast import HORIZON_DAYS, PREDICTION
 from tillmark.models.holidays import read_holidays, with_holidays
 from tillmark.models.seasonal_fit import INTERVAL_COVERAGE
-from tillmark.plans.common import REPORT_YEAR, output_folder, present
+from tillmark.operators import inventory
+from tillmark.plans.common import output_folder, present
 from tillmark.sources import files
-from tillmark.sources.schemas import SALES
-from tillmark.sources.tables import read_table
+from tillmark.sources.schemas import INVENTORY, SALES
+from tillmark.sources.tables import read_table, read_tables, small_table, table_path, write_parquet
 from tillmark.workspace import materialize
 
 REVENUE_MODEL = "revenue_model"
@@ -36,7 +37,7 @@ def revenue_forecast(
     folder = files.join(output_folder(spark, data_dir, output_dir), REVENUE_MODEL)
     series, holidays = _chain_revenue(spark, data_dir), read_holidays(spark, data_dir)
     model = forecast.fit_forecast(series, holidays, seasonality_mode=seasonality_mode)
-    saved = forecast.save_forecast_model(model, folder)
+    saved = forecast.save_forecast_model(model, holidays, folder)
     return forecast.forecast(saved, holidays, periods).select("ds", *PREDICTION)
 
 
@@ -48,7 +49,8 @@ def forecast_by_store(
     series = forecast.daily_revenue_series(read_table(spark, data_dir, SALES), ["store_id"])
     holidays = read_holidays(spark, data_dir)
     models = forecast.fit_forecast(series, holidays, ["store_id"])
-    ahead = forecast.forecast(forecast.save_forecast_model(models, folder), holidays, periods)
+    saved = forecast.save_forecast_model(models, holidays, folder)
+    ahead = forecast.forecast(saved, holidays, periods)
     return ahead.select("store_id", "ds", "history_days", *PREDICTION)
 
 
@@ -58,6 +60,16 @@ def product_demand_forecast(spark: SparkSession, data_dir: str, periods: int = 3
     return forecast.demand_forecast(sales, read_holidays(spark, data_dir), periods)
 
 
+def replenishment_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods: int = 30
+) -> DataFrame:
+    """Set each product's latest stock against its forecast demand, and store what runs short."""
+    path = table_path(output_folder(spark, data_dir, output_dir), "replenishment_plan")
+    sales, stock = read_tables(spark, data_dir, SALES, INVENTORY)
+    demand = forecast.demand_forecast(sales, read_holidays(spark, data_dir), periods)
+    return write_parquet(inventory.replenishment_plan(sales, stock, demand, periods), path)
+
+
 def forecast_backtest(
     spark: SparkSession, data_dir: str, holdout_days: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -90,7 +102,7 @@ def forecast_from_saved_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_through: DateLike = f"{REPORT_YEAR}-09-30",
+    first_through: DateLike | None = None,
     periods: int = 30,
 ) -> DataFrame:
     """Save the revenue model as of an earlier day and as of now, and forecast from both versions.
@@ -101,13 +113,13 @@ def forecast_from_saved_model(
     holidays = read_holidays(spark, data_dir)
     earlier = forecast.next_model_version(spark, folder)
     versions = [earlier, earlier + 1]
-    is_early = F.col("ds") <= as_date(first_through)
+    is_early = F.col("ds") <= training_cutoff(first_through)
     seen_by = F.when(is_early, F.lit(versions)).otherwise(F.lit(versions[1:]))
     series = _chain_revenue(spark, data_dir).withColumn("model_version", F.explode(seen_by))
     fitted = materialize(forecast.fit_forecast(series, holidays, ["model_version"]))
     for version in versions:
         model = fitted.where(F.col("model_version") == version)
-        forecast.save_forecast_model(model, folder, version)
+        forecast.save_forecast_model(model, holidays, folder, version)
     first, second = (forecast.load_forecast_model(spark, folder, version) for version in versions)
 
     keys = ["model_version", "ds"]
@@ -119,5 +131,16 @@ def forecast_from_saved_model(
     )
 
 
+def serve_forecasts(
+    spark: SparkSession, model_dir: str, version: int | None = None, periods: int = HORIZON_DAYS
+) -> DataFrame:
+    """Forecast from a stored model version, by default the highest, without reading any sales.
+
+    `model_dir` is the folder of the versions, such as `revenue_model` in a training job's output.
+    """
+    requests = small_table(spark, [(1, version, periods)], forecast.REQUESTS)
+    return forecast.answer_requests(requests, model_dir)
+
+
 def _chain_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_revenue_series(read_table(spark, data_dir, SALES))

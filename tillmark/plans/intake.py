@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators import feed, quality
-from tillmark.plans.common import output_folder
-from tillmark.sources.schemas import CUSTOMERS, FEED, PRODUCTS, SALES, SELLERS, STORES
+from tillmark.functions.dates import DateLike, as_of_date
+from tillmark.operators import feed, loading, quality
+from tillmark.plans.common import output_folder, present
+from tillmark.plans.marts import store_aggregates
+from tillmark.session import side_by_side
+from tillmark.sources.schemas import CORRECTIONS, CUSTOMERS, FEED, PRODUCTS, SALES, SELLERS, STORES
 from tillmark.sources.star import load_star, write_star
-from tillmark.sources.tables import read_table, table_path, write_parquet
+from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet, write_table
 from tillmark.workspace import materialize
 
 _CHECKED_KEYS = {
@@ -37,6 +40,26 @@ def sales_feed_ingest(
     return feed.line_outcomes(accepted, rejected)
 
 
+def warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
+) -> DataFrame:
+    """Unite sales, till exports and corrections into one trusted table, and build the marts from it.
+
+    Every other input row is stored in `held_back` with the reason. The result accounts for all of
+    them, by source, outcome and month.
+    """
+    folder, today = output_folder(spark, data_dir, output_dir), as_of_date(as_of)
+    tables = read_tables(spark, data_dir, SALES, FEED, CORRECTIONS, *_CHECKED_KEYS.values())
+    judged = materialize(loading.judge_rows(*tables[:3], dict(zip(_CHECKED_KEYS, tables[3:]))))
+    writes = [
+        lambda: write_table(loading.loaded_rows(judged), folder, SALES),
+        lambda: write_parquet(loading.held_back_rows(judged), table_path(folder, "held_back")),
+    ]
+    trusted, held_back = side_by_side(spark, writes)
+    store_aggregates(trusted, folder, "parquet", today)
+    return present(loading.load_account(trusted, held_back))
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null, orphan and duplicate keys and out-of-range values in the star schema."""
     return quality.data_quality_report(load_star(spark, data_dir))

@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike, as_date
+from tillmark.functions.dates import DateLike, as_of_date
 from tillmark.functions.labels import ABC_CLASSES, SEGMENTS
 from tillmark.operators import abc_analysis, attributes, lines, reports, rfm
-from tillmark.plans.common import YEAR_END, output_folder, present
+from tillmark.plans.common import output_folder, present
 from tillmark.session import side_by_side
 from tillmark.sources.schemas import (
     ABC_MART,
@@ -46,7 +46,7 @@ def build_marts(
     output_dir: str | None = None,
     input_format: str | None = None,
     output_format: str = "parquet",
-    as_of: DateLike = YEAR_END,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Run the whole ETL, and count the rows, ABC classes and segments of what it stored."""
     folder = output_folder(spark, data_dir, output_dir)
@@ -73,7 +73,7 @@ def monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def rfm_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
     """Store each customer's recency, frequency, monetary value, scores and segment as CSV."""
     folder = output_folder(spark, data_dir, output_dir)
@@ -104,25 +104,30 @@ def store_marts(
     marts_dir: str,
     input_format: str | None,
     output_format: str,
-    as_of: DateLike,
+    as_of: DateLike | None,
 ) -> Marts:
     """Check the star schema, then build and store the marts. Raises StageFailed at the first error.
 
     The aggregates read the stored enriched sales if those are Parquet, so CSV is parsed only once.
     """
-    today = as_date(as_of)
+    today = as_of_date(as_of)
     with _stage("extract"):
         sales = load_star(spark, star_dir, input_format).sales
     with _stage("enrich"):
         enriched = write_table(lines.enrich_sales(sales), marts_dir, ENRICHED_SALES, output_format)
     source = enriched if output_format == "parquet" else sales
+    with _stage("aggregate"):
+        return Marts(enriched, *store_aggregates(source, marts_dir, output_format, today))
+
+
+def store_aggregates(sales: DataFrame, folder: str, fmt: str, as_of: DateLike) -> list[DataFrame]:
+    """Build and store the monthly, customer and product marts side by side."""
     builds = [
-        lambda: write_table(reports.monthly_sales(source), marts_dir, MONTHLY_MART, output_format),
-        lambda: write_table(rfm.customer_mart(source, today), marts_dir, RFM_MART, output_format),
-        lambda: write_table(abc_analysis.abc_products(source), marts_dir, ABC_MART, output_format),
+        lambda: write_table(reports.monthly_sales(sales), folder, MONTHLY_MART, fmt),
+        lambda: write_table(rfm.customer_mart(sales, as_of), folder, RFM_MART, fmt),
+        lambda: write_table(abc_analysis.abc_products(sales), folder, ABC_MART, fmt),
     ]
-    with _stage("aggregate"):
-        return Marts(enriched, *side_by_side(spark, builds))
+    return side_by_side(sales.sparkSession, builds)
 
 
 def mart_row_counts(marts: Marts) -> DataFrame:

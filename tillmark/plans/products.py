@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.functions.dates import report_year
 from tillmark.operators import abc_analysis, inventory, products, requests
-from tillmark.plans.common import REPORT_YEAR, present, stored_mart
+from tillmark.plans.common import present, stored_mart
 from tillmark.sources.schemas import ABC_MART, INVENTORY, PRODUCTS, REQUESTS, SALES
 from tillmark.sources.tables import read_table, read_tables
 
@@ -48,9 +49,9 @@ def abc_distribution(spark: SparkSession, data_dir: str, marts_dir: str | None =
     return abc_analysis.abc_distribution(mart)
 
 
-def abc_class_migration(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def abc_class_migration(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """How products moved between ABC classes from the year before to this one."""
-    sales = read_table(spark, data_dir, SALES)
+    sales, year = read_table(spark, data_dir, SALES), report_year(year)
     return present(abc_analysis.abc_class_migration(sales, year - 1, year))
 
 

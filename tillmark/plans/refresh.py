@@ -4,16 +4,16 @@ import json
 import logging
 import time
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.dates import DateLike, as_date
+from tillmark.functions.dates import DateLike, as_of_date
 from tillmark.models.holidays import read_holidays
-from tillmark.plans.common import YEAR_END, output_folder
+from tillmark.plans.common import output_folder
 from tillmark.plans.marts import store_marts
 from tillmark.plans.training import MODEL_OUTPUTS, train_all
 from tillmark.sources import files
@@ -74,7 +74,7 @@ def full_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    as_of: DateLike = YEAR_END,
+    as_of: DateLike | None = None,
     marts_only: bool = False,
 ) -> DataFrame:
     """Build the marts and train the models, skipping finished steps, and list what is stored."""
@@ -84,7 +84,7 @@ def full_refresh(
 
 
 def staged_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
     """A full refresh in two runs: one that stops after the marts, and one that resumes from it."""
     folder = output_folder(spark, data_dir, output_dir)
@@ -93,7 +93,11 @@ def staged_refresh(
 
 
 def run_refresh(
-    spark: SparkSession, star_dir: str, folder: str, as_of: DateLike, marts_only: bool = False
+    spark: SparkSession,
+    star_dir: str,
+    folder: str,
+    as_of: DateLike | None,
+    marts_only: bool = False,
 ) -> RunReport:
     """Run the steps that are not done yet for these inputs and this `as_of` day.
 
@@ -101,8 +105,8 @@ def run_refresh(
     a failure there is only reported, and the next run tries again.
     """
     started = time.monotonic()
-    run = _Run(spark, folder)
-    sources = {"as_of": str(as_date(as_of)), **_fingerprints(spark, star_dir)}
+    as_of, run = as_of_date(as_of), _Run(spark, folder)
+    sources = {"as_of": str(as_of), **_fingerprints(spark, star_dir)}
     steps = {"marts": run.step("marts", sources, lambda: _marts(spark, star_dir, folder, as_of))}
     if not marts_only:
         marts = {"marts_run": _latest_record(spark, folder, "marts")["run"]}
@@ -157,7 +161,7 @@ def _marts(spark: SparkSession, star_dir: str, folder: str, as_of: DateLike) ->
 
 def _models(spark: SparkSession, star_dir: str, folder: str) -> _StepResult:
     sales, rfm = read_tables(spark, folder, ENRICHED_SALES, RFM_MART)
-    reports = train_all(sales, rfm, read_holidays(spark, star_dir), folder)
+    reports = train_all(sales, rfm, partial(read_holidays, spark, star_dir), folder)
     trained = [report.model for report in reports if report.status == "ok"]
     outputs = {model: MODEL_OUTPUTS[model].name for model in trained}
     return _StepResult(outputs, succeeded=len(trained) == len(reports))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.dates import DateLike
+from tillmark.functions.dates import DateLike, report_period
 from tillmark.operators import reports, requests
-from tillmark.plans.common import YEAR_END, YEAR_START, present, stored_mart
+from tillmark.plans.common import present, stored_mart
 from tillmark.sources.schemas import MONTHLY_MART, PRODUCTS, REQUESTS, SALES, STORES
 from tillmark.sources.tables import read_table, read_tables
 
@@ -12,8 +12,8 @@ from tillmark.sources.tables import read_table, read_tables
 def kpis(
     spark: SparkSession,
     data_dir: str,
-    start: DateLike | None = YEAR_START,
-    end: DateLike | None = YEAR_END,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
 ) -> DataFrame:
     """A period's revenue, profit, margin, ticket, sales and customers. Empty bounds are open."""
     return reports.kpis(read_table(spark, data_dir, SALES), start, end)
@@ -44,17 +44,19 @@ def latest_months(spark: SparkSession, data_dir: str, marts_dir: str | None = No
 
 
 def daily_sales(
-    spark: SparkSession, data_dir: str, start: DateLike = YEAR_START, end: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
-    """Revenue, profit and the number of sales on each trading day of a period."""
-    return present(reports.daily_sales(read_table(spark, data_dir, SALES), start, end))
+    """Revenue, profit and sales on each trading day, by default of the year so far."""
+    sales = read_table(spark, data_dir, SALES)
+    return present(reports.daily_sales(sales, *report_period(start, end)))
 
 
 def revenue_summary(
-    spark: SparkSession, data_dir: str, start: DateLike = YEAR_START, end: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
     """A period's revenue, transactions and ticket, and growth on the same dates a year earlier."""
-    return present(reports.revenue_summary(read_table(spark, data_dir, SALES), start, end))
+    sales = read_table(spark, data_dir, SALES)
+    return present(reports.revenue_summary(sales, *report_period(start, end)))
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

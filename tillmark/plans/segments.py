@@ -6,36 +6,40 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.dates import DateLike
+from tillmark.functions.dates import DateLike, report_year
 from tillmark.operators import rfm
 from tillmark.operators.attributes import with_attributes
-from tillmark.plans.common import REPORT_YEAR, YEAR_END, present, stored_mart
+from tillmark.plans.common import present, stored_mart
 from tillmark.sources.schemas import PRODUCTS, RFM_MART, SALES
 from tillmark.sources.tables import read_table, read_tables
+from tillmark.workspace import materialize
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: str, as_of: DateLike | None = None) -> DataFrame:
     """Each customer's recency, frequency and monetary value, without scores."""
     return present(rfm.rfm_metrics(read_table(spark, data_dir, SALES), as_of))
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def approx_rfm_scores(
+    spark: SparkSession, data_dir: str, as_of: DateLike | None = None
+) -> DataFrame:
     """RFM scores by sketched quintiles, which spares a very large customer base the sort."""
     metrics = rfm.rfm_metrics(read_table(spark, data_dir, SALES), as_of)
     return present(rfm.approx_rfm_scores(metrics))
 
 
 def segment_distribution(
-    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
     """The number of customers in each segment of the customer mart, largest first."""
-    build = partial(rfm.customer_mart, as_of=as_of)
-    mart = stored_mart(spark, RFM_MART, marts_dir, data_dir, build)
-    return rfm.segment_distribution(mart)
+    if marts_dir is not None:
+        return rfm.segment_distribution(read_table(spark, marts_dir, RFM_MART))
+    metrics = materialize(rfm.rfm_metrics(read_table(spark, data_dir, SALES), as_of))
+    return rfm.segment_distribution(rfm.with_segment(metrics))
 
 
 def segment_summary(
-    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, marts_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
     """The customer mart's segments, with their size and current mean revenue and frequency."""
     build = partial(rfm.customer_mart, as_of=as_of)
@@ -43,20 +47,21 @@ def segment_summary(
     return rfm.segment_summary(mart, read_table(spark, data_dir, SALES))
 
 
-def rfm_segment_migration(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def rfm_segment_migration(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """How customers moved between segments in the course of a year."""
-    sales = read_table(spark, data_dir, SALES)
+    sales, year = read_table(spark, data_dir, SALES), report_year(year)
     return rfm.segment_migration(sales, date(year - 1, 12, 31), date(year, 12, 31))
 
 
-def rfm_segment_history(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def rfm_segment_history(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """The size and value that each segment had at every month end of a year."""
+    year = report_year(year)
     month_ends = [date(year, month, monthrange(year, month)[1]) for month in range(1, 13)]
     return present(rfm.segment_history(read_table(spark, data_dir, SALES), month_ends))
 
 
 def segment_category_mix(
-    spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END
+    spark: SparkSession, data_dir: str, as_of: DateLike | None = None
 ) -> DataFrame:
     """The product categories that each segment spends its money on."""
     sales = with_attributes(*read_tables(spark, data_dir, SALES, PRODUCTS))

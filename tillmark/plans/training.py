@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from functools import cache, partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from tillmark.models import anomalies, clustering, forecast
 from tillmark.models.holidays import read_holidays
 from tillmark.operators.rfm import rfm_metrics
 from tillmark.plans.clusters import store_clusters
-from tillmark.plans.common import YEAR_END, output_folder
+from tillmark.plans.common import output_folder
 from tillmark.plans.forecasts import REVENUE_MODEL
 from tillmark.session import side_by_side
 from tillmark.sources import files
@@ -61,40 +63,45 @@ def train_models(
     data_dir: str,
     output_dir: str | None = None,
     output_format: str = "parquet",
-    as_of: DateLike = YEAR_END,
+    as_of: DateLike | None = None,
 ) -> DataFrame:
     """Fit the three models, store them with their results, and report on each."""
     folder = output_folder(spark, data_dir, output_dir)
-    sales, holidays = read_table(spark, data_dir, SALES), read_holidays(spark, data_dir)
+    sales, holidays = read_table(spark, data_dir, SALES), partial(read_holidays, spark, data_dir)
     reports = train_all(sales, rfm_metrics(sales, as_of), holidays, folder, output_format)
     return small_table(spark, reports, _REPORT_SCHEMA)
 
 
 def train_all(
-    sales: DataFrame, rfm: DataFrame, holidays: DataFrame, folder: str, fmt: str = "parquet"
+    sales: DataFrame,
+    rfm: DataFrame,
+    open_holidays: Callable[[], DataFrame],
+    folder: str,
+    fmt: str = "parquet",
 ) -> list[ModelReport]:
-    """Train the models side by side. One that fails is reported and does not stop the others."""
-    spark = sales.sparkSession
-    days, points = side_by_side(
-        spark,
-        [
-            lambda: materialize(anomalies.daily_features(sales)),
-            lambda: clustering.customer_points(rfm),
-        ],
-    )
+    """Train the models side by side. One that fails, or whose input does, stops no other."""
+    lock, summed = Lock(), cache(lambda: materialize(anomalies.daily_features(sales)))
+
+    def days() -> DataFrame:
+        with lock:
+            return summed()
+
+    points = partial(clustering.customer_points, rfm)
     trainings = [
-        lambda: _attempt("forecast", _train_forecast, days, holidays, folder, fmt),
+        lambda: _attempt("forecast", _train_forecast, days, open_holidays, folder, fmt),
         lambda: _attempt("clusters", _train_clusters, points, folder, fmt),
         lambda: _attempt("anomalies", _train_anomalies, days, folder, fmt),
     ]
-    return side_by_side(spark, trainings)
+    return side_by_side(sales.sparkSession, trainings)
 
 
 def _attempt(
-    model: str, train: Callable[..., _Trained], inputs: DataFrame, *arguments: object
+    model: str, train: Callable[..., _Trained], prepare: Callable[[], DataFrame], *arguments: object
 ) -> ModelReport:
-    input_rows = inputs.count()
+    input_rows = 0
     try:
+        inputs = prepare()
+        input_rows = inputs.count()
         if input_rows < 2:
             raise TooLittleData("fewer than two rows to learn from")
         stored, fit_measure = train(inputs, *arguments)
@@ -104,10 +111,13 @@ def _attempt(
         return ModelReport(model, "failed", input_rows, 0, None)
 
 
-def _train_forecast(days: DataFrame, holidays: DataFrame, folder: str, fmt: str) -> _Trained:
+def _train_forecast(
+    days: DataFrame, open_holidays: Callable[[], DataFrame], folder: str, fmt: str
+) -> _Trained:
+    holidays = open_holidays()
     series = days.select(F.col("sale_date").alias("ds"), F.col("net_revenue").alias("y"))
     fitted = forecast.fit_forecast(series, holidays)
-    model = forecast.save_forecast_model(fitted, files.join(folder, REVENUE_MODEL))
+    model = forecast.save_forecast_model(fitted, holidays, files.join(folder, REVENUE_MODEL))
     ahead = forecast.forecast(model, holidays).select("ds", *forecast.PREDICTION)
     variance = F.when(F.min("y") < F.max("y"), F.var_pop("y"))
     unexplained = safe_divide(F.avg((F.col("y") - F.col("yhat")) ** 2), variance)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike
+from tillmark.functions.dates import DateLike, report_year
 from tillmark.functions.measures import sales_count
 from tillmark.operators import trends
-from tillmark.operators.attributes import with_attributes
-from tillmark.plans.common import REPORT_YEAR, YEAR_END, present
+from tillmark.plans.common import present
 from tillmark.sources.schemas import CALENDAR, PRODUCTS, SALES, STORES
 from tillmark.sources.tables import read_table, read_tables
 
@@ -33,42 +32,46 @@ def growth_mom(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly growth on the same month a year earlier, per region and category."""
     by = ["region_name", "category"]
-    sales = with_attributes(*read_tables(spark, data_dir, SALES, PRODUCTS, STORES))
-    series = trends.revenue_series(sales, read_table(spark, data_dir, CALENDAR), by)
+    tables = read_tables(spark, data_dir, SALES, CALENDAR, PRODUCTS, STORES)
+    sales, calendar, products, stores = tables
+    series = trends.revenue_series(sales, calendar, by, products=products, stores=stores)
     return present(trends.growth_yoy(series, by))
 
 
-def daily_prior_periods(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def daily_prior_periods(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Each store's daily revenue in a year, beside that of a month and a year earlier."""
     sales, stores, calendar = read_tables(spark, data_dir, SALES, STORES, CALENDAR)
     return present(
         trends.revenue_series(sales, calendar, _STORE, "day", stores.select(*_STORE))
         .transform(trends.previous_month_revenue, _STORE, "day")
         .transform(trends.previous_year_revenue, _STORE, "day")
-        .where(F.year("cal_date") == year)
+        .where(F.year("cal_date") == report_year(year))
     )
 
 
 def revenue_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's year-to-date revenue, day by day."""
-    sales = with_attributes(*read_tables(spark, data_dir, SALES, PRODUCTS))
-    series = trends.revenue_series(sales, read_table(spark, data_dir, CALENDAR), _CATEGORY, "day")
+    sales, calendar, products = read_tables(spark, data_dir, SALES, CALENDAR, PRODUCTS)
+    series = trends.revenue_series(sales, calendar, _CATEGORY, "day", products=products)
     return present(trends.revenue_ytd(series, _CATEGORY, "day"))
 
 
-def revenue_cumulative(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def revenue_cumulative(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Each product's revenue since the start of the history, at each month end of a year."""
     series = trends.revenue_series(*read_tables(spark, data_dir, SALES, CALENDAR), _PRODUCT)
-    return present(trends.revenue_cumulative(series, _PRODUCT).where(F.year("month_start") == year))
+    running = trends.revenue_cumulative(series, _PRODUCT)
+    return present(running.where(F.year("month_start") == report_year(year)))
 
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each month of the year is for each category, over all years."""
-    sales = with_attributes(*read_tables(spark, data_dir, SALES, PRODUCTS))
-    return present(trends.seasonality_index(sales, _CATEGORY))
+    sales, products = read_tables(spark, data_dir, SALES, PRODUCTS)
+    return present(trends.seasonality_index(sales, _CATEGORY, products=products))
 
 
-def run_rate_forecast(spark: SparkSession, data_dir: str, as_of: DateLike = YEAR_END) -> DataFrame:
+def run_rate_forecast(
+    spark: SparkSession, data_dir: str, as_of: DateLike | None = None
+) -> DataFrame:
     """Each product's next 30 days of revenue at its recent daily average."""
     return present(trends.run_rate_forecast(read_table(spark, data_dir, SALES), as_of, _PRODUCT))
 

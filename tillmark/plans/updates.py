@@ -1,87 +1,139 @@
-"""Keeping stored tables current: corrections and new loads. Every plan here can be rerun safely."""
+"""Keeping stored tables current: corrections and new loads.
+
+Every plan here can be rerun on its output folder, and then takes in whatever has arrived since.
+"""
 
 from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.dates import DateLike, as_date
-from tillmark.operators import corrections, incremental, rfm
+from tillmark.batch_table import BatchTable, id_part
+from tillmark.functions.dates import DateLike, as_of_date
+from tillmark.operators import corrections, incremental, restatement, rfm
+from tillmark.operators.incremental import Load, Progress, pending_loads
 from tillmark.operators.reports import MONTH_KEYS
-from tillmark.plans.common import REPORT_YEAR, YEAR_END, output_folder, present
+from tillmark.plans.common import output_folder, present
+from tillmark.session import side_by_side
 from tillmark.sources import files
-from tillmark.batch_table import BatchTable
-from tillmark.sources.schemas import CORRECTIONS, MONTHLY_MART, SALES
-from tillmark.sources.tables import read_table, read_tables
+from tillmark.sources.schemas import ABC_MART, CORRECTIONS, MONTHLY_MART, RFM_MART, SALES
+from tillmark.sources.tables import locate, read_table, read_tables, write_table
 
-Load = tuple[int, DataFrame]
+UNCORRECTED = "uncorrected"
 
 
 def apply_sale_corrections(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact_after: int = 8
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge corrections and cancellations into a stored copy of the sales; the latest one wins.
 
-    The first run stores the copy, and every run merges whatever the corrections table then holds.
-    A merge writes only the changed lines; the copy is rewritten after `compact_after` merges.
+    Each run takes in the sales and the corrections that are new. The copy is kept in parts of a
+    million receipt numbers, and only the parts that they touch are read and rewritten.
     """
     path = files.join(output_folder(spark, data_dir, output_dir), "corrected_sales")
-    ledger = BatchTable(spark, path, corrections.LINE_KEY, compact_after)
-    original, changes = read_tables(spark, data_dir, SALES, CORRECTIONS)
-    ledger.replace(corrections.open_ledger(original), batch_id=0)
-    winners = corrections.winning_corrections(ledger.read(), changes)
-    ledger.upsert(winners, batch_id=max(ledger.batches()) + 1)
+    ledger = BatchTable(spark, path, corrections.LINE_KEY, id_part("sale_id", run_bits=20))
+    sales, changes = read_tables(spark, data_dir, SALES, CORRECTIONS)
+    progress, new_sales = Progress.of(ledger), sales.limit(0)
+    for load in pending_loads(sales, done=progress):
+        progress, new_sales = load.after(progress), new_sales.union(load.sales)
+    new_changes, seen = _unseen_corrections(changes, ledger.note.get("corrections"))
+    if progress != Progress.of(ledger) or seen != ledger.note["corrections"]:
+        entries, run = corrections.ledger_entries(new_sales, new_changes), _next_run(ledger)
+        note = {"run": run, "progress": progress, "corrections": seen}
+        ledger.merge(entries, run, corrections.post_entries, **note)
     values = ["sale_date", "customer_id", "quantity", "net_revenue", "gross_profit"]
-    sales = corrections.current_sales(ledger.read())
-    return sales.select(*corrections.LINE_KEY, *values, "is_corrected")
+    current = corrections.current_sales(ledger.read())
+    return current.select(*corrections.LINE_KEY, *values, "is_corrected")
+
+
+def restate_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
+) -> DataFrame:
+    """Carry corrections into the monthly, customer and product marts, and show what they changed.
+
+    The marts of the uncorrected sales are kept in a subfolder. The totals behind them are summed
+    again only when the sales have changed.
+    """
+    folder, today = output_folder(spark, data_dir, output_dir), as_of_date(as_of)
+    sales, changes = read_tables(spark, data_dir, SALES, CORRECTIONS)
+    totals = BatchTable(spark, files.join(folder, UNCORRECTED, "item_totals"))
+    source = files.fingerprint(spark, locate(spark, data_dir, SALES))
+    if totals.note.get("source") != source:
+        run = _next_run(totals)
+        totals.replace(restatement.item_totals(sales), run, run=run, source=source)
+    restate = partial(restatement.restate_totals, totals.read(), sales, changes)
+    versions = [
+        lambda: _store_marts(totals.read(), files.join(folder, UNCORRECTED), today),
+        lambda: _store_marts(restate(), folder, today),
+    ]
+    return present(restatement.compare_items(*side_by_side(spark, versions)))
 
 
 def monthly_sales_incremental(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[DateLike] = (f"{REPORT_YEAR}-10-01", f"{REPORT_YEAR}-12-01"),
+    cutoffs: Sequence[DateLike] = (),
 ) -> DataFrame:
-    """Bring the stored monthly mart up to date load by load, a new one starting at each cut-off."""
-    loads = split_loads(read_table(spark, data_dir, SALES), cutoffs)
-    return update_monthly_mart(spark, output_folder(spark, data_dir, output_dir), loads)
+    """Merge the newly loaded sales into the stored monthly mart, in a load of their own per cut-off."""
+    mart = open_monthly_mart(spark, output_folder(spark, data_dir, output_dir))
+    loads = pending_loads(read_table(spark, data_dir, SALES), cutoffs, Progress.of(mart))
+    return update_monthly_mart(mart, loads)
 
 
 def rfm_metrics_incremental(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    cutoffs: Sequence[DateLike] = (f"{REPORT_YEAR}-12-01",),
-    as_of: DateLike = YEAR_END,
+    cutoffs: Sequence[DateLike] = (),
+    as_of: DateLike | None = None,
 ) -> DataFrame:
-    """Bring stored customer totals up to date load by load, and show what the last load changed.
+    """Merge the newly loaded sales into stored customer totals, and show what the last load did.
 
     Recency is worked out on reading, so it is current for customers whom no load has touched.
     """
     path = files.join(output_folder(spark, data_dir, output_dir), "customer_totals")
-    customers = BatchTable(spark, path, ["customer_id"])
-    loads = split_loads(read_table(spark, data_dir, SALES), cutoffs)
-    for batch_id, load in loads:
-        incremental.merge_customer_totals(customers, load, batch_id)
-    outcome = incremental.merge_outcome(latest_batch=len(loads))
+    customers = BatchTable(spark, path, ["customer_id"], id_part("customer_id"))
+    for load in pending_loads(read_table(spark, data_dir, SALES), cutoffs, Progress.of(customers)):
+        incremental.merge_customer_totals(customers, load)
+    outcome = incremental.merge_outcome(max(Progress.of(customers).number, len(cutoffs) + 1))
     current = rfm.with_recency(customers.read(), as_of)
     return present(current.select("customer_id", "last_sale_date", *rfm.MEASURES, outcome))
 
 
-def split_loads(sales: DataFrame, cutoffs: Sequence[DateLike]) -> list[Load]:
-    """The sales by `loaded_at`, numbered from 1: before the first cut-off, and from each one on."""
-    instants = [F.lit(day).cast("timestamp_ntz") for day in sorted(map(as_date, cutoffs))]
-    loads = []
-    for start, stop in pairwise([None, *instants, None]):
-        load = sales if start is None else sales.where(F.col("loaded_at") >= start)
-        loads.append(load if stop is None else load.where(F.col("loaded_at") < stop))
-    return list(enumerate(loads, start=1))
+def open_monthly_mart(spark: SparkSession, folder: str) -> BatchTable:
+    """The monthly mart that is kept current in a folder."""
+    return BatchTable(spark, files.join(folder, "monthly_sales"), MONTH_KEYS)
 
 
-def update_monthly_mart(spark: SparkSession, folder: str, loads: Iterable[Load]) -> DataFrame:
-    """Merge numbered loads into the folder's monthly mart, each once, and return the mart."""
-    mart = BatchTable(spark, files.join(folder, "monthly_sales"), MONTH_KEYS)
-    for batch_id, load in loads:
-        incremental.merge_monthly_sales(mart, load, batch_id)
+def update_monthly_mart(mart: BatchTable, loads: Iterable[Load]) -> DataFrame:
+    """Merge loads into the mart, each once and in any order, and return the mart."""
+    for load in loads:
+        incremental.merge_monthly_sales(mart, load)
     return present(mart.read().select(*MONTHLY_MART.columns, "last_batch"))
+
+
+def _next_run(table: BatchTable) -> int:
+    return table.note.get("run", 0) + 1
+
+
+def _unseen_corrections(changes: DataFrame, seen: list | None) -> tuple[DataFrame, list]:
+    """The corrections past those seen, and the highest id and the count to remember of them all.
+
+    Ids normally rise with arrival. If a lower one has turned up, all are offered again.
+    """
+    correction_id = F.col("correction_id")
+    highest, count = seen or (None, 0)
+    is_known = correction_id <= F.lit(highest)
+    *now, known = changes.agg(F.max(correction_id), F.count("*"), F.count_if(is_known)).first()
+    return changes.where(~is_known) if 0 < count == known else changes, now
+
+
+def _store_marts(totals: DataFrame, folder: str, as_of: DateLike) -> DataFrame:
+    writes = [
+        lambda: write_table(restatement.monthly_mart(totals), folder, MONTHLY_MART),
+        lambda: write_table(restatement.customer_mart(totals, as_of), folder, RFM_MART),
+        lambda: write_table(restatement.product_mart(totals), folder, ABC_MART),
+    ]
+    return restatement.mart_items(*side_by_side(totals.sparkSession, writes))

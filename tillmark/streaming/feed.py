@@ -1,20 +1,29 @@
 """Continuous ingestion of raw till exports."""
 
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.batch_table import BatchTable
 from tillmark.functions.measures import stored_totals
 from tillmark.operators import feed
 from tillmark.operators.incremental import merge_totals
 from tillmark.plans.common import output_folder, present
 from tillmark.sources import files
-from tillmark.batch_table import BatchTable
-from tillmark.sources.schemas import FEED
-from tillmark.sources.tables import write_parquet
-from tillmark.streaming.runner import read_stream, run_stream
+from tillmark.sources.schemas import FEED, conform
+from tillmark.sources.tables import locate, small_table, write_parquet
+from tillmark.streaming.runner import arriving_files, layout_options, run_stream
+from tillmark.workspace import materialize
 
 ACCEPTED_TABLE = "live_feed_sales"
 QUARANTINE_TABLE = "live_feed_quarantine"
 AUDIT_TABLE = "live_feed_audit"
+UNREADABLE_FILE = "unreadable_file"
+
+_AUDIT_PARTS = 16
 
 
 def stream_feed_ingest(
@@ -23,22 +32,45 @@ def stream_feed_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    prune: bool = False,
 ) -> DataFrame:
     """Append arriving till exports to a typed table or a quarantine, with an audit row per file.
 
-    Each batch is a `batch_id` partition of both tables, which a repeat of the batch replaces.
+    Each batch is a `batch_id` partition of both tables, which a repeat of the batch replaces. A
+    delivery that is not readable as Parquet is entered in the quarantine under its path.
     """
     folder = output_folder(spark, data_dir, output_dir)
-    audit_path = files.join(folder, AUDIT_TABLE)
-    audit = BatchTable(spark, audit_path, ["file_name"])
+    source, audit_path = locate(spark, data_dir, FEED, "parquet"), files.join(folder, AUDIT_TABLE)
+    part = F.pmod(F.hash("file_name"), _AUDIT_PARTS)
+    audit = BatchTable(spark, audit_path, ["file_name"], part, prune)
 
-    def store(parsed: DataFrame, batch_id: int) -> None:
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        parsed, broken = _parse_files(spark, source, sorted(path for (path,) in arrived.collect()))
+        notes = [(path, UNREADABLE_FILE) for path in broken]
+        unreadable = small_table(spark, notes, "file_name string, outcome string")
+        rejected = feed.rejected_lines(parsed).unionByName(unreadable, allowMissingColumns=True)
         partition = f"batch_id={batch_id}"
         write_parquet(feed.accepted_lines(parsed), files.join(folder, ACCEPTED_TABLE, partition))
-        write_parquet(feed.rejected_lines(parsed), files.join(folder, QUARANTINE_TABLE, partition))
+        write_parquet(rejected, files.join(folder, QUARANTINE_TABLE, partition))
         counts = feed.file_audit(parsed)
         merge_totals(audit, counts, batch_id, stored_totals(*counts.drop("file_name").columns))
 
-    lines = feed.parse_feed(read_stream(spark, data_dir, FEED, files_per_batch))
-    run_stream(lines, store, audit_path, "append", every)
-    return present(audit.read().drop("first_batch", "last_batch"))
+    run_stream(arriving_files(spark, source, files_per_batch), store, audit_path, "append", every)
+    return present(audit.read())
+
+
+def _parse_files(spark: SparkSession, source: str, paths: list[str]) -> tuple[DataFrame, list[str]]:
+    """The parsed lines of the readable files, and the paths of the others, found by halving."""
+    if not paths:
+        return feed.parse_feed(small_table(spark, [], FEED.ddl)), []
+    try:
+        lines = conform(spark.read.options(**layout_options(spark, source)).parquet(*paths), FEED)
+        return materialize(feed.parse_feed(lines.select(*FEED.columns))), []
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+    parse, middle = partial(_parse_files, spark, source), len(paths) // 2
+    if not middle:
+        return parse([])[0], paths
+    (first, first_broken), (second, second_broken) = parse(paths[:middle]), parse(paths[middle:])
+    return first.union(second), first_broken + second_broken
