@@ -30,6 +30,8 @@ def pages(spark, rows):
         ("<nav>x</nav><header>x</header><p>a</p><aside>x</aside><form>x</form><footer>x", "a"),
         ("<div>x</div><article><h1>a</h1><p><b>b<p>c</article><div>x</div>", "a b c"),
         ("<article>a<div class='top ad-slot'>x</div><p id=comments>x</p><p class=read>b", "a b"),
+        ("<article>a</article>x<article>b</article>", "a b"),
+        ("<form><div>x</div><div><h1>a</h1><p>b c d e f</p></div><div>x</div>", "a b c d e f"),
         ("<main>a<section class=comments><article>x</article></section></main>x", "a"),
         ("<form><div>x</div><div class=sidebar-layout><main>a</main></div></form>", "a"),
         ("<div><a href=/>x</a> <a href=/x>x</a></div><p>a <a href=/>b</a> c</p>", "a b c"),

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.sources.schemas import named
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,7 +32,7 @@ def quotient(dividend: Column, divisor: int) -> Column:
 
 def row_hash(df: DataFrame) -> Column:
     """A hash of all columns, whatever their types, to break ties the same way in every run."""
-    values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in df.columns]
+    values = [named(name).cast("string") for name in df.columns]
     return F.xxhash64(*values, *(value.isNull() for value in values))
 
 

@@ -2,9 +2,9 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from html import unescape
-from itertools import compress
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import xxhash
@@ -50,18 +50,16 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|style")
 _LINK_SHARE_OF_MENU = 0.8
+_STORY_SHARE = 0.6
 
 
 class Element:
     """An element with the pieces of text from `start` up to `end`, and the hash of its subtree."""
 
-    __slots__ = (
-        "tag start end parts chars link_chars is_main in_article is_furniture holds_story hash"
-    ).split()
-
     def __init__(self, tag: str, start: int, in_article: bool):
         self.tag, self.start, self.parts = tag, start, [tag]
-        self.chars = self.link_chars = 0
+        self.end = self.hash = self.chars = self.link_chars = 0
+        self.has_headline = False
         self.is_main = self.holds_story = tag == "main"
         self.in_article = in_article or tag == "article"
         self.is_furniture = tag in _FURNITURE_TAGS
@@ -91,21 +89,28 @@ def parse_page(html: str) -> Page:
 def main_text(page: Page, template: Collection[int] = ()) -> str:
     """What is left of the articles once template subtrees and furniture are deleted.
 
-    A page without an article falls back on its main element, and then on all of its text.
+    A page without an article falls back on the smallest block that has its headline and most of
+    the remaining text, then on its main element, and then on all of that text.
     """
-    deleted = [e for e in page.elements if e.hash in template or e.is_furniture]
-    kept = [not inside for inside in _within(deleted, len(page.pieces))]
-    articles = [e for e in page.elements if e.tag == "article"]
-    for roots in (articles, [e for e in page.elements if e.is_main]):
-        chosen = map(bool.__and__, kept, _within(roots, len(kept)))
-        if roots and (words := "".join(compress(page.pieces, chosen)).split()):
+    deleted = _within([e for e in page.elements if e.hash in template or e.is_furniture], page)
+    kept = ["" if gone else piece for piece, gone in zip(page.pieces, deleted)]
+    for roots in _story_roots(page.elements, kept):
+        if roots and (words := "".join(compress(kept, _within(roots, page))).split()):
             return " ".join(words)
-    return " ".join("".join(compress(page.pieces, kept)).split())
+    return " ".join("".join(kept).split())
+
 
+def _story_roots(elements: list[Element], kept: list[str]) -> Iterator[list[Element]]:
+    yield [e for e in elements if e.tag == "article"]
+    before = [0, *accumulate(len(piece.strip()) for piece in kept)]
+    most = _STORY_SHARE * before[-1]
+    yield [e for e in elements if e.has_headline and before[e.end] - before[e.start] > most][:1]
+    yield [e for e in elements if e.is_main]
 
-def _within(elements: list[Element], n_pieces: int) -> list[bool]:
+
+def _within(elements: list[Element], page: Page) -> list[bool]:
     """Which pieces lie in any of the elements, which come in the order of their end tags."""
-    inside, reached = [False] * n_pieces, n_pieces
+    inside, reached = [False] * len(page.pieces), len(page.pieces)
     for element in reversed(elements):
         if element.start < reached:
             inside[element.start : element.end] = [True] * (element.end - element.start)
@@ -137,6 +142,8 @@ class _TreeBuilder:
         if tag in _VOID or (tag == "svg" and attributes.endswith("/")):
             return
         element = Element(tag, len(self._pieces), self._open[-1].in_article)
+        if tag == "article":
+            self._pieces.append(" ")
         if attributes and _TELLING_ATTRIBUTE.search(attributes := attributes.lower()):
             _read_attributes(element, attributes)
         self._open.append(element)
@@ -155,6 +162,12 @@ class _TreeBuilder:
     def finish(self) -> Page:
         while len(self._open) > 1:
             self._pop()
+        # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
+        most = _STORY_SHARE * self._open[0].chars
+        for element in self._elements:
+            is_wrapper = element.tag in ("div", "form") and element.has_headline
+            if element.holds_story or (is_wrapper and element.chars > most):
+                element.is_furniture = False
         return Page(self._pieces, self._elements)
 
     def _pop(self) -> str:
@@ -167,10 +180,9 @@ class _TreeBuilder:
             return tag
         element.end = len(self._pieces)
         element.hash = xxhash.xxh3_64_intdigest("\0".join(element.parts).encode()) >> 1
-        if element.holds_story or (tag == "h1" and element.in_article and parent.tag == "article"):
-            # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
-            element.is_furniture, parent.holds_story = False, True
-        elif is_block and not element.in_article and tag not in ("html", "body"):
+        parent.has_headline |= element.has_headline or tag == "h1"
+        parent.holds_story |= element.holds_story or (tag == "h1" and parent.tag == "article")
+        if is_block and not element.in_article and tag not in ("html", "body"):
             element.is_furniture |= element.link_chars >= _LINK_SHARE_OF_MENU * element.chars
         parent.parts.append(str(element.hash))
         parent.chars += element.chars

@@ -21,8 +21,6 @@ _LONGEST_TERM = 40
 # A candidate stands in this many toxic documents, and is this many times commoner in those.
 _MIN_SUPPORT = 3
 _MIN_LIFT = 4
-# A term must raise the log-likelihood by this much, which takes about three documents.
-_MIN_GAIN = 9.0
 _TRIAL_WEIGHTS = (2.0, 4.0, 8.0)
 # How far the labels may readily move a weight and the bias, as standard deviations.
 _WEIGHT_SPREAD = 10.0
@@ -84,20 +82,16 @@ def fit_lexicon(
     may be learned from. Null labels are ignored, and without any the result is `seed`.
     """
     sample = training_sample(docs, labels, label, max_rows)
-    terms = list(dict.fromkeys([*map(_folded, seed.weights), *_candidates(sample, max_terms)]))
+    known = {fold(term).strip() + "*" * term.endswith("*") for term in seed.weights}
+    terms = [*seed.weights, *(term for term in _candidates(sample, max_terms) if term not in known)]
     matches = _match_sample(sample, terms, seed.exceptions)
-    seeded = {_folded(term): weight for term, weight in seed.weights.items()}
-    prior = np.array([seeded.get(term, 0.0) for term in terms])
+    prior = np.array([seed.weights.get(term, 0.0) for term in terms])
     prior += _select_terms(matches, _refit(matches, prior, seed.bias)[0], seed.bias)
     weights, bias = _refit(matches, prior, seed.bias)
     chosen = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
     return Lexicon(chosen, seed.exceptions, bias)
 
 
-def _folded(term: str) -> str:
-    return fold(term).strip() + "*" * term.endswith("*")
-
-
 def _candidates(sample: DataFrame, limit: int) -> list[str]:
     n_toxic, n_docs = sample.agg(F.sum("label"), F.count("*")).first()
     if not n_toxic:
@@ -139,7 +133,10 @@ def _match_sample(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[
 
 
 def _select_terms(matches: _Matches, weights: np.ndarray, bias: float) -> np.ndarray:
-    """Starting weights for further terms, added one at a time by what they gain."""
+    """Starting weights for further terms, added one at a time by the log-likelihood they gain.
+
+    The best of n useless terms gains about log n by chance, so a term has to do better than that.
+    """
     added, sign = np.zeros(len(weights)), 1 - 2 * matches.labels[matches.doc]
     while len(matches.doc):
         now = matches.log_odds(weights + added, bias)[matches.doc]
@@ -148,7 +145,7 @@ def _select_terms(matches: _Matches, weights: np.ndarray, bias: float) -> np.nda
         gains = np.array([np.bincount(matches.term, part, len(weights)) for part in saved])
         gains[:, weights + added > 0] = 0
         trial, term = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[trial, term] < _MIN_GAIN:
+        if gains[trial, term] < np.log(len(weights)) + 1:
             break
         added[term] = _TRIAL_WEIGHTS[trial]
     return added
