@@ -8,7 +8,7 @@ from tillmark.functions.numbers import growth_rate
 from tillmark.models.forecast import fit_forecast, predict
 from tillmark.operators.calendar import fill_calendar
 from tillmark.operators.filters import having
-from tillmark.operators.joins import lookup, with_group_values
+from tillmark.operators.joins import with_group_values
 from tillmark.operators.quantiles import percentile_cuts
 from tillmark.workspace import materialize
 
@@ -40,6 +40,7 @@ def promotion_impact(
     `revenue_noise` and `profit_noise` are the half-widths of 80% intervals around the additions.
     """
     keys = [column, "_measure"]
+    # One row per calendar day, so it is always small enough to broadcast.
     days = materialize(trading_days.select(F.col("sale_date").alias("cal_date"), "is_promotion"))
     totals = (
         having(sales, "sale_date")
@@ -47,7 +48,8 @@ def promotion_impact(
         .agg(*stored_totals(*_MEASURES))
     )
     series = materialize(
-        lookup(fill_calendar(totals, days, [column]), days, "cal_date")
+        fill_calendar(totals, days, [column])
+        .join(F.broadcast(days), "cal_date")
         .withColumnRenamed("cal_date", "ds")
         .unpivot([column, "ds", "is_promotion"], list(_MEASURES), "_measure", "y")
     )
