@@ -28,7 +28,8 @@ def held_out_f1(spark, folder, scores, label):
 
 
 def test_quality_is_predicted_on_held_out_documents(spark, medium_dir):
-    assert held_out_f1(spark, medium_dir, queries.quality_scores(spark, medium_dir), "quality") > 0.95
+    scores = queries.quality_scores(spark, medium_dir)
+    assert held_out_f1(spark, medium_dir, scores, "quality") > 0.95
 
 
 def test_toxicity_is_predicted_on_held_out_documents(spark, large_dir):

@@ -18,12 +18,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir):
     items = queries.read(spark, small_dir, "benchmark").select("item_id", "text").collect()
     clean = firsts - {doc_id for doc_id, _, hit, *_ in findings_by_brute_force(rows, items) if hit}
     assert docs.count() > len(rows) > len(firsts) > len(clean)
-    mixed = corpus_pipeline.mix_to_weights(spark, docs.where(F.col("doc_id").isin(clean)), small_dir)
+    survivors = docs.where(F.col("doc_id").isin(clean))
+    mixed = corpus_pipeline.mix_to_weights(spark, survivors, small_dir)
 
     result = corpus_pipeline.run(spark, small_dir)
     taken = Counter(result.select(docs.columns).collect())
     assert taken == Counter(mixed.collect()) and max(taken.values()) in (2, 3)
-    assert sorted(8 * row.slot + row.shard for row in result.collect()) == list(range(taken.total()))
+    positions = [8 * row.slot + row.shard for row in result.collect()]
+    assert sorted(positions) == list(range(taken.total()))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

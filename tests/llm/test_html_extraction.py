@@ -84,4 +84,5 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_dir):
     for page in queries.read(spark, medium_dir, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         expected[page.page_id] = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-    assert dict(queries.page_texts(spark, medium_dir).select("page_id", "text").collect()) == expected
+    extracted = queries.page_texts(spark, medium_dir)
+    assert dict(extracted.select("page_id", "text").collect()) == expected

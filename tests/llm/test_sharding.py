@@ -42,7 +42,8 @@ def test_shards_are_even_gapless_and_independent_of_partitioning(spark, as_at_sc
     )
     assert first == second
     assert Counter(row[:2] for row in first.elements()) == Counter(rows)
-    assert sorted(slot * 7 + shard for *_, shard, slot in first.elements()) == list(range(len(rows)))
+    positions = [slot * 7 + shard for *_, shard, slot in first.elements()]
+    assert sorted(positions) == list(range(len(rows)))
     ids = [doc_id for doc_id, *_ in sorted(first, key=lambda row: row[2])]
     assert ids == [None, None, *sorted(ids[2:])]
 

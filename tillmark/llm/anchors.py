@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillmark.llm.arrays import owners_of, ranges, runs, scramble
+from tillmark.llm.arrays import owners_of, ranges, scramble
 from tillmark.llm.suffix_sort import digits_of
 from tillmark.llm.texts import TextBlock
 

@@ -174,10 +174,11 @@ def _candidate_pairs(postings: DataFrame) -> DataFrame:
     holders = F.sort_array(F.collect_list(F.struct("doc_id", "size", "level"))).alias("holders")
     # Near copies share many tokens, so equal lists are expanded once and weigh more.
     lists = postings.groupBy("token").agg(holders).groupBy("holders").count()
+    hub = F.col("holders")[0]["doc_id"]
     later = F.slice("holders", F.col("place") + 2, F.size("holders"))
     return (
         lists.select("*", F.posexplode("holders").alias("place", "a"))
-        .select("count", "a", F.col("holders")[0]["doc_id"].alias("hub"), F.explode(later).alias("b"))
+        .select("count", "a", hub.alias("hub"), F.explode(later).alias("b"))
         .groupBy("a", "b")
         .agg(F.sum("count").alias("matches"), F.min("hub").alias("hub"))
         .where(F.col("matches") >= F.least("a.level", "b.level"))

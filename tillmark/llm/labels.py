@@ -1,4 +1,4 @@
-"""Labelled documents for the classifiers: the held-out fold and a training sample of bounded size."""
+"""Labelled documents for the classifiers: the held-out fold and a bounded training sample."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The (doc_id, text, label) of at most `max_rows` labelled documents, drawn by a hash of the id.
+    """The (doc_id, text, label) of at most `max_rows` labelled documents, drawn by id hash.
 
     Labels other than 0 and 1 are ignored, and so are the ids whose labels disagree or that stand
     on several rows of `docs`, where it is not known which text was judged.

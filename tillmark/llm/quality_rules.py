@@ -113,7 +113,7 @@ def _has_ellipsis(line: Column) -> Column:
 
 def _repeat_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("w"), at.alias("at")))
+        placed = F.transform(windows, lambda run, at: F.struct(run.alias("w"), at.alias("at")))
         in_repeats = let(let(F.sort_array(placed), _repeated_starts), _words_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), in_repeats).otherwise(0)
 

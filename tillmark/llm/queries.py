@@ -72,11 +72,12 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text."""
     extracted = extract_main_text(read(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document stand in ten-word windows of the benchmark, and of which items."""
+    """Each document's words in ten-word windows of the benchmark, and the items that they quote."""
     marked = decontaminate(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
     return marked.select(
         "doc_id",

@@ -125,7 +125,8 @@ def _match_sample(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[
         found = [list(rates.items()) for rates in term_rates(strings(texts), terms, exceptions)]
         return pa.array(found, pa.list_(pa.struct({"term": pa.int32(), "rate": pa.float64()})))
 
-    rows = sample.select("doc_id", "label", match("text").alias("found")).toArrow().sort_by("doc_id")
+    matched = sample.select("doc_id", "label", match("text").alias("found"))
+    rows = matched.toArrow().sort_by("doc_id")
     found = rows["found"].combine_chunks()
     term, rate = (field.to_numpy() for field in found.flatten().flatten())
     doc, order = owners_of(found.value_lengths().to_numpy()), np.argsort(term, kind="stable")
@@ -152,7 +153,7 @@ def _select_terms(matches: _Matches, weights: np.ndarray, bias: float) -> np.nda
 
 
 def _refit(matches: _Matches, prior: np.ndarray, prior_bias: float) -> tuple[np.ndarray, float]:
-    """Logistic regression of the terms with a prior weight, by damped Newton steps on each in turn."""
+    """Logistic regression of the terms with a prior weight, by damped Newton steps in turn."""
     weights, bias, log_odds = prior.copy(), prior_bias, matches.log_odds(prior, prior_bias)
     bounds = offsets_of(np.bincount(matches.term, minlength=len(prior)))
 
