@@ -151,7 +151,8 @@ def test_a_stored_mart_is_clustered_and_profiled_without_the_sales(spark, awkwar
     assert profiles.mean_monetary.is_monotonic_decreasing
     assert profiles.share_pct.sum() == pytest.approx(100)
     for measure in MEASURES:
-        np.testing.assert_allclose(profiles[f"mean_{measure}"], members[measure].mean(), atol=0.0051)
+        unrounded = members[measure].mean()
+        np.testing.assert_allclose(profiles[f"mean_{measure}"], unrounded, atol=0.0051)
 
 
 def test_a_small_or_incomplete_mart(spark, tmp_path):
@@ -162,4 +163,5 @@ def test_a_small_or_incomplete_mart(spark, tmp_path):
     with pytest.raises(SchemaError, match="segment$"):
         clusters.cluster_rfm_mart(spark, tmp_path)
     (tmp_path / "rfm_segments.csv").write_text(f"{header},segment\n1,2,3,4,Leais\n")
-    assert clusters.cluster_rfm_mart(spark, tmp_path).collect() == [(1, 2, 3, 4, "Leais", None, None)]
+    unclustered = clusters.cluster_rfm_mart(spark, tmp_path)
+    assert unclustered.collect() == [(1, 2, 3, 4, "Leais", None, None)]

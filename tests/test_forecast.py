@@ -210,7 +210,8 @@ def test_stored_versions_answer_requests_without_the_sales(spark, small_dir, tmp
     assert answers[0] == (1, None, "unknown_version", *[None] * 5)
     assert [row.yhat for row in answers[1:3]] == column(trained, "yhat", "ds")[:2]
     assert set(tmp_path.rglob("*")) == stored
-    assert column(forecasts.serve_forecasts(spark, f"{tmp_path}/none"), "status") == ["unknown_version"]
+    without_models = forecasts.serve_forecasts(spark, f"{tmp_path}/none")
+    assert column(without_models, "status") == ["unknown_version"]
 
 
 def test_stock_is_set_against_the_demand_forecast(spark, tmp_path):

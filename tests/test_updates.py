@@ -78,7 +78,8 @@ def test_a_merged_load_is_never_read_again(spark, tmp_path):
 
 
 def split_by_arrival(rows, day=datetime(2024, 12, 2)):
-    earlier, later = ([r for r in rows if (r["loaded_at"] >= day) == late] for late in (False, True))
+    earlier = [row for row in rows if row["loaded_at"] < day]
+    later = [row for row in rows if row["loaded_at"] >= day]
     assert earlier and later
     return earlier, later
 

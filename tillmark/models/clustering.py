@@ -116,7 +116,8 @@ def name_clusters(customers: DataFrame, model: ClusterModel) -> DataFrame:
     Both are null for a customer who lacks a measure, and for all if the model has no centres.
     """
     is_point = F.size(F.array_compact(F.array(*MEASURES))) == len(MEASURES)
-    assigned = assign_clusters(customers.where(is_point), model).select(*customers.columns, "cluster")
+    scored = assign_clusters(customers.where(is_point), model)
+    assigned = scored.select(*customers.columns, "cluster")
     counts = having(assigned, "segment").groupBy("cluster", "segment").count()
     commonest = top_per_group(counts, [F.desc("count"), F.asc("segment")], 1, ["cluster"])
     names = commonest.select("cluster", F.col("segment").alias("cluster_name"))

@@ -37,9 +37,11 @@ def sum_by_attributes(
     grain = {*by, *(key for _, key in large.values())} - set(large)
     totals = lines.groupBy(*sorted(grain)).agg(*sums)
     values = totals.drop(*grain).columns
+    if not large:
+        return totals.select(*by, *values)
     for table, key in large.values():
         totals = totals.join(table, key, "left")
-    return totals.groupBy(*by).agg(*stored_totals(*values)) if large else totals.select(*by, *values)
+    return totals.groupBy(*by).agg(*stored_totals(*values))
 
 
 def current_customers(customers: DataFrame) -> DataFrame:

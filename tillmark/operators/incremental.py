@@ -84,7 +84,7 @@ def merge_totals(
 ) -> None:
     """Fold a batch's totals into the stored rows of their keys, unless that was done before.
 
-    `combine` aggregates a stored row and a new one, and `derive` adds any columns that don't add up.
+    `combine` aggregates a stored row and a new one, and `derive` adds columns that don't add up.
     """
 
     def fold(stored: DataFrame, new: DataFrame) -> DataFrame:

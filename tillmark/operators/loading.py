@@ -44,7 +44,8 @@ def judge_rows(
     ).select("source", "outcome", "duplicates", *SALE_COLUMNS)
 
     verdict = F.when(F.isnull("reasons"), LOADED).otherwise("quarantined")
-    judged = with_reasons(readable, dimensions).withColumn("outcome", F.coalesce("outcome", verdict))
+    checked = with_reasons(readable, dimensions)
+    judged = checked.withColumn("outcome", F.coalesce("outcome", verdict))
     unreadable = feed.rejected_lines(parsed).withColumnRenamed("outcome", "reasons")
     return _stack(judged, unreadable.withColumn("outcome", F.lit("unreadable")))
 

@@ -1,6 +1,6 @@
 """Headline figures, rollups and breakdowns of the till's own revenue and profit."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import DateLike, as_date, iso_date, shift_date
@@ -9,7 +9,6 @@ from tillmark.functions.numbers import growth_rate, round2, rounded_ratio, safe_
 from tillmark.operators.filters import check_limit, filter_date_range, filter_year, having
 from tillmark.operators.lines import with_date_parts
 from tillmark.operators.ordering import top_per_group
-from tillmark.workspace import materialize
 
 MONTH_KEYS = ("sale_year", "sale_month")
 KPI_PARTS = ("net_revenue", "gross_profit", "priced_rows", "sale_rows", "customers")
@@ -123,12 +122,12 @@ def regional_breakdown(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def _breakdown(sales: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
     sums = stored_totals("net_revenue", "gross_profit")
     per_key = sales.groupBy(key).agg(*sums).join(dimension.select(key, attribute), key, "left")
-    groups = materialize(per_key.groupBy(attribute).agg(*sums))
+    groups = per_key.groupBy(attribute).agg(*sums)
     revenue, profit = F.col("net_revenue"), F.col("gross_profit")
     return groups.select(
         attribute,
         revenue,
-        safe_divide(revenue, groups.agg(F.sum(revenue)).scalar()).alias("revenue_share"),
+        safe_divide(revenue, F.sum(revenue).over(Window.partitionBy())).alias("revenue_share"),
         profit,
         safe_divide(profit, revenue).alias("margin"),
     )

@@ -65,7 +65,7 @@ def monthly_mart(totals: DataFrame) -> DataFrame:
 
 
 def customer_mart(totals: DataFrame, as_of: DateLike | None = None) -> DataFrame:
-    """The customer mart of a totals table. All scores are new, as any change can move a quintile."""
+    """The customer mart of a totals table. Any change can move everyone's quintiles."""
     names = {"sale_count": "frequency", "net_revenue": "monetary"}
     customers = rfm.with_recency(having(totals, "customer_id").withColumnsRenamed(names), as_of)
     return rfm.rfm_segments(rfm.rfm_scores(customers.select("customer_id", *rfm.MEASURES)))

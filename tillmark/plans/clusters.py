@@ -50,7 +50,8 @@ def cluster_customers(
     """Cluster the customers, and store the model and everyone's cluster."""
     folder = output_folder(spark, data_dir, output_dir)
     points = _points(spark, data_dir, marts_dir, as_of)
-    return present(store_clusters(points, clustering.fit_clusters(points, k), folder, output_format))
+    model = clustering.fit_clusters(points, k)
+    return present(store_clusters(points, model, folder, output_format))
 
 
 def cluster_rfm_mart(
@@ -64,7 +65,8 @@ def cluster_rfm_mart(
 
     Stores the model, and every customer of the mart with their measures and any cluster.
     """
-    folder, mart = output_folder(spark, marts_dir, output_dir), read_table(spark, marts_dir, RFM_MART)
+    folder = output_folder(spark, marts_dir, output_dir)
+    mart = read_table(spark, marts_dir, RFM_MART)
     require_columns(mart.columns, ["segment"], RFM_MART.name)
     customers = materialize(mart.select("customer_id", *MEASURES, "segment"))
     model = clustering.fit_clusters(customers.dropna(subset=MEASURES), k)

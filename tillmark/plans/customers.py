@@ -77,7 +77,7 @@ def customer_lifetime_value(
 def customer_targeting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
-    """Store a profile of every customer for retention campaigns, with the order to contact them in."""
+    """Store a profile of every customer for retention campaigns, with their order of contact."""
     path = table_path(output_folder(spark, data_dir, output_dir), "customer_profiles")
     tables = read_tables(spark, data_dir, SALES, CUSTOMERS, PRODUCTS)
     return present(write_parquet(targeting.customer_profiles(*tables, as_of), path))

@@ -43,7 +43,7 @@ def sales_feed_ingest(
 def warehouse_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: DateLike | None = None
 ) -> DataFrame:
-    """Unite sales, till exports and corrections into one trusted table, and build the marts from it.
+    """Unite sales, till exports and corrections in one trusted table, and build its marts.
 
     Every other input row is stored in `held_back` with the reason. The result accounts for all of
     them, by source, outcome and month.

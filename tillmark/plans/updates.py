@@ -76,7 +76,7 @@ def monthly_sales_incremental(
     output_dir: str | None = None,
     cutoffs: Sequence[DateLike] = (),
 ) -> DataFrame:
-    """Merge the newly loaded sales into the stored monthly mart, in a load of their own per cut-off."""
+    """Merge the newly loaded sales into the stored monthly mart, split into loads at cut-offs."""
     mart = open_monthly_mart(spark, output_folder(spark, data_dir, output_dir))
     loads = pending_loads(read_table(spark, data_dir, SALES), cutoffs, Progress.of(mart))
     return update_monthly_mart(mart, loads)
