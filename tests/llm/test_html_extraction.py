@@ -37,6 +37,7 @@ def pages(spark, rows):
         ("<div><a href=/>x</a> <a href=/x>x</a></div><p>a <a href=/>b</a> c</p>", "a b c"),
         ("<p hidden>x<p style='display: none'>x<p>a <span role=alert>x</span>b", "a b"),
         ("<ul><li class=ad>x<li>a</ul><table><tr><td>b<td>c<tr><td>d</table>", "a b c d"),
+        pytest.param("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}", id="endless number"),
         pytest.param("<div>" * 20_000 + "a" + "</i>" * 20_000, "a", id="very deep"),
         pytest.param("<p>a" * 50_000 + "<a href='" + "=" * 50_000, "a" + " a" * 49_999, id="long"),
     ],

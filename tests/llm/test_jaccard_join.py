@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, edited, outcome, overlapping_rows, prose
 from tillmark.llm.components import connected_components
-from tillmark.llm.jaccard_join import group_near_duplicates
+from tillmark.llm.jaccard_join import Layout, group_near_duplicates, similar_pairs
 from tillmark.llm.prefix_filter import MAX_LEVEL, choose_levels
 
 
@@ -30,7 +30,7 @@ def groups_by_brute_force(rows, width=5, threshold=Fraction(4, 5)):
 
 
 def groups(docs, *arguments, **layout):
-    result = group_near_duplicates(docs, *arguments, **layout)
+    result = group_near_duplicates(docs, *arguments, layout=Layout(**layout))
     return outcome(result, "doc_id", "n_shingles", "component_id")
 
 
@@ -40,7 +40,8 @@ def test_groups_match_brute_force_on_awkward_rows(spark):
     for first, letter, sizes in ((1000, "p", (16, 19)), (1002, "q", (15, 18))):
         texts = [" ".join(f"{letter}{n}" for n in range(size)) for size in sizes]
         rows += enumerate(texts, first)
-    found = groups(documents(spark, rows).withColumn("component_id", F.lit("replaced")))
+    docs = documents(spark, rows).withColumn("component_id", F.lit("replaced"))
+    found = groups(docs, bucket_bytes=10_000)
     assert found == groups_by_brute_force(rows)
     assert (1001, 15, 1000) in found and (1003, 14, 1003) in found
 
@@ -57,13 +58,19 @@ def test_no_link_is_lost_when_a_crowd_is_cut_into_tiles(spark, as_at_scale):
     assert found == groups_by_brute_force(rows)
 
 
-@pytest.mark.parametrize("layout", [{"short_list": 200}, {"short_list": 8, "tile_tokens": 120}])
-def test_groups_match_brute_force_when_every_token_is_common(spark, layout):
+@pytest.mark.parametrize("layout", [Layout(short_list=200), Layout(short_list=8, tile_tokens=120)])
+def test_every_link_is_found_when_all_tokens_are_common(spark, layout):
     rng = random.Random(2)
-    rows = [(n, " ".join(rng.sample("abcdefghijklmnop", rng.randint(1, 12)))) for n in range(150)]
-    expected = groups_by_brute_force(rows, 1, Fraction(7, 10))
-    assert 10 < sum(doc_id != component for doc_id, _, component in expected) < 100
-    assert groups(documents(spark, rows), 1, 0.7, **layout) == expected
+    sets = [set(rng.sample("abcdefghijklmnop", rng.randint(1, 12))) for _ in range(200)]
+    firsts = [n for n, own in enumerate(sets) if sets.index(own) == n]
+    expected = [(n, sets.index(own), 1.0) for n, own in enumerate(sets) if n not in firsts] + [
+        (b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(firsts, 2)
+        if 10 * len(sets[a] & sets[b]) >= 7 * len(sets[a] | sets[b])
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, sets))))
+    assert len(expected) > 50 and len(firsts) < 200
+    assert sorted(similar_pairs(docs, 1, 0.7, layout).collect()) == sorted(expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

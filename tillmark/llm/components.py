@@ -11,23 +11,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest id itself gets no row. Each pass hangs a node's smaller neighbours under the
     smallest of them and then skips one ancestor, so long chains halve and the edges never grow in
-    number. Minima are pre-aggregated, and both sides of each join are stored tables, which lets
-    Spark split the edges of a hub over many tasks.
+    number, until only stars are left. Minima are pre-aggregated, and both sides of each join are
+    stored tables, which lets Spark split the edges of a hub over many tasks.
     """
     node, lower, parent = F.col("doc_id"), F.col("lower"), F.col("parent")
-    ends = F.greatest("doc_id", "other_id").alias("doc_id"), F.least("doc_id", "other_id")
-    edges = materialize(links.select(*ends).toDF("doc_id", "lower").where(node != lower).distinct())
+    edges = links.select(F.greatest("doc_id", "other_id"), F.least("doc_id", "other_id"))
     while True:
-        parents = materialize(edges.groupBy("doc_id").agg(F.min(lower).alias("parent")))
+        edges = materialize(edges.toDF("doc_id", "lower").where(node != lower).distinct())
+        ends = edges.select(F.explode(F.array(node, lower)).alias("doc_id"), lower)
+        nodes = ends.groupBy(node).agg(F.min(lower).alias("parent"), F.count("*").alias("degree"))
+        children = materialize(nodes.where(parent < node))
+        parents = children.select(node, parent)
+        if children.where(F.col("degree") > 1).isEmpty():
+            return parents.toDF("doc_id", "component_id")
         hung = edges.join(parents, "doc_id").select(
-            F.when(lower == parent, node).otherwise(lower).alias("doc_id"),
-            parent.alias("lower"),
-            (lower != parent).alias("rehung"),
+            F.when(lower == parent, node).otherwise(lower).alias("doc_id"), parent.alias("lower")
         )
         skipped = hung.join(parents.toDF("lower", "parent"), "lower", "left")
-        moved = F.bool_or(F.col("rehung") | parent.isNotNull()).alias("moved")
-        edges = materialize(
-            skipped.groupBy("doc_id", F.coalesce(parent, lower).alias("lower")).agg(moved)
-        )
-        if not edges.where("moved").count():
-            return edges.select("doc_id", lower.alias("component_id"))
+        edges = skipped.select(node, F.coalesce(parent, lower))

@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read very long numbers. Like 0, they stand for no character.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{99,}")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|style")
 _LINK_SHARE_OF_MENU = 0.8
 _STORY_SHARE = 0.6
@@ -126,7 +128,7 @@ class _TreeBuilder:
         self._open_tags = Counter()
 
     def add_text(self, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_ENDLESS_NUMBER.sub("&#0", source)) if "&" in source else source
         self._pieces.append(text)
         if trimmed := text.strip():
             self._open[-1].parts.append(trimmed)

@@ -9,8 +9,10 @@
 5. Only what is then still apart from its hub's main component meets the hub's other tiles.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from tillmark.llm.arrays import runs
 from tillmark.llm.columns import row_hash, spare_name, text_or_empty, with_matching
 from tillmark.llm.components import connected_components
 from tillmark.llm.parcels import store_and_release
-from tillmark.llm.prefix_filter import LINKS, SETS, link_sets, prefixed_sets
+from tillmark.llm.prefix_filter import LINKS, PAIRS, SETS, link_sets, pair_sets, prefixed_sets
 from tillmark.llm.recurrence import BUCKET_BYTES, Fingerprints, measure_corpus, report_recurring
 from tillmark.llm.texts import TextBlock, rolling_hashes, split_words, text_blocks, word_windows
 from tillmark.operators.joins import lookup
@@ -31,21 +33,32 @@ from tillmark.workspace import materialize
 _TILE_DOCS = 512
 
 
+class Layout(NamedTuple):
+    """How the work is divided, which changes no result.
+
+    Lists of up to `short_list` documents are counted pair by pair, a tile holds about
+    `tile_tokens` shingles, and a counting bucket those of `bucket_bytes` of text.
+    """
+
+    short_list: int = 32
+    tile_tokens: int = 1 << 19
+    bucket_bytes: int = BUCKET_BYTES
+
+
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, **layout: int
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, layout: Layout = Layout()
 ) -> DataFrame:
     """Add each document's `n_shingles` and `component_id`, the smallest doc_id linked to it.
 
     A document's set is its distinct runs of `width` words, split at ASCII white space with A to Z
     lower-cased, and compared by 64-bit hashes. Two link if their Jaccard similarity is at least
-    `threshold`, ties included, and links are followed any number of times. `layout` is passed to
-    `near_duplicate_components`.
+    `threshold`, ties included, and links are followed any number of times.
 
     A text of fewer words is one shingle, and one of any length is handled whole. A null or empty
     text has no shingles and links with nothing. Rows that share a doc_id each have their own set
     but one component. A row without a doc_id links with nothing and has no component_id.
     """
-    components = near_duplicate_components(docs, width, threshold, **layout)
+    components = near_duplicate_components(docs, width, threshold, layout)
 
     @F.arrow_udf("bigint")
     def count_shingles(texts: pa.Array) -> pa.Array:
@@ -76,39 +89,62 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def near_duplicate_components(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    short_list: int = 32,
-    tile_tokens: int = 1 << 19,
-    bucket_bytes: int = BUCKET_BYTES,
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, layout: Layout = Layout()
 ) -> DataFrame:
-    """The (doc_id, component_id) of each document that is linked to a smaller one.
+    """The (doc_id, component_id) of each document that is linked to a smaller one."""
+    join = _prepare(docs, width, threshold, layout)
+    links = join.verify(_own_tiles(join.members), link_sets, LINKS)
+    components = connected_components(links.union(join.copies))
+
+    crowded = join.members.where(F.col("tiles") > 1)
+    if not crowded.isEmpty():
+        links = join.verify(_stray_tiles(crowded, components, layout.tile_tokens), link_sets, LINKS)
+        if not links.isEmpty():
+            return connected_components(links.union(components))
+    return components
 
-    Lists of up to `short_list` documents are counted pair by pair, a tile holds about
-    `tile_tokens` shingles, and a counting bucket those of `bucket_bytes` of text. These three only
-    divide the work and change no result.
+
+def similar_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, layout: Layout = Layout()
+) -> DataFrame:
+    """The links behind the groups, as (doc_id, other_id, similarity) with the smaller id second.
+
+    Of documents with equal sets, the first stands for all, and the others are paired only with it.
+    Near copies can have far more links than members, so use the groups wherever those will do.
     """
+    join = _prepare(docs, width, threshold, layout)
+    pairs = join.verify(_tile_pairs(join.members), pair_sets, PAIRS)
+    everything = pairs.union(join.copies.withColumn("similarity", F.lit(1.0)))
+    return everything.where(F.col("doc_id") != F.col("other_id")).distinct()
+
+
+class _Join(NamedTuple):
+    """The prefixed sets, each one's link to the first that equals it, and the hubs' members."""
+
+    threshold: Fraction
+    sets: DataFrame
+    copies: DataFrame
+    members: DataFrame
+
+    def verify(self, placed: DataFrame, kernel: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """Bring the sets to the tiles in which they are placed, and store what each tile yields."""
+        threshold, tiles = self.threshold, placed.join(self.sets, "doc_id").groupBy("hub", "tile")
+        return store_and_release(tiles.applyInArrow(lambda tile: kernel(tile, threshold), schema))
+
+
+def _prepare(docs: DataFrame, width: int, threshold: float, layout: Layout) -> _Join:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
+    exact = Fraction(threshold).limit_denominator(10_000)
     sets = report_recurring(
-        measure_corpus(docs, bucket_bytes),
+        measure_corpus(docs, layout.bucket_bytes),
         partial(_shingles, width=width),
-        partial(prefixed_sets, threshold=similarity),
+        partial(prefixed_sets, threshold=exact),
         SETS,
     )
     copies, representatives = _collapse_equal_sets(sets)
-    members = _hub_members(_postings(representatives, similarity), short_list, tile_tokens)
-    links = _verify(_own_tiles(members), sets, similarity)
-    components = connected_components(links.union(copies))
-
-    crowded = members.where(F.col("tiles") > 1)
-    if crowded.count():
-        links = _verify(_stray_tiles(crowded, components, tile_tokens), sets, similarity)
-        if links.count():
-            return connected_components(links.union(components))
-    return components
+    members = _hub_members(_postings(representatives, exact), layout.short_list, layout.tile_tokens)
+    return _Join(exact, sets, copies, members)
 
 
 def _shingles(block: TextBlock, width: int) -> Fingerprints:
@@ -211,14 +247,19 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_tokens: int) ->
     return divided.select("hub", tile.alias("tile"), "doc_id", "label")
 
 
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    """Each member in the union of its tile with every tile of its hub."""
+    own, count = _tile("tiles", 0), F.col("tiles")
+    unions = F.transform(
+        F.sequence(F.lit(0), count - 1),
+        lambda other: F.least(own, other) * count + F.greatest(own, other),
+    )
+    return members.select("hub", F.explode(unions).alias("tile"), "doc_id")
+
+
 def _tiles_for(tile_tokens: int, without: Column | int = 0) -> Column:
     return F.ceil((F.sum("weight") - without) / tile_tokens)
 
 
 def _tile(count: str, draw: int) -> Column:
     return F.pmod(F.xxhash64("hub", "doc_id", F.lit(draw)), F.col(count))
-
-
-def _verify(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    tiles = placed.join(sets, "doc_id").groupBy("hub", "tile")
-    return store_and_release(tiles.applyInArrow(lambda tile: link_sets(tile, threshold), LINKS))

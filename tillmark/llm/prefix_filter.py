@@ -15,6 +15,7 @@ from tillmark.llm.arrays import list_array, offsets_of, owners_of, ranges, runs
 
 SETS = "doc_id bigint, size int, level int, prefix int, tokens array<bigint>"
 LINKS = "doc_id bigint, other_id bigint"
+PAIRS = f"{LINKS}, similarity double"
 
 MAX_LEVEL = 8
 # Counting one shared prefix token moves about as many bytes as verifying this many tokens.
@@ -65,18 +66,13 @@ def choose_levels(
 def link_sets(sets: pa.Table, threshold: Fraction) -> pa.Table:
     """Join a bounded number of sets, and link each `label` to the smallest one that it reaches.
 
-    A pair is verified only if its prefixes match often enough, and only while its two labels are
-    not yet connected. So a group of near copies yields one link per member, not one per pair.
+    A pair is looked at only while its two labels are not yet connected. So a group of near copies
+    yields one link per member, not one per pair.
     """
-    size, level, prefix, given = (sets[c].to_numpy() for c in ("size", "level", "prefix", "label"))
-    prefixes, members = _bit_sets(sets["tokens"].combine_chunks(), prefix)
+    tile, given = _Tile(sets, threshold), sets["label"].to_numpy()
     labels = given.copy()
     for row in range(1, len(labels)):
-        others = np.flatnonzero(labels[:row] != labels[row])
-        others = others[_common(prefixes, others, row) >= np.minimum(level[others], level[row])]
-        common = _common(members, others, row)
-        union = size[others] - common + size[row]
-        similar = others[common * threshold.denominator >= union * threshold.numerator]
+        similar, _ = tile.similar_to(row, np.flatnonzero(labels[:row] != labels[row]))
         if len(similar):
             joined = np.append(labels[similar], labels[row])
             labels[np.isin(labels, joined)] = joined.min()
@@ -84,11 +80,37 @@ def link_sets(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": given[moved], "other_id": labels[moved]})
 
 
-def _bit_sets(tokens: pa.ListArray, prefix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The prefixes and the whole sets as rows of bits."""
-    counts, flat = tokens.value_lengths().to_numpy(), tokens.flatten().to_numpy()
-    leading = ranges(offsets_of(counts)[:-1], prefix)
-    return _bit_rows(flat[leading], prefix), _bit_rows(flat, counts)
+def pair_sets(sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """Join a bounded number of sets, and give the pairs that reach the threshold."""
+    tile, ids = _Tile(sets, threshold), sets["doc_id"].to_numpy()
+    partners, scores = zip(*(tile.similar_to(row, np.arange(row)) for row in range(len(ids))))
+    own, other = np.repeat(ids, list(map(len, partners))), ids[np.concatenate(partners)]
+    ends = np.sort([own, other], axis=0)
+    return pa.table({"doc_id": ends[1], "other_id": ends[0], "similarity": np.concatenate(scores)})
+
+
+class _Tile:
+    """Some sets and their prefixes, as rows of bits."""
+
+    def __init__(self, sets: pa.Table, threshold: Fraction):
+        tokens, prefix = sets["tokens"].combine_chunks(), sets["prefix"].to_numpy()
+        counts, flat = tokens.value_lengths().to_numpy(), tokens.flatten().to_numpy()
+        self._prefixes = _bit_rows(flat[ranges(offsets_of(counts)[:-1], prefix)], prefix)
+        self._sets = _bit_rows(flat, counts)
+        self._sizes, self._levels = sets["size"].to_numpy(), sets["level"].to_numpy()
+        self._above, self._below = threshold.as_integer_ratio()
+
+    def similar_to(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the other rows that reach the threshold, and their similarities.
+
+        Only the ones whose prefix matches often enough are verified on the whole sets.
+        """
+        needed = np.minimum(self._levels[others], self._levels[row])
+        candidates = others[_common(self._prefixes, others, row) >= needed]
+        common = _common(self._sets, candidates, row)
+        union = self._sizes[candidates] - common + self._sizes[row]
+        similar = common * self._below >= union * self._above
+        return candidates[similar], (common / union)[similar]
 
 
 def _bit_rows(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:

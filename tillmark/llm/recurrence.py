@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tillmark.llm.arrays import runs, scramble
 from tillmark.llm.columns import text_or_empty
 from tillmark.llm.parcels import PARCELS, Packing, per_bucket, store_and_release
-from tillmark.llm.texts import TextBlock, text_blocks
+from tillmark.llm.texts import BLOCK_BYTES, TextBlock, text_blocks
 from tillmark.session import shuffle_partitions
 
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 2 * BLOCK_BYTES
 
 _SENT = np.dtype(
     [
@@ -64,10 +64,11 @@ class Corpus(NamedTuple):
     texts: DataFrame
     keys: dict[str, Column]
     buckets: int
+    block_bytes: int
 
 
 def measure_corpus(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Corpus:
-    """Plan one bucket per `bucket_bytes` of text, and equally many for each task."""
+    """Plan a bucket and two blocks per `bucket_bytes` of text, with as many for each task."""
     doc_id, text = F.col("doc_id").cast("long"), text_or_empty()
     identified = docs.where(doc_id.isNotNull())
     totals = F.sum(F.octet_length(text)), F.count("*"), F.count_distinct(doc_id)
@@ -76,7 +77,7 @@ def measure_corpus(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Corpus:
     tasks = shuffle_partitions(docs.sparkSession)
     texts = identified.select(*(key.alias(name) for name, key in keys.items()), text.alias("text"))
     buckets = tasks * math.ceil((size or 1) / bucket_bytes / tasks)
-    return Corpus(texts if rows == ids else texts.distinct(), keys, buckets)
+    return Corpus(texts if rows == ids else texts.distinct(), keys, buckets, bucket_bytes // 2)
 
 
 def report_recurring(
@@ -91,10 +92,11 @@ def report_recurring(
     `variant`, `key` and `note`, and the corpus-wide `occurrences` and `first_doc_id`.
     """
     sent, answered = Packing(_SENT, corpus.buckets), Packing(_ANSWERED, corpus.buckets)
+    block_bytes = corpus.block_bytes
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in text_blocks(batch["text"]):
+            for rows, block in text_blocks(batch["text"], block_bytes):
                 records = _sum_up_block(batch[rows], fingerprint(block), sent.buckets)
                 yield from sent.pack(records).to_batches()
 

@@ -37,7 +37,6 @@ from tillmark.llm.suffix_sort import sort_suffixes
 from tillmark.llm.texts import TextBlock, text_blocks
 
 _SUFFIXES_AT_ONCE = 1 << 16
-_EXCERPT_BLOCK_BYTES = 2 << 20
 _PLACE = [("doc_id", "i8"), ("variant", "i4"), ("bucket", "u4"), ("start", "i4")]
 _REPEAT = np.dtype([*_PLACE, ("n_strings", "i4")])
 
@@ -104,10 +103,12 @@ def _suspect_starts(recurring: np.ndarray, length: int, hot_anchor: int) -> pa.T
 def _repeated_spans(corpus: Corpus, suspects: DataFrame, length: int) -> DataFrame:
     segments = Packing(_segment_type(length), corpus.buckets)
     repeats = Packing(_REPEAT, corpus.buckets)
+    # Segments overlap, so they take more memory than fingerprints do.
+    block_bytes = corpus.block_bytes // 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, block in text_blocks(batch["text"], _EXCERPT_BLOCK_BYTES):
+            for rows, block in text_blocks(batch["text"], block_bytes):
                 records = _suspect_segments(batch[rows], block, length)
                 records["bucket"] = records["anchor"] % segments.buckets
                 yield from segments.pack(records).to_batches()
