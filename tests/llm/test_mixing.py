@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import physical_plan
 from tests.llm.corpora import documents, outcome
+from tillmark.llm import queries
 from tillmark.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 
 WEIGHTS = "source string, weight double"
@@ -63,3 +65,9 @@ def test_rounding_favours_neither_long_nor_short_documents(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert outcome(mix_sources(docs, cyclic_weights(docs, (1,))), "copies") == Counter()
+
+
+def test_the_rows_are_shuffled_once(spark, small_dir, as_at_scale):
+    docs = queries.read(spark, small_dir, "documents")
+    plan = physical_plan(mix_sources(docs, docs.select("source", F.lit(1).alias("weight"))))
+    assert sum(") Exchange" in node and "text#" in node for node in plan.split("\n\n")) == 1

@@ -167,7 +167,9 @@ def _share_among_rows(docs: DataFrame, unit: Column, decided: DataFrame) -> Data
     key, facts = spare_name(docs, "unit"), spare_name(docs, "facts")
     values = F.struct("size", "source_size", "target", "rows", "total")
     packed = decided.select(F.col("unit").alias(key), values.alias(facts))
-    joined, fact = docs.withColumn(key, unit).join(packed, key), F.col(facts)
+    # With keys of one type on both sides, the window can reuse the join's shuffle.
+    keyed = docs.withColumn(key, unit.cast(packed.schema[key].dataType))
+    joined, fact = keyed.join(packed, key), F.col(facts)
     turn = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs.drop("text"))))
     copies = F.floor((fact["total"] + fact["rows"] - turn) / fact["rows"])
     results = {name: fact[name] for name in ("size", "source_size", "target")}
