@@ -141,6 +141,7 @@ def _prepare(docs: DataFrame, width: int, threshold: float, layout: Layout) -> _
         partial(_shingles, width=width),
         partial(prefixed_sets, threshold=exact),
         SETS,
+        signed=True,
     )
     copies, representatives = _collapse_equal_sets(sets)
     members = _hub_members(_postings(representatives, exact), layout.short_list, layout.tile_tokens)
@@ -161,8 +162,8 @@ def _shingles(block: TextBlock, width: int) -> Fingerprints:
 def _collapse_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from the documents to the first with an equal set, and the sets that remain."""
     # A set with a token of its own equals no other.
-    owner = F.when(F.size("tokens") < F.col("size"), F.col("doc_id"))
-    digest = F.struct(*(F.xxhash64(F.lit(half), "tokens", owner).alias(half) for half in "ab"))
+    owner = F.when(F.col("shared") < F.col("size"), F.col("doc_id"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "bundles", owner).alias(half) for half in "ab"))
     digested = sets.withColumn("digest", digest)
     digests = materialize(digested.select("doc_id", "digest"))
     firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("other_id")))
@@ -171,23 +172,19 @@ def _collapse_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix tokens that can lead to a link, each with its list's `length` and `hub`."""
-    spread = sets.select(
-        "doc_id",
-        "size",
-        "level",
-        F.size("tokens").alias("shared"),
-        F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("position", "token"),
-    )
+    """The prefix bundles that can lead to a link, each with its list's `length` and `hub`."""
+    position, prefix = F.col("position"), F.col("prefix")
+    bundles = sets.select("*", F.inline("bundles")).where(position < prefix)
     # If a token is among a pair's first `level` matches, the pair can share no more than this.
-    reach = F.col("shared") - F.col("position") + F.col("level") - 1
-    postings = spread.select("token", "doc_id", "size", "level", reach.cast("long").alias("reach"))
-    lists = postings.groupBy("token").agg(
+    reach = (F.col("shared") - position + F.col("level") - 1).alias("reach")
+    tokens = F.least("tokens", prefix - position).alias("tokens")
+    postings = bundles.select("signature", "doc_id", "size", "level", tokens, reach)
+    lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"),
         F.min("doc_id").alias("hub"),
         F.min("size").cast("long").alias("smallest"),
     )
-    listed = lookup(postings, store_and_release(lists.where(F.col("length") > 1)), "token", "inner")
+    listed = lookup(postings, materialize(lists.where(F.col("length") > 1)), "signature", "inner")
     above, below = threshold.as_integer_ratio()
     needed = (F.col("size") + F.col("smallest")) * above
     return store_and_release(listed.where(F.col("reach") * (above + below) >= needed))
@@ -206,17 +203,20 @@ def _hub_members(postings: DataFrame, short_list: int, tile_tokens: int) -> Data
 
 
 def _candidate_pairs(postings: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share as many of these lists as the lower of their levels."""
-    holders = F.sort_array(F.collect_list(F.struct("doc_id", "size", "level"))).alias("holders")
-    # Near copies share many tokens, so equal lists are expanded once and weigh more.
-    lists = postings.groupBy("token").agg(holders).groupBy("holders").count()
-    hub = F.col("holders")[0]["doc_id"]
+    """The pairs (a, b) that share as many tokens of these lists as the lower of their levels."""
+    holder = F.struct(F.struct("doc_id", "size", "level").alias("doc"), "tokens")
+    hub = F.col("holders")[0]["doc"]["doc_id"]
     later = F.slice("holders", F.col("place") + 2, F.size("holders"))
     return (
-        lists.select("*", F.posexplode("holders").alias("place", "a"))
-        .select("count", "a", hub.alias("hub"), F.explode(later).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("matches"), F.min("hub").alias("hub"))
+        postings.groupBy("signature")
+        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+        .select("holders", F.posexplode("holders").alias("place", "first"))
+        .select("first", hub.alias("hub"), F.explode(later).alias("second"))
+        .groupBy(F.col("first.doc").alias("a"), F.col("second.doc").alias("b"))
+        .agg(
+            F.sum(F.least("first.tokens", "second.tokens")).alias("matches"),
+            F.min("hub").alias("hub"),
+        )
         .where(F.col("matches") >= F.least("a.level", "b.level"))
     )
 

@@ -4,6 +4,9 @@ Order all tokens, rarest first. If two sets of n and m tokens share at least t,
 n - t + k and m - t + k tokens share at least k. A longer prefix costs more look-ups but demands
 more matches, which leaves fewer pairs to verify. Each document picks its own k, its `level`, and
 a pair has to match on the smaller of its two levels.
+
+Tokens with the same holders are interchangeable, so they stand together as one bundle. A near copy's
+hundreds of shingles are then a few bundles, each named by the signature of its holders.
 """
 
 from fractions import Fraction
@@ -11,9 +14,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tillmark.llm.arrays import list_array, offsets_of, owners_of, ranges, runs
+from tillmark.llm.arrays import list_array, offsets_of, owners_of, ranges, runs, struct_array
 
-SETS = "doc_id bigint, size int, level int, prefix int, tokens array<bigint>"
+SETS = """
+    doc_id bigint, size int, shared int, level int, prefix int,
+    bundles array<struct<signature: bigint, position: bigint, tokens: bigint>>
+"""
 LINKS = "doc_id bigint, other_id bigint"
 PAIRS = f"{LINKS}, similarity double"
 
@@ -23,7 +29,7 @@ _MATCH_COST = 16
 
 
 def prefixed_sets(shared: np.ndarray, threshold: Fraction) -> pa.Table:
-    """Each document's shared tokens, rarest first, and how many of them its prefix takes.
+    """Each document's shared tokens in bundles, rarest first, and how many its prefix takes.
 
     `shared` has a record per token that another document has too, with the set's size as its
     note. The tokens that no one shares would stand first and match nothing, so they only shorten
@@ -36,14 +42,20 @@ def prefixed_sets(shared: np.ndarray, threshold: Fraction) -> pa.Table:
     docs, shared = shared.take(starts[possible]), shared.compress(np.repeat(possible, counts))
     counts, overlap = counts[possible], overlap[possible]
 
-    order = np.lexsort((shared["key"], owners_of(counts) << 40 | shared["occurrences"]))
+    doc = owners_of(counts)
+    order = np.lexsort((shared["signature"], doc << 40 | shared["occurrences"]))
     level = choose_levels(shared["occurrences"][order], counts, overlap, docs["note"])
-    numbers = {"size": docs["note"], "level": level, "prefix": counts - overlap + level}
+    signatures = shared["signature"][order].view(np.int64)
+    starts, tokens = runs(doc, signatures)
+    position = starts - offsets_of(counts)[doc[starts]]
+    bundles = struct_array(signature=signatures[starts], position=position, tokens=tokens)
+    prefix = counts - overlap + level
+    numbers = {"size": docs["note"], "shared": counts, "level": level, "prefix": prefix}
     return pa.table(
         {
             "doc_id": docs["doc_id"].copy(),
             **{name: values.astype(np.int32) for name, values in numbers.items()},
-            "tokens": list_array(counts, shared["key"][order].view(np.int64)),
+            "bundles": list_array(np.bincount(doc[starts]), bundles),
         }
     )
 
@@ -93,8 +105,9 @@ class _Tile:
     """Some sets and their prefixes, as rows of bits."""
 
     def __init__(self, sets: pa.Table, threshold: Fraction):
-        tokens, prefix = sets["tokens"].combine_chunks(), sets["prefix"].to_numpy()
-        counts, flat = tokens.value_lengths().to_numpy(), tokens.flatten().to_numpy()
+        counts, prefix = sets["shared"].to_numpy(), sets["prefix"].to_numpy()
+        bundles = sets["bundles"].combine_chunks().flatten()
+        flat = ranges(bundles.field("signature").to_numpy(), bundles.field("tokens").to_numpy())
         self._prefixes = _bit_rows(flat[ranges(offsets_of(counts)[:-1], prefix)], prefix)
         self._sets = _bit_rows(flat, counts)
         self._sizes, self._levels = sets["size"].to_numpy(), sets["level"].to_numpy()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import runs, scramble
+from tillmark.llm.arrays import offsets_of, runs, scramble
 from tillmark.llm.columns import text_or_empty
 from tillmark.llm.parcels import PARCELS, Packing, per_bucket, store_and_release
 from tillmark.llm.texts import BLOCK_BYTES, TextBlock, text_blocks
@@ -26,20 +26,17 @@ from tillmark.session import shuffle_partitions
 
 BUCKET_BYTES = 2 * BLOCK_BYTES
 
-_SENT = np.dtype(
-    [
-        ("key", "u8"),
-        ("doc_id", "i8"),
-        ("note", "i8"),
-        ("variant", "i4"),
-        ("bucket", "u4"),
-        ("key_bucket", "u4"),
-        ("home", "u4"),
-        ("in_block", "u4"),
-        ("in_several", "?"),
-    ]
-)
-_ANSWERED = np.dtype(_SENT.descr[:6] + [("occurrences", "i8"), ("first_doc_id", "i8")])
+_OCCURRENCE = [
+    ("key", "u8"),
+    ("doc_id", "i8"),
+    ("note", "i8"),
+    ("variant", "i4"),
+    ("bucket", "u4"),
+    ("key_bucket", "u4"),
+]
+_SENT = [*_OCCURRENCE, ("home", "u4"), ("in_block", "u4"), ("in_several", "?")]
+_ANSWERED = [*_OCCURRENCE, ("occurrences", "i8"), ("first_doc_id", "i8")]
+_SIGNATURE = ("signature", "u8")
 
 
 class Fingerprints(NamedTuple):
@@ -85,32 +82,40 @@ def report_recurring(
     fingerprint: Callable[[TextBlock], Fingerprints],
     report: Callable[[np.ndarray], pa.Table],
     schema: str,
+    signed: bool = False,
 ) -> DataFrame:
     """Store what `report` makes of the fingerprints that occur under more than one doc_id.
 
     It gets all such occurrences of some documents at once, unordered, with the fields `doc_id`,
-    `variant`, `key` and `note`, and the corpus-wide `occurrences` and `first_doc_id`.
+    `variant`, `key` and `note`, and the corpus-wide `occurrences` and `first_doc_id`. If `signed`,
+    they also have a `signature`, which is equal for fingerprints with the same holders.
     """
-    sent, answered = Packing(_SENT, corpus.buckets), Packing(_ANSWERED, corpus.buckets)
+    sent, answered = (
+        Packing(np.dtype(fields + [_SIGNATURE] * signed), corpus.buckets)
+        for fields in (_SENT, _ANSWERED)
+    )
     block_bytes = corpus.block_bytes
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, block in text_blocks(batch["text"], block_bytes):
-                records = _sum_up_block(batch[rows], fingerprint(block), sent.buckets)
+                records = _sum_up_block(batch[rows], fingerprint(block), sent)
                 yield from sent.pack(records).to_batches()
 
+    def answer(records: np.ndarray) -> pa.Table:
+        return answered.pack(_answer(records, answered.record))
+
     # Sorted, a task that is run again forms the same blocks, and leaders have the smallest ids.
     parcels = corpus.texts.sortWithinPartitions("doc_id", "variant").mapInArrow(send, PARCELS)
-    answers = per_bucket(parcels, sent, lambda records: answered.pack(_answer(records)), PARCELS)
+    answers = per_bucket(parcels, sent, answer, PARCELS)
     reports = per_bucket(answers, answered, lambda records: report(_follow(records)), schema)
     return store_and_release(reports)
 
 
-def _sum_up_block(docs: pa.RecordBatch, found: Fingerprints, buckets: int) -> np.ndarray:
-    doc_ids = docs["doc_id"].to_numpy()
+def _sum_up_block(docs: pa.RecordBatch, found: Fingerprints, sent: Packing) -> np.ndarray:
+    doc_ids, buckets = docs["doc_id"].to_numpy(), sent.buckets
     holders, key_buckets = doc_ids[found.text], found.route % np.uint64(buckets)
-    records = np.zeros(len(found.key), _SENT)
+    records = np.zeros(len(found.key), sent.record)
     records["key"], records["note"], records["key_bucket"] = found.key, found.note, key_buckets
     records["doc_id"], records["variant"] = holders, docs["variant"].to_numpy()[found.text]
     records["bucket"] = records["home"] = scramble(doc_ids[:1])[0] % np.uint64(buckets)
@@ -121,10 +126,19 @@ def _sum_up_block(docs: pa.RecordBatch, found: Fingerprints, buckets: int) -> np
     records["bucket"][leaders] = key_buckets[leaders]
     records["in_block"][leaders] = lengths
     records["in_several"][leaders] = holders[leaders] != holders[last]
+    if "signature" in records.dtype.names:
+        # A leader takes only its followers' marks along. Most have none, which compresses away.
+        marks = _marks(doc_ids, docs["variant"].to_numpy())[found.text]
+        records["signature"][leaders] = np.add.reduceat(marks[order], starts) - marks[leaders]
     return records
 
 
-def _answer(records: np.ndarray) -> np.ndarray:
+def _marks(doc_ids: np.ndarray, variants: np.ndarray) -> np.ndarray:
+    """What each holder adds to a signature."""
+    return scramble(scramble(variants.astype(np.int64) + (1 << 32)) + doc_ids.astype(np.uint64))
+
+
+def _answer(records: np.ndarray, answered: np.dtype) -> np.ndarray:
     leading = records["in_block"] > 0
     order = np.flatnonzero(leading)[np.argsort(records["key"][leading])]
     starts, lengths = runs(records["key"][order])
@@ -134,14 +148,22 @@ def _answer(records: np.ndarray) -> np.ndarray:
     recurs = np.logical_or.reduceat(records["in_several"][order], starts)
     recurs |= first != np.maximum.reduceat(holders, starts)
 
-    leaders = order[np.repeat(recurs, lengths)]
-    kept = records.take(np.concatenate([leaders, np.flatnonzero(~leading)]))
-    answers = np.zeros(len(kept), _ANSWERED)
+    leaders, lengths = order[np.repeat(recurs, lengths)], lengths[recurs]
+    facts = {"occurrences": totals[recurs], "first_doc_id": first[recurs]}
+    if "signature" in answered.names:
+        marks = _marks(records["doc_id"][leaders], records["variant"][leaders])
+        marks += records["signature"][leaders]
+        facts["signature"] = np.add.reduceat(marks, offsets_of(lengths)[:-1])
+
+    # Back in their order of arrival, a document's answers lie together and compress well.
+    arrival = np.argsort(leaders)
+    kept = records.take(np.concatenate([leaders[arrival], np.flatnonzero(~leading)]))
+    answers = np.zeros(len(kept), answered)
     for field in ("key", "doc_id", "note", "variant", "key_bucket"):
         answers[field] = kept[field]
     answers["bucket"] = kept["home"]
-    answers["occurrences"][: len(leaders)] = np.repeat(totals[recurs], lengths[recurs])
-    answers["first_doc_id"][: len(leaders)] = np.repeat(first[recurs], lengths[recurs])
+    for field, values in facts.items():
+        answers[field][: len(leaders)] = np.repeat(values, lengths)[arrival]
     return answers
 
 
@@ -152,6 +174,6 @@ def _follow(records: np.ndarray) -> np.ndarray:
     answered = np.where(records["occurrences"][order] > 0, order, -1)
     leaders = np.repeat(np.maximum.reduceat(answered, starts), lengths)
     recurring = records.take(order[leaders >= 0])
-    for field in ("occurrences", "first_doc_id"):
+    for field in records.dtype.names[len(_OCCURRENCE) :]:
         recurring[field] = records[field][leaders[leaders >= 0]]
     return recurring
