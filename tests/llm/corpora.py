@@ -12,7 +12,7 @@ SYLLABLES = "ba ce di fo gu la mé no pi ru sa tö vi zo".split()
 FUNCTION_WORDS = "the of and to in is".split()
 
 # Names that the operators use for their own working columns.
-WORKING_NAMES = "_key _fact _facts _record _unit _turn _host _place count variant label".split()
+WORKING_NAMES = "_key _fact _facts _record _unit _turn _salt _place count variant label".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

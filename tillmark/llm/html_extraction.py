@@ -32,12 +32,12 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     whose url is null or has no host has no template. Each row is handled on its own, so null and
     repeated page ids make no difference.
     """
-    host, template = spare_name(pages, "host"), spare_name(pages, "template")
     templates = site_templates(pages) if templates is None else templates
-    per_host = templates.select(F.col("host").alias(host), F.col("subtrees").alias(template))
-    joined = lookup(pages.withColumn(host, host_of(F.col("url"))), per_host, host)
+    hosted = pages.select(host_of(F.col("url")).alias("host"), F.struct("*").alias("page"))
+    template = spare_name(pages, "template")
+    joined = lookup(hosted, templates, "host").select("page.*", F.col("subtrees").alias(template))
     extract = F.arrow_udf(_extract, "text string, n_template int")
-    return with_fields(joined, extract(text_or_empty("html"), template)).drop(host, template)
+    return with_fields(joined, extract(text_or_empty("html"), template)).drop(template)
 
 
 def site_templates(
