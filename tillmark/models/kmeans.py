@@ -2,7 +2,7 @@
 
 MLlib fits one start at a time, with a Spark job per iteration, so ten starts for nine values of k
 read the points thousands of times. Here one k-means|| seeding (Bahmani et al., 2012) serves all of
-them: a few passes draw candidates from all points, favouring those far from the earlier ones, and
+them: two passes draw candidates from all points, favouring those far from the earlier ones, and
 one more weighs them. Every start clusters the weighted candidates. Lloyd's iterations on all the
 points then finish all starts together. The method is the same for any number of points.
 """
@@ -26,8 +26,8 @@ from tillmark.models.centres import (
 from tillmark.session import shuffle_partitions
 from tillmark.workspace import materialize
 
-_SEEDING_PASSES = 3
-_CANDIDATES_PER_PASS = 512
+_SEEDING_PASSES = 2
+_CANDIDATES_PER_PASS = 1024
 # A start has converged once moving its centres would lower its cost by less than this fraction.
 _TOLERANCE = 2e-4
 # Squared distances below this are rounding error between equal points.
