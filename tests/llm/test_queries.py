@@ -1,15 +1,16 @@
-"""The reports on the sample corpus, against the brute-force versions."""
+"""The reports on the sample corpus, against their SQL or a brute-force version."""
 
 import zlib
 from collections import Counter
 from hashlib import sha256
+from importlib.resources import files
 
 import pytest
 
-from tests.llm.test_decontamination import findings_by_brute_force
-from tests.llm.test_jaccard_join import groups_by_brute_force
+from tests.comparison import assert_matches_sql
 from tests.llm.test_quality_rules import counts_by_brute_force
 from tests.llm.test_repeat_removal import repeats_by_brute_force
+from tillmark import llm
 from tillmark.llm import queries
 
 
@@ -24,9 +25,12 @@ def test_rule_counts(spark, small_dir, rows):
     assert set(row[6:8] for row in found) == {(False, True), (False, False), (True, False)}
 
 
-def test_near_duplicates(spark, small_dir, rows):
-    found = Counter(map(tuple, queries.near_duplicates(spark, small_dir).collect()))
-    assert found == groups_by_brute_force(rows)
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicates, queries.contamination, queries.repeated_windows]
+)
+def test_report_matches_its_statement(spark, medium_dir, query):
+    statement = (files(llm) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+    assert_matches_sql(query(spark, medium_dir), medium_dir, statement)
 
 
 def test_shards(spark, small_dir, rows):
@@ -36,24 +40,8 @@ def test_shards(spark, small_dir, rows):
     assert sorted(8 * row.slot + row.shard for row in found) == list(range(len(rows)))
 
 
-def test_contamination(spark, small_dir, rows):
-    items = queries.read(spark, small_dir, "benchmark").select("item_id", "text").collect()
-    assert sorted(queries.contamination(spark, small_dir).collect()) == [
-        (*counts, len(ids), sha256(",".join(ids).encode()).hexdigest(), contaminated)
-        for *counts, ids, contaminated, _ in findings_by_brute_force(rows, items)
-    ]
-
-
 def test_repeated_bytes(spark, small_dir, rows):
     assert sorted(queries.repeated_bytes(spark, small_dir).collect()) == [
         (doc_id, size, removed, len(spans), sha256(bytes(kept)).hexdigest())
         for doc_id, _, size, removed, spans, kept in repeats_by_brute_force(rows, bytes, 50)
     ]
-
-
-def test_repeated_windows(spark, small_dir, rows):
-    expected = repeats_by_brute_force(rows, lambda data: tuple(data.split()), 13)
-    assert sorted(queries.repeated_windows(spark, small_dir).collect()) == [
-        (doc_id, size, removed, sha256(b" ".join(kept)).hexdigest())
-        for doc_id, _, size, removed, _, kept in expected
-    ]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.columns import let, quotient, row_hash
 from tillmark.llm.numbering import with_row_numbers
-from tillmark.sources.tables import write_parquet
 
 _FEISTEL_STEPS = 8
 # A walk only passes the surplus values, of which there are fewer than sqrt(size). It cannot be this
@@ -68,10 +67,10 @@ def permute(number: Column, size: int, seed: int = 0) -> Column:
     return let(encipher(number.cast("long")), lambda first: in_range_or(first, walk(first)))
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+def write_shards(sharded: DataFrame, path: str) -> None:
     """Store one folder per shard, whose files in name order hold its rows in slot order.
 
-    Shards are cut into ranges of slots, so many tasks write each of them.
+    Shards are cut into ranges of slots, so many tasks write each of them. `path` must be new.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    return write_parquet(ordered, path, partition_by=["shard"])
+    ordered.write.partitionBy("shard").parquet(path)
