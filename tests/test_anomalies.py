@@ -143,7 +143,10 @@ def test_a_saved_detector_finds_later_spikes_without_the_history(spark, tmp_path
     rows[-5] = (1, days[-5], 5000, 400)
     whole = write_folder(tmp_path / "whole", fact_sales=records(columns, *rows))
     recent = write_folder(tmp_path / "recent", fact_sales=records(columns, *rows[-92:]))
-    first, again = (anomalies.screen_new_days(spark, d, tmp_path / "out") for d in (whole, recent))
+    first, again = (
+        anomalies.screen_new_days(spark, folder, tmp_path / "out", "2024-09-30")
+        for folder in (whole, recent)
+    )
     flagged = column(first.where("is_anomaly"), "sale_date", "score")
     assert first.count() == 92 and flagged[0] == days[-5] and len(flagged) < 12
     assert_same_rows(again.collect(), first.collect())
