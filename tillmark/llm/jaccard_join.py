@@ -119,16 +119,15 @@ def similar_pairs(
 
 
 class _Join(NamedTuple):
-    """The prefixed sets, each one's link to the first that equals it, and the hubs' members."""
+    """Each set's link to the first that equals it, and the hubs' members with their sets."""
 
     threshold: Fraction
-    sets: DataFrame
     copies: DataFrame
     members: DataFrame
 
     def verify(self, placed: DataFrame, kernel: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Bring the sets to the tiles in which they are placed, and store what each tile yields."""
-        threshold, tiles = self.threshold, placed.join(self.sets, "doc_id").groupBy("hub", "tile")
+        """Bring members together by hub and tile, and store what the kernel makes of each."""
+        threshold, tiles = self.threshold, placed.groupBy("hub", "tile")
         return store_and_release(tiles.applyInArrow(lambda tile: kernel(tile, threshold), schema))
 
 
@@ -145,7 +144,7 @@ def _prepare(docs: DataFrame, width: int, threshold: float, layout: Layout) -> _
     )
     copies, representatives = _collapse_equal_sets(sets)
     members = _hub_members(_postings(representatives, exact), layout.short_list, layout.tile_tokens)
-    return _Join(exact, sets, copies, members)
+    return _Join(exact, copies, store_and_release(members.join(sets, "doc_id")))
 
 
 def _shingles(block: TextBlock, width: int) -> Fingerprints:
@@ -163,7 +162,8 @@ def _collapse_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from the documents to the first with an equal set, and the sets that remain."""
     # A set with a token of its own equals no other.
     owner = F.when(F.col("shared") < F.col("size"), F.col("doc_id"))
-    digest = F.struct(*(F.xxhash64(F.lit(half), "bundles", owner).alias(half) for half in "ab"))
+    content = "signatures", "ends", owner
+    digest = F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in "ab"))
     digested = sets.withColumn("digest", digest)
     digests = materialize(digested.select("doc_id", "digest"))
     firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("other_id")))
@@ -173,11 +173,13 @@ def _collapse_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix bundles that can lead to a link, each with its list's `length` and `hub`."""
-    position, prefix = F.col("position"), F.col("prefix")
-    bundles = sets.select("*", F.inline("bundles")).where(position < prefix)
+    place, prefix = F.col("place"), F.col("prefix")
+    position = F.coalesce(F.get("ends", place - 1), F.lit(0)).cast("long")
+    spread = sets.select("*", F.posexplode("signatures").alias("place", "signature"))
+    bundles = spread.where(position < prefix)
     # If a token is among a pair's first `level` matches, the pair can share no more than this.
     reach = (F.col("shared") - position + F.col("level") - 1).alias("reach")
-    tokens = F.least("tokens", prefix - position).alias("tokens")
+    tokens = (F.least(F.get("ends", place), prefix) - position).alias("tokens")
     postings = bundles.select("signature", "doc_id", "size", "level", tokens, reach)
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"),
@@ -224,7 +226,7 @@ def _candidate_pairs(postings: DataFrame) -> DataFrame:
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Each member in two tiles of its hub, so that the links of the tiles interlock."""
     tile = F.explode(F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1))))
-    return members.select("hub", tile.alias("tile"), "doc_id", F.col("doc_id").alias("label"))
+    return members.select("*", tile.alias("tile"), F.col("doc_id").alias("label"))
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame, tile_tokens: int) -> DataFrame:
@@ -243,8 +245,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame, tile_tokens: int) ->
     own_column = F.sequence(_tile("tiles", 3), F.col("stray_tiles") * columns - 1, columns)
     own_row = F.sequence(row_start, row_start + columns - 1)
     tiles = F.when(F.col("label") != F.col("main"), F.array_union(own_column, own_row))
-    tile = F.explode(tiles.otherwise(own_column))
-    return divided.select("hub", tile.alias("tile"), "doc_id", "label")
+    return divided.withColumn("tile", F.explode(tiles.otherwise(own_column)))
 
 
 def _tile_pairs(members: DataFrame) -> DataFrame:
@@ -254,7 +255,7 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), count - 1),
         lambda other: F.least(own, other) * count + F.greatest(own, other),
     )
-    return members.select("hub", F.explode(unions).alias("tile"), "doc_id")
+    return members.withColumn("tile", F.explode(unions))
 
 
 def _tiles_for(tile_tokens: int, without: Column | int = 0) -> Column:

@@ -5,8 +5,8 @@ n - t + k and m - t + k tokens share at least k. A longer prefix costs more look
 more matches, which leaves fewer pairs to verify. Each document picks its own k, its `level`, and
 a pair has to match on the smaller of its two levels.
 
-Tokens with the same holders are interchangeable, so they stand together as one bundle. A near copy's
-hundreds of shingles are then a few bundles, each named by the signature of its holders.
+Tokens with the same holders are interchangeable, so they stand together as one bundle. A near
+copy's hundreds of shingles are then a few bundles, each named by the signature of its holders.
 """
 
 from fractions import Fraction
@@ -14,11 +14,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from tillmark.llm.arrays import list_array, offsets_of, owners_of, ranges, runs, struct_array
+from tillmark.llm.arrays import list_array, offsets_of, owners_of, ranges, runs
 
+# A bundle ends after so many of the `shared` tokens, and the prefix likewise.
 SETS = """
     doc_id bigint, size int, shared int, level int, prefix int,
-    bundles array<struct<signature: bigint, position: bigint, tokens: bigint>>
+    signatures array<bigint>, ends array<int>
 """
 LINKS = "doc_id bigint, other_id bigint"
 PAIRS = f"{LINKS}, similarity double"
@@ -47,15 +48,15 @@ def prefixed_sets(shared: np.ndarray, threshold: Fraction) -> pa.Table:
     level = choose_levels(shared["occurrences"][order], counts, overlap, docs["note"])
     signatures = shared["signature"][order].view(np.int64)
     starts, tokens = runs(doc, signatures)
-    position = starts - offsets_of(counts)[doc[starts]]
-    bundles = struct_array(signature=signatures[starts], position=position, tokens=tokens)
+    bundles, ends = np.bincount(doc[starts]), starts + tokens - offsets_of(counts)[doc[starts]]
     prefix = counts - overlap + level
     numbers = {"size": docs["note"], "shared": counts, "level": level, "prefix": prefix}
     return pa.table(
         {
             "doc_id": docs["doc_id"].copy(),
             **{name: values.astype(np.int32) for name, values in numbers.items()},
-            "bundles": list_array(np.bincount(doc[starts]), bundles),
+            "signatures": list_array(bundles, signatures[starts]),
+            "ends": list_array(bundles, ends.astype(np.int32)),
         }
     )
 
@@ -106,8 +107,10 @@ class _Tile:
 
     def __init__(self, sets: pa.Table, threshold: Fraction):
         counts, prefix = sets["shared"].to_numpy(), sets["prefix"].to_numpy()
-        bundles = sets["bundles"].combine_chunks().flatten()
-        flat = ranges(bundles.field("signature").to_numpy(), bundles.field("tokens").to_numpy())
+        signatures, ends = (sets[name].combine_chunks() for name in ("signatures", "ends"))
+        row_starts = np.repeat(offsets_of(counts)[:-1], ends.value_lengths())
+        tokens = np.diff(row_starts + ends.flatten().to_numpy(), prepend=0)
+        flat = ranges(signatures.flatten().to_numpy(), tokens)
         self._prefixes = _bit_rows(flat[ranges(offsets_of(counts)[:-1], prefix)], prefix)
         self._sets = _bit_rows(flat, counts)
         self._sizes, self._levels = sets["size"].to_numpy(), sets["level"].to_numpy()

@@ -35,7 +35,8 @@ _OCCURRENCE = [
     ("key_bucket", "u4"),
 ]
 _SENT = [*_OCCURRENCE, ("home", "u4"), ("in_block", "u4"), ("in_several", "?")]
-_ANSWERED = [*_OCCURRENCE, ("occurrences", "i8"), ("first_doc_id", "i8")]
+_ANSWERED = [*_OCCURRENCE, ("alone", "?"), ("occurrences", "i8")]
+_FIRST_HOLDER = ("first_doc_id", "i8")
 _SIGNATURE = ("signature", "u8")
 
 
@@ -87,13 +88,12 @@ def report_recurring(
     """Store what `report` makes of the fingerprints that occur under more than one doc_id.
 
     It gets all such occurrences of some documents at once, unordered, with the fields `doc_id`,
-    `variant`, `key` and `note`, and the corpus-wide `occurrences` and `first_doc_id`. If `signed`,
-    they also have a `signature`, which is equal for fingerprints with the same holders.
+    `variant` and `note`, and the corpus-wide `occurrences` and `first_doc_id`. If `signed`, the
+    last gives way to a `signature`, which is equal for fingerprints with the same holders.
     """
-    sent, answered = (
-        Packing(np.dtype(fields + [_SIGNATURE] * signed), corpus.buckets)
-        for fields in (_SENT, _ANSWERED)
-    )
+    sent = Packing(np.dtype([*_SENT, _SIGNATURE] if signed else _SENT), corpus.buckets)
+    holders = _SIGNATURE if signed else _FIRST_HOLDER
+    answered = Packing(np.dtype([*_ANSWERED, holders]), corpus.buckets)
     block_bytes = corpus.block_bytes
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +149,10 @@ def _answer(records: np.ndarray, answered: np.dtype) -> np.ndarray:
     recurs |= first != np.maximum.reduceat(holders, starts)
 
     leaders, lengths = order[np.repeat(recurs, lengths)], lengths[recurs]
-    facts = {"occurrences": totals[recurs], "first_doc_id": first[recurs]}
-    if "signature" in answered.names:
+    facts = {"occurrences": totals[recurs]}
+    if "first_doc_id" in answered.names:
+        facts["first_doc_id"] = first[recurs]
+    else:
         marks = _marks(records["doc_id"][leaders], records["variant"][leaders])
         marks += records["signature"][leaders]
         facts["signature"] = np.add.reduceat(marks, offsets_of(lengths)[:-1])
@@ -159,9 +161,11 @@ def _answer(records: np.ndarray, answered: np.dtype) -> np.ndarray:
     arrival = np.argsort(leaders)
     kept = records.take(np.concatenate([leaders[arrival], np.flatnonzero(~leading)]))
     answers = np.zeros(len(kept), answered)
-    for field in ("key", "doc_id", "note", "variant", "key_bucket"):
+    for field in ("doc_id", "note", "variant", "key_bucket"):
         answers[field] = kept[field]
-    answers["bucket"] = kept["home"]
+    answers["bucket"], answers["alone"] = kept["home"], kept["in_block"] == 1
+    # At home a key only serves to find a leader, so one without followers leaves it behind.
+    answers["key"] = np.where(answers["alone"], 0, kept["key"])
     for field, values in facts.items():
         answers[field][: len(leaders)] = np.repeat(values, lengths)[arrival]
     return answers
@@ -169,11 +173,11 @@ def _answer(records: np.ndarray, answered: np.dtype) -> np.ndarray:
 
 def _follow(records: np.ndarray) -> np.ndarray:
     identity = records["key"] ^ (records["key_bucket"].astype(np.uint64) << 32)
-    order = np.argsort(identity)
+    together = np.flatnonzero(~records["alone"])
+    order = together[np.argsort(identity[together])]
     starts, lengths = runs(identity[order])
     answered = np.where(records["occurrences"][order] > 0, order, -1)
     leaders = np.repeat(np.maximum.reduceat(answered, starts), lengths)
-    recurring = records.take(order[leaders >= 0])
-    for field in records.dtype.names[len(_OCCURRENCE) :]:
-        recurring[field] = records[field][leaders[leaders >= 0]]
-    return recurring
+    for fact in records.dtype.names[-2:]:
+        records[fact][order[leaders >= 0]] = records[fact][leaders[leaders >= 0]]
+    return records.compress(records["occurrences"] > 0)
