@@ -159,16 +159,19 @@ def _shingles(block: TextBlock, width: int) -> Fingerprints:
 
 
 def _collapse_equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from the documents to the first with an equal set, and the sets that remain."""
+    """Links from the documents to the first with an equal set, and the prefixes of the rest."""
     # A set with a token of its own equals no other.
     owner = F.when(F.col("shared") < F.col("size"), F.col("doc_id"))
-    content = "signatures", "ends", owner
-    digest = F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in "ab"))
+    bundles = "signatures", "ends"
+    digest = F.struct(*(F.xxhash64(F.lit(half), *bundles, owner).alias(half) for half in "ab"))
     digested = sets.withColumn("digest", digest)
     digests = materialize(digested.select("doc_id", "digest"))
     firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("other_id")))
     copies = lookup(digests, firsts, "digest", "inner").select("doc_id", "other_id")
-    return copies, digested.join(firsts.toDF("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
+    reached = F.size(F.filter("ends", lambda end: end < F.col("prefix"))) + 1
+    heads = digested.withColumns({name: F.slice(name, 1, reached) for name in bundles})
+    chosen = heads.join(firsts.toDF("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
+    return copies, materialize(chosen.drop("digest"))
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
