@@ -59,6 +59,16 @@ def test_repeated_bytes_match_brute_force(spark, length, layout):
     )
 
 
+def test_long_periodic_texts_are_judged_whole(spark):
+    rows = [(1, "ab" * 60), (2, "x" * 400_000 + "ab" * 300_000), (3, "-" + "x" * 200_000)]
+    result = remove_repeated_bytes(documents(spark, rows))
+    assert set(outcome(result, "doc_id", "removed_spans")) == {
+        (1, ()),
+        (2, ((400_000, 1_000_000),)),
+        (3, ((1, 200_001),)),
+    }
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, prose(random.Random(0), 30))]])
 def test_tables_without_repeats_lose_nothing(spark, remove, rows):

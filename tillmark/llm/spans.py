@@ -31,16 +31,22 @@ def flat_spans(spans: pa.ListArray) -> FlatSpans:
     return rows, flat.field("start").to_numpy(), flat.field("end").to_numpy()
 
 
+def number_documents(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each record's document, numbered by doc_id and variant, and one record of each document."""
+    order = np.lexsort((records["variant"], records["doc_id"]))
+    firsts, lengths = runs(records["doc_id"][order], records["variant"][order])
+    owners = np.empty(len(records), np.int64)
+    owners[order] = owners_of(lengths)
+    return owners, order[firsts]
+
+
 def span_table(records: np.ndarray, **columns: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """One row per doc_id and variant of the records, with lists of maximal spans.
 
     Each column is given as the start and the end of one span per record, which may be empty.
     """
-    order = np.lexsort((records["variant"], records["doc_id"]))
-    firsts, lengths = runs(records["doc_id"][order], records["variant"][order])
-    owners = np.empty(len(records), np.int64)
-    owners[order] = owners_of(lengths)
-    table = {key: records[key][order[firsts]] for key in ("doc_id", "variant")}
+    owners, firsts = number_documents(records)
+    table = {key: records[key][firsts] for key in ("doc_id", "variant")}
     for name, (starts, ends) in columns.items():
         real = ends > starts
         rows, starts, ends = merge_spans(owners[real], starts[real], ends[real])

@@ -32,13 +32,22 @@ from tillmark.llm.recurrence import (
     measure_corpus,
     report_recurring,
 )
-from tillmark.llm.spans import SPANS, bytes_between, covered, flat_spans, span_table, spans_or_none
+from tillmark.llm.spans import (
+    SPANS,
+    bytes_between,
+    covered,
+    flat_spans,
+    number_documents,
+    span_table,
+    spans_or_none,
+)
 from tillmark.llm.suffix_sort import sort_suffixes
 from tillmark.llm.texts import TextBlock, text_blocks
 
 _SUFFIXES_AT_ONCE = 1 << 16
 _PLACE = [("doc_id", "i8"), ("variant", "i4"), ("bucket", "u4"), ("start", "i4")]
-_REPEAT = np.dtype([*_PLACE, ("n_strings", "i4")])
+# A run of strings that are repeats, or with an `echo`, that are if those so far before them are.
+_REPEAT = np.dtype([*_PLACE, ("n_strings", "i4"), ("echo", "i4")])
 
 
 def remove_repeated_bytes(
@@ -118,7 +127,8 @@ def _repeated_spans(corpus: Corpus, suspects: DataFrame, length: int) -> DataFra
         found["bucket"] = scramble(found["doc_id"]) % np.uint64(repeats.buckets)
         return repeats.pack(found)
 
-    def merge(found: np.ndarray) -> pa.Table:
+    def merge(records: np.ndarray) -> pa.Table:
+        found = _resolve_echoes(records)
         ends = found["start"] + found["n_strings"] + (length - 1)
         return span_table(found, removed_spans=(found["start"], ends))
 
@@ -130,7 +140,7 @@ def _repeated_spans(corpus: Corpus, suspects: DataFrame, length: int) -> DataFra
 
 
 def _segment_type(length: int) -> np.dtype:
-    """A segment with its bytes, padded with zeros. One that is `settled` is a known repeat."""
+    """A segment with its bytes, padded with zeros. One that is `settled` needs no sorting."""
     width = -(-(length + most_strings(length) - 1) // 8) * 8
     return np.dtype([*_REPEAT.descr, ("anchor", "u4"), ("settled", "?"), ("bytes", "u1", width)])
 
@@ -180,17 +190,22 @@ def _content_hash(segments: np.ndarray) -> np.ndarray:
 
 
 def _settle_copies(segments: np.ndarray) -> np.ndarray:
-    """Combine before the shuffle: of equal segments, only the first document's need sorting.
+    """Combine before the shuffle: of equal segments in text order, only the first needs sorting.
 
-    The others are repeats whatever else turns up. They drop their bytes and spread out by doc_id.
+    Those of later documents are repeats whatever else turns up, and those in its own text echo
+    it. Both drop their bytes and spread out by doc_id.
     """
     order = np.argsort(_content_hash(segments))
     content = segments["bytes"][order]
     starts, lengths = runs(content.view(f"S{content.shape[1]}")[:, 0], segments["n_strings"][order])
-    holders = segments["doc_id"][order]
-    later = order[holders > np.repeat(np.minimum.reduceat(holders, starts), lengths)]
-    segments["settled"][later], segments["bytes"][later] = True, 0
-    segments["anchor"][later] = scramble(segments["doc_id"][later])
+    first = np.empty_like(order)
+    first[order] = np.repeat(np.minimum.reduceat(order, starts), lengths)
+    doc_id, variant, start = (segments[field] for field in ("doc_id", "variant", "start"))
+    in_same_text = (doc_id == doc_id[first]) & (variant == variant[first])
+    segments["echo"] = (start - start[first]) * in_same_text
+    settled = np.flatnonzero((doc_id > doc_id[first]) | (segments["echo"] > 0))
+    segments["settled"][settled], segments["bytes"][settled] = True, 0
+    segments["anchor"][settled] = scramble(doc_id[settled])
     return segments
 
 
@@ -221,3 +236,18 @@ def _repeats(segments: np.ndarray, length: int) -> np.ndarray:
     found["start"] += shift
     found["n_strings"] = lengths
     return found
+
+
+def _resolve_echoes(records: np.ndarray) -> np.ndarray:
+    """The repeats among all records of some documents, with the strings that echo one."""
+    place, is_echo = number_documents(records)[0] << 32 | records["start"], records["echo"] > 0
+    repeats, echoes = records.compress(~is_echo), records.compress(is_echo)
+    starts, ends = np.sort(place[~is_echo]), np.sort(place[~is_echo] + repeats["n_strings"])
+    strings, parent = ranges(place[is_echo], echoes["n_strings"]), owners_of(echoes["n_strings"])
+    sources = strings - echoes["echo"][parent]
+    repeated = np.searchsorted(starts, sources, "right") > np.searchsorted(ends, sources, "right")
+    # A hot segment's strings travel one by one, and may be echoes in their turn.
+    repeated |= np.isin(sources, strings[repeated], kind="sort")
+    further = echoes.take(parent[repeated])
+    further["start"], further["n_strings"] = strings[repeated] & 0xFFFFFFFF, 1
+    return np.concatenate([repeats, further])
