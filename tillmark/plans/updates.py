@@ -32,7 +32,8 @@ def apply_sale_corrections(
     million receipt numbers, and only the parts that they touch are read and rewritten.
     """
     path = files.join(output_folder(spark, data_dir, output_dir), "corrected_sales")
-    ledger = BatchTable(spark, path, corrections.LINE_KEY, id_part("sale_id", run_bits=20))
+    part = id_part("sale_id", run_bits=20, parts=4096)
+    ledger = BatchTable(spark, path, corrections.LINE_KEY, part)
     sales, changes = read_tables(spark, data_dir, SALES, CORRECTIONS)
     progress, new_sales = Progress.of(ledger), sales.limit(0)
     for load in pending_loads(sales, done=progress):
