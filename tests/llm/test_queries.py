@@ -1,7 +1,6 @@
 """The reports on the sample corpus, against their SQL or a brute-force version."""
 
 import zlib
-from collections import Counter
 from hashlib import sha256
 from importlib.resources import files
 
