@@ -71,3 +71,14 @@ def test_the_rows_are_shuffled_once(spark, small_dir, as_at_scale):
     docs = queries.read(spark, small_dir, "documents")
     plan = physical_plan(mix_sources(docs, docs.select("source", F.lit(1).alias("weight"))))
     assert sum(") Exchange" in node and "text#" in node for node in plan.split("\n\n")) == 1
+
+
+def test_a_much_repeated_row_shares_its_copies_over_several_tasks(spark, as_at_scale):
+    rows = [(None, "one two three", "hot")] * 900 + [(n, "four five", "cold") for n in range(300)]
+    docs = documents(spark, rows, partitions=8)
+    mixed = mix_sources(docs, cyclic_weights(docs, [1, 2]))
+    found = mixed.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in found if row.source == "hot"]
+    assert len(hot) == 900 and {row.copies for row in hot} == {0, 1}
+    assert abs(3 * sum(row.copies for row in hot) - 2200) < 3
+    assert max(Counter(row.task for row in hot).values()) < 600

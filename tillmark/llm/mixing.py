@@ -22,7 +22,7 @@ from tillmark.llm.columns import (
     words_of,
 )
 from tillmark.llm.numbering import with_row_numbers
-from tillmark.operators.joins import with_group_values
+from tillmark.operators.joins import lookup, with_group_values
 from tillmark.workspace import materialize
 
 
@@ -61,7 +61,8 @@ def mix_sources(
     winners = _round_fractions(expected, seed, fan_in).withColumn("extra", F.lit(1))
     total = F.floor("due") + F.coalesce("extra", F.lit(0))
     decided = expected.join(winners, "unit", "left").withColumn("total", total)
-    return _share_among_rows(docs, unit, decided)
+    has_repeats = not units.where(F.col("rows") > 1).isEmpty()
+    return _share_among_rows(docs, unit, decided, has_repeats)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -163,14 +164,22 @@ def _uniform(seed: int, height: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("unit", F.lit(seed), F.lit(height)), 11) / 2.0**53
 
 
-def _share_among_rows(docs: DataFrame, unit: Column, decided: DataFrame) -> DataFrame:
-    key, facts = spare_name(docs, "unit"), spare_name(docs, "facts")
+def _share_among_rows(
+    docs: DataFrame, unit: Column, decided: DataFrame, has_repeats: bool
+) -> DataFrame:
+    """Deal each unit's `total` to its rows in turn, without bringing them to one task."""
+    key, facts, turn = (spare_name(docs, stem) for stem in ("unit", "facts", "turn"))
     values = F.struct("size", "source_size", "target", "rows", "total")
     packed = decided.select(F.col("unit").alias(key), values.alias(facts))
-    # With keys of one type on both sides, the window can reuse the join's shuffle.
     keyed = docs.withColumn(key, unit.cast(packed.schema[key].dataType))
-    joined, fact = keyed.join(packed, key), F.col(facts)
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs.drop("text"))))
-    copies = F.floor((fact["total"] + fact["rows"] - turn) / fact["rows"])
+    if has_repeats:
+        # A unit's n rows get consecutive numbers, which leave each remainder by n exactly once.
+        numbered = with_row_numbers(keyed, [F.col(key), row_hash(docs.drop("text"))], turn)
+        boxed = numbered.select(key, F.struct("*").alias("row"))
+        joined = lookup(boxed, packed, key, "inner").select("row.*", facts)
+    else:
+        joined = keyed.withColumn(turn, F.lit(0)).join(packed, key)
+    fact = F.col(facts)
+    copies = F.floor((fact["total"] + F.col(turn) % fact["rows"]) / fact["rows"])
     results = {name: fact[name] for name in ("size", "source_size", "target")}
-    return joined.withColumns({**results, "copies": copies}).drop(key, facts)
+    return joined.withColumns({**results, "copies": copies}).drop(key, facts, turn)
