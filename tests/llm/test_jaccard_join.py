@@ -7,9 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import physical_plan
 from tests.llm.corpora import documents, edited, outcome, overlapping_rows, prose
 from tillmark.llm.components import connected_components
-from tillmark.llm.jaccard_join import Layout, group_near_duplicates, similar_pairs
+from tillmark.llm.jaccard_join import (
+    Layout,
+    drop_near_duplicates,
+    group_near_duplicates,
+    similar_pairs,
+)
 from tillmark.llm.prefix_filter import MAX_LEVEL, choose_levels
 
 
@@ -73,6 +79,14 @@ def test_every_link_is_found_when_all_tokens_are_common(spark, layout):
     assert sorted(similar_pairs(docs, 1, 0.7, layout).collect()) == sorted(expected)
 
 
+def test_a_much_repeated_row_is_cut_to_one_before_it_is_shuffled(spark, as_at_scale):
+    text, other = (prose(random.Random(seed), 60) for seed in (4, 5))
+    rows = [(1, text)] * 300 + [(2, text), (3, other), (None, text), (None, text)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert outcome(kept, "doc_id", "text") == {(1, text): 1, (3, other): 1, (None, text): 2}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert not groups(documents(spark, []))
 

@@ -79,13 +79,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     The columns stay as they are, and so do the rows without a doc_id.
     """
-    doc_id, turn = F.col("doc_id"), spare_name(docs, "turn")
-    copies = near_duplicate_components(docs, width, threshold)
-    firsts = docs.where(doc_id.isNotNull()).join(copies, "doc_id", "left_anti")
-    numbered = firsts.withColumn(
+    doc_id, turn, original = F.col("doc_id"), spare_name(docs, "turn"), spare_name(docs, "original")
+    copies = near_duplicate_components(docs, width, threshold).toDF("doc_id", original)
+    numbered = docs.where(doc_id.isNotNull()).withColumn(
         turn, F.row_number().over(Window.partitionBy(doc_id).orderBy(row_hash(docs)))
     )
-    return docs.where(doc_id.isNull()).unionByName(numbered.where(F.col(turn) == 1).drop(turn))
+    # Each task keeps one row per id before the shuffle. Spark would move an anti-join ahead of
+    # that cut, and so send all rows of a much-repeated id to one task.
+    matched = numbered.where(F.col(turn) == 1).join(copies, "doc_id", "left")
+    firsts = matched.where(F.col(original).isNull()).drop(turn, original)
+    return docs.where(doc_id.isNull()).unionByName(firsts)
 
 
 def near_duplicate_components(
