@@ -72,8 +72,9 @@ def test_quarantined_lines_are_kept_as_they_came(spark, awkward_dir, tmp_path):
 
 def test_valid_and_quarantined_sales_are_exactly_the_input(spark, small_dir, tmp_path):
     intake.validate_sales(spark, small_dir, tmp_path)
-    valid = spark.read.parquet(f"{tmp_path}/valid_sales.parquet").collect()
-    held = spark.read.parquet(f"{tmp_path}/sales_quarantine.parquet").drop("reasons").collect()
+    table = f"{tmp_path}/checked_sales.parquet"
+    valid = spark.read.parquet(f"{table}/verdict=valid").drop("reasons").collect()
+    held = spark.read.parquet(f"{table}/verdict=quarantined").drop("reasons").collect()
     assert valid and held
     assert_same_rows(valid + held, read_table(spark, small_dir, SALES).collect())
 

@@ -66,14 +66,18 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the sales into a valid table and a quarantine, and list the quarantine's reasons."""
+    """Split the sales into a valid table and a quarantine, and list the quarantine's reasons.
+
+    One pass writes both, as the partitions `verdict=valid` and `verdict=quarantined` of
+    `checked_sales`. They are committed together, so they always add up to one state of the input.
+    """
     folder = output_folder(spark, data_dir, output_dir)
     dimensions = {key: read_table(spark, data_dir, table) for key, table in _CHECKED_KEYS.items()}
     checked = quality.with_reasons(read_table(spark, data_dir, SALES), dimensions)
-    is_valid = F.col("reasons").isNull()
-    write_parquet(checked.where(is_valid).drop("reasons"), table_path(folder, "valid_sales"))
-    quarantine = write_parquet(checked.where(~is_valid), table_path(folder, "sales_quarantine"))
-    return quarantine.select(
+    verdict = F.when(F.col("reasons").isNull(), "valid").otherwise("quarantined")
+    path = table_path(folder, "checked_sales")
+    stored = write_parquet(checked.withColumn("verdict", verdict), path, ["verdict"])
+    return stored.where(F.col("verdict") == "quarantined").select(
         "sale_id", "sale_date", *_CHECKED_KEYS, "quantity", "discount", "reasons"
     )
 
