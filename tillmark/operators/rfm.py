@@ -66,8 +66,9 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     Quintiles are of values, not of rows as with `ntile`, so equal values always score alike.
     """
     stored = materialize(metrics)
-    cuts = percentile_cuts(stored, MEASURES, QUINTILE_EDGES)
-    scored = with_group_values(stored, cuts, []).select(*metrics.columns, *map(_score, MEASURES))
+    monetary_cuts = percentile_cuts(stored, ["monetary"], QUINTILE_EDGES)
+    with_cuts = with_group_values(_with_counted_cuts(stored), monetary_cuts, [])
+    scored = with_cuts.select(*metrics.columns, *map(_score, MEASURES))
     return scored.withColumn("rfm_code", rfm_code(scored.r_score, scored.f_score, scored.m_score))
 
 
@@ -96,12 +97,10 @@ def customer_mart(sales: DataFrame, as_of: DateLike | None = None) -> DataFrame:
 def with_segment(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add only `segment`, by each group's own quintiles. `metrics` is read twice.
 
-    Segments ignore monetary value, the one measure that has to be sorted. Recency has no more
-    distinct values than the calendar has days, and frequency at most the root of twice the lines.
+    Segments ignore monetary value, the one measure that has to be sorted.
     """
-    cuts = percentile_cuts(metrics, ["recency", "frequency"], QUINTILE_EDGES, by, few_values=True)
     segment = rfm_segment(_score("recency"), _score("frequency")).alias("segment")
-    return with_group_values(metrics, cuts, by).select(*metrics.columns, segment)
+    return _with_counted_cuts(metrics, by).select(*metrics.columns, segment)
 
 
 def segments_as_of(sales: DataFrame, days: Sequence[DateLike]) -> DataFrame:
@@ -204,6 +203,16 @@ def segment_mix(sales: DataFrame, column: str, as_of: DateLike | None = None) ->
     )
 
 
+def _with_counted_cuts(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each group's quintiles of recency and frequency, read off their histograms.
+
+    These are small: recency has no more distinct values than the calendar has days, and frequency
+    at most the root of twice the lines.
+    """
+    cuts = percentile_cuts(metrics, ["recency", "frequency"], QUINTILE_EDGES, by, few_values=True)
+    return with_group_values(metrics, cuts, by)
+
+
 def _score(measure: str) -> Column:
     """From 1 to 5 by the cut-offs that the value exceeds. Recency counts down: recent is best."""
     cuts = F.col(f"{measure}_cuts")
