@@ -11,7 +11,7 @@ from tillmark.llm import queries
 from tillmark.llm.additive_model import fit_additive_model
 from tillmark.llm.folding import fold
 from tillmark.llm.labels import held_out, training_sample
-from tillmark.llm.lexicon import term_rates
+from tillmark.llm.lexicon import SEED_LEXICON, term_rates
 from tillmark.llm.quality_classifier import fit_quality_model, score_quality
 from tillmark.llm.text_features import FEATURES, text_features
 from tillmark.llm.toxicity import fit_lexicon, score_toxicity
@@ -133,3 +133,44 @@ def test_the_lexicon_learns_a_stem_but_not_the_words_of_a_much_copied_text(spark
     unseen = [(1, f"{prose(rng, 40)} Z4RKING"), (2, f"{prose(rng, 40)} harmless")]
     scored = score_toxicity(documents(spark, unseen), lexicon)
     assert set(outcome(scored, "doc_id", "predicted", "terms")) == {(1, 1, ("zark*",)), (2, 0, ())}
+
+
+# Made up for the tests: these stems stand in for slurs that the seed lexicon does not know.
+SLURS = ["zark", "quux", "wheb"]
+
+
+def fit_on_slurs(spark, more_toxic, **options):
+    rng = random.Random(1)
+    toxic = [f"{prose(rng, 60)} {slur}{end}" for slur in SLURS for end in SYLLABLES] + more_toxic
+    texts = toxic + [prose(rng, 60) for _ in range(200)]
+    labels = spark.createDataFrame([(n, 1, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return fit_lexicon(documents(spark, list(enumerate(texts))), labels, **options)
+
+
+def long_rant():
+    """A toxic text, made up for the tests, with 2,000 ordinary words that no other text has."""
+    rng = random.Random(2)
+    return " ".join(["".join(rng.choices(SYLLABLES, k=6)) for _ in range(2000)] + ["idiot"])
+
+
+def learned_terms(lexicon):
+    return set(lexicon.weights) - set(SEED_LEXICON.weights)
+
+
+def test_copies_of_a_long_toxic_text_on_a_third_of_the_rows_count_once(spark):
+    lexicon = fit_on_slurs(spark, [long_rant()] * 121)
+    assert learned_terms(lexicon) == {f"{slur}*" for slur in SLURS}
+    assert lexicon == fit_on_slurs(spark, [long_rant()])
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_slurs(spark):
+    rant = long_rant().removesuffix("idiot")
+    lexicon = fit_on_slurs(spark, [f"{rant} {n}" for n in range(121)])
+    assert learned_terms(lexicon) >= {f"{slur}*" for slur in SLURS}
+
+
+def test_a_block_that_gains_nothing_does_not_end_the_search(spark):
+    # The many forms of one stem put it first in the ranking, though it explains a single text.
+    decoy = " ".join(f"hymn{chr(code)}" for code in range(0x4E00, 0x4E40))
+    lexicon = fit_on_slurs(spark, [decoy], block_terms=1)
+    assert learned_terms(lexicon) == {f"{slur}*" for slur in SLURS}

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.additive_model import sigmoid
@@ -15,6 +15,7 @@ from tillmark.llm.folding import fold
 from tillmark.llm.labels import MAX_TRAINING_ROWS, training_sample
 from tillmark.llm.lexicon import SEED_LEXICON, Lexicon, term_rates
 from tillmark.llm.texts import strings
+from tillmark.workspace import materialize
 
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_TERM = 40
@@ -26,6 +27,8 @@ _TRIAL_WEIGHTS = (2.0, 4.0, 8.0)
 _WEIGHT_SPREAD = 10.0
 _BIAS_SPREAD = 1.0
 _SWEEPS = 40
+# Multiples of a power of two add up exactly, so the ranking does not depend on the order of rows.
+_LOSS_STEP = 2.0**-16
 
 
 class _Matches(NamedTuple):
@@ -35,10 +38,16 @@ class _Matches(NamedTuple):
     term: np.ndarray
     rate: np.ndarray
     labels: np.ndarray
+    doc_ids: pa.ChunkedArray
 
     def log_odds(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return bias + np.bincount(self.doc, weights[self.term] * self.rate, len(self.labels))
 
+    def toxic_losses(self, weights: np.ndarray, bias: float) -> pa.Table:
+        """Each toxic document's `doc_id`, and the log `loss` that is left in it, rounded up."""
+        loss = np.ceil(np.logaddexp(0, -self.log_odds(weights, bias)) / _LOSS_STEP) * _LOSS_STEP
+        return pa.table({"doc_id": self.doc_ids, "loss": loss}).filter(self.labels == 1)
+
 
 def score_toxicity(
     docs: DataFrame, lexicon: Lexicon = SEED_LEXICON, threshold: float = 0.3
@@ -72,47 +81,91 @@ def fit_lexicon(
     label: str = "toxic",
     seed: Lexicon = SEED_LEXICON,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = 4_000,
+    block_terms: int = 4_000,
 ) -> Lexicon:
     """Extend and reweigh `seed` from the texts of at most `max_rows` labelled documents.
 
-    Spark counts all words and word stems of the sample by label, and the `max_terms` most telling
-    become candidates. One joins the lexicon only if it explains toxic documents that the others
-    don't, so the ordinary words of a much-copied toxic text stay out. Pass only the labels that
-    may be learned from. Null labels are ignored, and without any the result is `seed`.
+    Copies of a text count once per label. Spark counts all words and word stems of the sample, and
+    the candidates are tried `block_terms` at a time, each block ranked on the toxic documents that
+    are still unexplained, until no untried one could gain enough. One joins the lexicon only if it
+    explains toxic documents that the others don't. Pass only the labels that may be learned from.
+    Null labels are ignored, and without any the result is `seed`.
     """
-    sample = training_sample(docs, labels, label, max_rows)
-    known = {fold(term).strip() + "*" * term.endswith("*") for term in seed.weights}
-    terms = [*seed.weights, *(term for term in _candidates(sample, max_terms) if term not in known)]
+    copies = training_sample(docs, labels, label, max_rows).groupBy("text", "label")
+    sample = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
+    counts = _term_counts(sample)
+    terms, prior = list(seed.weights), np.array(list(seed.weights.values()), float)
+    tried = [fold(term).strip() + "*" * term.endswith("*") for term in terms]
     matches = _match_sample(sample, terms, seed.exceptions)
-    prior = np.array([seed.weights.get(term, 0.0) for term in terms])
-    prior += _select_terms(matches, _refit(matches, prior, seed.bias)[0], seed.bias)
+    weights = _refit(matches, prior, seed.bias)[0]
+    # Log-odds only rise from block to block, so a term that gained too little never gains more.
+    while block := _next_block(
+        sample, counts, matches.toxic_losses(weights, seed.bias), tried, block_terms
+    ):
+        tried += block
+        kept = np.flatnonzero(prior)
+        terms = [*(terms[index] for index in kept), *block]
+        prior, weights = (np.pad(values[kept], (0, len(block))) for values in (prior, weights))
+        matches = _match_sample(sample, terms, seed.exceptions)
+        added = _select_terms(matches, weights, seed.bias, _least_gain(len(tried)))
+        prior, weights = prior + added, weights + added
     weights, bias = _refit(matches, prior, seed.bias)
     chosen = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
     return Lexicon(chosen, seed.exceptions, bias)
 
 
-def _candidates(sample: DataFrame, limit: int) -> list[str]:
-    n_toxic, n_docs = sample.agg(F.sum("label"), F.count("*")).first()
-    if not n_toxic:
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """Every `term` with enough support, with its `toxic` count and its `clean_share`."""
+    n_clean = sample.where(F.col("label") == 0).count()
+    counts = _sum_by_term(sample, toxic=F.col("label"), clean=1 - F.col("label"))
+    clean_share = ((F.col("clean") + 1) / (n_clean + 1)).alias("clean_share")
+    supported = counts.where(F.col("toxic") >= _MIN_SUPPORT)
+    return materialize(supported.select("term", "toxic", clean_share))
+
+
+def _next_block(
+    sample: DataFrame, counts: DataFrame, losses: pa.Table, tried: Sequence[str], size: int
+) -> list[str]:
+    """The `size` most telling candidates that are not in `tried` and could still gain enough.
+
+    A term gains at most the loss that is left in its toxic documents. Its lift is taken on all
+    toxic documents or on the unexplained ones, whichever is higher.
+    """
+    if not len(losses):
         return []
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
+    spark, loss = sample.sparkSession, F.col("loss")
+    toxic = sample.where(F.col("label") == 1)
+    weighed = toxic.join(F.broadcast(spark.createDataFrame(losses)), "doc_id")
+    done = spark.createDataFrame(pa.table({"term": pa.array(tried, pa.string())}))
+    loss_share = F.try_divide(loss, F.lit(float(losses["loss"].to_numpy().sum())))
+    lift = F.greatest(F.col("toxic") / len(losses), loss_share) / F.col("clean_share")
+    best = (
+        _sum_by_term(weighed, loss=loss)
+        .where(loss >= _least_gain(len(tried) + 1))
+        .join(counts, "term")
+        .where(lift >= _MIN_LIFT)
+        .join(done, "term", "left_anti")
+        .orderBy(F.desc(loss * F.log(lift)), F.desc(F.length("term")), "term")
+        .limit(size)
+    )
+    return [row.term for row in best.collect()]
+
+
+def _sum_by_term(docs: DataFrame, **values: Column) -> DataFrame:
+    """The sums of `values` over the documents of each word, and over the words of each stem."""
+    word, sums = F.col("word"), [F.sum(name).alias(name) for name in values]
     distinct_words = F.split(F.arrow_udf(_distinct_words, "string")("text"), " ")
     stems = [F.when(F.length(word) >= n, F.concat(word[1:n], F.lit("*"))) for n in _STEM_LENGTHS]
-    lift = (toxic / n_toxic) / ((clean + 1) / (n_docs - n_toxic + 1))
-    best = (
-        sample.select("label", F.explode(distinct_words).alias("word"))
+    return (
+        docs.withColumns(values)
+        .select(*values, F.explode(distinct_words).alias("word"))
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .agg(*sums)
         .where(F.length(word).between(1, _LONGEST_TERM))
         .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= _MIN_SUPPORT) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(toxic * F.log(lift)), F.desc(F.length("term")), "term")
-        .limit(limit)
+        .agg(*sums)
     )
-    return [row.term for row in best.collect()]
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
@@ -130,14 +183,18 @@ def _match_sample(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[
     found = rows["found"].combine_chunks()
     term, rate = (field.to_numpy() for field in found.flatten().flatten())
     doc, order = owners_of(found.value_lengths().to_numpy()), np.argsort(term, kind="stable")
-    return _Matches(doc[order], term[order], rate[order], rows["label"].to_numpy())
+    return _Matches(doc[order], term[order], rate[order], rows["label"].to_numpy(), rows["doc_id"])
 
 
-def _select_terms(matches: _Matches, weights: np.ndarray, bias: float) -> np.ndarray:
-    """Starting weights for further terms, added one at a time by the log-likelihood they gain.
+def _least_gain(n_terms: int) -> float:
+    """The best of n useless terms gains about log n by chance, so a term has to do better."""
+    return float(np.log(n_terms)) + 1
 
-    The best of n useless terms gains about log n by chance, so a term has to do better than that.
-    """
+
+def _select_terms(
+    matches: _Matches, weights: np.ndarray, bias: float, least_gain: float
+) -> np.ndarray:
+    """Starting weights for further terms, added one at a time by the log-likelihood they gain."""
     added, sign = np.zeros(len(weights)), 1 - 2 * matches.labels[matches.doc]
     while len(matches.doc):
         now = matches.log_odds(weights + added, bias)[matches.doc]
@@ -146,7 +203,7 @@ def _select_terms(matches: _Matches, weights: np.ndarray, bias: float) -> np.nda
         gains = np.array([np.bincount(matches.term, part, len(weights)) for part in saved])
         gains[:, weights + added > 0] = 0
         trial, term = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[trial, term] < np.log(len(weights)) + 1:
+        if gains[trial, term] < least_gain:
             break
         added[term] = _TRIAL_WEIGHTS[trial]
     return added
