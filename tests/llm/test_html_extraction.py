@@ -46,6 +46,30 @@ def test_main_text_of_single_pages(source, text):
     assert main_text(parse_page(source)) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>x</div><main><section><h1>a</h1>{}</section><section>{}</section></main>x",
+        "<div role=main><div><h1>a</h1>{}</div><div>{}</div></div><div>x</div>",
+        "<div><h1>a</h1>{}</div><main>{}</main><div>x</div>",
+        "<nav>x</nav><section><h1>a</h1>{}</section><aside>x</aside><section>{}</section>",
+        "<div><div><div><h1>a</h1>{}</div></div></div><div>{}</div><footer>x</footer>",
+        "<form><div>x</div><div><h1>a</h1>{}</div><div>{}</div></form>",
+        "<main><nav>x</nav></main><div><h1>a</h1>{}</div><div>{}</div>",
+    ],
+)
+def test_a_story_goes_on_after_the_block_of_its_headline(layout):
+    start, rest = " ".join(["b"] * 70), " ".join(["c"] * 30)
+    assert main_text(parse_page(layout.format(start, rest))) == f"a {start} {rest}"
+
+
+def test_copies_of_a_story_among_changing_blocks_are_no_template(spark):
+    story = prose(random.Random(0), 40)
+    rows = [(n, f"<div><h1>a</h1>{story}</div><p>{n}", "http://a.example/") for n in range(5)]
+    result = extract_main_text(pages(spark, rows))
+    assert outcome(result, "text") == {(f"a {story} {n}",): 1 for n in range(5)}
+
+
 @settings(max_examples=300)
 @given(st.lists(st.sampled_from("< > </ <!-- p li b a nav article script = ' & é".split() + [" "])))
 def test_any_text_can_be_read_as_a_page(parts):

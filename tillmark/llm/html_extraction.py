@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.columns import spare_name, text_or_empty, with_fields
-from tillmark.llm.html_tree import main_text, parse_page
+from tillmark.llm.html_tree import core_text, main_text, parse_page
 from tillmark.llm.texts import strings
 from tillmark.operators.joins import lookup
 from tillmark.workspace import materialize
@@ -50,7 +50,7 @@ def site_templates(
     """Per `host`, the `subtrees` on at least `min_pages` and `min_share` of its distinct pages.
 
     Articles do quote one another, so a subtree inside one has to meet the stricter pair of
-    limits. Pages with the same main text count once, so that copies of an article don't make it a
+    limits. Pages with the same core text count once, so that copies of an article don't make it a
     template. A host's list is at most 1 / `min_share` times as long as its average page's.
     """
     outline = F.arrow_udf(_outline, _OUTLINE)(text_or_empty("html"))
@@ -78,7 +78,7 @@ def _outline(html: pa.Array) -> pa.Array:
     outlines = []
     for page in map(parse_page, strings(html)):
         subtrees = {element.hash: element.in_article for element in page.elements}
-        content = xxhash.xxh3_64_intdigest(main_text(page).encode()) >> 1
+        content = xxhash.xxh3_64_intdigest(core_text(page).encode()) >> 1
         outlines.append((content, list(subtrees.items())))
     return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)}))
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
-from itertools import accumulate, compress
+from itertools import accumulate
 from typing import NamedTuple
 
 import xxhash
@@ -53,6 +53,7 @@ _ENDLESS_NUMBER = re.compile(r"&#[0-9]{99,}")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|style")
 _LINK_SHARE_OF_MENU = 0.8
 _STORY_SHARE = 0.6
+_LABEL = re.compile(r"\s*\w{1,20}\s*")
 
 
 class Element:
@@ -62,6 +63,7 @@ class Element:
         self.tag, self.start, self.parts = tag, start, [tag]
         self.end = self.hash = self.chars = self.link_chars = 0
         self.has_headline = False
+        self.blocks: list[Element] = []
         self.is_main = self.holds_story = tag == "main"
         self.in_article = in_article or tag == "article"
         self.is_furniture = tag in _FURNITURE_TAGS
@@ -91,25 +93,56 @@ def parse_page(html: str) -> Page:
 def main_text(page: Page, template: Collection[int] = ()) -> str:
     """What is left of the articles once template subtrees and furniture are deleted.
 
-    A page without an article falls back on the smallest block that has its headline and most of
-    the remaining text, then on its main element, and then on all of that text.
+    A page without an article falls back on its main element, together with the headline's block
+    if the headline stands outside, and then on all of the remaining text.
     """
+    kept = _kept_pieces(page, template)
+    return _first_text(_story_roots(page.elements, kept), kept, page)
+
+
+def core_text(page: Page) -> str:
+    """The text by which copies of a story are recognised, whatever unmarked blocks surround it."""
+    kept = _kept_pieces(page, ())
+    return _first_text(_core_roots(page.elements, kept), kept, page)
+
+
+def _kept_pieces(page: Page, template: Collection[int]) -> list[str]:
     deleted = _within([e for e in page.elements if e.hash in template or e.is_furniture], page)
-    kept = ["" if gone else piece for piece, gone in zip(page.pieces, deleted)]
-    for roots in _story_roots(page.elements, kept):
-        if roots and (words := "".join(compress(kept, _within(roots, page))).split()):
+    return ["" if gone else piece for piece, gone in zip(page.pieces, deleted)]
+
+
+def _first_text(choices: Iterator[list[Element]], kept: list[str], page: Page) -> str:
+    for roots in filter(None, choices):
+        chosen = [piece if inside else " " for piece, inside in zip(kept, _within(roots, page))]
+        if words := "".join(chosen).split():
             return " ".join(words)
     return " ".join("".join(kept).split())
 
 
 def _story_roots(elements: list[Element], kept: list[str]) -> Iterator[list[Element]]:
     yield [e for e in elements if e.tag == "article"]
-    before = [0, *accumulate(len(piece.strip()) for piece in kept)]
-    most = _STORY_SHARE * before[-1]
-    yield [e for e in elements if e.has_headline and before[e.end] - before[e.start] > most][:1]
+    before = _chars_before(kept)
+    if mains := [e for e in elements if e.is_main and before[e.end] > before[e.start]]:
+        lead = [] if any(e.has_headline for e in mains) else _headline_block(elements, before)
+        yield [e for e in elements if e.is_main or e in lead]
+
+
+def _core_roots(elements: list[Element], kept: list[str]) -> Iterator[list[Element]]:
+    yield [e for e in elements if e.tag == "article"]
+    yield _headline_block(elements, _chars_before(kept))
     yield [e for e in elements if e.is_main]
 
 
+def _headline_block(elements: list[Element], before: list[int]) -> list[Element]:
+    """The smallest block that has a headline and most of the text, if there is one."""
+    most = _STORY_SHARE * before[-1]
+    return [e for e in elements if e.has_headline and before[e.end] - before[e.start] > most][:1]
+
+
+def _chars_before(pieces: list[str]) -> list[int]:
+    return [0, *accumulate(len(piece.strip()) for piece in pieces)]
+
+
 def _within(elements: list[Element], page: Page) -> list[bool]:
     """Which pieces lie in any of the elements, which come in the order of their end tags."""
     inside, reached = [False] * len(page.pieces), len(page.pieces)
@@ -169,9 +202,19 @@ class _TreeBuilder:
         for element in self._elements:
             is_wrapper = element.tag in ("div", "form") and element.has_headline
             if element.holds_story or (is_wrapper and element.chars > most):
+                if element.is_furniture and not (element.holds_story or element.in_article):
+                    self._mark_labels(element.blocks, most)
                 element.is_furniture = False
         return Page(self._pieces, self._elements)
 
+    def _mark_labels(self, blocks: list[Element], most: float) -> None:
+        """A wrapper is spared for its story. Lone words beside that, like "Search", are not."""
+        if any(block.has_headline and block.chars > most for block in blocks):
+            for block in blocks:
+                if block.tag == "div" and not block.blocks:
+                    text = "".join(self._pieces[block.start : block.end])
+                    block.is_furniture |= bool(_LABEL.fullmatch(text))
+
     def _pop(self) -> str:
         element = self._open.pop()
         tag, parent = element.tag, self._open[-1]
@@ -190,6 +233,8 @@ class _TreeBuilder:
         parent.chars += element.chars
         if not element.is_furniture and tag != "article":
             parent.link_chars += element.chars if tag == "a" else element.link_chars
+        if is_block:
+            self._open_blocks[-1].blocks.append(element)
         if is_block or element.is_furniture:
             self._elements.append(element)
         return tag
