@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, outcome, prose
 from tillmark.llm import queries
-from tillmark.llm.html_extraction import extract_main_text
+from tillmark.llm.html_extraction import extract_main_text, site_templates
 from tillmark.llm.html_tree import main_text, parse_page
 
 
@@ -100,6 +100,30 @@ def test_a_template_is_learned_per_host_without_any_telling_markup(spark, as_at_
     assert outcome(result, "url", "text", "n_template") == Counter(expected + expected[-1:])
 
 
+def test_each_section_of_a_large_host_loses_its_own_menu(spark, as_at_scale):
+    layout = "<div>section {0}</div><p>story {1}</p>"
+    quoting = "<article><p>quote {0}</p><p>story {1}</p></article>"
+    rows = [(n, layout.format(n % 3, n), "http://a.example/") for n in range(180)]
+    rows += [(n, quoting.format(n % 3, n), "http://b.example/") for n in range(180)]
+    expected = [(f"story {n}", 1) for n in range(180)]
+    expected += [(f"quote {n % 3} story {n}", 0) for n in range(180)]
+    assert outcome(extract_main_text(pages(spark, rows)), "text", "n_template") == Counter(expected)
+
+
+def test_a_notice_quoted_in_an_article_stays_there_and_goes_elsewhere(spark):
+    sources = [f"{'<p>we moved</p>' * (n < 6)}<p>story {n}</p>" for n in range(9)]
+    sources.append("<article><p>they say</p><p>we moved</p></article>")
+    result = extract_main_text(pages(spark, [(0, page, "http://a.example/") for page in sources]))
+    expected = [*(f"story {n}" for n in range(9)), "they say we moved"]
+    assert outcome(result, "text") == {(text,): 1 for text in expected}
+
+
+def test_templates_apply_to_pages_that_they_were_not_learned_from(spark):
+    rows = [(n, f"<div>we moved</div><p>story {n}</p>", "http://a.example/") for n in range(4)]
+    result = extract_main_text(pages(spark, rows[:1]), site_templates(pages(spark, rows[1:])))
+    assert outcome(result, "text", "n_template") == {("story 0", 1): 1}
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert not outcome(extract_main_text(pages(spark, [])), "text")
 

@@ -1,9 +1,12 @@
 """The main text of web pages, by removing each site's template.
 
 One pass hashes every element subtree, and Spark counts the hashes per host. A second pass deletes
-the subtrees that recur on most pages of their host. Only hashes are shuffled for the count.
+the subtrees that recur on many pages of their host. Only hashes are shuffled for the count and the
+match. The pages are shuffled once if their lists of matches are too large to broadcast.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,18 @@ from tillmark.operators.joins import lookup
 from tillmark.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_OUTLINE = "content bigint, subtrees array<struct<hash: bigint, in_article: boolean>>"
-_SUBTREE = pa.struct({"hash": pa.int64(), "in_article": pa.bool_()})
+_OUTLINE = "content bigint, subtrees array<bigint>"
+
+
+class _Limits(NamedTuple):
+    min_pages: int = 3
+    min_share: float = 0.5
+    article_min_pages: int = 8
+    article_min_share: float = 0.9
+    many_pages: int = 50
+
+
+_USUAL = _Limits()
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -32,41 +45,36 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     whose url is null or has no host has no template. Each row is handled on its own, so null and
     repeated page ids make no difference.
     """
-    templates = site_templates(pages) if templates is None else templates
-    hosted = pages.select(host_of(F.col("url")).alias("host"), F.struct("*").alias("page"))
+    outlines, keys = _outlines(pages), ["host", "digest"]
+    templates = _recurring(outlines, _USUAL) if templates is None else templates
+    subtrees = outlines.select(*keys, F.explode("subtrees").alias("hash"))
+    matched = lookup(subtrees, templates, ["host", "hash"], "left_semi")
+    found = materialize(matched.groupBy(*keys).agg(F.collect_set("hash").alias("subtrees")))
+    keyed = pages.select(*_page_key(), F.struct("*").alias("page"))
     template = spare_name(pages, "template")
-    joined = lookup(hosted, templates, "host").select("page.*", F.col("subtrees").alias(template))
+    joined = lookup(keyed, found, keys).select("page.*", F.col("subtrees").alias(template))
     extract = F.arrow_udf(_extract, "text string, n_template int")
     return with_fields(joined, extract(text_or_empty("html"), template)).drop(template)
 
 
 def site_templates(
     pages: DataFrame,
-    min_pages: int = 3,
-    min_share: float = 0.5,
-    article_min_pages: int = 8,
-    article_min_share: float = 0.9,
+    min_pages: int = _USUAL.min_pages,
+    min_share: float = _USUAL.min_share,
+    article_min_pages: int = _USUAL.article_min_pages,
+    article_min_share: float = _USUAL.article_min_share,
+    many_pages: int = _USUAL.many_pages,
 ) -> DataFrame:
-    """Per `host`, the `subtrees` on at least `min_pages` and `min_share` of its distinct pages.
+    """The `host` and `hash` of each subtree that belongs to its host's template.
 
-    Articles do quote one another, so a subtree inside one has to meet the stricter pair of
-    limits. Pages with the same core text count once, so that copies of an article don't make it a
-    template. A host's list is at most 1 / `min_share` times as long as its average page's.
+    Outside articles, it stands on at least `min_pages` of the host's distinct pages, and on either
+    `min_share` of them or `many_pages`, as the menu of one section of a large site does. Articles
+    do quote one another, so a subtree inside one has to meet the stricter pair of limits. The two
+    placements are counted and deleted apart. Pages with the same core text count once, so that
+    copies of an article don't make it a template.
     """
-    outline = F.arrow_udf(_outline, _OUTLINE)(text_or_empty("html"))
-    located = pages.select(host_of(F.col("url")).alias("host"), "html").dropna(subset="host")
-    versions = with_fields(located, outline).groupBy("host", "content")
-    distinct = materialize(versions.agg(F.min("subtrees").alias("subtrees")))
-    host_sizes = materialize(distinct.groupBy("host").agg(F.count("*").alias("pages")))
-
-    counts = distinct.select("host", F.inline("subtrees")).groupBy("host", "hash")
-    count, in_article = F.col("count"), F.col("in_article")
-    recurring = counts.agg(
-        F.count("*").alias("count"), F.bool_or(in_article).alias("in_article")
-    ).where(count >= F.when(in_article, article_min_pages).otherwise(min_pages))
-    share = F.when(in_article, article_min_share).otherwise(min_share)
-    common = lookup(recurring, host_sizes, "host").where(count / F.col("pages") >= share)
-    return materialize(common.groupBy("host").agg(F.collect_list("hash").alias("subtrees")))
+    limits = _Limits(min_pages, min_share, article_min_pages, article_min_share, many_pages)
+    return _recurring(_outlines(pages), limits)
 
 
 def host_of(url: Column) -> Column:
@@ -74,13 +82,38 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _page_key() -> list[Column]:
+    return [host_of(F.col("url")).alias("host"), F.xxhash64(text_or_empty("html")).alias("digest")]
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    outline = F.arrow_udf(_outline, _OUTLINE)(text_or_empty("html"))
+    located = pages.select(*_page_key(), "html").dropna(subset="host")
+    return materialize(with_fields(located, outline).drop("html"))
+
+
+def _recurring(outlines: DataFrame, limits: _Limits) -> DataFrame:
+    versions = outlines.groupBy("host", "content")
+    host_sizes = materialize(versions.count().groupBy("host").agg(F.count("*").alias("pages")))
+    distinct = versions.agg(F.min("subtrees").alias("subtrees"))
+    subtrees = distinct.select("host", F.explode("subtrees").alias("hash"))
+
+    count, in_article = F.col("count"), F.col("hash") < 0
+    fewest = F.when(in_article, limits.article_min_pages).otherwise(limits.min_pages)
+    recurring = materialize(subtrees.groupBy("host", "hash").count().where(count >= fewest))
+    share = F.when(in_article, limits.article_min_share).otherwise(limits.min_share)
+    is_common = (count / F.col("pages") >= share) | (~in_article & (count >= limits.many_pages))
+    common = lookup(recurring, host_sizes, "host").where(is_common)
+    return materialize(common.select("host", "hash"))
+
+
 def _outline(html: pa.Array) -> pa.Array:
     outlines = []
     for page in map(parse_page, strings(html)):
-        subtrees = {element.hash: element.in_article for element in page.elements}
+        subtrees = dict.fromkeys(element.hash for element in page.elements)
         content = xxhash.xxh3_64_intdigest(core_text(page).encode()) >> 1
-        outlines.append((content, list(subtrees.items())))
-    return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(_SUBTREE)}))
+        outlines.append((content, list(subtrees)))
+    return pa.array(outlines, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
 
 
 def _extract(html: pa.Array, templates: pa.Array) -> pa.Array:

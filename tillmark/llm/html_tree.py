@@ -57,7 +57,10 @@ _LABEL = re.compile(r"\s*\w{1,20}\s*")
 
 
 class Element:
-    """An element with the pieces of text from `start` up to `end`, and the hash of its subtree."""
+    """An element with the pieces of text from `start` up to `end`, and the hash of its subtree.
+
+    The hash is negative inside an article, so a subtree there never equals one outside.
+    """
 
     def __init__(self, tag: str, start: int, in_article: bool):
         self.tag, self.start, self.parts = tag, start, [tag]
@@ -224,12 +227,13 @@ class _TreeBuilder:
         if not element.chars:
             return tag
         element.end = len(self._pieces)
-        element.hash = xxhash.xxh3_64_intdigest("\0".join(element.parts).encode()) >> 1
+        digest = xxhash.xxh3_64_intdigest("\0".join(element.parts).encode()) >> 1
+        element.hash = ~digest if element.in_article else digest
         parent.has_headline |= element.has_headline or tag == "h1"
         parent.holds_story |= element.holds_story or (tag == "h1" and parent.tag == "article")
         if is_block and not element.in_article and tag not in ("html", "body"):
             element.is_furniture |= element.link_chars >= _LINK_SHARE_OF_MENU * element.chars
-        parent.parts.append(str(element.hash))
+        parent.parts.append(str(digest))
         parent.chars += element.chars
         if not element.is_furniture and tag != "article":
             parent.link_chars += element.chars if tag == "a" else element.link_chars
