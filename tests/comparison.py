@@ -1,11 +1,13 @@
 """Comparing a Spark result with the rows of a SQL statement run by DuckDB."""
 
 import math
+import uuid
+from collections.abc import Callable
 from importlib.resources import files
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import plans, streaming
 
@@ -31,6 +33,20 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """Run `job`, and return the physical plans of all that it executed, writes included."""
+    label = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        job()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    runs = map(history.apply, range(history.size()))
+    return [run.physicalPlanDescription() for run in runs if run.description() == label]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = sql_rows(data_dir, sql)
     assert result.columns == columns

@@ -4,11 +4,11 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import FEED_HEADER
-from tests.builders import column, frame, sales
-from tests.comparison import assert_same_rows
+from tests.builders import column, frame, records, sales, write_folder
+from tests.comparison import assert_same_rows, executed_plans
 from tillmark.operators import feed, quality
 from tillmark.plans import intake
-from tillmark.sources.schemas import FEED, SALES, SchemaError
+from tillmark.sources.schemas import CUSTOMERS, FEED, SALES, SchemaError
 from tillmark.sources.tables import read_table
 
 # Till lines, made up for the tests and mostly damaged on purpose, with their outcomes.
@@ -79,6 +79,32 @@ def test_valid_and_quarantined_sales_are_exactly_the_input(spark, small_dir, tmp
     assert_same_rows(valid + held, read_table(spark, small_dir, SALES).collect())
 
 
+def test_sales_are_split_in_one_pass_without_a_sort(spark, small_dir, tmp_path):
+    plans = executed_plans(spark, lambda: intake.validate_sales(spark, small_dir, tmp_path))
+    (plan,) = [plan for plan in plans if "fact_sales.parquet" in plan]
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_the_keys_of_a_large_dimension_are_not_broadcast(spark, tmp_path):
+    customers = records("customer_id", *zip([*range(2000), 7]))
+    dimension = read_table(spark, write_folder(tmp_path, dim_customer=customers), CUSTOMERS)
+    size = sum(path.stat().st_size for path in tmp_path.glob("*/*.parquet"))
+    rows = [(n, "2024-10-01", key, 1) for n, key in enumerate([7, 5000, 5000, None])]
+    lines = sales(spark, "sale_id sale_date customer_id product_id", *rows)
+    checked = []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size // 2)
+    try:
+        plans = executed_plans(
+            spark, lambda: checked.append(quality.with_reasons(lines, {"customer_id": dimension}))
+        )
+        reasons = column(checked[0], "reasons", "sale_id")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert reasons == [None, "unknown_customer", "unknown_customer", "null_key"]
+    assert not any("Broadcast" in plan for plan in plans)
+    assert not set(checked[0].inputFiles()) & set(dimension.inputFiles())
+
+
 def test_validation_names_a_missing_column(spark):
     with pytest.raises(SchemaError, match="discount"):
         quality.with_reasons(sales(spark, "").drop("discount"), {})

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import column, frame, records, sales, write_folder
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plans
 from tillmark.sources import files
 from tillmark.sources.csv_files import read_csv, read_csv_dates
 from tillmark.sources.schemas import CALENDAR, PRODUCTS, SALES, SELLERS, SchemaError
@@ -141,6 +141,17 @@ def test_a_rewrite_leaves_no_old_partitions(spark, tmp_path):
     assert column(stored, "sale_id") == [3]
 
 
+@pytest.mark.parametrize("parts", [3, 40])
+def test_a_task_writes_one_file_per_partition_without_sorting_first(spark, tmp_path, parts):
+    rows = spark.range(0, 400, numPartitions=1).withColumn("part", F.col("id") % parts)
+    path, settings = tmp_path / "table", spark.conf.getAll
+    (plan,) = executed_plans(spark, lambda: write_parquet(rows, str(path), ["part"]))
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert len(list(path.glob("part=*/*.parquet"))) == parts
+    assert_same_rows(spark.read.parquet(str(path)).collect(), rows.collect())
+    assert spark.conf.getAll == settings
+
+
 def test_views_answer_sql(spark, small_dir):
     star = load_star(spark, small_dir)
     register_views(star)

@@ -64,11 +64,11 @@ def with_reasons(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
         require_columns(dimension.columns, [key], f"dim_{name}")
         listed = dimension.select(key).distinct()
         is_unknown = F.col(key).isNotNull() & F.col(f"_listed_{key}").isNull()
-        if not fits_broadcast(listed):
+        # The whole dimension is judged, as the estimate for its keys alone is far below their size.
+        if not fits_broadcast(dimension):
             # Listing the unknown keys instead shuffles only keys. They are usually few enough to
             # broadcast, and then the wide rows never move.
-            sold = having(sales, key).select(key).distinct()
-            listed = materialize(sold.join(listed, key, "left_anti"))
+            listed = materialize(_unknown_keys(sales, dimension, key))
             is_unknown = F.col(f"_listed_{key}").isNotNull()
         key_lists.append((listed.withColumn(f"_listed_{key}", F.lit(True)), key))
         rules[f"unknown_{name}"] = is_unknown
@@ -145,6 +145,14 @@ def profile_star(star: Star) -> DataFrame:
     return profile({STAR_TABLES[key].name: df for key, df in star._asdict().items()})
 
 
+def _unknown_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The sold keys that the dimension lacks. Unlike a join, grouping broadcasts neither side."""
+    sold = having(sales, key).select(key, F.lit(False).alias("_listed"))
+    listed = dimension.select(key, F.lit(True).alias("_listed"))
+    per_key = sold.unionByName(listed).groupBy(key).agg(F.bool_or("_listed").alias("_listed"))
+    return per_key.where(~F.col("_listed")).select(key)
+
+
 def _link_report(star: Star, column: str, dimension: str, key: str) -> DataFrame:
     """A link's nulls, orphans and duplicates, from a count of each key on both sides."""
     used = star.sales.select(F.col(column).alias(key), F.lit(True).alias("_sale"))
