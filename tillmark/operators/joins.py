@@ -22,27 +22,40 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Key, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Key,
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Join facts to a table with few rows per key. `how` is left, inner, left_semi or left_anti."""
-    return lookup_all(facts, [(dimension, on)], how)
+    return lookup_all(facts, [(dimension, on)], how, origin)
 
 
 def lookup_all(
-    facts: DataFrame, dimensions: Sequence[tuple[DataFrame, Key]], how: str = "left"
+    facts: DataFrame,
+    dimensions: Sequence[tuple[DataFrame, Key]],
+    how: str = "left",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to several tables, each on its own key, without letting a key swamp one task.
 
     A table that passes the size check is broadcast. Beyond that size the join shuffles, and the
     rows of each hot key, null included, are salted over as many tasks as its share calls for.
     Adaptive skew handling is not enough here: it skips joins whose other side is an aggregate.
+
+    Finding the hot keys takes a pass over the facts. If those are costly to compute, give the
+    stored rows that they are made from as `origin`, and that is read instead.
     """
+    origin = facts if origin is None else origin
     joined = facts
     for dimension, on in dimensions:
         keys = [on] if isinstance(on, str) else list(on)
         if fits_broadcast(dimension):
             joined = joined.join(F.broadcast(dimension), keys, how)
         else:
-            joined = _salted_join(joined, dimension, keys, _hot_keys(facts, keys), how)
+            joined = _salted_join(joined, dimension, keys, _hot_keys(origin, keys), how)
     return joined
 
 

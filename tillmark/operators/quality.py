@@ -50,30 +50,36 @@ def data_quality_report(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def with_reasons(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def with_reasons(
+    sales: DataFrame, dimensions: Mapping[str, DataFrame], origin: DataFrame | None = None
+) -> DataFrame:
     """Add `reasons`: the rules that a line breaks, joined by commas, and null if it is valid.
 
-    `dimensions` maps each key column to check, such as `store_id`, to its dimension.
+    `dimensions` maps each key column to check, such as `store_id`, to its dimension. Each large
+    one takes a pass over the sales. If those are costly to compute, give the stored rows that they
+    are made from as `origin`, and that is read instead. It must hold every key that the sales have.
     """
     require_columns(sales.columns, [*MANDATORY_KEYS, *out_of_range(), *dimensions], SALES.name)
     rules = {"null_key": lacks_key()}
     rules |= {f"bad_{column}": broken for column, broken in out_of_range().items()}
+    # The whole dimension is judged, as the estimate for its keys alone is far below their size.
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    sold = sales if origin is None else _key_values(origin, large)
     key_lists = []
     for key, dimension in dimensions.items():
         name = key.removesuffix("_id")
         require_columns(dimension.columns, [key], f"dim_{name}")
         listed = dimension.select(key).distinct()
         is_unknown = F.col(key).isNotNull() & F.col(f"_listed_{key}").isNull()
-        # The whole dimension is judged, as the estimate for its keys alone is far below their size.
-        if not fits_broadcast(dimension):
+        if key in large:
             # Listing the unknown keys instead shuffles only keys. They are usually few enough to
             # broadcast, and then the wide rows never move.
-            listed = materialize(_unknown_keys(sales, dimension, key))
+            listed = materialize(_unknown_keys(sold, dimension, key))
             is_unknown = F.col(f"_listed_{key}").isNotNull()
         key_lists.append((listed.withColumn(f"_listed_{key}", F.lit(True)), key))
         rules[f"unknown_{name}"] = is_unknown
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    return lookup_all(sales, key_lists).select(
+    return lookup_all(sales, key_lists, origin=origin).select(
         *sales.columns, F.nullif(reasons, F.lit("")).alias("reasons")
     )
 
@@ -145,6 +151,13 @@ def profile_star(star: Star) -> DataFrame:
     return profile({STAR_TABLES[key].name: df for key, df in star._asdict().items()})
 
 
+def _key_values(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The values of the key columns, so that checking them all takes one scan of `rows`."""
+    if len(keys) < 2:
+        return rows
+    return materialize(rows.groupingSets([[key] for key in keys], *keys).count().select(*keys))
+
+
 def _unknown_keys(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The sold keys that the dimension lacks. Unlike a join, grouping broadcasts neither side."""
     sold = having(sales, key).select(key, F.lit(False).alias("_listed"))

@@ -10,8 +10,15 @@ from tillmark.plans.marts import store_aggregates
 from tillmark.session import side_by_side
 from tillmark.sources.schemas import CORRECTIONS, CUSTOMERS, FEED, PRODUCTS, SALES, SELLERS, STORES
 from tillmark.sources.star import load_star, write_star
-from tillmark.sources.tables import read_table, read_tables, table_path, write_parquet, write_table
-from tillmark.workspace import materialize
+from tillmark.sources.tables import (
+    locate,
+    read_table,
+    read_tables,
+    table_path,
+    write_parquet,
+    write_table,
+)
+from tillmark.workspace import materialize, scratch_path
 
 _CHECKED_KEYS = {
     "customer_id": CUSTOMERS,
@@ -50,10 +57,15 @@ def warehouse_load(
     """
     folder, today = output_folder(spark, data_dir, output_dir), as_of_date(as_of)
     tables = read_tables(spark, data_dir, SALES, FEED, CORRECTIONS, *_CHECKED_KEYS.values())
-    judged = materialize(loading.judge_rows(*tables[:3], dict(zip(_CHECKED_KEYS, tables[3:]))))
+    is_csv = locate(spark, data_dir, SALES).endswith(".csv")
+    judged = loading.judge_rows(*tables[:3], dict(zip(_CHECKED_KEYS, tables[3:])), read_once=is_csv)
+    # The rows to hold back get a partition of their own, so their write skips all the others.
+    marked = judged.withColumn("holds_back", loading.holds_back())
+    stored = write_parquet(marked, scratch_path(spark), ["holds_back"])
+    doubtful = stored.where("holds_back").drop("holds_back")
     writes = [
-        lambda: write_table(loading.loaded_rows(judged), folder, SALES),
-        lambda: write_parquet(loading.held_back_rows(judged), table_path(folder, "held_back")),
+        lambda: write_table(loading.loaded_rows(stored), folder, SALES),
+        lambda: write_parquet(loading.held_back_rows(doubtful), table_path(folder, "held_back")),
     ]
     trusted, held_back = side_by_side(spark, writes)
     store_aggregates(trusted, folder, "parquet", today)
