@@ -2,16 +2,20 @@ import html
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.builders import large_table_paths
+from tests.comparison import physical_plan
 from tests.llm.corpora import documents, outcome, prose
 from tillmark.llm import queries
 from tillmark.llm.html_extraction import extract_main_text, site_templates
 from tillmark.llm.html_tree import main_text, parse_page
+from tillmark.workspace import materialize
 
 
 def pages(spark, rows):
@@ -124,6 +128,38 @@ def test_templates_apply_to_pages_that_they_were_not_learned_from(spark):
     assert outcome(result, "text", "n_template") == {("story 0", 1): 1}
 
 
+def test_many_pages_with_a_small_template_are_not_shuffled(spark):
+    rows = [(n, f"<div>menu</div><p>story {n}", f"http://{n % 3}.example/") for n in range(4000)]
+    table = materialize(pages(spark, rows))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        result = extract_main_text(table)
+        assert ") Exchange" not in physical_plan(result)
+        assert outcome(result, "text", "n_template") == {(f"story {n}", 1): 1 for n in range(4000)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_odd_pages_read_alike_whether_matched_by_host_or_by_page(spark, large):
+    url, menu = "http://a.example/", "<div>menu</div>"
+    rows = [(n // 2 or None, f"{menu}<p>story {n}</p>{menu}", url) for n in range(4)]
+    rows += [rows[0], (1, None, url), (1, "", url), (2, menu, None), (None, None, None)]
+    rows += [(3, menu, "no host"), (3, menu, "http://b.example/")]
+    expected = [(f"story {n}", 2) for n in (0, 0, 1, 2, 3)] + [("", 0), ("menu", 0)] * 3
+    with large_table_paths(spark) if large else nullcontext():
+        result = extract_main_text(pages(spark, rows))
+        assert outcome(result, "text", "n_template") == Counter(expected)
+
+
+def test_a_very_long_template_is_not_sent_with_every_page(spark):
+    index = "".join(f"<p>entry {n}</p>" for n in range(6000))
+    rows = [(n, f"{index}<p>story {n}", "http://a.example/") for n in range(3)]
+    result = extract_main_text(pages(spark, rows))
+    assert re.search(r"Right keys \[2\]: \[host#\d+, digest#", physical_plan(result))
+    assert outcome(result, "text", "n_template") == {(f"story {n}", 6000): 1 for n in range(3)}
+
+
 def test_an_empty_table_has_no_texts(spark):
     assert not outcome(extract_main_text(pages(spark, [])), "text")
 

@@ -1,25 +1,30 @@
 """The main text of web pages, by removing each site's template.
 
 One pass hashes every element subtree, and Spark counts the hashes per host. A second pass deletes
-the subtrees that recur on many pages of their host. Only hashes are shuffled for the count and the
-match. The pages are shuffled once if their lists of matches are too large to broadcast.
+the subtrees that recur on many pages of their host. Only hashes are shuffled for the count, and
+each host's template is broadcast to its pages. Templates too large for that are matched page by
+page, and the pages are shuffled once if those matches cannot be broadcast either.
 """
 
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.columns import spare_name, text_or_empty, with_fields
-from tillmark.llm.html_tree import core_text, main_text, parse_page
+from tillmark.llm.html_tree import Page, core_text, main_text, parse_page
 from tillmark.llm.texts import strings
-from tillmark.operators.joins import lookup
+from tillmark.operators.joins import fits_broadcast, lookup
 from tillmark.workspace import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _OUTLINE = "content bigint, subtrees array<bigint>"
+# Every page carries its host's list of hashes, which should not outweigh an ordinary page: 40 kB.
+_LONGEST_LIST = 5_000
 
 
 class _Limits(NamedTuple):
@@ -45,11 +50,16 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     whose url is null or has no host has no template. Each row is handled on its own, so null and
     repeated page ids make no difference.
     """
-    outlines, keys = _outlines(pages), ["host", "digest"]
-    templates = _recurring(outlines, _USUAL) if templates is None else templates
-    subtrees = outlines.select(*keys, F.explode("subtrees").alias("hash"))
-    matched = lookup(subtrees, templates, ["host", "hash"], "left_semi")
-    found = materialize(matched.groupBy(*keys).agg(F.collect_set("hash").alias("subtrees")))
+    outlines = cache(lambda: _outlines(pages))
+    templates = _recurring(outlines(), _USUAL) if templates is None else templates
+    if _fits_host_lists(templates):
+        keys, matched = ["host"], templates
+    else:
+        keys = ["host", "digest"]
+        subtrees = outlines().select(*keys, F.explode("subtrees").alias("hash"))
+        matched = lookup(subtrees, templates, ["host", "hash"], "left_semi")
+    hashes = F.sort_array(F.collect_set("hash")).alias("subtrees")
+    found = materialize(matched.groupBy(*keys).agg(hashes))
     keyed = pages.select(*_page_key(), F.struct("*").alias("page"))
     template = spare_name(pages, "template")
     joined = lookup(keyed, found, keys).select("page.*", F.col("subtrees").alias(template))
@@ -107,6 +117,12 @@ def _recurring(outlines: DataFrame, limits: _Limits) -> DataFrame:
     return materialize(common.select("host", "hash"))
 
 
+def _fits_host_lists(templates: DataFrame) -> bool:
+    """Whether the templates can be broadcast as one short list per host."""
+    too_long = templates.groupBy("host").count().where(F.col("count") > _LONGEST_LIST)
+    return fits_broadcast(templates) and too_long.isEmpty()
+
+
 def _outline(html: pa.Array) -> pa.Array:
     outlines = []
     for page in map(parse_page, strings(html)):
@@ -119,7 +135,13 @@ def _outline(html: pa.Array) -> pa.Array:
 def _extract(html: pa.Array, templates: pa.Array) -> pa.Array:
     results = []
     for page, hashes in zip(map(parse_page, strings(html)), templates):
-        template = set(hashes.as_py() or ())
+        template = _listed_subtrees(page, hashes.values.to_numpy()) if hashes.is_valid else set()
         found = sum(element.hash in template for element in page.elements)
         results.append((main_text(page, template), found))
     return pa.array(results, pa.struct({"text": pa.string(), "n_template": pa.int32()}))
+
+
+def _listed_subtrees(page: Page, listed: np.ndarray) -> set[int]:
+    """The page's hashes that are in a sorted list, which may be far longer than the page's own."""
+    own = np.array([element.hash for element in page.elements], np.int64)
+    return set(own[listed.searchsorted(own, "left") < listed.searchsorted(own, "right")].tolist())
